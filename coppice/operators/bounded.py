@@ -1,0 +1,41 @@
+"""The only ways in which rows leave or enter the cluster. Each has a bound on their number."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Classes, dates and model parameters number in the tens or thousands; more means a wrong column.
+MAX_COLLECTED_ROWS = 100_000
+
+
+class TooManyRows(ValueError):
+    """A result that was meant to be small is not."""
+
+
+def scalar(df: DataFrame, aggregate: Column):
+    """The value of one aggregate over a whole DataFrame."""
+    return df.agg(aggregate).first()[0]
+
+
+def collect_bounded(df: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
+    """All rows of a small result. Fails, rather than cutting it short, if it is not small."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise TooManyRows(f"Expected at most {limit:,} {what}")
+    return rows
+
+
+def distinct_values(df: DataFrame, column: Column | str, what: str) -> list:
+    """The few values that a column takes, such as a table's dates: sorted, with ``None`` last."""
+    values = [row[0] for row in collect_bounded(df.select(column).distinct(), what)]
+    return sorted(values, key=lambda value: (value is None, value))
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """Parameters as a DataFrame. Going through Arrow makes it a local relation whose size Spark knows."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

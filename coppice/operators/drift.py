@@ -1,0 +1,203 @@
+"""Comparing the distributions of numeric features between a baseline and current data.
+
+The comparisons take *sides*: rows with the features and two weights, ``n_ref`` and ``n_cur``, that say
+how many baseline and current rows each stands for. Only finite values count. Equal values are counted
+before anything is sorted, and no feature is ever sorted in one task.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from coppice.functions.numeric import is_finite, kolmogorov_tail
+from coppice.operators.ordering import BUCKET, running_totals, with_value_buckets
+from coppice.sources.scratch import materialize
+
+# A feature has drifted below this p-value, or from this distance in baseline standard deviations on.
+SIGNIFICANCE = 0.05
+DRIFT_DISTANCE = 0.1
+LEAST_SPREAD = 0.001
+# A dataset has drifted once this share of its features has.
+DRIFT_SHARE = 0.5
+HISTOGRAM_BINS = 10
+
+
+def split_sides(df: DataFrame, is_current: Column, weight: str | None = None) -> DataFrame:
+    """Sides from one table: the rows that meet a condition are current, all others the baseline."""
+    n = F.col(weight) if weight else F.lit(1)
+    return df.withColumns(
+        {"n_ref": F.when(is_current, 0).otherwise(n), "n_cur": F.when(is_current, n).otherwise(0)}
+    )
+
+
+def two_sides(
+    baseline: DataFrame,
+    current: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str] = (),
+    weight: str | None = None,
+) -> DataFrame:
+    """Sides from two tables. ``by`` and ``weight`` are columns of the current one."""
+    weighted = split_sides(current, F.lit(True), weight).select(*by, *features, "n_ref", "n_cur")
+    return weighted.unionByName(split_sides(baseline.select(*features), F.lit(False)), True)
+
+
+def _feature_name(features: Sequence[str]) -> Column:
+    return F.get(F.lit(list(features)), "feature").alias("feature")
+
+
+def _values(sides: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per value, with its feature as a position in ``features``, which is cheaper to shuffle."""
+    values = F.array(*(F.col(feature).cast("double") for feature in features))
+    return sides.select(*by, F.posexplode(values).alias("feature", "value"), "n_ref", "n_cur")
+
+
+def _value_counts(sides: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each side's weight per distinct value, in buckets.
+
+    Values that are not finite become a weightless zero, so that every group and feature keeps a row.
+    """
+    if not by:
+        sides = sides.unionByName(sides.sparkSession.range(1, numPartitions=1).drop("id"), True)
+    finite = is_finite("value")
+    values = _values(sides, features, by).withColumns(
+        {column: F.when(finite, F.col(column)).otherwise(0) for column in ("value", "n_ref", "n_cur")}
+    )
+    counts = values.groupBy(*by, "feature", "value").agg(
+        F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur")
+    )
+    return with_value_buckets(materialize(counts, "values"), "value")
+
+
+def _gap(before: bool = False) -> Column:
+    """How far apart the two distribution functions are at a value, or just before it."""
+    ref, cur = (
+        F.try_divide(F.col(f"{n}_upto") - F.col(n) if before else f"{n}_upto", f"{n}_total")
+        for n in ("n_ref", "n_cur")
+    )
+    return F.abs(ref - cur)
+
+
+def _ks_verdicts(steps: DataFrame, gap: Column, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    tests = steps.groupBy(*by, "feature").agg(
+        F.max("n_ref_total").alias("n_ref"), F.max("n_cur_total").alias("n_cur"), F.max(gap).alias("ks")
+    )
+    n_ref, n_cur = F.col("n_ref").cast("double"), F.col("n_cur").cast("double")
+    p_value = kolmogorov_tail(F.col("ks") * F.sqrt(F.try_divide(n_ref * n_cur, n_ref + n_cur)))
+    tests = tests.select(*by, _feature_name(features), "n_ref", "n_cur", "ks", p_value.alias("p_value"))
+    return tests.withColumn("drifted", F.col("p_value") < SIGNIFICANCE)
+
+
+def ks_test(sides: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The two-sample Kolmogorov-Smirnov test per group and feature: exact ``ks``, asymptotic ``p_value``.
+
+    Those and ``drifted`` are null where a side is empty.
+    """
+    counts = _value_counts(sides, features, by)
+    steps = running_totals(counts, [*by, "feature"], ["value"], ["n_ref", "n_cur"])
+    return _ks_verdicts(steps, _gap(), features, by)
+
+
+def ks_test_groups(
+    baseline: DataFrame, current: DataFrame, features: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Like ``ks_test``, for every group of current rows against one and the same baseline.
+
+    The baseline is not repeated per group. A group's distribution function is flat between its own
+    values, so the largest gap lies at or just before one of them, and one pass reads off the baseline's
+    function at the values of all groups.
+    """
+    sides = two_sides(baseline, current, features, by).withColumn("_is_current", F.col("n_cur") > 0)
+    counts = _value_counts(sides, features, [*by, "_is_current"])
+    placed = running_totals(counts, ["feature"], ["value", "_is_current"], ["n_ref"])
+    tied_baseline = F.sum("n_ref").over(Window.partitionBy("feature", BUCKET, "value"))
+    placed = placed.withColumn("n_ref", tied_baseline).where("_is_current")
+    steps = running_totals(placed, [*by, "feature"], ["value"], ["n_cur"])
+    return _ks_verdicts(steps, F.greatest(_gap(), _gap(before=True)), features, by)
+
+
+def wasserstein(sides: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The area between the two distribution functions per group and feature.
+
+    ``normed`` is that ``distance`` in standard deviations of the baseline. Both are null where a side is empty.
+    """
+    counts = _value_counts(sides, features, by).withColumn("mass", F.col("n_ref") * F.col("value"))
+    steps = running_totals(counts, [*by, "feature"], ["value"], ["n_ref", "n_cur", "mass"])
+    width = F.zeroifnull(F.col("value") - F.col("previous"))
+    deviation = F.col("value") - F.try_divide("mass_total", "n_ref_total")
+    areas = steps.groupBy(*by, "feature").agg(
+        F.sum("n_ref").alias("n_ref"),
+        F.sum("n_cur").alias("n_cur"),
+        F.sum(_gap(before=True) * width).alias("distance"),
+        F.sum(F.col("n_ref") * deviation * deviation).alias("squares"),
+    )
+    spread = F.greatest(F.sqrt(F.try_divide("squares", "n_ref")), F.lit(LEAST_SPREAD))
+    normed = (F.col("distance") / spread).alias("normed")
+    areas = areas.select(*by, _feature_name(features), "n_ref", "n_cur", "distance", normed)
+    return areas.withColumn("drifted", F.col("normed") >= DRIFT_DISTANCE)
+
+
+def histograms(sides: DataFrame, features: Sequence[str], n_bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Equal-width density histograms per feature and side, each over its own range, empty bins included."""
+    weights = F.create_map(F.lit("reference"), "n_ref", F.lit("current"), "n_cur")
+    weighted = sides.select(*features, F.explode(weights).alias("side", "weight")).where("weight > 0")
+    numbers = F.array(*(F.col(feature).cast("double") for feature in features))
+    values = weighted.select("side", "weight", F.posexplode(numbers).alias("feature", "value"))
+    values = values.where(is_finite("value"))
+    margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
+    ranges = values.groupBy("feature", "side").agg(
+        (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")
+    )
+    span = F.col("high") - F.col("low")
+    place = F.floor(F.try_divide(n_bins * (F.col("value") - F.col("low")), span))
+    # The broadcast holds two rows per feature.
+    binned = values.join(F.broadcast(ranges), ["feature", "side"])
+    binned = binned.withColumn("bin", F.least(place, F.lit(n_bins - 1)))
+    counters = (F.sum(F.when(F.col("bin") == i, F.col("weight")).otherwise(0)) for i in range(n_bins))
+    counted = binned.groupBy("feature", "side").agg(
+        F.max("low").alias("low"),
+        F.max(span / n_bins).alias("width"),
+        F.sum("weight").alias("total"),
+        F.array(*counters).alias("counts"),
+    )
+    return counted.select("*", F.posexplode("counts").alias("bin", "n")).select(
+        _feature_name(features),
+        "side",
+        "bin",
+        (F.col("low") + F.col("bin") * F.col("width")).alias("lower_edge"),
+        "width",
+        "n",
+        F.try_divide("n", F.col("width") * F.col("total")).alias("density"),
+    )
+
+
+def dataset_verdict(tests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group of tests, how many features were tested and drifted, and whether the dataset has drifted."""
+    counts = tests.groupBy(*by).agg(
+        F.count("drifted").cast("int").alias("n_tested"), F.count_if("drifted").cast("int").alias("n_drifted")
+    )
+    counts = counts.withColumn("share_drifted", F.try_divide("n_drifted", "n_tested"))
+    return counts.withColumn("dataset_drift", F.col("share_drifted") >= DRIFT_SHARE)
+
+
+def drift_report(sides: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One nested row: every feature's test and histograms in ``metrics``, and a verdict on the dataset.
+
+    The verdict is over all features, so one that could not be tested counts as not drifted.
+    """
+    sides = materialize(sides.select(*features, "n_ref", "n_cur"), "sides")
+    bars = F.sort_array(F.collect_list(F.struct("side", "bin", "lower_edge", "width", "n", "density")))
+    charts = histograms(sides, features).groupBy("feature").agg(bars.alias("histograms"))
+    report = ks_test(sides, features).join(F.broadcast(charts), "feature", "left").agg(
+        F.count_if("drifted").cast("int").alias("n_drifted"),
+        F.sort_array(F.collect_list(F.struct("*"))).alias("metrics"),
+    )
+    share = F.col("n_drifted") / len(features)
+    return report.select(
+        F.lit(len(features)).alias("n_features"),
+        "n_drifted",
+        share.alias("share_drifted"),
+        (share >= DRIFT_SHARE).alias("dataset_drift"),
+        "metrics",
+    )

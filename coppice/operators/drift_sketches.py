@@ -1,0 +1,54 @@
+"""Approximate drift of every day against all the days before it, from one pass over the data."""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coppice.functions.numeric import finite_or_null
+
+
+def ks_against_history(
+    df: DataFrame, features: Sequence[str], date: str = "date", tolerance: float = 0.01
+) -> DataFrame:
+    """Per date and feature, the Kolmogorov-Smirnov distance from all earlier dates, to within ``tolerance``.
+
+    Each day is reduced to evenly spaced quantiles, which trace its distribution function to within a
+    quarter of the tolerance. History is a mixture of days and therefore just as close. Only those
+    quantiles, a few hundred numbers per day however many rows it has, reach the task that compares them.
+    """
+    n_points = math.ceil(2.5 / tolerance)
+    levels = F.array(*(F.lit((i + 0.5) / n_points) for i in range(n_points)))
+    sketches = (
+        F.struct(
+            F.lit(feature).alias("feature"),
+            F.count(finite_or_null(feature)).alias("n_cur"),
+            F.percentile_approx(finite_or_null(feature), levels, 8 * n_points).alias("points"),
+        )
+        for feature in features
+    )
+    days = df.where(F.isnotnull(date)).groupBy(date).agg(F.array(*sketches).alias("sketches"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by(date)
+        sizes = table["n_cur"].to_numpy()
+        distances = pa.array(_distances(sizes, table["points"].to_pylist()), pa.float64())
+        table = table.drop_columns("points").append_column("n_ref", pa.array(np.cumsum(sizes) - sizes))
+        return table.append_column("ks", distances)
+
+    schema = f"{date} date, feature string, n_ref bigint, n_cur bigint, ks double"
+    return days.select(date, F.inline("sketches")).groupBy("feature").applyInArrow(compare, schema)
+
+
+def _distances(sizes: Sequence[int], quantiles: Sequence[list[float] | None]) -> list[float | None]:
+    grid = np.unique([point for points in quantiles for point in points or ()])
+    history, n_history, distances = np.zeros(len(grid)), 0, []
+    for size, points in zip(sizes, quantiles):
+        today = np.searchsorted(points, grid, side="right") / len(points) if size else 0
+        distances.append(min(np.abs(today - history / n_history).max(), 1) if size and n_history else None)
+        history += size * today
+        n_history += size
+    return distances

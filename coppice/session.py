@@ -1,0 +1,31 @@
+"""Spark sessions and the settings that the jobs rely on."""
+
+from pyspark.sql import SparkSession
+
+# Observations, labels and features are joined one after the other on the same key. Adaptive execution
+# splits a hot key in such a chain only if it may add a shuffle between the joins.
+DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """Apply the library's settings, except those that the session has already chosen."""
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on this machine, for development and tests."""
+    local = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("coppice")
+    return with_defaults(builder.config(map=local | (settings or {})).getOrCreate())
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a full-size stage should have in this session."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

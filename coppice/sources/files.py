@@ -1,0 +1,68 @@
+"""Small metadata files on whatever file system the cluster shares: HDFS, an object store or a mount."""
+
+import json
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, in the one spelling that the file system gives it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The visible entries of a folder, sorted; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder, which goes away again when the application ends."""
+    folder = f"{parent.rstrip('/')}/coppice-{uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that readers see whole or not at all. An existing file is never replaced."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path.rsplit('/', 1)[0]}/.draft-{uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def write_json(spark: SparkSession, path: str, value) -> None:
+    write_new(spark, path, json.dumps(value, indent=2).encode())
+
+
+def read_json(spark: SparkSession, path: str):
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()

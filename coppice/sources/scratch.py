@@ -1,0 +1,39 @@
+"""Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from coppice.sources import files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine may go without."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return f"file:{tempfile.gettempdir()}"
+
+
+@cache
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    return files.make_temporary_folder(spark, parent)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that every executor can reach and that lasts as long as the application."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute a DataFrame once and give it back as a written table.
+
+    Unlike a cache, the table outlives lost executors, and its readers prune columns and know its size.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
