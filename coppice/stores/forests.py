@@ -1,0 +1,66 @@
+"""Stored forests: their trees in one table, and for each a card with its signature and feature lookups."""
+
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from urllib.parse import quote
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coppice.models.forest import Forest
+from coppice.models.scoring import predict_stored
+from coppice.operators.bounded import scalar, small_frame
+from coppice.operators.lookups import FeatureLookup, FeatureReader, look_up
+from coppice.operators.signatures import Signature, require_signature
+from coppice.problem import Problem
+from coppice.sources import files
+from coppice.sources.versioned import VersionedTable
+
+
+@dataclass(frozen=True)
+class ModelCard:
+    """What a model takes as input, and where it fetches that from when it is given only keys."""
+
+    signature: Signature
+    lookups: Sequence[FeatureLookup]
+
+
+@dataclass(frozen=True)
+class ForestStore:
+    """Forests by their ``source``. One that was imported without a card gets the default lookups."""
+
+    trees: VersionedTable
+    card_folder: str
+    problem: Problem
+    default_lookups: Sequence[FeatureLookup]
+
+    def save(self, forest: Forest, card: ModelCard) -> str:
+        """Store a forest under a new source, and return that."""
+        spark, source = self.trees.spark, f"artifacts/{uuid4().hex}/model"
+        files.write_json(spark, self._card_path(source), asdict(card))
+        first_id = (scalar(self.trees.read(), F.max("tree_id")) or 0) + 1
+        trees = enumerate(forest.to_stored(self.problem.features), first_id)
+        rows = small_frame(spark, [(tree_id, source, nodes) for tree_id, nodes in trees], self.trees.schema)
+        self.trees.append(rows.coalesce(1))
+        return source
+
+    def card(self, source: str | None) -> ModelCard:
+        if source is None or not files.exists(self.trees.spark, self._card_path(source)):
+            return ModelCard([(feature, "double") for feature in self.problem.features], self.default_lookups)
+        card = files.read_json(self.trees.spark, self._card_path(source))
+        lookups = [FeatureLookup(**lookup) for lookup in card["lookups"]]
+        return ModelCard([tuple(entry) for entry in card["signature"]], lookups)
+
+    def predict(self, rows: DataFrame, source: str | None) -> DataFrame:
+        """Add ``probability`` and ``prediction`` to rows that have the features; null without such trees."""
+        require_signature(rows, self.card(source).signature)
+        trees = self.trees.read().where(F.col("source") == F.lit(source))
+        return predict_stored(rows, trees, F.lit(source), self.problem)
+
+    def score(self, rows: DataFrame, source: str | None, read_table: FeatureReader) -> DataFrame:
+        """Like ``predict``, for rows that have only keys: the model fetches its own features."""
+        return self.predict(look_up(rows, self.card(source).lookups, read_table), source)
+
+    def _card_path(self, source: str) -> str:
+        return f"{self.card_folder}/{quote(source, safe='')}.json"
