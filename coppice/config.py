@@ -15,6 +15,8 @@ class Config:
     root: str
     # Existing Parquet tables by name. Each is the first version of that table, and is never written to.
     inputs: Mapping[str, str] = field(default_factory=dict)
+    # The catalog schema for features. Each workspace needs a name of its own.
+    feature_schema: str = "flower_features"
 
     model_name: str = "species_forest"
     experiment: str = "/experiments/species_forest"

@@ -26,6 +26,11 @@ def all_present(columns: Iterable[ColumnOrName]) -> Column:
     return all_of(F.isnotnull(column) for column in columns)
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """A constant ``array<double>``, built in one call to the JVM rather than in several per element."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
 def is_among(column: ColumnOrName, values: Collection) -> Column:
     """Like ``isin``, but ``None`` among the values matches null. Prunes partitions."""
     matches = as_column(column).isin([value for value in values if value is not None])

@@ -49,6 +49,6 @@ def as_number(value: ColumnOrName) -> Column:
 
 def as_whole_numbers(value: ColumnOrName) -> Column:
     """An ``array<bigint>``; null unless every element is a whole number."""
-    only_whole_numbers = F.to_json(value).rlike(r"^\[(?:-?\d++(?:\.0)?+(?:,|(?=\])))*+\]$")
-    numbers = F.try_variant_get(value, "$", "array<bigint>")
-    return F.when(only_whole_numbers & F.forall(numbers, lambda number: number.isNotNull()), numbers)
+    only_numbers = F.to_json(value).rlike(r"^\[[-0-9.E,]*\]$")
+    whole, exact = (F.try_variant_get(value, "$", f"array<{kind}>") for kind in ("bigint", "double"))
+    return F.when(only_numbers & (whole.cast("array<double>") == exact), whole)

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.functions.columns import doubles
 from coppice.functions.randomness import uniform
 from coppice.models.arrays import from_lists, stack_columns, to_lists
 from coppice.models.bootstrap import bootstrap_draws
@@ -107,8 +108,8 @@ def _task_count(rows: DataFrame, problem: Problem, sizes: Mapping[int, int]) ->
 
 def _bin_edges(members: DataFrame, sizes: Mapping[int, int], n_features: int, seed: int) -> dict:
     """Per training set, a matrix with each feature's upper bin edges."""
-    size = F.get(F.lit([float(sizes.get(i, 0)) for i in range(max(sizes) + 1)]), "training_set")
-    levels = F.lit([i / N_BINS for i in range(1, N_BINS)])
+    size = F.get(doubles(sizes.get(i, 0) for i in range(max(sizes) + 1)), "training_set")
+    levels = doubles(i / N_BINS for i in range(1, N_BINS))
     quantiles = F.array(*(F.percentile(f"x{i}", levels) for i in range(n_features)))
     chosen = members.where(uniform(f"edges/{seed}", ROW_KEY) * size < ROWS_FOR_EDGES)
     per_set = collect_bounded(chosen.groupBy("training_set").agg(quantiles), "training sets")
@@ -189,13 +190,13 @@ class _Stand:
         parents, offspring = self.open_nodes[is_split], sides[is_split].reshape(-1, sides.shape[2])
         new = len(old.feature) + np.arange(len(offspring))
         feature, threshold = np.r_[old.feature, 0 * new], np.r_[old.threshold, np.zeros(len(new), np.int8)]
-        children, weights = np.r_[old.children, np.c_[new, new]], np.r_[old.shares, offspring]
+        children, shares = np.r_[old.children, np.c_[new, new]], np.r_[old.shares, _shares(offspring)]
         feature[parents] = self.candidates[is_split, splits["candidate"].to_numpy()[is_split]]
         threshold[parents] = splits["bin"].to_numpy()[is_split]
         children[parents] = new.reshape(-1, 2)
-        was_drawn = sides.any(axis=(1, 2))
-        weights[self.open_nodes[was_drawn]] = sides[was_drawn].sum(axis=1)
-        shares = weights / weights.sum(axis=1, keepdims=True)
+        if old.depth == 0:
+            has_rows = sides.any(axis=(1, 2))
+            shares[old.roots[has_rows]] = _shares(sides[has_rows].sum(axis=1))
         is_mixed = (offspring > 0).sum(axis=1) > 1
         return replace(
             self,
@@ -208,6 +209,10 @@ class _Stand:
         return replace(self.forest, threshold=edges[self.forest.feature, self.forest.threshold])
 
 
+def _shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
 def _next_splits(cells: DataFrame, stands: Mapping[int, _Stand], n_tasks: int) -> dict[int, pa.RecordBatch]:
     """One pass over the cells: for each stand, the best split of each of its open nodes, in order."""
     orders = {i: stand.order for i, stand in stands.items()}

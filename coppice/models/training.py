@@ -56,7 +56,7 @@ class Search:
 
 def training_rows(df: DataFrame, problem: Problem) -> DataFrame:
     """The usable rows with their row keys, stored once: the input of all functions here."""
-    return materialize(with_row_keys(df.where(problem.is_usable())), "training-rows")
+    return with_row_keys(df.where(problem.is_usable()))
 
 
 def fit_forest(

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coppice.functions.columns import doubles
 from coppice.functions.numeric import finite_or_null
 
 
@@ -21,7 +22,7 @@ def ks_against_history(
     quantiles, a few hundred numbers per day however many rows it has, reach the task that compares them.
     """
     n_points = math.ceil(2.5 / tolerance)
-    levels = F.array(*(F.lit((i + 0.5) / n_points) for i in range(n_points)))
+    levels = doubles((i + 0.5) / n_points for i in range(n_points))
     sketches = (
         F.struct(
             F.lit(feature).alias("feature"),

@@ -75,18 +75,13 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return keyed.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
-def supersedes(new: Column, old: Column) -> Column:
-    """Whether a change comes later than the stored one. A stored row without a sequence always yields."""
-    return old.isNull() | F.coalesce(new > old, F.lit(False))
-
-
 def upsert(
     stored: DataFrame, updates: DataFrame, keys: Sequence[str], sequence_by: str | None = None
 ) -> DataFrame:
     """Merge two tables that have one row per key; ``action`` tells ``inserted``, ``updated`` or ``kept``.
 
     An update sets all the columns that it has, even to null, and leaves the others alone. With
-    ``sequence_by``, it applies only if that column is greater than the stored row's, so that the order in
+    ``sequence_by``, it applies only if the stored row has no such value or a lower one, so that the order in
     which updates are merged does not matter.
     """
     stored = stored.unionByName(updates.limit(0), allowMissingColumns=True)
@@ -95,25 +90,32 @@ def upsert(
     both = old.join(updates.withColumnsRenamed(incoming).withColumn("_is_new", F.lit(True)), [*keys], "full")
     applies = F.isnotnull("_is_new")
     if sequence_by:
-        applies &= supersedes(F.col(incoming[sequence_by]), F.col(sequence_by))
+        is_later = F.coalesce(F.col(incoming[sequence_by]) > F.col(sequence_by), F.lit(False))
+        applies &= F.isnull(sequence_by) | is_later
     action = F.when(~applies, "kept").when(F.isnull("_is_old"), "inserted").otherwise("updated")
     merged = {column: F.when(applies, F.col(new)).otherwise(F.col(column)) for column, new in incoming.items()}
     return both.withColumns({"action": action, **merged}).select(*stored.columns, "action")
 
 
 def with_row_keys(df: DataFrame) -> DataFrame:
-    """Give rows that have no key a pseudo-random one, which does not depend on their order.
+    """Store rows that have no key with a pseudo-random one, which does not depend on their order.
 
     Copies of a row are counted and then numbered, so each gets a key of its own. A row with very many
-    copies is expanded again by many tasks.
+    copies is stored once at first, and then expanded by many tasks.
     """
+    is_crowded = F.col("_copies") > COPIES_PER_TASK
+
+    def expand(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        copies = rows.withColumn("_copy", F.explode(F.sequence(first, last)))
+        keyed = copies.select(*df.columns, "_copies", random_bits("row", *df.columns, "_copy").alias(ROW_KEY))
+        return materialize(keyed, "keyed-rows")
+
     counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    few = counted.where(F.col("_copies") <= COPIES_PER_TASK).withColumn("_first", F.lit(1).cast("bigint"))
-    many = (
-        counted.where(F.col("_copies") > COPIES_PER_TASK)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(COPIES_PER_TASK))))
-        .repartition(parallelism(df.sparkSession), *df.columns, "_first")
-    )
-    last = F.least(F.col("_first") + (COPIES_PER_TASK - 1), "_copies")
-    copies = few.unionByName(many).select(*df.columns, F.explode(F.sequence("_first", last)).alias("_copy"))
-    return copies.select(*df.columns, random_bits("row", *df.columns, "_copy").alias(ROW_KEY))
+    stored = expand(counted, F.lit(1), F.when(is_crowded, 1).otherwise(F.col("_copies")))
+    crowded = stored.where(is_crowded)
+    if not crowded.isEmpty():
+        blocks = crowded.withColumn("_first", F.explode(F.sequence(F.lit(2), "_copies", F.lit(COPIES_PER_TASK))))
+        blocks = blocks.repartition(parallelism(df.sparkSession), ROW_KEY, "_first")
+        last = F.least(F.col("_first") + (COPIES_PER_TASK - 1), "_copies")
+        stored = stored.union(expand(blocks, F.col("_first"), last))
+    return stored.drop("_copies")

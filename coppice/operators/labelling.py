@@ -17,6 +17,15 @@ from coppice.problem import Problem
 RECENT_DAYS = 7
 
 
+def is_on(date: str, day: dt.date | None) -> Column:
+    """Whether a row is dated on a day. Never null, so an undated row falls on the other side."""
+    return F.lit(False) if day is None else F.col(date).eqNullSafe(day)
+
+
+def is_on_newest_date(df: DataFrame, date: str = "date") -> Column:
+    return is_on(date, scalar(df, F.max(date)))
+
+
 @dataclass(frozen=True)
 class LabelledData:
     """Dated observations and labels that share a key. Null keys never match; repeated keys multiply."""
@@ -46,8 +55,14 @@ class LabelledData:
         return replace(self, observations=self.observations.where(condition))
 
     def greatest(self, column: str):
-        """The greatest value of a column among the observations that have a label."""
-        return scalar(self.observations.join(self.labels, [*self.keys], "left_semi"), F.max(column))
+        """The greatest value of a column among the observations that have a label.
+
+        Both sides meet in one aggregation instead of a join, so a hot key is reduced before it is shuffled.
+        """
+        observed = self.observations.select(*self.keys, F.col(column).alias("_value"), F.lit(False).alias("_label"))
+        both = observed.union(self.labels.select(*self.keys, F.lit(None), F.lit(True))).where(all_present(self.keys))
+        per_key = both.groupBy(*self.keys).agg(F.when(F.bool_or("_label"), F.max("_value")).alias("_value"))
+        return scalar(per_key, F.max("_value"))
 
     @cached_property
     def newest_date(self) -> dt.date | None:
@@ -57,8 +72,8 @@ class LabelledData:
         return recent.greatest(self.date) or self.greatest(self.date)
 
     def is_newest(self) -> Column:
-        """Whether a row is on the newest date. Never null: an undated row belongs to history."""
-        return F.lit(False) if self.newest_date is None else F.col(self.date).eqNullSafe(self.newest_date)
+        """Whether a row is on the newest date. An undated row belongs to history."""
+        return is_on(self.date, self.newest_date)
 
     def history(self) -> "LabelledData":
         """Everything but the newest day: the input of training."""

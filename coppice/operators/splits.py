@@ -118,14 +118,16 @@ def assign_parts(
     """
     stratum = F.col(stratify_by) if stratify_by else F.lit(0)
     ticketed = df.withColumns({"_stratum": stratum, "_ticket": random_bits(f"split/{seed}", *keys)})
-    strata = collect_bounded(ticketed.groupBy("_stratum").count().sort(F.asc_nulls_last("_stratum")), "strata")
-    values, counts = [row["_stratum"] for row in strata], [row["count"] for row in strata]
+    sizes = dict(collect_bounded(ticketed.groupBy("_stratum").count(), "strata"))
+    strata = sorted(sizes, key=lambda value: (value is None, value != value, value))
+    counts = [sizes[value] for value in strata]
 
     def attach(per_stratum: list, name: str, data_type: str) -> DataFrame:
-        schema = f"_stratum {ticketed.schema['_stratum'].dataType.simpleString()}, {name} {data_type}"
-        parameters = small_frame(df.sparkSession, zip(values, per_stratum), schema)
         if stratify_by is None:
-            return ticketed.withColumn(name, parameters.select(name).scalar())
+            parameter = small_frame(df.sparkSession, zip(per_stratum), f"{name} {data_type}")
+            return ticketed.withColumn(name, parameter.scalar())
+        schema = f"_stratum {df.schema[stratify_by].dataType.simpleString()}, {name} {data_type}"
+        parameters = small_frame(df.sparkSession, zip(strata, per_stratum), schema)
         return join_by_group(ticketed, F.broadcast(parameters), ["_stratum"])
 
     ranks = [list(accumulate(sizes[:-1])) for sizes in part_sizes(counts)]

@@ -11,7 +11,8 @@ from coppice.operators.runs import all_runs, artifact, tag
 from coppice.sources.scratch import materialize
 
 # The stages of a model version, in the order in which it passes through them.
-UNSTAGED, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
+STAGES = ("None", "Staging", "Production", "Archived")
+UNSTAGED, STAGING, PRODUCTION = STAGES[:3]
 VERSION_KEY = ("name", "version")
 
 

@@ -12,6 +12,7 @@ from coppice.operators.bounded import distinct_values
 from coppice.operators.features import scale
 from coppice.operators.keys import greatest_per_key
 from coppice.schemas import FEATURE_OF_MEASUREMENT, KEY, MEASUREMENTS
+from coppice.sources.catalog import ensure_schema, publish
 from coppice.workspace import Workspace
 
 SCALE_FACTOR = 2.0
@@ -35,6 +36,18 @@ def refresh_features(workspace: Workspace, start: dt.date | None = None, end: dt
     return workspace.features.merge(scale_measurements(greatest_per_key(observations, KEY, OBSERVATION_ORDER)))
 
 
+def ensure_feature_schema(workspace: Workspace) -> None:
+    """Create the catalog schema of the feature table, in the folder that holds that table, unless it exists."""
+    ensure_schema(workspace.spark, workspace.config.feature_schema, workspace.config.root)
+
+
+def publish_features(workspace: Workspace, table: str = "scaled_features") -> DataFrame:
+    """Store the current features in the catalog for SQL users, unless the name is taken; read them by name."""
+    ensure_feature_schema(workspace)
+    features = workspace.features.read()
+    return publish(features, f"{workspace.config.feature_schema}.{table}", "date").select(*features.columns)
+
+
 def backfill_weeks(workspace: Workspace) -> dict[int, dt.date]:
     """Refresh the features one week at a time, oldest first; return the Monday of each new version."""
     keyed = workspace.read("raw_data").where(all_present([*KEY, "date"]))

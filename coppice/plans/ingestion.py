@@ -5,15 +5,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import is_among
 from coppice.functions.dates import time_literal, utc_now
 from coppice.models.sampling import repeat_labels, sample_mixtures
 from coppice.operators.batches import stamp, with_ids
 from coppice.operators.bounded import distinct_values
-from coppice.plans.features import scale_measurements
+from coppice.plans.features import ensure_feature_schema, scale_measurements
 from coppice.plans.synthesis import stored_mixtures
 from coppice.schemas import FEATURES, KEY, MEASUREMENT_OF_SOURCE_COLUMN, MEASUREMENTS
 from coppice.sources.scratch import materialize
+from coppice.sources.versioned import VersionedTable
 from coppice.workspace import Workspace
 
 
@@ -32,16 +32,15 @@ def ingest(workspace: Workspace, batch: DataFrame) -> None:
     raw, labels = workspace.table("raw_data"), workspace.table("raw_labels")
     dates = distinct_values(batch, "date", "dates")
 
-    def absent_from(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        if "date" not in stored.columns:
-            return rows
-        return rows.join(stored.where(is_among("date", dates)).select(*KEY).distinct(), [*KEY], "anti")
+    def absent_from(table: VersionedTable, rows: DataFrame) -> DataFrame:
+        return rows.join(table.read_partitions(dates).select(*KEY).distinct(), [*KEY], "anti")
 
-    new = materialize(absent_from(raw.read(), batch), "batch")
+    new = materialize(absent_from(raw, batch), "batch")
     if new.isEmpty():
         return
     # Labels are filed under their observation's date. Observations go last: once one is there, its row is done.
-    labels.append(absent_from(labels.read(), new).select(*KEY, "target", "date"))
+    labels.append(absent_from(labels, new).select(*KEY, "target", "date"))
+    ensure_feature_schema(workspace)
     workspace.features.merge(scale_measurements(new), within=dates)
     raw.append(new.select("id", "date", "hour", *MEASUREMENTS))
 

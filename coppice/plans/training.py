@@ -15,6 +15,7 @@ from coppice.models.training import Search, search_grid
 from coppice.operators import metrics
 from coppice.operators.bounded import collect_bounded
 from coppice.operators.keys import ROW_KEY, with_row_keys
+from coppice.operators.labelling import is_on_newest_date
 from coppice.operators.lookups import build_training_set
 from coppice.operators.runs import Entry, artifact, fold_score, metric, param, tag
 from coppice.operators.signatures import signature_of
@@ -65,14 +66,7 @@ def save_forest(workspace: Workspace, forest: Forest, trained_on: DataFrame) ->
 def _train(workspace: Workspace, split: Callable[[DataFrame], DataFrame], run_id: str | None = None) -> TrainingRun:
     config, run_id = workspace.config, run_id or uuid4().hex
     feature_version = workspace.features.storage.latest_version()
-    pairs = build_training_set(
-        workspace.labelled().history().pairs(),
-        [SCALED_FEATURES],
-        lambda name: workspace.table(name).read(feature_version),
-        label=PROBLEM.label,
-        exclude=["date", *MEASUREMENTS],
-    )
-    pairs = materialize(with_row_keys(pairs), "training-set")
+    pairs = _keyed_history(workspace, feature_version)
     rows = split(pairs.where(PROBLEM.is_usable()))
     train, test = (rows.where(F.col("split") == part) for part in ("train", "test"))
 
@@ -112,6 +106,22 @@ def _train(workspace: Workspace, split: Callable[[DataFrame], DataFrame], run_id
     return TrainingRun(model, settings, measured, rows.drop(ROW_KEY))
 
 
+def _keyed_history(workspace: Workspace, feature_version: int | None) -> DataFrame:
+    """All pairs but the newest day's, with their features and row keys.
+
+    The pairs are stored before the newest day is looked for, so observations and labels are joined only once.
+    """
+    pairs = build_training_set(
+        workspace.labelled().pairs(),
+        [SCALED_FEATURES],
+        lambda name: workspace.table(name).read(feature_version),
+        label=PROBLEM.label,
+        exclude=MEASUREMENTS,
+    )
+    pairs = with_row_keys(pairs)
+    return pairs.where(~is_on_newest_date(pairs)).drop("date")
+
+
 def _fold_scores(search: Search) -> dict[Entry, float]:
     return {
         fold_score(candidate, fold): accuracy

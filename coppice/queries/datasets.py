@@ -14,7 +14,6 @@ from coppice.operators.ordering import shuffle_positions
 from coppice.plans.datasets import SPECIMEN_KEY, named_specimens, prepare_data, seed_datasets, write_parts
 from coppice.queries.inputs import labelled, read
 from coppice.schemas import MEASUREMENTS
-from coppice.sources.scratch import materialize
 from coppice.workspace import SCALED_FEATURES, Workspace
 
 
@@ -44,7 +43,7 @@ def train_test_split(
     history = labelled(spark, data_dir).history().pairs()
     exclude = ["date", *MEASUREMENTS]
     rows = build_training_set(history, [SCALED_FEATURES], partial(read, spark, data_dir), "target", exclude)
-    split = splits.two_way_split(materialize(with_row_keys(rows), "training-set"), [ROW_KEY], share, seed)
+    split = splits.two_way_split(with_row_keys(rows), [ROW_KEY], share, seed)
     workspace = Workspace.trial(spark, data_dir)
     write_parts(workspace, split.drop(ROW_KEY), ("train", "test"))
     return _read_parts(workspace, "train", "test")

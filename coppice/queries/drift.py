@@ -1,11 +1,11 @@
 """Has the data moved away from its history, or from what the models were trained on?"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators import drift, snapshots
-from coppice.operators.bounded import scalar
 from coppice.operators.drift_sketches import ks_against_history
+from coppice.operators.labelling import is_on_newest_date
 from coppice.operators.versions import PRODUCTION, VERSION_KEY, highest_in_stage, with_stages
 from coppice.plans.inference import report_drift, scoring_model, training_snapshot
 from coppice.queries.inputs import labelled, read, with_stored_features
@@ -15,10 +15,6 @@ from coppice.workspace import Workspace
 MONITORED_TABLES = ("feature_store", "model_versions", "run_log", "dataset_snapshots")
 
 
-def _is_newest(rows: DataFrame) -> Column:
-    return F.col("date") == F.lit(scalar(rows, F.max("date")))
-
-
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, the Kolmogorov-Smirnov test of the newest labelled day against labelled history."""
     data = labelled(spark, data_dir)
@@ -39,13 +35,13 @@ def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, how far the feature table's newest day lies from the rest."""
     rows = read(spark, data_dir, "feature_store")
-    return drift.wasserstein(drift.split_sides(rows, _is_newest(rows)), FEATURES)
+    return drift.wasserstein(drift.split_sides(rows, is_on_newest_date(rows)), FEATURES)
 
 
 def drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, density histograms of the feature table's newest day and of the rest."""
     rows = read(spark, data_dir, "feature_store")
-    return drift.histograms(drift.split_sides(rows, _is_newest(rows)), FEATURES)
+    return drift.histograms(drift.split_sides(rows, is_on_newest_date(rows)), FEATURES)
 
 
 def drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +73,7 @@ def production_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         highest_in_stage(staged, PRODUCTION),
         read(spark, data_dir, "run_log"),
         read(spark, data_dir, "dataset_snapshots"),
-        rows.where(_is_newest(rows)),
+        rows.where(is_on_newest_date(rows)),
         FEATURES,
     )
     return verdicts.select(*VERSION_KEY, "n_tested", "n_drifted", "dataset_drift")

@@ -1,21 +1,21 @@
 """Writing, versioning, publishing and inspecting tables."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators import snapshots
 from coppice.operators.batches import stack
-from coppice.operators.bounded import distinct_values, scalar
+from coppice.operators.bounded import distinct_values
+from coppice.operators.labelling import is_on_newest_date
 from coppice.operators.ordering import preview
+from coppice.plans.features import publish_features
 from coppice.queries.inputs import read
 from coppice.schemas import KEY, MEASUREMENT_OF_SOURCE_COLUMN, MEASUREMENTS, SCHEMAS
-from coppice.sources.catalog import publish
 from coppice.sources.scratch import scratch_path
 from coppice.sources.tables import Table
 from coppice.sources.versioned import VersionedTable
 from coppice.stores.snapshots import TRAIN_DATASET
+from coppice.workspace import Workspace
 
 
 def overwrite_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def overwrite_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per date and hour after loading history, the newest day, and the newest day again as a retry would."""
     observations = read(spark, data_dir, "raw_data")
-    is_newest = F.coalesce(F.col("date") == F.lit(scalar(observations, F.max("date"))), F.lit(False))
+    is_newest = is_on_newest_date(observations)
     table = Table(spark, scratch_path(spark, "appended"), SCHEMAS["raw_data"])
     for batch in (~is_newest, is_newest, is_newest):
         table.append(observations.where(batch))
@@ -64,10 +64,9 @@ def snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table as read by name after publishing it twice; the second time changes nothing."""
-    features = read(spark, data_dir, "feature_store")
-    schema, location = f"features_{uuid4().hex[:12]}", scratch_path(spark, "schema")
-    publish(features, schema, "scaled_features", location, partition_by="date")
-    return publish(features, schema, "scaled_features", location, partition_by="date").select(*features.columns)
+    workspace = Workspace.trial(spark, data_dir, "feature_store")
+    publish_features(workspace)
+    return publish_features(workspace)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:

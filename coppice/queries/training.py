@@ -84,13 +84,12 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     config = workspace.config
     search = search_grid(rows, PROBLEM, config.grid, config.n_folds, config.model_seed)
     save_forest(workspace, search.forests[search.best], rows)
-    results = enumerate(zip(search.candidates, search.fold_accuracies, search.mean_accuracies))
-    return small_frame(
-        spark,
-        [(i, *astuple(settings), search.n_rows, folds, mean, i == search.best) for i, (settings, folds, mean) in results],
-        f"candidate int, {SETTINGS_COLUMNS}, n_rows bigint, "
-        "fold_accuracies array<double>, mean_accuracy double, is_best boolean",
-    )
+    results = [
+        (i, *astuple(settings), search.n_rows, search.fold_accuracies[i], search.mean_accuracies[i], i == search.best)
+        for i, settings in enumerate(search.candidates)
+    ]
+    scores = "n_rows bigint, fold_accuracies array<double>, mean_accuracy double, is_best boolean"
+    return small_frame(spark, results, f"candidate int, {SETTINGS_COLUMNS}, {scores}")
 
 
 def oob_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

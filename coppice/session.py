@@ -21,6 +21,8 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        # Recording the Python call site of every expression more than doubles the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("coppice")
     return with_defaults(builder.config(map=local | (settings or {})).getOrCreate())

@@ -1,5 +1,7 @@
 """Publishing tables under a name in the session's catalog."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.sources import files
@@ -8,7 +10,7 @@ from coppice.sources.tables import partitioned_writer
 
 def schema_location(spark: SparkSession, schema: str) -> str:
     description = spark.sql("DESCRIBE SCHEMA EXTENDED IDENTIFIER(:schema)", args={"schema": schema})
-    return description.where("info_name = 'Location'").first().info_value
+    return unquote(description.where("info_name = 'Location'").first().info_value)
 
 
 def ensure_schema(spark: SparkSession, schema: str, location: str) -> None:
@@ -23,12 +25,8 @@ def ensure_schema(spark: SparkSession, schema: str, location: str) -> None:
         raise ValueError(f"Schema {schema} lies at {actual}, not at {wanted}")
 
 
-def publish(
-    df: DataFrame, schema: str, table: str, location: str, partition_by: str | None = None
-) -> DataFrame:
-    """Store rows as ``schema.table`` unless that table exists, and return the table as read by name."""
-    spark, name = df.sparkSession, f"{schema}.{table}"
-    ensure_schema(spark, schema, location)
-    if not spark.catalog.tableExists(name):
+def publish(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Store rows as the table ``schema.table`` unless it exists, and return the table as read by that name."""
+    if not df.sparkSession.catalog.tableExists(name):
         partitioned_writer(df, partition_by).saveAsTable(name, format="parquet")
-    return spark.table(name)
+    return df.sparkSession.table(name)

@@ -6,13 +6,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import all_of, is_among
-from coppice.operators.bounded import distinct_values, small_frame
-from coppice.operators.keys import require_primary_key, screen_primary_key, supersedes, upsert
+from coppice.operators.bounded import distinct_values
+from coppice.operators.keys import require_primary_key, screen_primary_key, upsert
 from coppice.sources.versioned import VersionedTable
 
 # Each row records the version that last wrote it, and whether that inserted or updated it.
-_AUDIT_COLUMNS = "_written_in bigint, _action string"
+_AUDIT_COLUMNS = {"_written_in": "bigint", "_action": "string"}
 
 
 class FeatureTable:
@@ -29,7 +28,7 @@ class FeatureTable:
     def changes(self, version: int | None = None) -> DataFrame:
         """A version's rows with its ``action`` on each: ``inserted``, ``updated`` or ``kept``."""
         number = self.storage.describe(version).number
-        rows = self._with_audit_columns(self.storage.read(number))
+        rows = _with_audit_columns(self.storage.read(number))
         was_written = F.zeroifnull("_written_in") == number
         action = F.when(was_written, F.coalesce("_action", F.lit("inserted"))).otherwise("kept")
         return rows.select(*_visible(rows), action.alias("action"))
@@ -70,24 +69,21 @@ class FeatureTable:
 
         def apply(stored: DataFrame) -> DataFrame:
             stamped = checked.withColumn("_written_in", F.lit(latest + 1).cast("bigint"))
-            merged = upsert(self._with_audit_columns(stored), stamped, self.keys, sequence_by)
+            merged = upsert(_with_audit_columns(stored), stamped, self.keys, sequence_by)
             last_action = F.when(F.col("action") == "kept", F.col("_action")).otherwise(F.col("action"))
             return merged.withColumn("_action", last_action).drop("action")
 
-        return self.storage.rewrite(self._touched_partitions(updates, sequence_by, within), apply, token)
+        return self.storage.rewrite(self._partitions_holding(updates, within), apply, token)
 
-    def _touched_partitions(self, updates: DataFrame, sequence_by: str | None, within: Collection | None) -> list:
-        partition = F.col(self.storage.partition_by) if self.storage.partition_by else F.lit(0)
-        stored = self.storage.read()
-        if within is not None:
-            stored = stored.where(is_among(partition, within))
-        matches = all_of(F.col(f"old.{key}") == F.col(f"new.{key}") for key in self.keys)
-        if sequence_by in stored.columns:
-            matches &= supersedes(F.col(f"new.{sequence_by}"), F.col(f"old.{sequence_by}"))
-        return distinct_values(stored.alias("old").join(updates.alias("new"), matches, "semi"), partition, "partitions")
+    def _partitions_holding(self, updates: DataFrame, within: Collection | None) -> list:
+        stored = self.storage.read() if within is None else self.storage.read_partitions(within)
+        matched = stored.join(updates, self.keys, "semi")
+        return distinct_values(matched, self.storage.partition_by or F.lit(0), "partitions")
 
-    def _with_audit_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.unionByName(small_frame(self.storage.spark, [], _AUDIT_COLUMNS), allowMissingColumns=True)
+
+def _with_audit_columns(rows: DataFrame) -> DataFrame:
+    missing = {name: F.lit(None).cast(kind) for name, kind in _AUDIT_COLUMNS.items() if name not in rows.columns}
+    return rows.withColumns(missing)
 
 
 def _visible(rows: DataFrame) -> list[str]:

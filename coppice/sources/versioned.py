@@ -17,8 +17,10 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coppice.functions.columns import is_among
 from coppice.functions.dates import utc_now
 from coppice.operators.bounded import small_frame
 from coppice.sources import files
@@ -96,6 +98,14 @@ class VersionedTable:
             return small_frame(self.spark, [], self.schema)
         return self._rows(self.describe(version))
 
+    def read_partitions(self, partitions: Collection) -> DataFrame:
+        """The latest version's rows in some partitions. The files of the others are not even listed."""
+        latest = self._latest()
+        if latest.number < 0:
+            return self.read()
+        rows = self._rows(replace(latest, folders=self._folders_of(latest, partitions)))
+        return rows.where(is_among(self.partition_by if self.partition_by in rows.columns else F.lit(None), partitions))
+
     def read_added(self, version: int) -> DataFrame:
         """Only the rows that the write of a version brought."""
         described = self.describe(version)
@@ -124,18 +134,19 @@ class VersionedTable:
         Rows that are not stored by partition, as those of ``base``, are all passed to ``change``.
         """
         latest = self._latest()
-        values = {NULL_PARTITION if value is None else str(value) for value in partitions}
-
-        def is_affected(folder: str) -> bool:
-            return unquote(folder.rpartition("=")[2]) in values if self.partition_by else bool(values)
-
-        affected = [folder for folder in latest.folders if is_affected(folder)]
-        untouched = [folder for folder in latest.folders if not is_affected(folder)]
-        old = replace(latest, folders=affected, base=latest.base if values else None)
-        kept = replace(latest, folders=untouched, base=None if values else latest.base)
+        affected = self._folders_of(latest, partitions)
+        untouched = sorted(set(latest.folders) - set(affected))
+        old = replace(latest, folders=affected, base=latest.base if partitions else None)
+        kept = replace(latest, folders=untouched, base=None if partitions else latest.base)
         rows = self._rows(old) if old.base or old.schema else self._rows(latest).limit(0)
         return self._write(change(rows), kept, "rewrite", token)
 
+    def _folders_of(self, version: Version, partitions: Collection) -> list[str]:
+        if self.partition_by is None:
+            return version.folders if partitions else []
+        names = {NULL_PARTITION if value is None else str(value) for value in partitions}
+        return [folder for folder in version.folders if unquote(folder.rpartition("=")[2]) in names]
+
     def _version_file(self, number: int | None) -> str:
         return f"{self.path}/_versions/{number}.json"
 

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coppice.sources import files
 from coppice.sources.scratch import scratch_path
@@ -29,7 +28,7 @@ class Feed:
 def replay(table: DataFrame, n_batches: int = 3) -> Feed:
     """A feed that delivers all rows of a stored table in a few batches, for backfilling an incremental job."""
     spark, folder = table.sparkSession, scratch_path(table.sparkSession, "feed")
-    table.withColumn("delivery", F.monotonically_increasing_id() % n_batches).write.partitionBy("delivery").parquet(folder)
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(folder)
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return Feed(folder, files_per_batch=math.ceil(n_files / n_batches))
 

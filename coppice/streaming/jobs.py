@@ -97,7 +97,7 @@ def monitor_new_features(workspace: Workspace, feature_rows: Feed) -> DataFrame:
     def retest(batch: DataFrame, token: str) -> None:
         seen.append(batch, token)
         dates = distinct_values(batch, "date", "dates")
-        fresh = ks_test_groups(baseline, seen.read().where(is_among("date", dates)), FEATURES, ["date"])
+        fresh = ks_test_groups(baseline, seen.read_partitions(dates), FEATURES, ["date"])
         tests.overwrite(tests.read().where(~is_among("date", dates)).unionByName(fresh), token)
 
     stream = feature_rows.read(workspace.spark, SCHEMAS["feature_store"])

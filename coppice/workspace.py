@@ -2,6 +2,7 @@
 
 import datetime as dt
 from dataclasses import asdict, dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ class Workspace:
         Its settings are left in ``config.json`` under its root, for use with the command line.
         """
         inputs = {name: f"{data_dir}/{name}.parquet" for name in tables} | settings.pop("inputs", {})
-        config = Config(scratch_path(spark, "trial"), inputs, **settings)
+        config = Config(scratch_path(spark, "trial"), inputs, f"trial_{uuid4().hex[:12]}", **settings)
         files.write_json(spark, f"{config.root}/config.json", asdict(config))
         return cls.from_file(spark, f"{config.root}/config.json")
 
