@@ -37,6 +37,7 @@ TASKS = {
     "backfill-features": (features.backfill_weeks, {}),
     "feature-history": (features.feature_history, {}),
     "publish-features": (features.publish_features, {"table": str}),
+    "split-history": (training.split_history, {}),
     "train": (training.train_model, {}),
     "train-manually": (training.train_with_holdout, {}),
     "compare-runs": (promotion.compare_automated_runs, {}),

@@ -4,6 +4,8 @@ Spark's casts are lenient: they turn the text ``"0.5"`` into a number and the nu
 These functions give null unless the member already has the JSON type that is asked for.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,8 +24,7 @@ def parse_document(text: ColumnOrName) -> Column:
     def unwrap(pair: Column) -> Column:
         return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, member(pair, "$[0]"))
 
-    # The lambda binds the parsed value, so that the text is parsed once however often it is used.
-    return F.get(F.transform(F.array(wrapped), unwrap), 0)
+    return _once(wrapped, unwrap)
 
 
 def member(document: ColumnOrName, path: str) -> Column:
@@ -49,6 +50,17 @@ def as_number(value: ColumnOrName) -> Column:
 
 def as_whole_numbers(value: ColumnOrName) -> Column:
     """An ``array<bigint>``; null unless every element is a whole number."""
-    only_numbers = F.to_json(value).rlike(r"^\[[-0-9.E,]*\]$")
     whole, exact = (F.try_variant_get(value, "$", f"array<{kind}>") for kind in ("bigint", "double"))
-    return F.when(only_numbers & (whole.cast("array<double>") == exact), whole)
+
+    def read(text: Column) -> Column:
+        # Splitting the text is several times faster than casting the variant, and covers plain integers.
+        plain = F.when(text.rlike(r"^\[(?:-?\d{1,18}+[,\]])++$"), F.split(F.btrim(text, F.lit("[]")), ","))
+        spelled_otherwise = text.rlike(r"^\[[-0-9.E,]*\]$") & (whole.cast("array<double>") == exact)
+        return F.coalesce(plain.cast("array<bigint>"), F.when(spelled_otherwise, whole))
+
+    return _once(F.to_json(value), read)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value bound by a lambda so that it is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -40,8 +40,26 @@ class Forest:
         """The class shares of the leaf that each row reaches in one tree."""
         return self.shares.take(self.leaves(tree, columns), axis=0)
 
-    def probabilities(self, columns: np.ndarray) -> np.ndarray:
-        return sum(self.votes(tree, columns) for tree in range(len(self.roots))) / len(self.roots)
+    def boxes(self, n_features: int) -> tuple[np.ndarray, ...]:
+        """The leaves that a row can reach, by tree: ``tree``, ``node``, and per feature ``low < x <= high``."""
+        tree, node = np.arange(len(self.roots)), self.roots
+        low, high = (np.full((len(node), n_features), end) for end in (-np.inf, np.inf))
+        for _ in range(self.depth):
+            is_inner = self.children[node, 0] != node
+            second = np.cumsum(1 + is_inner)[is_inner] - 1
+            first, parents = second - 1, node[is_inner]
+            feature, threshold = self.feature[parents], self.threshold[parents]
+            tree, node, low, high = (array.repeat(1 + is_inner, axis=0) for array in (tree, node, low, high))
+            node[first], node[second] = self.children[parents].T
+            high[first, feature] = np.minimum(high[first, feature], threshold)
+            low[second, feature] = np.maximum(low[second, feature], threshold)
+        reachable = (low < high).all(axis=1)
+        return tree[reachable], node[reachable], low[reachable], high[reachable]
+
+    def stops(self, feature: int) -> np.ndarray:
+        """The thresholds of a feature, and last the greatest finite number."""
+        is_inner = self.children[:, 0] != np.arange(len(self.children))
+        return np.r_[np.unique(self.threshold[is_inner & (self.feature == feature)]), np.finfo(float).max]
 
     def cut_back(self, n_trees: int, depth: int) -> "Forest":
         """The first trees, stopped at a depth. Needs shares at inner nodes, as a newly grown forest has."""

@@ -31,6 +31,8 @@ PRIOR_SCATTER = 0.1
 LEAST_VARIANCE = 1e-9
 # A fit has converged when no restart's mean log-likelihood changes by more than this.
 TOLERANCE = 1e-3
+# This many rows' densities fit the CPU cache.
+ROWS_PER_STEP = 1500
 
 
 @dataclass(frozen=True)
@@ -136,7 +138,8 @@ class _Fits:
         for forms in self.forms:
             logs = forms.reshape(len(forms), -1) @ products
             peak = logs.max(axis=0)
-            densities = np.exp(logs - peak)
+            # Densities that would underflow are raised to a harmless floor, as subnormal arithmetic is slow.
+            densities = np.exp(np.maximum(logs - peak, -300))
             total = densities.sum(axis=0)
             likelihoods.append((peak + np.log(total)).sum())
             moments.append((densities / total) @ products.T)
@@ -152,7 +155,9 @@ def _expect(points: DataFrame, whiteners: Mapping, fits: Mapping[int, _Fits]) ->
             labels, columns = batch["_label"].to_numpy(), stack_columns(batch.columns[1:])
             for label in fits.keys() & np.unique(labels).tolist():
                 mean, whiten = whiteners[label]
-                totals[label] += fits[label].sums(whiten @ (columns[:, labels == label] - mean[:, None]))
+                z = whiten @ (columns[:, labels == label] - mean[:, None])
+                for start in range(0, z.shape[1], ROWS_PER_STEP):
+                    totals[label] += fits[label].sums(z[:, start : start + ROWS_PER_STEP])
         for label, sums in totals.items():
             yield pa.record_batch({"label": np.full(len(sums), label), "slot": np.arange(len(sums)), "x": sums})
 

@@ -1,10 +1,10 @@
 """Applying forests to rows.
 
-Both functions add ``probability``, the mean of the reached leaves' shares, and ``prediction``, the most
+Predicting adds ``probability``, the mean of the reached leaves' shares, and ``prediction``, the most
 probable class (the lowest on a tie). Both are null where a feature is not finite or the row has no forest.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from coppice.functions.numeric import all_finite
 from coppice.models.arrays import stack_columns, to_lists
 from coppice.models.forest import Forest
+from coppice.models.leaf_index import LeafIndex
 from coppice.problem import Problem
 from coppice.sources.scratch import materialize
 
@@ -24,7 +25,7 @@ MAX_SHIPPED_NODES = 2_000_000
 
 def predict(rows: DataFrame, forests: Mapping, choice: Column, problem: Problem) -> DataFrame:
     """Score each row with the forest whose key is its value of ``choice``. Nothing is shuffled."""
-    n_classes = len(problem.classes)
+    n_classes, indexes = len(problem.classes), {}
 
     @F.arrow_udf("array<double>")
     def probability(chosen: pa.Array, *features: pa.Array) -> pa.Array:
@@ -32,8 +33,10 @@ def predict(rows: DataFrame, forests: Mapping, choice: Column, problem: Problem)
         is_complete = np.isfinite(columns).all(axis=0)
         result = np.full((len(chosen), n_classes), np.nan)
         for key in forests.keys() & chosen.unique().to_pylist():
+            if key not in indexes:
+                indexes[key] = LeafIndex(forests[key], len(features))
             mine = is_complete & pc.equal(chosen, key).fill_null(False).to_numpy(zero_copy_only=False)
-            result[mine] = forests[key].probabilities(columns.compress(mine, axis=1))
+            result[mine] = indexes[key].probabilities(columns.compress(mine, axis=1))
         return to_lists(result, is_null=np.isnan(result[:, 0]))
 
     inputs = (F.col(feature).cast("double") for feature in problem.features)
@@ -58,6 +61,31 @@ def predict_stored(rows: DataFrame, trees: DataFrame, source: Column, problem: P
     return predict(rows, forests, source.cast("string"), problem)
 
 
+def merge_alike(rows: DataFrame, forests: Mapping[int, Sequence[Forest]], group: str, problem: Problem) -> DataFrame:
+    """Merge the usable rows that none of their group's forests can tell apart; ``n_alike`` counts them.
+
+    Each value moves up to the next threshold, which changes no prediction. Grown forests have few
+    thresholds, so testing them on the merged rows costs the same however many rows there were.
+    """
+    n_features = len(problem.features)
+    stops = {
+        key: [np.unique(np.concatenate([forest.stops(f) for forest in own])) for f in range(n_features)]
+        for key, own in forests.items()
+    }
+
+    @F.arrow_udf("array<double>")
+    def moved_up(groups: pa.Array, *features: pa.Array) -> pa.Array:
+        columns = stack_columns(features).astype(float)
+        for key, own_stops in stops.items():
+            mine = groups.to_numpy() == key
+            columns[:, mine] = [stop[stop.searchsorted(x)] for stop, x in zip(own_stops, columns[:, mine])]
+        return to_lists(columns.T)
+
+    moved = rows.withColumn("_moved", moved_up(group, *problem.features))
+    values = (F.col("_moved")[i].alias(feature) for i, feature in enumerate(problem.features))
+    return moved.groupBy(group, problem.label, *values).agg(F.count("*").alias("n_alike"))
+
+
 def _with_prediction(rows: DataFrame) -> DataFrame:
     most_probable = F.array_position("probability", F.array_max("probability")) - 1
     return rows.withColumn("prediction", most_probable.cast("double"))

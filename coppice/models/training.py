@@ -14,7 +14,7 @@ from coppice.models.arrays import stack_columns
 from coppice.models.bootstrap import bootstrap_draws
 from coppice.models.forest import Forest
 from coppice.models.growing import ForestSettings, Order, grow_forests
-from coppice.models.scoring import predict
+from coppice.models.scoring import merge_alike, predict
 from coppice.operators.bounded import collect_bounded, scalar
 from coppice.operators.keys import ROW_KEY, with_row_keys
 from coppice.operators.metrics import accuracy
@@ -89,9 +89,13 @@ def search_grid(rows: DataFrame, problem: Problem, grid: Grid, n_folds: int, see
 
     candidates = grid.candidates()
     trials = dict(enumerate(forest_of(settings, fold) for settings in candidates for fold in range(n_folds)))
-    held_out = folded.withColumn("candidate", F.explode(F.lit(list(range(len(candidates))))))
+    by_fold = {fold: [largest[criterion, fold] for criterion in grid.criterion] for fold in range(n_folds)}
+    held_out = merge_alike(folded, by_fold, "fold", problem)
+    # Few bytes, but much work: keep all cores busy, and each of them on one fold's forests at a time.
+    held_out = held_out.repartition(rows.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions("fold")
+    held_out = held_out.withColumn("candidate", F.explode(F.lit(list(range(len(candidates))))))
     scored = predict(held_out, trials, F.col("candidate") * n_folds + F.col("fold"), problem)
-    results = sorted(collect_bounded(accuracy(scored, problem, ["candidate", "fold"]), "folds", len(trials)))
+    results = sorted(collect_bounded(accuracy(scored, problem, ["candidate", "fold"], weight="n_alike"), "folds"))
     return Search(
         n_rows=sum(row.n for row in results if row.candidate == 0),
         candidates=candidates,

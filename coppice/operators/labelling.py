@@ -14,7 +14,7 @@ from coppice.operators.bounded import scalar
 from coppice.problem import Problem
 
 # Labels lag their observations by hours or days, so the newest labelled day is looked for here first.
-RECENT_DAYS = 7
+RECENT_DAYS = 4
 
 
 def is_on(date: str, day: dt.date | None) -> Column:

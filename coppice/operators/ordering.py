@@ -16,20 +16,25 @@ from coppice.session import parallelism
 
 BUCKET = "_bucket"
 BUCKETS_PER_TASK = 4
+SAMPLES_PER_BUCKET = 50
 _CARRY = "_carry"
 
 
-def with_value_buckets(df: DataFrame, value: str) -> DataFrame:
+def with_value_buckets(df: DataFrame, value: str, at_least: int = 0, n_rows: int | None = None) -> DataFrame:
     """Add buckets of about equal size that rise with a numeric, non-null column.
 
-    The edges come from one pass over the column. They affect the balance of tasks, never a result.
+    As in Spark's own range partitioning, the edges come from a sample of fixed size. They affect the balance
+    of tasks, never a result. Pass ``n_rows`` if it can be had more cheaply than by counting these rows.
     """
-    n_buckets = BUCKETS_PER_TASK * parallelism(df.sparkSession)
+    n_buckets = max(at_least, BUCKETS_PER_TASK * parallelism(df.sparkSession))
     discretizer = QuantileDiscretizer(
-        numBuckets=n_buckets, relativeError=0.25 / n_buckets, inputCol=value, outputCol=BUCKET
+        numBuckets=n_buckets, relativeError=0.25 / n_buckets, inputCol="_x", outputCol=BUCKET
     )
-    never_empty = df.select(F.col(value).cast("double")).union(df.sparkSession.range(1, numPartitions=1))
-    return discretizer.fit(never_empty).transform(df).withColumn(BUCKET, F.col(BUCKET).cast("int"))
+    # Adding zero turns -0.0, which the discretizer would set apart, into 0.0.
+    placed = df.withColumn("_x", F.col(value) + 0.0)
+    fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / (n_rows or df.count() or 1))
+    never_empty = placed.select("_x").sample(fraction, seed=0).union(df.sparkSession.range(1, numPartitions=1))
+    return discretizer.fit(never_empty).transform(placed).withColumn(BUCKET, F.col(BUCKET).cast("int")).drop("_x")
 
 
 def running_totals(
@@ -38,30 +43,22 @@ def running_totals(
     """Sum up weights within each group, in ascending order.
 
     The rows need a bucket column that rises with ``order[0]``, as from ``with_value_buckets``. For each
-    weight ``w`` they gain ``w_upto``, the sum up to and including the row, and ``w_total``, the group's
-    sum. ``previous`` is ``order[0]`` of the row before, null for a group's first.
+    weight ``w`` they gain ``w_upto``, the sum up to and including the row, and ``w_total``, the group's sum.
     """
-    group = Window.partitionBy(*by or [F.lit(0)]).orderBy(BUCKET)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    everything = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    per_bucket = bucketed.groupBy(*by, BUCKET).agg(
-        F.max(order[0]).alias(order[0]), *(F.sum(weight).alias(weight) for weight in weights)
-    )
-    # A carry row has the last value of the bucket before, so it sorts ahead of its own bucket's rows.
+    group = Window.partitionBy(*by or [F.lit(0)])
+    earlier = group.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = bucketed.groupBy(*by, BUCKET).agg(*(F.sum(weight).alias(weight) for weight in weights))
     carries = per_bucket.select(
         *by,
         BUCKET,
         F.lit(True).alias(_CARRY),
-        F.lag(order[0]).over(group).alias(order[0]),
-        *(F.sum(weight).over(everything).alias(f"{weight}_total") for weight in weights),
+        *(F.sum(weight).over(group).alias(f"{weight}_total") for weight in weights),
         *(F.sum(weight).over(earlier).alias(weight) for weight in weights),
     )
-    bucket = Window.partitionBy(*by, BUCKET).orderBy(*order)
-    so_far = bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {"previous": F.lag(order[0]).over(bucket)}
-    for weight in weights:
-        totals[f"{weight}_upto"] = F.sum(weight).over(so_far)
-        totals[f"{weight}_total"] = F.first(f"{weight}_total").over(so_far)
+    # A carry row has nulls in the order columns, so it sorts ahead of its bucket's own rows.
+    so_far = Window.partitionBy(*by, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {f"{weight}_upto": F.sum(weight).over(so_far) for weight in weights}
+    totals |= {f"{weight}_total": F.first(f"{weight}_total").over(so_far) for weight in weights}
     summed = bucketed.unionByName(carries, allowMissingColumns=True).withColumns(totals)
     return summed.where(F.isnull(_CARRY)).drop(_CARRY)
 

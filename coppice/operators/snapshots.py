@@ -66,8 +66,8 @@ def drift_between_versions(snapshots: DataFrame, features: Sequence[str]) -> Dat
     steps = snapshots.select("path", "version").distinct().withColumn("previous_version", earlier).dropna()
     members = steps.withColumn("member", F.explode(F.array("previous_version", "version")))
     rows = snapshots.withColumnRenamed("version", "member").join(materialize(members, "steps"), ["path", "member"])
-    sides = drift.split_sides(rows, F.col("member") == F.col("version"))
-    return drift.wasserstein(sides, features, ["path", "version", "previous_version"])
+    is_current = F.col("member") == F.col("version")
+    return drift.wasserstein(rows, is_current, features, ["path", "version", "previous_version"])
 
 
 def drift_from_training_data(
@@ -80,5 +80,6 @@ def drift_from_training_data(
     """
     pinned = materialize(with_pins(versions, run_log, "train"), "pins")
     needed = join_by_group(by_pin(snapshots), pinned.select(*PIN).distinct(), PIN, "left_semi")
-    verdicts = drift.dataset_verdict(drift.ks_test_groups(current, needed, features, PIN), PIN)
+    tests = drift.ks_test(drift.two_sides(current, needed, features, PIN), features, PIN)
+    verdicts = drift.dataset_verdict(tests, PIN)
     return join_by_group(pinned, verdicts, PIN, "left").fillna({"n_tested": 0, "n_drifted": 0})

@@ -3,6 +3,7 @@
 Every row draws a ticket from its key. A split of exact size is then a matter of finding the ticket at
 which each part ends. Tickets are uniform, so that ticket lies in a narrow, predictable band, and only
 the rows in the band have to be ranked. The result depends on the keys and the seed alone.
+To split a part again, use another seed.
 """
 
 import math
@@ -161,5 +162,5 @@ def _tickets_at_ranks(banded: DataFrame, n_bands: int) -> dict[tuple[int, int],
     hits = counted.withColumn("place", F.sum("count").over(band)).where("place = rank AND ticket IS NOT NULL")
     tickets = {(row.stratum, row.rank): row.ticket for row in collect_bounded(hits, "cuts", n_bands)}
     if len(tickets) < n_bands:
-        raise ValueError("Cannot cut between rows with the same key; give them keys with with_row_keys()")
+        raise ValueError("Cannot cut: rows have the same key, or were already chosen by a split with the same seed")
     return tickets

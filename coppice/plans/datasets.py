@@ -18,26 +18,27 @@ def named_specimens(specimens: DataFrame) -> DataFrame:
 
 
 def seed_datasets(workspace: Workspace) -> None:
-    """Shuffle ``specimens`` into ``full_dataset``; split that into ``train_val_dataset`` and ``test_dataset``."""
+    """Shuffle ``specimens`` into ``datasets/full``; split that into ``datasets/train_val`` and ``datasets/test``."""
     specimens = named_specimens(workspace.read("specimens"))
-    full = workspace.table("full_dataset")
+    full = workspace.table("datasets/full")
     full.overwrite(shuffle_positions(specimens, SPECIMEN_KEY, workspace.config.split_seed))
     _write_stratified_parts(workspace, full.read(), ("train_val", "test"))
 
 
 def prepare_data(workspace: Workspace) -> None:
-    """Split ``train_val_dataset`` into ``train_dataset`` and ``validation_dataset``."""
-    rows = named_specimens(workspace.read("train_val_dataset"))
+    """Split ``datasets/train_val`` into ``datasets/train`` and ``datasets/validation``."""
+    rows = named_specimens(workspace.read("datasets/train_val"))
     _write_stratified_parts(workspace, rows, ("train", "validation"))
 
 
-def write_parts(workspace: Workspace, rows: DataFrame, parts: tuple[str, ...]) -> None:
-    """Overwrite the table ``<part>_dataset`` with the rows of each ``split``."""
+def write_parts(workspace: Workspace, rows: DataFrame, parts: tuple[str, ...], folder: str) -> None:
+    """Overwrite the table ``<folder>/<part>`` with the rows of each ``split``."""
     for part in parts:
-        workspace.table(f"{part}_dataset").overwrite(rows.where(F.col("split") == part).drop("split"))
+        workspace.table(f"{folder}/{part}").overwrite(rows.where(F.col("split") == part).drop("split"))
 
 
 def _write_stratified_parts(workspace: Workspace, rows: DataFrame, parts: tuple[str, str]) -> None:
-    config = workspace.config
-    split = two_way_split(rows, SPECIMEN_KEY, config.train_share, config.split_seed, "label", parts)
-    write_parts(workspace, split, parts)
+    # Each cut has a seed of its own: under the same one, the rows that the first cut kept are no longer uniform.
+    seed = f"{parts[0]}/{workspace.config.split_seed}"
+    split = two_way_split(rows, SPECIMEN_KEY, workspace.config.train_share, seed, "label", parts)
+    write_parts(workspace, split, parts, folder="datasets")

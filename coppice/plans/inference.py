@@ -7,6 +7,7 @@ from coppice.functions.dates import time_literal, utc_now
 from coppice.operators.drift import drift_report, two_sides
 from coppice.operators.lookups import look_up
 from coppice.schemas import FEATURES, KEY, MEASUREMENTS
+from coppice.sources.scratch import materialize
 from coppice.stores.registry import ModelVersion
 from coppice.workspace import SCALED_FEATURES, Workspace
 
@@ -57,6 +58,7 @@ def report_drift(workspace: Workspace) -> DataFrame:
     """Report the newest labelled day's drift without scoring it, and return the stored report."""
     labelled = workspace.labelled()
     current = look_up(labelled.newest_day().pair_counts(), [SCALED_FEATURES], workspace.read)
+    current = materialize(current.select(*FEATURES, "n_pairs"), "newest-day")
     _store_report(workspace, scoring_model(workspace), labelled.newest_date, current, weight="n_pairs")
     return workspace.read(MONITORING_TABLE)
 

@@ -20,6 +20,7 @@ from coppice.operators.lookups import build_training_set
 from coppice.operators.runs import Entry, artifact, fold_score, metric, param, tag
 from coppice.operators.signatures import signature_of
 from coppice.operators.splits import holdout_split, two_way_split
+from coppice.plans.datasets import write_parts
 from coppice.schemas import FEATURES, MEASUREMENTS
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
 from coppice.sources.scratch import materialize
@@ -58,6 +59,13 @@ def train_with_holdout(workspace: Workspace) -> TrainingRun:
     )
 
 
+def split_history(workspace: Workspace) -> None:
+    """Split all of labelled history, usable or not, into the tables ``history/train`` and ``history/test``."""
+    config = workspace.config
+    split = two_way_split(_keyed_history(workspace), [ROW_KEY], config.train_share, config.split_seed)
+    write_parts(workspace, split.drop(ROW_KEY), ("train", "test"), folder="history")
+
+
 def save_forest(workspace: Workspace, forest: Forest, trained_on: DataFrame) -> str:
     """Store a forest with its signature and its feature lookups, and return its source."""
     return workspace.forests.save(forest, ModelCard(signature_of(trained_on, FEATURES), [SCALED_FEATURES]))
@@ -106,7 +114,7 @@ def _train(workspace: Workspace, split: Callable[[DataFrame], DataFrame], run_id
     return TrainingRun(model, settings, measured, rows.drop(ROW_KEY))
 
 
-def _keyed_history(workspace: Workspace, feature_version: int | None) -> DataFrame:
+def _keyed_history(workspace: Workspace, feature_version: int | None = None) -> DataFrame:
     """All pairs but the newest day's, with their features and row keys.
 
     The pairs are stored before the newest day is looked for, so observations and labels are joined only once.

@@ -1,24 +1,20 @@
 """Shuffling and splitting datasets."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.config import Config
 from coppice.operators import splits
 from coppice.operators.batches import stack
-from coppice.operators.keys import ROW_KEY, with_row_keys
-from coppice.operators.lookups import build_training_set
 from coppice.operators.ordering import shuffle_positions
-from coppice.plans.datasets import SPECIMEN_KEY, named_specimens, prepare_data, seed_datasets, write_parts
-from coppice.queries.inputs import labelled, read
-from coppice.schemas import MEASUREMENTS
-from coppice.workspace import SCALED_FEATURES, Workspace
+from coppice.plans.datasets import SPECIMEN_KEY, named_specimens, prepare_data, seed_datasets
+from coppice.plans.training import split_history
+from coppice.queries.inputs import read
+from coppice.workspace import Workspace
 
 
-def _read_parts(workspace: Workspace, *parts: str) -> DataFrame:
-    rows = stack({part: workspace.read(f"{part}_dataset") for part in parts}, "split")
+def _read_parts(workspace: Workspace, folder: str, parts: tuple[str, ...]) -> DataFrame:
+    rows = stack({part: workspace.read(f"{folder}/{part}") for part in parts}, "split")
     return rows.select(*rows.drop("split").columns, "split")
 
 
@@ -26,27 +22,24 @@ def seed_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The specimens as shuffled, named, split 70/30 by class, and written for a project to start from."""
     workspace = Workspace.trial(spark, data_dir, "specimens")
     seed_datasets(workspace)
-    return _read_parts(workspace, "train_val", "test")
+    return _read_parts(workspace, "datasets", ("train_val", "test"))
 
 
 def data_prep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The specimens as split by class into written training and validation tables."""
-    workspace = Workspace.trial(spark, data_dir, inputs={"train_val_dataset": f"{data_dir}/specimens.parquet"})
+    workspace = Workspace.trial(spark, data_dir, inputs={"datasets/train_val": f"{data_dir}/specimens.parquet"})
     prepare_data(workspace)
-    return _read_parts(workspace, "train", "validation")
+    return _read_parts(workspace, "datasets", ("train", "validation"))
 
 
 def train_test_split(
     spark: SparkSession, data_dir: str, share: float = Config.train_share, seed: int = Config.split_seed
 ) -> DataFrame:
     """Labelled history with its features, as split into written train and test datasets of exact size."""
-    history = labelled(spark, data_dir).history().pairs()
-    exclude = ["date", *MEASUREMENTS]
-    rows = build_training_set(history, [SCALED_FEATURES], partial(read, spark, data_dir), "target", exclude)
-    split = splits.two_way_split(with_row_keys(rows), [ROW_KEY], share, seed)
-    workspace = Workspace.trial(spark, data_dir)
-    write_parts(workspace, split.drop(ROW_KEY), ("train", "test"))
-    return _read_parts(workspace, "train", "test")
+    tables = ("raw_data", "raw_labels", "feature_store")
+    workspace = Workspace.trial(spark, data_dir, *tables, train_share=share, split_seed=seed)
+    split_history(workspace)
+    return _read_parts(workspace, "history", ("train", "test"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

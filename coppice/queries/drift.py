@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators import drift, snapshots
-from coppice.operators.drift_sketches import ks_against_history
 from coppice.operators.labelling import is_on_newest_date
 from coppice.operators.versions import PRODUCTION, VERSION_KEY, highest_in_stage, with_stages
 from coppice.plans.inference import report_drift, scoring_model, training_snapshot
 from coppice.queries.inputs import labelled, read, with_stored_features
 from coppice.schemas import FEATURES
+from coppice.sources.scratch import materialize
 from coppice.workspace import Workspace
 
 MONITORED_TABLES = ("feature_store", "model_versions", "run_log", "dataset_snapshots")
@@ -17,9 +17,9 @@ MONITORED_TABLES = ("feature_store", "model_versions", "run_log", "dataset_snaps
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, the Kolmogorov-Smirnov test of the newest labelled day against labelled history."""
-    data = labelled(spark, data_dir)
-    pairs = with_stored_features(data.pair_counts(), data_dir)
-    return drift.ks_test(drift.split_sides(pairs, data.is_newest(), weight="n_pairs"), FEATURES)
+    pairs = with_stored_features(labelled(spark, data_dir).pair_counts(), data_dir)
+    pairs = materialize(pairs.select("date", *FEATURES, "n_pairs"), "pairs")
+    return drift.ks_test(drift.split_sides(pairs, is_on_newest_date(pairs), weight="n_pairs"), FEATURES)
 
 
 def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +29,13 @@ def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and feature, the distance from all earlier days, to within 0.01."""
-    return ks_against_history(read(spark, data_dir, "feature_store"), FEATURES)
+    return drift.ks_against_history(read(spark, data_dir, "feature_store"), FEATURES)
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, how far the feature table's newest day lies from the rest."""
     rows = read(spark, data_dir, "feature_store")
-    return drift.wasserstein(drift.split_sides(rows, is_on_newest_date(rows)), FEATURES)
+    return drift.wasserstein(rows, is_on_newest_date(rows), FEATURES)
 
 
 def drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +54,8 @@ def drift_summary_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the verdict on its drift from the latest model's training snapshot."""
     workspace = Workspace.trial(spark, data_dir, *MONITORED_TABLES)
     baseline = training_snapshot(workspace, scoring_model(workspace))
-    days = workspace.features.read().dropna(subset="date")
-    return drift.dataset_verdict(drift.ks_test_groups(baseline, days, FEATURES, ["date"]), ["date"])
+    sides = drift.two_sides(baseline, workspace.features.read().dropna(subset="date"), FEATURES, ["date"])
+    return drift.dataset_verdict(drift.ks_test(sides, FEATURES, ["date"]), ["date"])
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import all_present, is_among
 from coppice.operators.bounded import distinct_values
-from coppice.operators.drift import ks_test_groups
+from coppice.operators.drift import ks_test, two_sides
 from coppice.operators.keys import greatest_per_key
 from coppice.plans.features import OBSERVATION_ORDER, scale_measurements
 from coppice.plans.inference import score, scoring_model, training_snapshot
@@ -97,7 +97,7 @@ def monitor_new_features(workspace: Workspace, feature_rows: Feed) -> DataFrame:
     def retest(batch: DataFrame, token: str) -> None:
         seen.append(batch, token)
         dates = distinct_values(batch, "date", "dates")
-        fresh = ks_test_groups(baseline, seen.read_partitions(dates), FEATURES, ["date"])
+        fresh = ks_test(two_sides(baseline, seen.read_partitions(dates), FEATURES, ["date"]), FEATURES, ["date"])
         tests.overwrite(tests.read().where(~is_among("date", dates)).unionByName(fresh), token)
 
     stream = feature_rows.read(workspace.spark, SCHEMAS["feature_store"])

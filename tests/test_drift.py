@@ -2,9 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coppice.operators import drift
-from coppice.operators.drift_sketches import ks_against_history
+from coppice.operators.drift import sides as sides_module
 from tests.brute_force import finite, ks_distance, wasserstein_distance
 from tests.building import INF, NAN, day
 from tests.comparing import assert_rows
@@ -16,32 +17,43 @@ def sides(frame, baseline, current):
     return drift.two_sides(frame("x double", zip(baseline)), frame("x double", zip(current)), ["x"])
 
 
+def wasserstein(both):
+    return drift.wasserstein(both, F.col("is_current"), ["x"])
+
+
+@pytest.fixture(params=[0, sides_module.VALUE_BUCKETS], ids=["wide buckets", "narrow buckets"])
+def any_buckets(request, monkeypatch):
+    monkeypatch.setattr(sides_module, "VALUE_BUCKETS", request.param)
+
+
 def test_a_known_shift(frame):
     shifted = sides(frame, [1.0, 2.0, 3.0, 4.0, *ODD_VALUES], [3.0, 4.0, 5.0, 6.0, NAN])
     assert_rows(drift.ks_test(shifted, ["x"]).drop("p_value"), [("x", 4, 4, 0.5, False)])
-    assert_rows(drift.wasserstein(shifted, ["x"]), [("x", 4, 4, 2.0, 2 / math.sqrt(1.25), True)])
+    assert_rows(wasserstein(shifted), [("x", 4, 4, 2.0, 2 / math.sqrt(1.25), True)])
 
 
 def test_equal_distributions_have_no_distance(frame):
     equal = sides(frame, [0.1, 0.7, 0.7, -0.0] * 3, [0.1, 0.7, 0.7, 0.0, None])
     assert drift.ks_test(equal, ["x"]).first()[3:] == (0.0, 1.0, False)
-    assert drift.wasserstein(equal, ["x"]).first()[3:] == (0.0, 0.0, False)
+    assert wasserstein(equal).first()[3:] == (0.0, 0.0, False)
 
 
 def test_an_empty_side_leaves_the_feature_untested(frame):
     assert_rows(drift.ks_test(sides(frame, [], []), ["x"]), [("x", 0, 0, None, None, None)])
-    assert_rows(drift.wasserstein(sides(frame, [1.0], ODD_VALUES), ["x"]), [("x", 1, 0, None, None, None)])
+    assert_rows(wasserstein(sides(frame, [1.0], ODD_VALUES)), [("x", 1, 0, None, None, None)])
 
 
+@pytest.mark.usefixtures("any_buckets")
 def test_distances_match_brute_force_on_tied_and_extreme_values(frame):
     generator = np.random.default_rng(0)
     a = np.r_[generator.normal(size=400), generator.normal(size=400).round(1), np.full(400, 0.5), -1e9]
     b = np.r_[generator.normal(0.3, size=200), generator.normal(size=200).round(1), 1e12]
     both = sides(frame, a.tolist(), b.tolist())
     assert drift.ks_test(both, ["x"]).first().ks == pytest.approx(ks_distance(a, b), rel=1e-12)
-    assert drift.wasserstein(both, ["x"]).first().normed == pytest.approx(wasserstein_distance(a, b) / a.std())
+    assert wasserstein(both).first().normed == pytest.approx(wasserstein_distance(a, b) / a.std())
 
 
+@pytest.mark.usefixtures("any_buckets")
 def test_groups_share_one_baseline(frame):
     generator = np.random.default_rng(1)
     baseline = [*generator.normal(size=500).round(1).tolist(), *ODD_VALUES]
@@ -53,7 +65,7 @@ def test_groups_share_one_baseline(frame):
         "unreadable": ODD_VALUES,
     }
     current = frame("g string, x double", [(name, x) for name, values in groups.items() for x in values])
-    tests = drift.ks_test_groups(frame("x double", zip(baseline)), current, ["x"], ["g"])
+    tests = drift.ks_test(drift.two_sides(frame("x double", zip(baseline)), current, ["x"], ["g"]), ["x"], ["g"])
     expected = [(g, 500, len(finite(x)), ks_distance(finite(baseline), finite(x))) for g, x in groups.items()]
     assert_rows(tests.select("g", "n_ref", "n_cur", "ks"), expected)
 
@@ -96,6 +108,6 @@ def test_sketches_resolve_small_early_days_beside_a_huge_later_one(frame):
         generator.normal(size=9_000).round(),
     ]
     rows = [(day(i + 1), x) for i, values in enumerate(days) for x in values.tolist()] + [(None, 1.0)]
-    estimates = sorted(ks_against_history(frame("date date, x double", rows), ["x"]).collect())
+    estimates = sorted(drift.ks_against_history(frame("date date, x double", rows), ["x"]).collect())
     exact = [ks_distance(finite(np.concatenate([[], *days[:i]])), finite(days[i])) for i in range(len(days))]
     assert [row.ks for row in estimates] == pytest.approx(exact, abs=0.01)

@@ -7,13 +7,14 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from coppice.models import growing, scoring
+from coppice.models import growing, leaf_index, scoring
 from coppice.models.bootstrap import bootstrap_draws
 from coppice.models.custom import predict_with_python_model, save_python_model
 from coppice.models.growing import ForestSettings, NoTrainingRows, Order, grow_forests
 from coppice.models.impurity import best_splits
 from coppice.models.training import Grid, fit_forest, judge_out_of_bag, replay_retraining, search_grid, training_rows
 from coppice.operators.keys import ROW_KEY
+from coppice.operators.metrics import accuracy
 from coppice.problem import Problem
 from coppice.schemas import FEATURES, SCHEMAS
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
@@ -37,6 +38,11 @@ def grown(overlapping):
     return grow_forests(overlapping, PROBLEM, orders, seed=1)
 
 
+@pytest.fixture(scope="module")
+def deep(overlapping):
+    return fit_forest(overlapping, PROBLEM, ForestSettings(n_estimators=12), seed=1)
+
+
 @pytest.fixture(scope="module")
 def noise(frame):
     """Rows whose classes have nothing to do with their features."""
@@ -44,9 +50,13 @@ def noise(frame):
     return training_rows(frame(LABELLED, [(*row, i % 3) for i, row in enumerate(values)]), PROBLEM)
 
 
+def probabilities(forest, columns) -> np.ndarray:
+    return sum(forest.votes(tree, columns) for tree in range(len(forest.roots))) / len(forest.roots)
+
+
 def share_right(forest, rows) -> float:
     rows = np.array([row[:5] for row in rows])
-    return (forest.probabilities(rows[:, :4].T).argmax(axis=1) == rows[:, 4]).mean()
+    return (probabilities(forest, rows[:, :4].T).argmax(axis=1) == rows[:, 4]).mean()
 
 
 def test_bootstrap_draws_are_independent_poisson_counts():
@@ -96,9 +106,26 @@ def test_a_larger_forest_cut_back_is_exactly_the_smaller_one(grown):
     assert grown[1].cut_back(6, 3).to_stored(FEATURES) == grown[0].to_stored(FEATURES)
 
 
+@pytest.mark.parametrize("max_indexed_leaves", [0, 75, 256])
+def test_the_leaf_index_agrees_with_walking_the_trees(deep, monkeypatch, max_indexed_leaves):
+    monkeypatch.setattr(leaf_index, "MAX_INDEXED_LEAVES", max_indexed_leaves)
+    monkeypatch.setattr(leaf_index, "WORDS_PER_BLOCK", 5)
+    generator = np.random.default_rng(0)
+    on_thresholds = [generator.choice(deep.stops(feature), 700) for feature in range(4)]
+    columns = np.c_[on_thresholds, np.nextafter(on_thresholds, 0), generator.normal(4, 3, (4, 700))]
+    assert leaf_index.LeafIndex(deep, 4).probabilities(columns) == pytest.approx(probabilities(deep, columns))
+
+
+def test_merging_alike_rows_changes_no_result(overlapping, grown):
+    merged = scoring.merge_alike(overlapping.withColumn("group", F.lit(0)), {0: grown[:1]}, "group", PROBLEM)
+    plain, weighted = (scoring.predict(rows, {0: grown[0]}, F.lit(0), PROBLEM) for rows in (overlapping, merged))
+    assert merged.count() < overlapping.count()
+    assert_rows(accuracy(weighted, PROBLEM, ["prediction"], "n_alike"), accuracy(plain, PROBLEM, ["prediction"]))
+
+
 def test_a_heavier_class_is_predicted_more_often(grown):
     columns = np.array(flowers(600, seed=5, spread=1.5))[:, :4].T
-    plain, weighted = ((forest.probabilities(columns).argmax(axis=1) == 1).sum() for forest in (grown[0], grown[2]))
+    plain, weighted = ((probabilities(forest, columns).argmax(axis=1) == 1).sum() for forest in (grown[0], grown[2]))
     assert weighted > 1.5 * plain
 
 
@@ -125,7 +152,8 @@ def test_other_features_classes_and_constant_columns(frame):
     problem = Problem(("size",), "kind", ("small", "large"))
     rows = training_rows(frame("size int, kind int", [(1, 0), (1, 0), (1, 0), (1, 1), (9, 1)] * 40), problem)
     forest = fit_forest(rows, problem, replace(SMALL, criterion="entropy"), seed=1)
-    assert forest.probabilities(np.array([[1.0, 9.0]])) == pytest.approx(np.array([[0.75, 0.25], [0, 1]]), abs=0.1)
+    shares = probabilities(forest, np.array([[1.0, 9.0]]))
+    assert shares == pytest.approx(np.array([[0.75, 0.25], [0, 1]]), abs=0.1)
 
 
 def test_there_must_be_something_to_learn(noise):

@@ -48,14 +48,14 @@ def stop_before_recording(patch, step):
 
 
 def test_seeding_and_preparing_from_the_command_line(make_workspace, tmp_path):
-    workspace = make_workspace({"specimens": [(i, *flower) for i, flower in enumerate(flowers(150))]})
+    workspace = make_workspace({"specimens": [(i, *flower) for i, flower in enumerate(flowers(15_000))]})
     settings = asdict(workspace.config) | {"root": "unused", "environments": {"dev": {"root": workspace.config.root}}}
     (tmp_path / "conf.json").write_text(json.dumps(settings))
     datasets.seed_datasets(workspace)
     cli.main(["prepare-data", "--conf-file", str(tmp_path / "conf.json"), "--environment", "dev"])
-    parts = [workspace.read(f"{part}_dataset").collect() for part in ("train", "validation", "test")]
-    assert [len(rows) for rows in parts] == [73, 32, 45]
-    assert len({row.specimen_id for rows in parts for row in rows}) == 150
+    parts = [workspace.read(f"datasets/{part}").collect() for part in ("train", "validation", "test")]
+    assert [len(rows) for rows in parts] == [7349, 3151, 4500]
+    assert len({row.specimen_id for rows in parts for row in rows}) == 15_000
 
 
 def test_settings_and_options_are_checked():

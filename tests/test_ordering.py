@@ -15,8 +15,8 @@ def test_running_totals_equal_a_plain_window(frame):
     rows = frame("g string, x double, w bigint", [(g, generator.normal(), int(generator.integers(5))) for g in groups])
     totals = ordering.running_totals(ordering.with_value_buckets(rows, "x"), ["g"], ["x"], ["w"])
     group = Window.partitionBy("g")
-    plain = (F.lag("x").over(group.orderBy("x")), F.sum("w").over(group.orderBy("x")), F.sum("w").over(group))
-    assert_rows(totals.select("g", "x", "previous", "w_upto", "w_total"), rows.select("g", "x", *plain))
+    plain = (F.sum("w").over(group.orderBy("x")), F.sum("w").over(group))
+    assert_rows(totals.select("g", "x", "w_upto", "w_total"), rows.select("g", "x", *plain))
 
 
 def test_buckets_divide_values_that_crowd_together(spark):

@@ -55,6 +55,13 @@ def test_a_split_follows_the_seed_and_not_the_input_order(spark):
     assert members(rows.sort(F.desc("id")).coalesce(1), 1) == members(rows, 1) != members(rows, 2)
 
 
+def test_a_part_can_be_split_again_only_with_another_seed(spark):
+    kept = splits.two_way_split(spark.range(10_000), ["id"], 0.5, 1).where("split = 'train'").drop("split")
+    assert sizes(splits.two_way_split(kept, ["id"], 0.5, 2), "split") == {"train": 2500, "test": 2500}
+    with pytest.raises(ValueError, match="same seed"):
+        splits.two_way_split(kept, ["id"], 0.5, 1)
+
+
 def test_folds_are_even_within_labels_and_overall(spark):
     folds = splits.stratified_folds(labelled(spark, 21), ["id"], "label", 5, 1)
     assert set(sizes(folds, "label", "fold").values()) == {1, 2}
