@@ -23,8 +23,13 @@ from coppice.sources.scratch import materialize
 MAX_SHIPPED_NODES = 2_000_000
 
 
-def predict(rows: DataFrame, forests: Mapping, choice: Column, problem: Problem) -> DataFrame:
-    """Score each row with the forest whose key is its value of ``choice``. Nothing is shuffled."""
+def predict(rows: DataFrame, forest: Forest, problem: Problem) -> DataFrame:
+    """Score every row with one forest. Nothing is shuffled."""
+    return predict_each(rows, {0: forest}, F.lit(0), problem)
+
+
+def predict_each(rows: DataFrame, forests: Mapping, choice: Column, problem: Problem) -> DataFrame:
+    """Score each row with the forest whose key is its value of ``choice``."""
     n_classes, indexes = len(problem.classes), {}
 
     @F.arrow_udf("array<double>")
@@ -58,7 +63,7 @@ def predict_stored(rows: DataFrame, trees: DataFrame, source: Column, problem: P
     for name in fetched["source"].unique().to_pylist():
         (own,) = fetched.filter(pc.equal(fetched["source"], name)).combine_chunks().to_batches()
         forests[name] = Forest.from_stored(own, problem)
-    return predict(rows, forests, source.cast("string"), problem)
+    return predict_each(rows, forests, source.cast("string"), problem)
 
 
 def merge_alike(rows: DataFrame, forests: Mapping[int, Sequence[Forest]], group: str, problem: Problem) -> DataFrame:

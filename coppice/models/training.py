@@ -14,7 +14,7 @@ from coppice.models.arrays import stack_columns
 from coppice.models.bootstrap import bootstrap_draws
 from coppice.models.forest import Forest
 from coppice.models.growing import ForestSettings, Order, grow_forests
-from coppice.models.scoring import merge_alike, predict
+from coppice.models.scoring import merge_alike, predict_each
 from coppice.operators.bounded import collect_bounded, scalar
 from coppice.operators.keys import ROW_KEY, with_row_keys
 from coppice.operators.metrics import accuracy
@@ -94,7 +94,7 @@ def search_grid(rows: DataFrame, problem: Problem, grid: Grid, n_folds: int, see
     # Few bytes, but much work: keep all cores busy, and each of them on one fold's forests at a time.
     held_out = held_out.repartition(rows.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions("fold")
     held_out = held_out.withColumn("candidate", F.explode(F.lit(list(range(len(candidates))))))
-    scored = predict(held_out, trials, F.col("candidate") * n_folds + F.col("fold"), problem)
+    scored = predict_each(held_out, trials, F.col("candidate") * n_folds + F.col("fold"), problem)
     results = sorted(collect_bounded(accuracy(scored, problem, ["candidate", "fold"], weight="n_alike"), "folds"))
     return Search(
         n_rows=sum(row.n for row in results if row.candidate == 0),
@@ -143,7 +143,7 @@ def replay_retraining(
     if tested:
         later = F.slice(F.lit(tested), F.col("number") + 1, len(tested))
         forests = grow_forests(dated, problem, [Order(settings, number) for number in tested], seed, later)
-    scored = predict(dated.where("number > 0"), dict(zip(tested, forests)), F.col("number"), problem)
+    scored = predict_each(dated.where("number > 0"), dict(zip(tested, forests)), F.col("number"), problem)
     n_earlier = F.lit([sum(n for _, n in sizes[:number]) for number in range(len(sizes))]).cast("array<bigint>")
     return accuracy(scored, problem, ["period", "number"]).select(
         "period", F.get(n_earlier, "number").alias("n_train"), F.col("n").alias("n_test"), "n_correct", "accuracy"

@@ -10,6 +10,8 @@ from coppice.functions.columns import all_present
 
 # From a feature table's name to its rows.
 FeatureReader = Callable[[str], DataFrame]
+# The keys of up to this many rows, some 50 MB, are sent to every task.
+MAX_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,17 @@ def look_up(
     return df.drop(*flags)
 
 
+def narrowed_to(batch: DataFrame, keys: Sequence[str], read_table: FeatureReader) -> FeatureReader:
+    """A reader that gives only the rows with a stored batch's keys if the batch is small, and otherwise all.
+
+    Spark cannot broadcast the side that an outer join keeps, so it would shuffle a whole feature table to
+    look up a handful of rows.
+    """
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return read_table
+    return lambda name: read_table(name).join(F.broadcast(batch.select(*keys)), [*keys], "semi")
+
+
 def build_training_set(
     df: DataFrame,
     lookups: Sequence[FeatureLookup],

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.dates import time_literal, utc_now
 from coppice.operators.drift import drift_report, two_sides
-from coppice.operators.lookups import look_up
+from coppice.operators.lookups import FeatureReader, look_up
 from coppice.schemas import FEATURES, KEY, MEASUREMENTS
 from coppice.sources.scratch import materialize
 from coppice.stores.registry import ModelVersion
@@ -28,9 +28,11 @@ def training_snapshot(workspace: Workspace, model: ModelVersion | None) -> DataF
     return workspace.snapshots.pinned(workspace.runs, model and model.run_id, "train")
 
 
-def score(workspace: Workspace, rows: DataFrame, model: ModelVersion | None) -> DataFrame:
+def score(
+    workspace: Workspace, rows: DataFrame, model: ModelVersion | None, read_table: FeatureReader | None = None
+) -> DataFrame:
     """Add features, ``version`` and ``prediction`` to keyed rows. A row that cannot be scored stays, with null."""
-    scored = workspace.forests.score(rows, model and model.source, workspace.read)
+    scored = workspace.forests.score(rows, model and model.source, read_table or workspace.read)
     inputs = scored.drop("probability", "prediction").columns
     return scored.select(*inputs, version_of(model).alias("version"), "prediction")
 

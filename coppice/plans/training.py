@@ -140,7 +140,7 @@ def _fold_scores(search: Search) -> dict[Entry, float]:
 
 def _measure(rows: DataFrame, forest: Forest) -> dict[str, float]:
     """The sizes of both parts, the forest's metrics on its training rows, and its ``accuracy`` on the others."""
-    scored = predict(rows, {0: forest}, F.lit(0), PROBLEM)
+    scored = predict(rows, forest, PROBLEM)
     scored = materialize(scored.select("split", PROBLEM.label, "probability", "prediction"), "scored")
     per_part = metrics.weighted_scores(scored, PROBLEM, ["split"])
     parts = {row["split"]: row for row in collect_bounded(per_part, "parts", 2)}

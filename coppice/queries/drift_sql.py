@@ -5,6 +5,9 @@ Each statement first gives ``sides``: rows of features with a comparison ``g`` a
 
 from coppice.queries.common_sql import FEATURES, PAIRS, RUNS, STAGED, STORED_FEATURES, model
 
+# A row without values, so that every feature is reported even for empty tables.
+_BLANK_ROW = "UNION ALL BY NAME SELECT 0 AS g"
+
 _READINGS = f"readings AS (SELECT * FROM sides UNPIVOT INCLUDE NULLS (x FOR feature IN ({FEATURES})))"
 
 _TESTS = f"""{_READINGS},
@@ -53,10 +56,12 @@ baseline AS (SELECT {FEATURES} FROM training_rows SEMI JOIN model USING (run_id)
 _NEWEST_LABELLED_DAY = f"""{PAIRS}, {STORED_FEATURES},
 sides AS (
     SELECT 0 AS g, is_latest AS is_current, {FEATURES} FROM pairs LEFT JOIN stored_features USING (id, hour)
+    {_BLANK_ROW}
 )"""
 
 _NEWEST_STORED_DAY = f"""sides AS (
     SELECT 0 AS g, coalesce(date = max(date) OVER (), false) AS is_current, {FEATURES} FROM feature_store
+    {_BLANK_ROW}
 )"""
 
 _EVERY_DAY = f"""{_BASELINE},
@@ -103,6 +108,7 @@ sides AS (
     FROM pairs LEFT JOIN stored_features USING (id, hour) WHERE is_latest
     UNION ALL
     SELECT 0, false, * FROM baseline
+    {_BLANK_ROW}
 ),
 {_TESTS}
 SELECT {_KS_COLUMNS}, (count(*) FILTER (p_value < 0.05) OVER ())::INT AS n_drifted, n_drifted >= 2 AS dataset_drift

@@ -88,9 +88,10 @@ FROM versions
 """
 
 MINMAX_FIT = """
-SELECT measurement, count(*) FILTER (isfinite(x)) AS n, count(*) - n AS n_skipped,
+SELECT measurement, count(*) FILTER (isfinite(x)) AS n, (SELECT count(*) FROM raw_data) - n AS n_skipped,
     min(x) FILTER (isfinite(x)) AS min_value, max(x) FILTER (isfinite(x)) AS max_value
-FROM raw_data UNPIVOT INCLUDE NULLS (x FOR measurement IN (sepal_length, sepal_width, petal_length, petal_width))
+FROM (FROM raw_data UNION ALL BY NAME SELECT NULL AS id)
+UNPIVOT INCLUDE NULLS (x FOR measurement IN (sepal_length, sepal_width, petal_length, petal_width))
 GROUP BY measurement
 """
 

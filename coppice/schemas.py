@@ -48,6 +48,7 @@ SCHEMAS = {
     ),
     "drift_profiles": "profile_id bigint, name string, written_at timestamp_ntz, body string",
     "labelled_history": f"id string, hour int, date date, {_doubles(MEASUREMENTS)}, target bigint",
+    "scored_stream": f"id string, hour int, date date, {_doubles(FEATURES)}, version bigint, prediction double",
     "daily_drift": (
         "date date, feature string, n_ref bigint, n_cur bigint, ks double, p_value double, drifted boolean"
     ),

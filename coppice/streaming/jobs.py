@@ -12,6 +12,7 @@ from coppice.functions.columns import all_present, is_among
 from coppice.operators.bounded import distinct_values
 from coppice.operators.drift import ks_test, two_sides
 from coppice.operators.keys import greatest_per_key
+from coppice.operators.lookups import narrowed_to
 from coppice.plans.features import OBSERVATION_ORDER, scale_measurements
 from coppice.plans.inference import score, scoring_model, training_snapshot
 from coppice.plans.ingestion import ingest, key_arrivals
@@ -54,11 +55,15 @@ def merge_new_features(workspace: Workspace, observations: Feed) -> None:
 
 def score_new_observations(workspace: Workspace, observations: Feed) -> DataFrame:
     """Score each observation once, with the model and features of the moment; return all scores so far."""
+    model, scores = scoring_model(workspace), workspace.table("scored_stream")
+
+    def score_batch(batch: DataFrame, token: str) -> None:
+        rows = materialize(batch, "batch")
+        scores.append(score(workspace, rows, model, narrowed_to(rows, KEY, workspace.read)), token)
+
     stream = observations.read(workspace.spark, SCHEMAS["raw_data"]).select(*KEY, "date")
-    scored, path = score(workspace, stream, scoring_model(workspace)), workspace.path("scored_stream")
-    writer = scored.writeStream.option("checkpointLocation", _checkpoint(workspace, "scoring"))
-    writer.trigger(availableNow=True).start(path, format="parquet").awaitTermination()
-    return workspace.spark.read.schema(scored.schema).parquet(path)
+    catch_up(stream, _checkpoint(workspace, "scoring"), score_batch)
+    return scores.read()
 
 
 def pair_new_rows(workspace: Workspace, observations: Feed, labels: Feed) -> DataFrame:
@@ -70,15 +75,17 @@ def pair_new_rows(workspace: Workspace, observations: Feed, labels: Feed) -> Dat
     ]
     pairs = workspace.table("labelled_history")
 
-    def remember(batch: DataFrame, name: str, token: str) -> tuple[DataFrame, DataFrame]:
-        """One side's rows from before the batch, and those in it."""
+    def remember(batch: DataFrame, name: str, token: str, hours: list[int]) -> tuple[DataFrame, DataFrame]:
+        """One side's earlier rows of some hours, and its rows in the batch."""
         seen = _memory(workspace, "labels", name)
         version = seen.append(batch.where(F.isnotnull(name)).select(f"{name}.*"), token)
         new = seen.read_added(version)
-        return seen.read(version - 1) if version else new.limit(0), new
+        return seen.read(version - 1).where(is_among("hour", hours)) if version else new.limit(0), new
 
     def pair(batch: DataFrame, token: str) -> None:
-        (old_rows, new_rows), (old_labels, new_labels) = (remember(batch, name, token) for name in inputs)
+        # The hour is part of the key, and a batch spans few, so most earlier files are skipped by their statistics.
+        hours = distinct_values(batch, F.coalesce("raw_data.hour", "raw_labels.hour"), "hours")
+        (old_rows, new_rows), (old_labels, new_labels) = (remember(batch, name, token, hours) for name in inputs)
         found = new_rows.join(old_labels.union(new_labels), [*KEY]).union(old_rows.join(new_labels, [*KEY]))
         pairs.append(found.select(*KEY, "date", *MEASUREMENTS, "target"), token)
 

@@ -118,7 +118,7 @@ def test_the_leaf_index_agrees_with_walking_the_trees(deep, monkeypatch, max_ind
 
 def test_merging_alike_rows_changes_no_result(overlapping, grown):
     merged = scoring.merge_alike(overlapping.withColumn("group", F.lit(0)), {0: grown[:1]}, "group", PROBLEM)
-    plain, weighted = (scoring.predict(rows, {0: grown[0]}, F.lit(0), PROBLEM) for rows in (overlapping, merged))
+    plain, weighted = (scoring.predict(rows, grown[0], PROBLEM) for rows in (overlapping, merged))
     assert merged.count() < overlapping.count()
     assert_rows(accuracy(weighted, PROBLEM, ["prediction"], "n_alike"), accuracy(plain, PROBLEM, ["prediction"]))
 

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from coppice.operators.features import apply_feature_function, scale_to_unit_range, value_ranges
 from coppice.operators.labelling import LabelledData
-from coppice.operators.lookups import FeatureLookup, build_training_set, look_up
+from coppice.operators.lookups import FeatureLookup, build_training_set, look_up, narrowed_to
 from tests.building import INF, NAN, day
 from tests.comparing import assert_rows
 
@@ -85,6 +85,12 @@ def test_several_lookups_keep_every_row(frame):
     )
 
 
+def test_only_a_small_batch_is_broadcast_to_narrow_a_feature_table(spark, monkeypatch):
+    monkeypatch.setattr("coppice.operators.lookups.MAX_BROADCAST_KEYS", 3)
+    small, large = (narrowed_to(spark.range(n), ["id"], lambda _: spark.range(100)) for n in (3, 4))
+    assert (small("table").count(), large("table").count()) == (3, 100)
+
+
 def test_clashing_names_and_lost_columns_are_refused(frame):
     rows = frame("k int, A double", [])
     with pytest.raises(ValueError, match="already have"):

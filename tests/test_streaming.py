@@ -1,4 +1,4 @@
-"""Each job is run, stopped in the middle of a batch where it has one, and run again with late rows."""
+"""Each job is run, stopped in the middle of a batch, and run again with late rows."""
 
 import datetime as dt
 import os
@@ -68,7 +68,8 @@ def test_the_greatest_observation_wins_whenever_it_comes(make_workspace, deliver
 def test_each_run_scores_only_what_is_new_even_in_a_file_with_an_old_time_stamp(make_workspace, deliver):
     tables = {"feature_store": [feature_row("a", day(1), 8.0)], "model_versions": [version(1)], "forest_trees": TREES}
     workspace, feed = make_workspace(tables), deliver("raw_data", [observation("a", day(5)), observation(None, None)])
-    jobs.score_new_observations(workspace, feed)
+    with stopping_after_a_write_to("scored_stream"):
+        jobs.score_new_observations(workspace, feed)
     workspace.registry.register(workspace.config.model_name, "run", "poor", [])
     deliver("raw_data", [observation("a", day(1))])
     os.utime(f"{feed.folder}/1.parquet", (1e9, 1e9))
