@@ -3,6 +3,7 @@
 *Sides* are rows with the features, a flag ``is_current``, and a ``weight``: how many rows each stands for.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from coppice.functions.numeric import is_finite
 from coppice.operators.ordering import with_value_buckets
 
-VALUE_BUCKETS = 1024
+MAX_VALUE_BUCKETS = 8192
 
 
 def split_sides(df: DataFrame, is_current: Column, weight: str | None = None) -> DataFrame:
@@ -51,7 +52,9 @@ def bucketed_values(sides: DataFrame, features: Sequence[str], by: Sequence[str]
         "n_ref": F.expr("if(finite AND NOT is_current, weight, 0)"),
         "n_cur": F.expr("if(finite AND is_current, weight, 0)"),
     }
-    return with_value_buckets(values.withColumns(cleaned), "value", VALUE_BUCKETS, n_values)
+    # Chance alone makes gaps of about 1 / sqrt(n), and buckets must be about as fine to settle most of them.
+    n_buckets = min(math.isqrt(n_values // len(features)), MAX_VALUE_BUCKETS)
+    return with_value_buckets(values.withColumns(cleaned), "value", n_buckets, n_values)
 
 
 def summed_weights() -> list[Column]:

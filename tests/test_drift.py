@@ -21,9 +21,9 @@ def wasserstein(both):
     return drift.wasserstein(both, F.col("is_current"), ["x"])
 
 
-@pytest.fixture(params=[0, sides_module.VALUE_BUCKETS], ids=["wide buckets", "narrow buckets"])
+@pytest.fixture(params=[0, sides_module.MAX_VALUE_BUCKETS], ids=["wide buckets", "narrow buckets"])
 def any_buckets(request, monkeypatch):
-    monkeypatch.setattr(sides_module, "VALUE_BUCKETS", request.param)
+    monkeypatch.setattr(sides_module, "MAX_VALUE_BUCKETS", request.param)
 
 
 def test_a_known_shift(frame):
