@@ -23,6 +23,9 @@ class Config:
     run_type: str = AUTOMATED_RUN
     branch: str | None = None
 
+    # The paths under which training keeps its snapshots.
+    train_dataset: str = "prod/train_dataset"
+    test_dataset: str = "prod/test_dataset"
     train_share: float = 0.7
     holdout_share: float = 0.25
     split_seed: int = 123

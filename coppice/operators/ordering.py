@@ -5,13 +5,16 @@ buckets that follow its order. Only one total per bucket meets in a single task;
 row that carries in the totals of the buckets before it, and is summed up on its own.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coppice.functions.columns import doubles
 from coppice.functions.randomness import Seed, random_bits
+from coppice.operators.bounded import scalar
 from coppice.session import parallelism
 
 BUCKET = "_bucket"
@@ -26,15 +29,15 @@ def with_value_buckets(df: DataFrame, value: str, at_least: int = 0, n_rows: int
     As in Spark's own range partitioning, the edges come from a sample of fixed size. They affect the balance
     of tasks, never a result. Pass ``n_rows`` if it can be had more cheaply than by counting these rows.
     """
-    n_buckets = max(at_least, BUCKETS_PER_TASK * parallelism(df.sparkSession))
-    discretizer = QuantileDiscretizer(
-        numBuckets=n_buckets, relativeError=0.25 / n_buckets, inputCol="_x", outputCol=BUCKET
-    )
-    # Adding zero turns -0.0, which the discretizer would set apart, into 0.0.
+    n_rows = max(df.count() if n_rows is None else n_rows, 1)
+    n_buckets = max(2, at_least, min(BUCKETS_PER_TASK * parallelism(df.sparkSession), math.isqrt(n_rows)))
+    # Adding zero turns -0.0, which the bucketizer would set apart, into 0.0.
     placed = df.withColumn("_x", F.col(value) + 0.0)
-    fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / (n_rows or df.count() or 1))
-    never_empty = placed.select("_x").sample(fraction, seed=0).union(df.sparkSession.range(1, numPartitions=1))
-    return discretizer.fit(never_empty).transform(placed).withColumn(BUCKET, F.col(BUCKET).cast("int")).drop("_x")
+    sample = placed.select("_x").sample(min(1.0, SAMPLES_PER_BUCKET * n_buckets / n_rows), seed=0)
+    levels = doubles(i / n_buckets for i in range(1, n_buckets))
+    edges = scalar(sample, F.percentile_approx("_x", levels, 4 * n_buckets)) or [0.0]
+    bucketizer = Bucketizer(splits=sorted({-math.inf, *edges, math.inf}), inputCol="_x", outputCol=BUCKET)
+    return bucketizer.transform(placed).withColumn(BUCKET, F.col(BUCKET).cast("int")).drop("_x")
 
 
 def running_totals(

@@ -17,6 +17,7 @@ from coppice.plans.inference import MONITORING_TABLE, run_inference
 from coppice.plans.ingestion import ingest, key_arrivals
 from coppice.plans.training import train_model
 from coppice.plans.validation import validate_model
+from coppice.sources.scratch import scratch_scope
 from coppice.stores.journal import Journal
 from coppice.stores.registry import ModelVersion
 from coppice.workspace import Workspace
@@ -146,7 +147,8 @@ def run_lifecycle(workspace: Workspace, period_days: int = 7) -> DataFrame:
 
 def _run_cycle(release: Release, batch: DataFrame) -> dict:
     # Ingestion passes over what it already has, so it also picks up rows that came after the period closed.
-    ingest(release.workspace, batch)
+    with scratch_scope(batch.sparkSession):
+        ingest(release.workspace, batch)
 
     def retrain() -> dict:
         try:

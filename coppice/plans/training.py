@@ -26,7 +26,6 @@ from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
 from coppice.sources.scratch import materialize
 from coppice.stores.forests import ModelCard
 from coppice.stores.registry import ModelVersion
-from coppice.stores.snapshots import TEST_DATASET, TRAIN_DATASET
 from coppice.workspace import SCALED_FEATURES, Workspace
 
 logger = logging.getLogger(__name__)
@@ -51,8 +50,10 @@ def train_model(workspace: Workspace, run_id: str | None = None) -> TrainingRun:
 
 
 def train_with_holdout(workspace: Workspace) -> TrainingRun:
-    """The manual run. Its model has a name of its own, so that no release picks it up."""
-    config = replace(workspace.config, model_name=f"{workspace.config.model_name}_manual", run_type="manual run")
+    """The manual run. Its model and its snapshots have names of their own, so that no release picks them up."""
+    names = ("model_name", "train_dataset", "test_dataset")
+    own_names = {name: f"{getattr(workspace.config, name)}_manual" for name in names}
+    config = replace(workspace.config, run_type="manual run", **own_names)
     return _train(
         replace(workspace, config=config),
         lambda rows: holdout_split(rows, [ROW_KEY], config.holdout_share, config.split_seed),
@@ -90,11 +91,11 @@ def _train(workspace: Workspace, split: Callable[[DataFrame], DataFrame], run_id
         "type": config.run_type,
         "branch": config.branch,
         "model_name": config.model_name,
-        "train_dataset_version": workspace.snapshots.write(TRAIN_DATASET, train),
-        "test_dataset_version": workspace.snapshots.write(TEST_DATASET, test),
+        "train_dataset_version": workspace.snapshots.write(config.train_dataset, train),
+        "test_dataset_version": workspace.snapshots.write(config.test_dataset, test),
         "fs_table_version": feature_version,
-        "train_dataset_path": TRAIN_DATASET,
-        "test_dataset_path": TEST_DATASET,
+        "train_dataset_path": config.train_dataset,
+        "test_dataset_path": config.test_dataset,
         "raw_data_path": workspace.path("raw_data"),
         "raw_labels_path": workspace.path("raw_labels"),
     }

@@ -19,7 +19,6 @@ from coppice.operators.versions import STAGING, UNSTAGED, VERSION_KEY, apply_gat
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
 from coppice.sources.scratch import materialize
 from coppice.stores.registry import ModelVersion
-from coppice.stores.snapshots import TEST_DATASET
 from coppice.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -57,6 +56,10 @@ class Verdict:
         return STAGING if self.passed else UNSTAGED
 
 
+def current_test_set(workspace: Workspace) -> DataFrame:
+    return workspace.snapshots.latest(workspace.config.test_dataset)
+
+
 def evaluate(workspace: Workspace, run_id: str | None, source: str | None, test: DataFrame) -> Evaluation | None:
     """Test a stored forest and keep its confusion matrix under its run; ``None`` without trees or usable rows."""
     scored = workspace.forests.predict(test.where(PROBLEM.is_usable()), source)
@@ -94,14 +97,14 @@ def validate_model(workspace: Workspace, model: ModelVersion, test: DataFrame) -
 def validate_newest(workspace: Workspace) -> Verdict | None:
     """Validate the configured model's newest unstaged version on the current test set."""
     model = workspace.registry.latest(workspace.config.model_name, UNSTAGED)
-    return model and validate_model(workspace, model, workspace.snapshots.latest(TEST_DATASET))
+    return model and validate_model(workspace, model, current_test_set(workspace))
 
 
 def evaluate_best_run(workspace: Workspace, metric_key: str = "accuracy") -> Evaluation | None:
     """Test the model of the configured experiment's best run on the current test set."""
     run_log = workspace.runs.read().where(F.col("experiment") == workspace.config.experiment)
     best = best_runs(run_log, metric_key).first()
-    return best and evaluate(workspace, best.run_id, best.source, workspace.snapshots.latest(TEST_DATASET))
+    return best and evaluate(workspace, best.run_id, best.source, current_test_set(workspace))
 
 
 def validate_every_model(workspace: Workspace) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.config import Config
 from coppice.operators import snapshots
 from coppice.operators.batches import stack
 from coppice.operators.bounded import distinct_values
@@ -14,7 +15,6 @@ from coppice.schemas import KEY, MEASUREMENT_OF_SOURCE_COLUMN, MEASUREMENTS, SCH
 from coppice.sources.scratch import scratch_path
 from coppice.sources.tables import Table
 from coppice.sources.versioned import VersionedTable
-from coppice.stores.snapshots import TRAIN_DATASET
 from coppice.workspace import Workspace
 
 
@@ -42,7 +42,7 @@ def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training dataset's snapshots as versions of one table, and read the last but one back."""
-    dataset = read(spark, data_dir, "dataset_snapshots").where(F.col("path") == TRAIN_DATASET).drop("path")
+    dataset = read(spark, data_dir, "dataset_snapshots").where(F.col("path") == Config.train_dataset).drop("path")
     table = VersionedTable(spark, scratch_path(spark, "dataset"))
     written = [
         table.overwrite(dataset.where(F.col("version") == version))

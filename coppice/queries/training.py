@@ -12,8 +12,8 @@ from coppice.operators.classes import balancing_weights, class_sizes
 from coppice.operators.metrics import accuracy
 from coppice.plans.backtests import backtest_weekly_retraining
 from coppice.plans.training import save_forest, train_model, train_with_holdout
+from coppice.plans.validation import current_test_set
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
-from coppice.stores.snapshots import TEST_DATASET, TRAIN_DATASET
 from coppice.workspace import Workspace
 
 HISTORY_TABLES = ("raw_data", "raw_labels", "feature_store")
@@ -22,11 +22,11 @@ SETTINGS_COLUMNS = "criterion string, max_depth int, n_estimators int"
 
 def _current_training_set(spark: SparkSession, data_dir: str) -> tuple[Workspace, DataFrame]:
     workspace = Workspace.trial(spark, data_dir, "dataset_snapshots")
-    return workspace, training_rows(workspace.snapshots.latest(TRAIN_DATASET), PROBLEM)
+    return workspace, training_rows(workspace.snapshots.latest(workspace.config.train_dataset), PROBLEM)
 
 
 def _predict_current_test_set(workspace: Workspace, source: str) -> DataFrame:
-    return workspace.forests.predict(workspace.snapshots.latest(TEST_DATASET).where(PROBLEM.is_usable()), source)
+    return workspace.forests.predict(current_test_set(workspace).where(PROBLEM.is_usable()), source)
 
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coppice.sources import files
+from coppice.sources.files import TemporaryFolder
+
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,14 +24,27 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-@cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_temporary_folder(spark, parent)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach and that lasts as long as the application."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
+    """An unused path that every executor can reach. It lasts as long as the enclosing scope, or the application."""
+    folder = _scope.get()
+    if folder is None:
+        key = (spark.sparkContext.applicationId, shared_folder(spark))
+        if key not in _application_folders:
+            _application_folders[key] = TemporaryFolder(spark, shared_folder(spark))
+        folder = _application_folders[key]
+    return f"{folder.path}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space of a piece of work as soon as it ends. No DataFrame made inside may outlive it."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    entered = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(entered)
+        folder.remove()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -55,8 +55,8 @@ class VersionedTable:
     ``base`` names an existing Parquet table that serves as version 0. It is read where it lies and never
     written, which makes the versioned table a copy of it that costs nothing.
 
-    A write may carry a ``token``. If the latest version has the same one, the write has been done before
-    and is skipped, so that a replayed streaming batch adds nothing.
+    A write may carry a ``token``. If it is the last one that the table has seen, the write has been done
+    before and is skipped, so that a replayed streaming batch adds nothing.
     """
 
     spark: SparkSession
@@ -179,7 +179,7 @@ class VersionedTable:
             folders=kept.folders + written,
             schema=df.schema.toNullable().jsonValue(),
             written_at=utc_now().isoformat(timespec="seconds"),
-            token=token,
+            token=token or kept.token,
             properties=self.properties,
         )
         files.write_json(self.spark, self._version_file(number), asdict(version))

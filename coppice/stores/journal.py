@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from coppice.sources import files
+from coppice.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -25,5 +26,6 @@ class Journal:
         if files.exists(self.spark, path):
             logger.info("Step %s is already done in %s", step, self.folder)
         else:
-            files.write_json(self.spark, path, work())
+            with scratch_scope(self.spark):
+                files.write_json(self.spark, path, work())
         return files.read_json(self.spark, path)

@@ -11,8 +11,6 @@ from coppice.operators.runs import tag
 from coppice.sources.versioned import VersionedTable
 from coppice.stores.run_log import RunLog
 
-TRAIN_DATASET, TEST_DATASET = "prod/train_dataset", "prod/test_dataset"
-
 
 @dataclass(frozen=True)
 class SnapshotStore:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.sources import files
-from coppice.sources.scratch import scratch_path
+from coppice.sources.scratch import scratch_path, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -15,14 +15,12 @@ class Feed:
     """Files arrive whole, in the folder or below it. ``files_per_batch`` bounds the size of a batch."""
 
     folder: str
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         # By default, Spark passes over a file whose time stamp is a week older than the newest one's.
         reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
 
 def replay(table: DataFrame, n_batches: int = 3) -> Feed:
@@ -41,7 +39,8 @@ def catch_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, st
 
     def handle_batch(batch: DataFrame, number: int) -> None:
         stream_id = files.read_json(stream.sparkSession, f"{checkpoint}/metadata")["id"]
-        handle(batch, f"{stream_id}/{number}")
+        with scratch_scope(stream.sparkSession):
+            handle(batch, f"{stream_id}/{number}")
 
     writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()

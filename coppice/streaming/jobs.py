@@ -96,7 +96,8 @@ def pair_new_rows(workspace: Workspace, observations: Feed, labels: Feed) -> Dat
 def monitor_new_features(workspace: Workspace, feature_rows: Feed) -> DataFrame:
     """Keep each date's drift tests against the scoring model's training snapshot up to date; return them all.
 
-    A batch reads and tests again only the dates that it touches.
+    A batch reads and tests again only the dates that it touches, so a new model applies to a date from its next
+    row on.
     """
     baseline = training_snapshot(workspace, scoring_model(workspace))
     seen, tests = _memory(workspace, "drift", "feature_store", "date"), workspace.table("daily_drift")

@@ -12,7 +12,6 @@ from coppice.plans import datasets, inference, ingestion, releases, training, va
 from coppice.schemas import SCHEMAS
 from coppice.sources import files
 from coppice.sources.feature_table import FeatureTable
-from coppice.stores.snapshots import TEST_DATASET, TRAIN_DATASET
 from tests.building import (
     MODEL,
     NAN,
@@ -92,7 +91,7 @@ def test_each_run_time_draws_its_own_synthetic_batch_once(make_workspace):
 
 
 def test_a_failed_gate_is_recorded_and_an_untestable_version_changes_nothing(make_workspace):
-    test_rows = [(TEST_DATASET, 1, *(2 * x for x in flower[:4]), flower[4]) for flower in flowers(9)]
+    test_rows = [(Config.test_dataset, 1, *(2 * x for x in flower[:4]), flower[4]) for flower in flowers(9)]
     tables = {"model_versions": [version(1), version(2, "poor", "r")], "dataset_snapshots": test_rows}
     workspace = make_workspace({"forest_trees": TREES, **tables})
     assert not validation.validate_newest(workspace).passed
@@ -121,6 +120,7 @@ def test_a_manual_run_registers_under_its_own_name(make_workspace):
     run = training.train_with_holdout(workspace)
     assert (run.metrics["n_train"], run.metrics["n_test"]) == (67, 23) and run.metrics["accuracy"] >= 0.8
     assert run.model.name != MODEL and workspace.registry.latest(MODEL) is None
+    assert validation.current_test_set(workspace).isEmpty()
 
 
 def test_a_staging_release_resumes_without_retraining(make_workspace, monkeypatch):
@@ -138,7 +138,7 @@ def test_a_staging_release_resumes_without_retraining(make_workspace, monkeypatc
     assert (outcome["n_test"], outcome["scored_version"], outcome["n_scored"]) == (28, 5, 30)
     assert releases.release_to_staging(workspace, "one") == outcome
 
-    paths = (TRAIN_DATASET, TEST_DATASET, workspace.path("raw_data"), workspace.path("raw_labels"))
+    paths = (Config.train_dataset, Config.test_dataset, workspace.path("raw_data"), workspace.path("raw_labels"))
     (run,) = lineage(workspace.runs.read()).collect()
     assert run[2:] == ("CI run", "0", "0", "0", *paths, "passed", outcome["accuracy"])
     logged = workspace.runs.current(run.run_id, unusable=metric("n_unusable"), depth=param("max_depth"))

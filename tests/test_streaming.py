@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coppice.sources import files
-from coppice.stores.snapshots import TRAIN_DATASET
 from coppice.streaming import jobs
 from coppice.streaming.feeds import Feed
 from tests.building import NAN, NOON, TREES, arrival, day, feature_row, log, observation, stop, version, write_table
@@ -94,8 +93,8 @@ def test_pairs_are_appended_once_whichever_side_comes_first(make_workspace, deli
 def test_late_rows_update_their_own_date(make_workspace, deliver):
     tables = {
         "model_versions": [version(1, run_id="r")],
-        "run_log": log(("r", "tag", "train_dataset_path", TRAIN_DATASET), ("r", "tag", "train_dataset_version", "0")),
-        "dataset_snapshots": [(TRAIN_DATASET, 0, x, x, x, x, 0.0) for x in (1.0, 2.0)],
+        "run_log": log(("r", "tag", "train_dataset_path", "train"), ("r", "tag", "train_dataset_version", "0")),
+        "dataset_snapshots": [("train", 0, x, x, x, x, 0.0) for x in (1.0, 2.0)],
     }
     workspace = make_workspace(tables)
     feed = deliver("feature_store", [feature_row("a", day(1)), feature_row("b", day(2), 9.0), feature_row("c", None)])

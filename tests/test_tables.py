@@ -61,7 +61,7 @@ def test_an_unfinished_write_is_never_a_version(spark, tmp_path):
 
 def test_a_write_with_the_latest_token_is_skipped(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
-    assert [table.append(spark.range(1), token) for token in ("a", "a", "b", None, None)] == [0, 0, 1, 2, 3]
+    assert [table.append(spark.range(1), token) for token in ("a", "a", "b", None, None, "b")] == [0, 0, 1, 2, 3, 3]
 
 
 def test_a_base_table_is_version_zero_and_is_never_written(spark, frame, tmp_path):
@@ -133,6 +133,14 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in name
 
 
+def test_a_scope_frees_only_its_own_scratch_space(spark):
+    outside = scratch.materialize(spark.range(1), "test")
+    with scratch.scratch_scope(spark):
+        inside = scratch.scratch_path(spark, "test")
+        outside.write.parquet(inside)
+    assert not files.exists(spark, inside) and outside.count() == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,11 +1,11 @@
 import pytest
 
+from coppice.config import Config
 from coppice.operators import runs
 from coppice.operators.runs import metric, tag
 from coppice.operators.signatures import check_signatures
 from coppice.plans import promotion
 from coppice.schemas import SCHEMAS
-from coppice.stores.snapshots import TRAIN_DATASET
 from tests.building import EXPERIMENT, INF, MODEL, NAN, event, log, version
 from tests.comparing import assert_rows
 
@@ -90,8 +90,8 @@ def test_a_later_entry_wins_and_the_run_stays_in_its_experiment(make_workspace):
 def test_a_pin_is_the_exact_decimal_text_of_a_version(make_workspace):
     pins = {"exact": "7", "padded": "07", "huge": "9" * 19}
     entries = [(run, "tag", "train_dataset_version", text) for run, text in pins.items()]
-    entries += [(run, "tag", "train_dataset_path", TRAIN_DATASET) for run in pins]
-    snapshots = [(TRAIN_DATASET, number, 1.0, 1.0, 1.0, 1.0, 0.0) for number in (7, 8, 8)]
+    entries += [(run, "tag", "train_dataset_path", Config.train_dataset) for run in pins]
+    snapshots = [(Config.train_dataset, number, 1.0, 1.0, 1.0, 1.0, 0.0) for number in (7, 8, 8)]
     workspace = make_workspace({"run_log": log(*entries), "dataset_snapshots": snapshots})
     sizes = [len(workspace.snapshots.pinned(workspace.runs, run, "train").collect()) for run in (*pins, None)]
     assert sizes == [1, 0, 0, 0]
