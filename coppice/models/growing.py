@@ -1,18 +1,17 @@
 """Growing many random forests (Breiman 2001) at once, without going back to the rows for each level.
 
-The rows are reduced once to *cells*: each feature is cut into quantile bins, and Spark adds up, per
-combination of bins and class, how often each tree's bootstrap sample draws it. Trees then grow level by
-level from the cells, as in PLANET (Panda et al. 2009): tasks count class histograms for the open nodes,
-a shuffle brings each tree's histograms together, and only the chosen splits are collected.
+The rows are reduced once to cells. Trees then grow from those level by level, as in PLANET (Panda et al. 2009):
+tasks count class histograms for the open nodes, a shuffle brings each tree's histograms together, and only the
+chosen splits are collected.
 
-Fitting with MLlib instead would read all rows once per level and forest, some 400 times for a
+Fitting with MLlib instead would read all rows once per level and forest, some 270 times for the default
 cross-validated search, and would not tell which rows a tree left out.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import doubles
-from coppice.functions.randomness import uniform
-from coppice.models.arrays import from_lists, stack_columns, to_lists
-from coppice.models.bootstrap import bootstrap_draws
+from coppice.models.arrays import from_lists
+from coppice.models.cells import TrainingSets
 from coppice.models.forest import Forest
-from coppice.models.impurity import COSTS, best_splits
-from coppice.operators.bounded import collect_bounded
-from coppice.operators.keys import ROW_KEY
+from coppice.models.impurity import COSTS, SPLITS_SCHEMA, Splits, best_splits
+from coppice.models.levels import GrowingForest
 from coppice.problem import Problem
 
-N_BINS = 32
-# The bin edges are quantiles of about this many rows per training set. The trees learn from all rows.
-ROWS_FOR_EDGES = 10_000
 MIN_CELLS_PER_TASK, MAX_CELLS_PER_TASK = 2_000, 2_000_000
 # All growing forests are sent to every task, so their nodes are limited, to about 600 MB.
 MAX_NODES = 10_000_000
@@ -56,7 +49,7 @@ class ForestSettings:
 
 
 @dataclass(frozen=True)
-class Order:
+class ForestRequest:
     """One forest to grow: its settings, the training set it learns from, and any weights per class."""
 
     settings: ForestSettings
@@ -65,195 +58,82 @@ class Order:
 
 
 def grow_forests(
-    rows: DataFrame, problem: Problem, orders: Sequence[Order], seed: int, sets: Column | None = None
+    rows: DataFrame, problem: Problem, requests: Sequence[ForestRequest], seed: int, sets: Column | None = None
 ) -> list[Forest]:
-    """Grow one forest per order. The result depends on the rows and the seed, not on partitioning.
+    """Grow one forest per request. The result depends on the rows and the seed, not on partitioning.
 
     The rows must be usable and have row keys; they are read three times. ``sets`` is an array of the
     training sets to which a row belongs, by default only set 0. A row informs no other set's forests.
     """
-    members = rows.select(
-        F.explode(F.lit([0]) if sets is None else sets).alias("training_set"),
-        F.col(problem.label).cast("int").alias("label"),
-        ROW_KEY,
-        *(F.col(feature).cast("double").alias(f"x{i}") for i, feature in enumerate(problem.features)),
-    )
-    sizes = dict(collect_bounded(members.groupBy("training_set").count(), "training sets"))
-    if any(order.training_set not in sizes for order in orders):
+    data = TrainingSets(rows, problem, F.lit([0]) if sets is None else sets, seed)
+    if any(request.training_set not in data.sizes for request in requests):
         raise NoTrainingRows("Too few rows have finite features and a known class")
-    edges = _bin_edges(members, sizes, len(problem.features), seed)
-    n_trees = max(order.settings.n_estimators for order in orders)
-    cells = _cells(members, edges, n_trees, seed)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = math.ceil(max(min(n_cores, data.most_cells / MIN_CELLS_PER_TASK), data.most_cells / MAX_CELLS_PER_TASK))
+    tree_counts = [request.settings.n_estimators for request in requests]
+    states = [GrowingForest.start(n, len(problem.features), len(problem.classes), seed) for n in tree_counts]
     # Neighbouring cells reach the same nodes, so range partitions keep each task's histograms sparse.
-    n_tasks = _task_count(rows, problem, sizes)
-    cells = cells.repartitionByRange(n_tasks, "training_set", "bins").persist()
+    cells = data.cells(max(tree_counts)).repartitionByRange(n_tasks, "training_set", "bins").persist()
     try:
-        stands = [_Stand.plant(order, problem, seed) for order in orders]
-        while growing := {i: stand for i, stand in enumerate(stands) if stand.is_growing}:
-            if sum(len(stand.forest.feature) for stand in stands) > MAX_NODES:
-                raise ValueError(f"The forests exceed {MAX_NODES:,} nodes; ask for fewer or shallower trees")
-            for i, splits in _next_splits(cells, growing, n_tasks).items():
-                stands[i] = stands[i].grow(splits)
+        while growing := _still_growing(states, requests):
+            histograms = _count_histograms(cells, growing, requests).repartition(n_tasks, "request", "first_place")
+            for i, splits in _choose_splits(histograms, requests).items():
+                states[i] = states[i].with_level(splits)
     finally:
         cells.unpersist()
-    return [stand.finish(edges[stand.order.training_set]) for stand in stands]
+    return [state.finished(data.edges[request.training_set]) for state, request in zip(states, requests)]
 
 
-def _task_count(rows: DataFrame, problem: Problem, sizes: Mapping[int, int]) -> int:
-    possible_cells = len(problem.classes) * N_BINS ** len(problem.features)
-    n_cells = sum(min(size, possible_cells) for size in sizes.values())
-    busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_cells / MIN_CELLS_PER_TASK))
-    return max(busy, math.ceil(n_cells / MAX_CELLS_PER_TASK))
+def _still_growing(states: Sequence[GrowingForest], requests: Sequence[ForestRequest]) -> dict[int, GrowingForest]:
+    if sum(len(state.forest.feature) for state in states) > MAX_NODES:
+        raise ValueError(f"The forests exceed {MAX_NODES:,} nodes; ask for fewer or shallower trees")
+    return {
+        i: state
+        for i, state in enumerate(states)
+        if len(state.open_nodes) and state.forest.depth < requests[i].settings.max_depth
+    }
 
 
-def _bin_edges(members: DataFrame, sizes: Mapping[int, int], n_features: int, seed: int) -> dict:
-    """Per training set, a matrix with each feature's upper bin edges."""
-    size = F.get(doubles(sizes.get(i, 0) for i in range(max(sizes) + 1)), "training_set")
-    levels = doubles(i / N_BINS for i in range(1, N_BINS))
-    quantiles = F.array(*(F.percentile(f"x{i}", levels) for i in range(n_features)))
-    chosen = members.where(uniform(f"edges/{seed}", ROW_KEY) * size < ROWS_FOR_EDGES)
-    per_set = collect_bounded(chosen.groupBy("training_set").agg(quantiles), "training sets")
-    return {training_set: np.sort(edges) for training_set, edges in per_set}
-
-
-def _cells(members: DataFrame, edges: Mapping[int, np.ndarray], n_trees: int, seed: int) -> DataFrame:
-    """Per training set, class and ``bins``: the number of ``draws`` in each tree's bootstrap sample."""
-    inputs = members.drop("training_set", "label", ROW_KEY).columns
-    bin_names, draw_names = [f"bin_{name}" for name in inputs], [f"draws_{i}" for i in range(n_trees)]
-    names = ["training_set", "label", *bin_names, *draw_names]
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets, values = batch["training_set"].to_numpy(), stack_columns(batch.select(inputs).columns)
-            bins = np.empty(values.shape, np.int8)
-            for training_set in np.unique(sets):
-                mine = sets == training_set
-                bins[:, mine] = list(map(np.searchsorted, edges[training_set], values[:, mine]))
-            draws = bootstrap_draws(batch[ROW_KEY].to_numpy(), n_trees, seed)
-            yield pa.record_batch([sets, batch["label"], *bins, *draws], names)
-
-    schema = "training_set int, label int, " + ", ".join(f"{name} tinyint" for name in names[2:])
-    draws = F.expr(f"array({', '.join(f'sum({name})' for name in draw_names)})").alias("draws")
-    cells = members.mapInArrow(encode, schema).groupBy("training_set", "label", *bin_names).agg(draws)
-    return cells.select("training_set", "label", F.array(*bin_names).alias("bins"), "draws")
-
-
-@dataclass(frozen=True)
-class _Stand:
-    """A forest while it grows; its thresholds are bin numbers.
-
-    ``open_nodes`` are the leaves that may still be split, ordered by their ``owners``, the trees.
-    ``candidates`` has the features that each of them may try.
-    """
-
-    order: Order
-    seed: int
-    n_features: int
-    forest: Forest
-    open_nodes: np.ndarray
-    owners: np.ndarray
-    candidates: np.ndarray | None = None
-
-    @classmethod
-    def plant(cls, order: Order, problem: Problem, seed: int) -> "_Stand":
-        roots = np.arange(order.settings.n_estimators)
-        undecided = np.full((len(roots), len(problem.classes)), 1 / len(problem.classes))
-        stumps = Forest(roots, 0, 0 * roots, np.zeros(len(roots), np.int8), np.c_[roots, roots], undecided)
-        return cls(order, seed, len(problem.features), stumps, roots, roots)._with_candidates()
-
-    def _with_candidates(self) -> "_Stand":
-        generator = np.random.default_rng([self.seed, self.forest.depth])
-        shuffled = generator.random((len(self.open_nodes), self.n_features)).argsort(axis=1)
-        return replace(self, candidates=shuffled[:, : math.isqrt(self.n_features)])
-
-    @property
-    def is_growing(self) -> bool:
-        return len(self.open_nodes) > 0 and self.forest.depth < self.order.settings.max_depth
-
-    def histograms(self, bins: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> Iterator[tuple]:
-        """Per tree: its first open node's place, and draws by class, open node, candidate and bin."""
-        places = np.full(len(self.forest.feature), -1)
-        places[self.open_nodes] = np.arange(len(self.open_nodes))
-        for tree, first, n_open in zip(*np.unique(self.owners, return_index=True, return_counts=True)):
-            cells = np.flatnonzero(draws[tree])
-            place = places[self.forest.leaves(tree, bins.take(cells, axis=1))]
-            cells, place = cells[place >= 0], place[place >= 0]
-            weights, offset = draws[tree][cells], (labels[cells] * n_open + place - first) * N_BINS
-            size = self.forest.shares.shape[1] * n_open * N_BINS
-            counts = [np.bincount(offset + bins[f[place], cells], weights, size) for f in self.candidates.T]
-            yield int(first), np.stack([count.reshape(-1, n_open, N_BINS) for count in counts], axis=2)
-
-    def grow(self, splits: pa.RecordBatch) -> "_Stand":
-        """Add a level, given one row per open node with its best split and the class weights on each side."""
-        old, sides = self.forest, np.stack([from_lists(splits["low"]), from_lists(splits["high"])], axis=1)
-        is_split = splits["is_split"].to_numpy(zero_copy_only=False)
-        parents, offspring = self.open_nodes[is_split], sides[is_split].reshape(-1, sides.shape[2])
-        new = len(old.feature) + np.arange(len(offspring))
-        feature, threshold = np.r_[old.feature, 0 * new], np.r_[old.threshold, np.zeros(len(new), np.int8)]
-        children, shares = np.r_[old.children, np.c_[new, new]], np.r_[old.shares, _shares(offspring)]
-        feature[parents] = self.candidates[is_split, splits["candidate"].to_numpy()[is_split]]
-        threshold[parents] = splits["bin"].to_numpy()[is_split]
-        children[parents] = new.reshape(-1, 2)
-        if old.depth == 0:
-            has_rows = sides.any(axis=(1, 2))
-            shares[old.roots[has_rows]] = _shares(sides[has_rows].sum(axis=1))
-        is_mixed = (offspring > 0).sum(axis=1) > 1
-        return replace(
-            self,
-            forest=Forest(old.roots, old.depth + 1, feature, threshold, children, shares),
-            open_nodes=new[is_mixed],
-            owners=self.owners[is_split].repeat(2)[is_mixed],
-        )._with_candidates()
-
-    def finish(self, edges: np.ndarray) -> Forest:
-        return replace(self.forest, threshold=edges[self.forest.feature, self.forest.threshold])
-
-
-def _shares(weights: np.ndarray) -> np.ndarray:
-    return weights / weights.sum(axis=1, keepdims=True)
-
-
-def _next_splits(cells: DataFrame, stands: Mapping[int, _Stand], n_tasks: int) -> dict[int, pa.RecordBatch]:
-    """One pass over the cells: for each stand, the best split of each of its open nodes, in order."""
-    orders = {i: stand.order for i, stand in stands.items()}
+def _count_histograms(
+    cells: DataFrame, growing: Mapping[int, GrowingForest], requests: Sequence[ForestRequest]
+) -> DataFrame:
+    """One sparse histogram per task and tree. A tree is known by the place of its first open node."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
         for batch in batches:
-            for i, stand in stands.items():
-                mine = batch.filter(pc.equal(batch["training_set"], stand.order.training_set))
-                if len(mine):
-                    bins, draws = (from_lists(mine[name]).T.copy() for name in ("bins", "draws"))
-                    for first, histogram in stand.histograms(bins, mine["label"].to_numpy(), draws):
-                        totals[i, first] += histogram
-        sparse = [
-            {"stand": i, "first": first, "shape": h.shape, "entries": np.flatnonzero(h), "draws": h[h > 0]}
-            for (i, first), h in totals.items()
-        ]
+            for training_set in batch["training_set"].unique().to_pylist():
+                own = batch.filter(pc.equal(batch["training_set"], training_set))
+                bins, labels = from_lists(own["bins"]).T.copy(), own["label"].to_numpy()
+                draws = from_lists(own["draws"]).T.astype(float, order="C")
+                for i in (i for i in growing if requests[i].training_set == training_set):
+                    for first_place, histogram in growing[i].histograms(bins, labels, draws):
+                        totals[i, first_place] += histogram
+        sparse = [(*tree, total.shape, np.flatnonzero(total > 0), total[total > 0]) for tree, total in totals.items()]
         if sparse:
-            yield pa.RecordBatch.from_pylist(sparse)
+            yield pa.record_batch(list(zip(*sparse)), ["request", "first_place", "shape", "entries", "draws"])
+
+    schema = "request bigint, first_place bigint, shape array<bigint>, entries array<bigint>, draws array<double>"
+    return cells.mapInArrow(count, schema)
+
+
+def _choose_splits(histograms: DataFrame, requests: Sequence[ForestRequest]) -> dict[int, Splits]:
+    """Per request, the best split of each open node. All histograms of a tree must be in one partition."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
-            for i, first, shape, entries, draws in zip(*batch.columns):
-                tree = (i.as_py(), first.as_py())
+            for request, first_place, shape, entries, draws in zip(*batch.columns):
+                tree = (request.as_py(), first_place.as_py())
                 if tree not in totals:
                     totals[tree] = np.zeros(shape.as_py())
                 totals[tree].ravel()[entries.values.to_numpy()] += draws.values.to_numpy()
-        for (i, first), histogram in totals.items():
-            *choice, low, high = best_splits(histogram, orders[i].settings.criterion, orders[i].class_weights)
-            places = first + np.arange(len(low))
-            columns = [np.full(len(low), i), places, *choice, to_lists(low), to_lists(high)]
-            yield pa.record_batch(columns, ["stand", "place", "is_split", "candidate", "bin", "low", "high"])
+        for (i, first_place), histogram in totals.items():
+            splits = best_splits(histogram, requests[i].settings.criterion, requests[i].class_weights).to_arrow()
+            places = first_place + np.arange(histogram.shape[1])
+            yield pa.record_batch({"request": np.full(len(places), i), "place": places, **splits})
 
-    partial = cells.mapInArrow(
-        count, "stand bigint, first bigint, shape array<bigint>, entries array<bigint>, draws array<double>"
-    )
-    chosen = partial.repartition(n_tasks, "stand", "first").mapInArrow(
-        choose,
-        "stand bigint, place bigint, is_split boolean, candidate bigint, bin bigint, "
-        "low array<double>, high array<double>",
-    )
+    chosen = histograms.mapInArrow(choose, f"request bigint, place bigint, {SPLITS_SCHEMA}")
     (splits,) = chosen.toArrow().sort_by("place").combine_chunks().to_batches()
-    return {i: splits.filter(pc.equal(splits["stand"], i)) for i in stands}
+    numbers = splits["request"].unique().to_pylist()
+    return {i: Splits.from_arrow(splits.filter(pc.equal(splits["request"], i))) for i in numbers}

@@ -1,11 +1,34 @@
 """Choosing the splits of tree nodes from their class histograms."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from coppice.models.arrays import from_lists, to_lists
 
 # A gain per row that is no larger than this is rounding noise.
 LEAST_GAIN = 1e-12
+SPLITS_SCHEMA = "is_worthwhile boolean, candidate bigint, last_low_bin bigint, low array<double>, high array<double>"
+
+
+class Splits(NamedTuple):
+    """The best split of each of some nodes. ``low`` and ``high`` are the class weights on its two sides."""
+
+    is_worthwhile: np.ndarray
+    candidate: np.ndarray
+    last_low_bin: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def to_arrow(self) -> dict:
+        return self._asdict() | {"low": to_lists(self.low), "high": to_lists(self.high)}
+
+    @classmethod
+    def from_arrow(cls, batch: pa.RecordBatch) -> "Splits":
+        choice = (batch[name].to_numpy(zero_copy_only=False) for name in cls._fields[:3])
+        return cls(*choice, from_lists(batch["low"]), from_lists(batch["high"]))
 
 
 def _gini(weights: np.ndarray) -> np.ndarray:
@@ -24,12 +47,8 @@ def _entropy(weights: np.ndarray) -> np.ndarray:
 COSTS = {"gini": _gini, "entropy": _entropy}
 
 
-def best_splits(histogram: np.ndarray, criterion: str, class_weights: Mapping[int, float] | None) -> tuple:
-    """From counts by class, node, candidate feature and bin, the split that lowers each node's cost most.
-
-    Gives, per node: whether it is worth splitting, the candidate, the last bin of the low side, and the
-    class weights on the low and on the high side.
-    """
+def best_splits(histogram: np.ndarray, criterion: str, class_weights: Mapping[int, float] | None) -> Splits:
+    """From counts by class, node, candidate feature and bin, the split that lowers each node's cost most."""
     n_classes, n_nodes, _, n_bins = histogram.shape
     factors = np.array([(class_weights or {}).get(c, 1.0) for c in range(n_classes)]).reshape(-1, 1, 1, 1)
     counts = histogram.cumsum(axis=3)
@@ -39,4 +58,4 @@ def best_splits(histogram: np.ndarray, criterion: str, class_weights: Mapping[in
     gain = costs[:, -1] - costs.min(axis=1)
     candidate, last_bin = np.divmod(costs.argmin(axis=1), n_bins)
     low, high = (side[:, np.arange(n_nodes), candidate, last_bin].T for side in (low, high))
-    return gain > LEAST_GAIN * (low + high).sum(axis=1), candidate, last_bin, low, high
+    return Splits(gain > LEAST_GAIN * (low + high).sum(axis=1), candidate, last_bin, low, high)

@@ -2,18 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import chain, product
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from coppice.models.arrays import stack_columns
 from coppice.models.bootstrap import bootstrap_draws
 from coppice.models.forest import Forest
-from coppice.models.growing import ForestSettings, Order, grow_forests
+from coppice.models.growing import ForestRequest, ForestSettings, grow_forests
 from coppice.models.scoring import merge_alike, predict_each
 from coppice.operators.bounded import collect_bounded, scalar
 from coppice.operators.keys import ROW_KEY, with_row_keys
@@ -66,7 +66,7 @@ def fit_forest(
     seed: int,
     class_weights: Mapping[int, float] | None = None,
 ) -> Forest:
-    (forest,) = grow_forests(rows, problem, [Order(settings, class_weights=class_weights)], seed)
+    (forest,) = grow_forests(rows, problem, [ForestRequest(settings, class_weights=class_weights)], seed)
     return forest
 
 
@@ -79,31 +79,38 @@ def search_grid(rows: DataFrame, problem: Problem, grid: Grid, n_folds: int, see
     folded = stratified_folds(rows, [ROW_KEY], problem.label, n_folds, seed)
     # Training set k lacks fold k. The last set, whose number is no fold's, has all rows.
     set_numbers = list(range(n_folds + 1))
-    plots = list(product(dict.fromkeys(grid.criterion), set_numbers))
-    orders = [Order(ForestSettings(c, max(grid.max_depth), max(grid.n_estimators)), k) for c, k in plots]
+    requests = {
+        (criterion, k): ForestRequest(ForestSettings(criterion, max(grid.max_depth), max(grid.n_estimators)), k)
+        for criterion in grid.criterion
+        for k in set_numbers
+    }
     sets = F.array_remove(F.lit(set_numbers), F.col("fold"))
-    largest = dict(zip(plots, grow_forests(folded, problem, orders, seed, sets)))
-
-    def forest_of(settings: ForestSettings, training_set: int) -> Forest:
-        return largest[settings.criterion, training_set].cut_back(settings.n_estimators, settings.max_depth)
-
+    largest = dict(zip(requests, grow_forests(folded, problem, list(requests.values()), seed, sets)))
     candidates = grid.candidates()
-    trials = dict(enumerate(forest_of(settings, fold) for settings in candidates for fold in range(n_folds)))
-    by_fold = {fold: [largest[criterion, fold] for criterion in grid.criterion] for fold in range(n_folds)}
-    held_out = merge_alike(folded, by_fold, "fold", problem)
-    # Few bytes, but much work: keep all cores busy, and each of them on one fold's forests at a time.
-    held_out = held_out.repartition(rows.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions("fold")
-    held_out = held_out.withColumn("candidate", F.explode(F.lit(list(range(len(candidates))))))
-    scored = predict_each(held_out, trials, F.col("candidate") * n_folds + F.col("fold"), problem)
-    results = sorted(collect_bounded(accuracy(scored, problem, ["candidate", "fold"], weight="n_alike"), "folds"))
+    *per_fold, from_all_rows = (
+        [largest[c.criterion, k].cut_back(c.n_estimators, c.max_depth) for c in candidates] for k in set_numbers
+    )
+    results = _test_on_folds(folded, problem, per_fold)
     return Search(
         n_rows=sum(row.n for row in results if row.candidate == 0),
         candidates=candidates,
         fold_accuracies=[[row.accuracy for row in results if row.candidate == i] for i in range(len(candidates))],
-        forests=[forest_of(settings, n_folds) for settings in candidates],
+        forests=from_all_rows,
     )
 
 
+def _test_on_folds(folded: DataFrame, problem: Problem, per_fold: Sequence[Sequence[Forest]]) -> list[Row]:
+    """The accuracy of each candidate on each fold, in that order, given every fold's forest of each candidate."""
+    n_candidates = len(per_fold[0])
+    held_out = merge_alike(folded, dict(enumerate(per_fold)), "fold", problem)
+    # Few bytes, but much work: keep all cores busy, and each of them on one fold's forests at a time.
+    held_out = held_out.repartition(folded.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions("fold")
+    trials = held_out.withColumn("candidate", F.explode(F.lit(list(range(n_candidates)))))
+    forests = dict(enumerate(chain.from_iterable(per_fold)))
+    scored = predict_each(trials, forests, F.col("fold") * n_candidates + F.col("candidate"), problem)
+    return sorted(collect_bounded(accuracy(scored, problem, ["candidate", "fold"], weight="n_alike"), "folds"))
+
+
 def judge_out_of_bag(rows: DataFrame, problem: Problem, forest: Forest, seed: int) -> DataFrame:
     """Judge each training row by the trees that never drew it. Pass the rows and seed of the fit.
 
@@ -142,7 +149,7 @@ def replay_retraining(
     forests = []
     if tested:
         later = F.slice(F.lit(tested), F.col("number") + 1, len(tested))
-        forests = grow_forests(dated, problem, [Order(settings, number) for number in tested], seed, later)
+        forests = grow_forests(dated, problem, [ForestRequest(settings, number) for number in tested], seed, later)
     scored = predict_each(dated.where("number > 0"), dict(zip(tested, forests)), F.col("number"), problem)
     n_earlier = F.lit([sum(n for _, n in sizes[:number]) for number in range(len(sizes))]).cast("array<bigint>")
     return accuracy(scored, problem, ["period", "number"]).select(

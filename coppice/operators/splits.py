@@ -22,6 +22,7 @@ LOWEST_TICKET, HIGHEST_TICKET = -(2**63), 2**63 - 1
 # The band reaches this many times sqrt(n) rows to either side. By the Dvoretzky-Kiefer-Wolfowitz
 # inequality, it misses the wanted ticket with a probability below 2 * exp(-50).
 BAND_REACH = 5
+_BANDS_TYPE = "array<struct<stratum: int, rank: bigint, low: bigint, high: bigint>>"
 
 # From the sizes of the strata to, for each stratum, the sizes of its parts.
 PartSizes = Callable[[list[int]], list[list[int]]]
@@ -119,11 +120,14 @@ def assign_parts(
     """
     stratum = F.col(stratify_by) if stratify_by else F.lit(0)
     ticketed = df.withColumns({"_stratum": stratum, "_ticket": random_bits(f"split/{seed}", *keys)})
-    sizes = dict(collect_bounded(ticketed.groupBy("_stratum").count(), "strata"))
-    strata = sorted(sizes, key=lambda value: (value is None, value != value, value))
-    counts = [sizes[value] for value in strata]
-
-    def attach(per_stratum: list, name: str, data_type: str) -> DataFrame:
+    count_of = dict(collect_bounded(ticketed.groupBy("_stratum").count(), "strata"))
+    # Spark's order, but with null last: NaN, the one value unequal to itself, follows all numbers.
+    strata = sorted(count_of, key=lambda value: (value is None, value != value, value))
+    counts = [count_of[value] for value in strata]
+    # A cut is a stratum's number and the rank of a part's last row.
+    cuts = [[(i, rank) for rank in accumulate(sizes[:-1])] for i, sizes in enumerate(part_sizes(counts))]
+
+    def with_parameter(per_stratum: list, name: str, data_type: str) -> DataFrame:
         if stratify_by is None:
             parameter = small_frame(df.sparkSession, zip(per_stratum), f"{name} {data_type}")
             return ticketed.withColumn(name, parameter.scalar())
@@ -131,18 +135,12 @@ def assign_parts(
         parameters = small_frame(df.sparkSession, zip(strata, per_stratum), schema)
         return join_by_group(ticketed, F.broadcast(parameters), ["_stratum"])
 
-    ranks = [list(accumulate(sizes[:-1])) for sizes in part_sizes(counts)]
-    bands = [
-        [(i, rank, *_band(rank, counts[i])) for rank in set(ranks[i]) - {0}] for i in range(len(strata))
-    ]
-    banded = attach(bands, "_bands", "array<struct<stratum: int, rank: bigint, low: bigint, high: bigint>>")
-    tickets = _tickets_at_ranks(banded, sum(map(len, bands)))
-    ends = [[tickets.get((i, rank)) for rank in ranks[i]] for i in range(len(strata))]
-    # Parts that end before the first row have no last ticket, and every row lies beyond them.
-    part = sum_of(
-        F.when(F.col("_ticket") <= F.get("_ends", cut), 0).otherwise(1) for cut in range(len(names) - 1)
-    )
-    parts = attach(ends, "_ends", "array<bigint>").withColumn(column, F.get(F.lit(list(names)), part))
+    bands = [[(i, rank, *_band(rank, counts[i])) for i, rank in set(own) if rank > 0] for own in cuts]
+    ticket_at = _tickets_at_cuts(with_parameter(bands, "_bands", _BANDS_TYPE), n_cuts=sum(map(len, bands)))
+    # A cut before the first row has no ticket, and every row lies beyond it.
+    ends = [[ticket_at.get(cut) for cut in own] for own in cuts]
+    part = sum_of(F.when(F.col("_ticket") <= F.get("_ends", i), 0).otherwise(1) for i in range(len(names) - 1))
+    parts = with_parameter(ends, "_ends", "array<bigint>").withColumn(column, F.get(F.lit(list(names)), part))
     return parts.drop("_stratum", "_ticket", "_ends")
 
 
@@ -153,14 +151,14 @@ def _band(rank: int, count: int) -> tuple[int, int]:
     return max(low, LOWEST_TICKET), min(high, HIGHEST_TICKET)
 
 
-def _tickets_at_ranks(banded: DataFrame, n_bands: int) -> dict[tuple[int, int], int]:
+def _tickets_at_cuts(banded: DataFrame, n_cuts: int) -> dict[tuple[int, int], int]:
     """For each band's stratum and rank, the ticket of that rank. Rows below a band are merely counted."""
     near = banded.select("_ticket", F.inline("_bands")).where(F.col("_ticket") <= F.col("high"))
     in_band = F.when(F.col("_ticket") >= F.col("low"), F.col("_ticket"))
     counted = near.groupBy("stratum", "rank", in_band.alias("ticket")).count()
     band = Window.partitionBy("stratum", "rank").orderBy(F.asc_nulls_first("ticket"))
     hits = counted.withColumn("place", F.sum("count").over(band)).where("place = rank AND ticket IS NOT NULL")
-    tickets = {(row.stratum, row.rank): row.ticket for row in collect_bounded(hits, "cuts", n_bands)}
-    if len(tickets) < n_bands:
+    tickets = {(row.stratum, row.rank): row.ticket for row in collect_bounded(hits, "cuts", n_cuts)}
+    if len(tickets) < n_cuts:
         raise ValueError("Cannot cut: rows have the same key, or were already chosen by a split with the same seed")
     return tickets

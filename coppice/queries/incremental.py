@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.plans.ingestion import key_arrivals, stored_rows
-from coppice.queries.inputs import read
+from coppice.queries.inputs import table
 from coppice.schemas import KEY
 from coppice.streaming import jobs
 from coppice.streaming.feeds import replay
@@ -12,31 +12,31 @@ from coppice.workspace import Workspace
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw, label and feature tables side by side, after streaming all arrivals into empty ones."""
-    workspace, arrivals = Workspace.trial(spark, data_dir), read(spark, data_dir, "arrivals")
+    workspace, arrivals = Workspace.trial(spark, data_dir), table(spark, data_dir, "arrivals")
     jobs.ingest_new_arrivals(workspace, replay(arrivals))
-    return stored_rows(workspace, key_arrivals(arrivals).select("arrival_id", *KEY))
+    return stored_rows(workspace, key_arrivals(arrivals.read()).select("arrival_id", *KEY))
 
 
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after streaming all observations into it."""
     workspace = Workspace.trial(spark, data_dir, "feature_store")
-    jobs.merge_new_features(workspace, replay(read(spark, data_dir, "raw_data")))
+    jobs.merge_new_features(workspace, replay(table(spark, data_dir, "raw_data")))
     return workspace.features.read()
 
 
 def incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored scores after streaming all observations past the latest model."""
     workspace = Workspace.trial(spark, data_dir, "feature_store", "model_versions", "forest_trees")
-    return jobs.score_new_observations(workspace, replay(read(spark, data_dir, "raw_data")))
+    return jobs.score_new_observations(workspace, replay(table(spark, data_dir, "raw_data")))
 
 
 def incremental_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled history after streaming all observations and all labels."""
-    feeds = (replay(read(spark, data_dir, name)) for name in ("raw_data", "raw_labels"))
+    feeds = (replay(table(spark, data_dir, name)) for name in ("raw_data", "raw_labels"))
     return jobs.pair_new_rows(Workspace.trial(spark, data_dir), *feeds)
 
 
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's drift tests against the latest model's training snapshot, after streaming all feature rows."""
     workspace = Workspace.trial(spark, data_dir, "model_versions", "run_log", "dataset_snapshots")
-    return jobs.monitor_new_features(workspace, replay(read(spark, data_dir, "feature_store")))
+    return jobs.monitor_new_features(workspace, replay(table(spark, data_dir, "feature_store")))

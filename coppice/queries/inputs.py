@@ -12,8 +12,12 @@ from coppice.sources.tables import Table
 from coppice.workspace import SCALED_FEATURES
 
 
+def table(spark: SparkSession, data_dir: str, name: str) -> Table:
+    return Table(with_defaults(spark), f"{data_dir}/{name}.parquet", SCHEMAS[name])
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Table(with_defaults(spark), f"{data_dir}/{name}.parquet", SCHEMAS[name]).read()
+    return table(spark, data_dir, name).read()
 
 
 def labelled(spark: SparkSession, data_dir: str) -> LabelledData:

@@ -79,6 +79,8 @@ class VersionedTable:
 
     def describe(self, version: int | None = None) -> Version:
         number = self.latest_version() if version is None else version
+        if number is None:
+            raise UnknownVersion(f"{self.path} has not been written yet")
         try:
             return Version(**files.read_json(self.spark, self._version_file(number)))
         except FileNotFoundError:
@@ -94,9 +96,10 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """A version's rows, by default the latest. A table with a declared schema starts out empty."""
-        if version is None and self.schema and not self.exists():
+        number = self.latest_version() if version is None else version
+        if number is None and self.schema:
             return small_frame(self.spark, [], self.schema)
-        return self._rows(self.describe(version))
+        return self._rows(self.describe(number))
 
     def read_partitions(self, partitions: Collection) -> DataFrame:
         """The latest version's rows in some partitions. The files of the others are not even listed."""

@@ -2,33 +2,39 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.sources import files
 from coppice.sources.scratch import scratch_path, scratch_scope
+from coppice.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Files arrive whole, in the folder or below it. ``files_per_batch`` bounds the size of a batch."""
+    """Files arrive whole, in the folder or its partitions. ``files_per_batch`` bounds the size of a batch."""
 
     folder: str
     files_per_batch: int = 1000
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         # By default, Spark passes over a file whose time stamp is a week older than the newest one's.
-        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
 
-def replay(table: DataFrame, n_batches: int = 3) -> Feed:
-    """A feed that delivers all rows of a stored table in a few batches, for backfilling an incremental job."""
-    spark, folder = table.sparkSession, scratch_path(table.sparkSession, "feed")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return Feed(folder, files_per_batch=math.ceil(n_files / n_batches))
+def replay(table: Table, n_batches: int = 3) -> Feed:
+    """A feed that delivers a stored Parquet table in at least a few batches, for backfilling an incremental job.
+
+    The table is streamed from where it lies, unless it has too few files for that and must be cut up first.
+    """
+    rows = table.read()
+    if len(rows.inputFiles()) < n_batches:
+        table = replace(table, path=scratch_path(table.spark, "feed"))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(table.path)
+    n_files = len(table.read().inputFiles())
+    return Feed(table.path, min(math.ceil(n_files / n_batches), Feed.files_per_batch))
 
 
 def catch_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None]) -> None:

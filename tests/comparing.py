@@ -1,7 +1,9 @@
-"""Comparing results as multisets of rows."""
+"""Looking at results: as multisets of rows, and as plans."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -58,3 +60,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         actual, expected = result.toArrow(), pa.table(connection.sql(sql))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} differs from {_columns(expected)}"
     assert_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))
+
+
+def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coppice.models import growing, leaf_index, scoring
 from coppice.models.bootstrap import bootstrap_draws
 from coppice.models.custom import predict_with_python_model, save_python_model
-from coppice.models.growing import ForestSettings, NoTrainingRows, Order, grow_forests
+from coppice.models.growing import ForestRequest, ForestSettings, NoTrainingRows, grow_forests
 from coppice.models.impurity import best_splits
 from coppice.models.training import Grid, fit_forest, judge_out_of_bag, replay_retraining, search_grid, training_rows
 from coppice.operators.keys import ROW_KEY
@@ -34,8 +34,8 @@ def overlapping(frame):
 @pytest.fixture(scope="module")
 def grown(overlapping):
     """A small forest, a larger one, and the small one with class 1 weighted up."""
-    orders = [Order(SMALL), Order(ForestSettings("gini", 5, 30)), Order(SMALL, class_weights={1: 20.0})]
-    return grow_forests(overlapping, PROBLEM, orders, seed=1)
+    larger, weighted = ForestRequest(ForestSettings("gini", 5, 30)), ForestRequest(SMALL, class_weights={1: 20.0})
+    return grow_forests(overlapping, PROBLEM, [ForestRequest(SMALL), larger, weighted], seed=1)
 
 
 @pytest.fixture(scope="module")
@@ -132,7 +132,7 @@ def test_a_heavier_class_is_predicted_more_often(grown):
 def test_a_forest_depends_neither_on_partitioning_nor_on_other_training_sets(overlapping, noise, grown, monkeypatch):
     monkeypatch.setattr(growing, "MAX_CELLS_PER_TASK", 200)
     rows = overlapping.withColumn("own", F.lit(0)).union(noise.withColumn("own", F.lit(1))).repartition(5)
-    forest, _ = grow_forests(rows, PROBLEM, [Order(SMALL, 0), Order(SMALL, 1)], 1, sets=F.array("own"))
+    forest, _ = grow_forests(rows, PROBLEM, [ForestRequest(SMALL, 0), ForestRequest(SMALL, 1)], 1, sets=F.array("own"))
     assert forest.to_stored(FEATURES) == grown[0].to_stored(FEATURES)
 
 

@@ -5,7 +5,7 @@ from coppice.operators.features import apply_feature_function, scale_to_unit_ran
 from coppice.operators.labelling import LabelledData
 from coppice.operators.lookups import FeatureLookup, build_training_set, look_up, narrowed_to
 from tests.building import INF, NAN, day
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 # Thresholds at which a few thousand rows count as too large to broadcast, and a hot key as skew.
 AS_IF_LARGE = {
@@ -19,7 +19,7 @@ AS_IF_LARGE = {
 def split_joins(df) -> int:
     """Run a DataFrame, and count the joins in which Spark split a hot key."""
     df.toArrow()
-    final_plan = df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    final_plan = physical_plan(df, "simple").partition("== Initial Plan ==")[0]
     return final_plan.count("Join(skew=true)")
 
 

@@ -30,7 +30,7 @@ from coppice.queries import (
     tracking,
     tracking_sql,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 
 STATEMENTS = {
     storage.overwrite_roundtrip: storage_sql.OVERWRITE_ROUNDTRIP,
@@ -119,5 +119,5 @@ STATEMENTS = {
 def test_query_matches_its_sql(spark, data_dir, query):
     result = query(spark, data_dir)
     assert_matches_sql(result, STATEMENTS[query], data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))

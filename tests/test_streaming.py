@@ -8,9 +8,11 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from coppice.schemas import SCHEMAS
 from coppice.sources import files
+from coppice.sources.tables import Table
 from coppice.streaming import jobs
-from coppice.streaming.feeds import Feed
+from coppice.streaming.feeds import Feed, replay
 from tests.building import NAN, NOON, TREES, arrival, day, feature_row, log, observation, stop, version, write_table
 from tests.comparing import assert_rows
 
@@ -41,6 +43,15 @@ def stopping_after_a_write_to(table):
         yield
 
 
+def test_a_table_of_many_files_is_replayed_in_place_with_its_partition_column(spark, frame, make_workspace, tmp_path):
+    table = Table(spark, str(tmp_path / "stored"), SCHEMAS["raw_data"], partition_by="date")
+    table.append(frame(table.schema, [observation(str(i), day(i)) for i in (1, 2, 3, 4)]))
+    workspace, feed = make_workspace(), replay(table, n_batches=2)
+    assert feed == Feed(table.path, files_per_batch=2)
+    jobs.merge_new_features(workspace, feed)
+    assert_rows(workspace.features.read(), [feature_row(str(i), day(i), 2.0) for i in (1, 2, 3, 4)])
+
+
 def test_a_reading_is_ingested_once_however_often_it_comes(make_workspace, deliver):
     workspace, feed = make_workspace(), deliver("arrivals", [arrival(1, NOON), arrival(2, NOON), arrival(2, NOON)])
     with stopping_after_a_write_to("feature_store"):
