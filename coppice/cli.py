@@ -20,6 +20,7 @@ from coppice.plans import (
     training,
     validation,
 )
+from coppice.session import local_session
 from coppice.streaming import jobs as incremental
 from coppice.streaming.feeds import Feed
 from coppice.workspace import Workspace
@@ -75,6 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
         task.set_defaults(function=function)
         task.add_argument("--conf-file", required=True, help="the workspace's JSON settings")
         task.add_argument("--environment", help="an entry of the file's 'environments' to apply")
+        task.add_argument("--local", action="store_true", help="run on this machine, with settings for small data")
         for option, read in options.items():
             default = inspect.signature(function).parameters[option].default
             flag = f"--{option.replace('_', '-')}"
@@ -86,7 +88,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("coppice").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("coppice").getOrCreate()
+    spark = local_session() if options.pop("local") else SparkSession.builder.appName("coppice").getOrCreate()
     workspace = Workspace.from_file(spark, options.pop("conf_file"), options.pop("environment"))
     outcome = options.pop("function")(workspace, **options)
     if isinstance(outcome, DataFrame):

@@ -33,6 +33,8 @@ class Config:
     grid: Grid = Grid()
     n_folds: int = 5
     model_seed: int = 21
+    # Whether training weights the rows so that every class counts the same.
+    balance_classes: bool = False
 
     min_accuracy: float = 0.8
     # How far an automated run may fall behind the best other run of its branch.

@@ -70,7 +70,14 @@ def fit_forest(
     return forest
 
 
-def search_grid(rows: DataFrame, problem: Problem, grid: Grid, n_folds: int, seed: int) -> Search:
+def search_grid(
+    rows: DataFrame,
+    problem: Problem,
+    grid: Grid,
+    n_folds: int,
+    seed: int,
+    class_weights: Mapping[int, float] | None = None,
+) -> Search:
     """Cross-validate every candidate on the same stratified folds, and fit it on all rows.
 
     A forest with fewer or shallower trees is exactly a larger one cut back. So only the largest forest
@@ -79,8 +86,9 @@ def search_grid(rows: DataFrame, problem: Problem, grid: Grid, n_folds: int, see
     folded = stratified_folds(rows, [ROW_KEY], problem.label, n_folds, seed)
     # Training set k lacks fold k. The last set, whose number is no fold's, has all rows.
     set_numbers = list(range(n_folds + 1))
+    full_size = (max(grid.max_depth), max(grid.n_estimators))
     requests = {
-        (criterion, k): ForestRequest(ForestSettings(criterion, max(grid.max_depth), max(grid.n_estimators)), k)
+        (criterion, k): ForestRequest(ForestSettings(criterion, *full_size), k, class_weights)
         for criterion in grid.criterion
         for k in set_numbers
     }

@@ -24,20 +24,22 @@ def require_signature(df: DataFrame, signature: Signature) -> None:
         raise ValueError(f"The model needs the inputs {unmet}, but the rows have {types}")
 
 
-def check_signatures(versions: DataFrame, inputs: DataFrame) -> DataFrame:
+def check_signatures(versions: DataFrame, inputs: DataFrame, weight: str | None = None) -> DataFrame:
     """Hold a scoring input to many signatures at once: a ``status`` for each entry of each.
 
     It is the first that applies of ``missing_column``, ``wrong_type``, ``bad_values`` and ``ok``.
-    ``n_bad`` counts the input rows where the feature is null, NaN or infinite.
+    ``n_bad`` counts the input rows where the feature is null, NaN or infinite. ``weight`` names a column
+    that is no input but says how many rows each row stands for.
     """
+    n_rows, features = (F.col(weight), inputs.drop(weight)) if weight else (F.lit(1), inputs)
     is_good = (
         is_finite(field.name) if isinstance(field.dataType, NumericType) else F.isnotnull(field.name)
-        for field in inputs.schema
+        for field in features.schema
     )
-    n_bad = inputs.agg(*(F.count_if(~good) for good in is_good)).first()
+    n_bad = inputs.agg(*(F.zeroifnull(F.sum(F.when(~good, n_rows))) for good in is_good)).first()
     columns = small_frame(
         inputs.sparkSession,
-        [(name, dtype, n) for (name, dtype), n in zip(inputs.dtypes, n_bad)],
+        [(name, dtype, n) for (name, dtype), n in zip(features.dtypes, n_bad)],
         "feature string, input_dtype string, n_bad bigint",
     )
     entries = versions.select("name", "version", F.posexplode("signature").alias("position", "entry"))

@@ -1,6 +1,7 @@
 """Bringing labelled batches, delivered or synthetic, into the raw, label and feature tables."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from coppice.sources.scratch import materialize
 from coppice.sources.versioned import VersionedTable
 from coppice.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 
 def key_arrivals(arrivals: DataFrame) -> DataFrame:
     """Each delivered reading once, with its measurements renamed, and with ``date``, ``hour`` and ``id``."""
@@ -36,7 +39,9 @@ def ingest(workspace: Workspace, batch: DataFrame) -> None:
         return rows.join(table.read_partitions(dates).select(*KEY).distinct(), [*KEY], "anti")
 
     new = materialize(absent_from(raw, batch), "batch")
-    if new.isEmpty():
+    n_new = new.count()
+    logger.info("Ingesting %d new rows from a batch with %d dates", n_new, len(dates))
+    if n_new == 0:
         return
     # Labels are filed under their observation's date. Observations go last: once one is there, its row is done.
     labels.append(absent_from(labels, new).select(*KEY, "target", "date"))

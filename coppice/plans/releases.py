@@ -113,8 +113,8 @@ def train_and_validate(workspace: Workspace, name: str) -> dict:
 
 def release_to_staging(workspace: Workspace, name: str) -> dict:
     """Train and validate, then score and monitor the newest day with the new version, passed or not."""
-    release = Release(workspace, name)
-    return train_and_validate(workspace, name) | release.score(release.train())
+    outcome = train_and_validate(workspace, name)
+    return outcome | Release(workspace, name).score(workspace.registry.of_run(outcome["run_id"]))
 
 
 def release_to_production(workspace: Workspace, name: str) -> dict | None:
@@ -156,7 +156,8 @@ def _run_cycle(release: Release, batch: DataFrame) -> dict:
         except NoTrainingRows:
             return {"validation": "skipped"}
         # Only the version that has just passed is promoted, never an older one that was left in Staging.
-        promoted = release.promote(release.train()) if outcome["stage"] == STAGING else None
+        model = release.workspace.registry.of_run(outcome["run_id"])
+        promoted = release.promote(model) if outcome["stage"] == STAGING else None
         return outcome | {"promoted_version": promoted and promoted.version}
 
     return {"n_arrivals": batch.count()} | release.journal.once("retrain", retrain) | release.score()

@@ -14,6 +14,7 @@ from coppice.models.scoring import predict
 from coppice.models.training import Search, search_grid
 from coppice.operators import metrics
 from coppice.operators.bounded import collect_bounded
+from coppice.operators.classes import balancing_weights, class_sizes
 from coppice.operators.keys import ROW_KEY, with_row_keys
 from coppice.operators.labelling import is_on_newest_date
 from coppice.operators.lookups import build_training_set
@@ -30,6 +31,8 @@ from coppice.workspace import SCALED_FEATURES, Workspace
 
 logger = logging.getLogger(__name__)
 
+LOGGED_SETTINGS = ("split_seed", "model_seed", "n_folds", "balance_classes")
+
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -79,30 +82,23 @@ def _train(workspace: Workspace, split: Callable[[DataFrame], DataFrame], run_id
     rows = split(pairs.where(PROBLEM.is_usable()))
     train, test = (rows.where(F.col("split") == part) for part in ("train", "test"))
 
-    search = search_grid(train, PROBLEM, config.grid, config.n_folds, config.model_seed)
+    weights = balancing_weights(class_sizes(train, PROBLEM)) if config.balance_classes else None
+    search = search_grid(train, PROBLEM, config.grid, config.n_folds, config.model_seed, weights)
     forest, settings = search.forests[search.best], search.candidates[search.best]
     measured = {
         "n_unusable": pairs.where(~PROBLEM.is_usable()).count(),
         "cv_accuracy": search.mean_accuracies[search.best],
         **_measure(rows, forest),
     }
+
     source = save_forest(workspace, forest, train)
-    tags = {
-        "type": config.run_type,
-        "branch": config.branch,
-        "model_name": config.model_name,
-        "train_dataset_version": workspace.snapshots.write(config.train_dataset, train),
-        "test_dataset_version": workspace.snapshots.write(config.test_dataset, test),
-        "fs_table_version": feature_version,
-        "train_dataset_path": config.train_dataset,
-        "test_dataset_path": config.test_dataset,
-        "raw_data_path": workspace.path("raw_data"),
-        "raw_labels_path": workspace.path("raw_labels"),
-    }
+    params = asdict(settings) | {name: getattr(config, name) for name in LOGGED_SETTINGS}
+    tags = {"type": config.run_type, "branch": config.branch, "model_name": config.model_name}
+    tags |= _keep_data(workspace, train, test, feature_version)
     workspace.runs.log(
         run_id,
         {
-            **{param(key): value for key, value in asdict(settings).items()},
+            **{param(key): value for key, value in params.items()},
             **{metric(key): value for key, value in measured.items()},
             **_fold_scores(search),
             **{tag(key): value for key, value in tags.items()},
@@ -115,6 +111,20 @@ def _train(workspace: Workspace, split: Callable[[DataFrame], DataFrame], run_id
     return TrainingRun(model, settings, measured, rows.drop(ROW_KEY))
 
 
+def _keep_data(workspace: Workspace, train: DataFrame, test: DataFrame, feature_version: int | None) -> dict:
+    """Write both sets as new snapshots, and return the tags that tie a run to them and to their sources."""
+    config = workspace.config
+    return {
+        "train_dataset_version": workspace.snapshots.write(config.train_dataset, train),
+        "test_dataset_version": workspace.snapshots.write(config.test_dataset, test),
+        "fs_table_version": feature_version,
+        "train_dataset_path": config.train_dataset,
+        "test_dataset_path": config.test_dataset,
+        "raw_data_path": workspace.path("raw_data"),
+        "raw_labels_path": workspace.path("raw_labels"),
+    }
+
+
 def _keyed_history(workspace: Workspace, feature_version: int | None = None) -> DataFrame:
     """All pairs but the newest day's, with their features and row keys.
 

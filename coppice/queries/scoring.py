@@ -69,5 +69,5 @@ def custom_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def signature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether today's scoring input fits each input that each model's latest version recorded."""
     versions = highest_versions(read(spark, data_dir, "model_versions").select(*VERSION_KEY, "signature"))
-    inputs = with_stored_features(read(spark, data_dir, "raw_data").select(*KEY), data_dir)
-    return check_signatures(versions, inputs.select(*FEATURES))
+    inputs = with_stored_features(read(spark, data_dir, "raw_data").groupBy(*KEY).count(), data_dir)
+    return check_signatures(versions, inputs.select(*FEATURES, "count"), weight="count")

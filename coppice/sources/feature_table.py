@@ -73,6 +73,9 @@ class FeatureTable:
             last_action = F.when(F.col("action") == "kept", F.col("_action")).otherwise(F.col("action"))
             return merged.withColumn("_action", last_action).drop("action")
 
+        if within is None and self.storage.describe(latest).base:
+            # An adopted table is not stored by partition yet, so there is no point in looking for the ones to keep.
+            return self.storage.overwrite(apply(self.storage.read()), token)
         return self.storage.rewrite(self._partitions_holding(updates, within), apply, token)
 
     def _partitions_holding(self, updates: DataFrame, within: Collection | None) -> list:

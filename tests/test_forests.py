@@ -136,6 +136,21 @@ def test_a_forest_depends_neither_on_partitioning_nor_on_other_training_sets(ove
     assert forest.to_stored(FEATURES) == grown[0].to_stored(FEATURES)
 
 
+def test_growth_survives_losing_all_cached_and_shuffled_data(spark, overlapping, grown, monkeypatch):
+    context, choose_splits, lost = spark.sparkContext._jsc, growing._choose_splits, []
+
+    def lose_everything_first(*args):
+        for rdd in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd, True)
+            lost.append(rdd)
+        context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+        return choose_splits(*args)
+
+    monkeypatch.setattr(growing, "_choose_splits", lose_everything_first)
+    assert fit_forest(overlapping, PROBLEM, SMALL, seed=1).to_stored(FEATURES) == grown[0].to_stored(FEATURES)
+    assert lost
+
+
 def test_memorised_noise_fools_neither_the_folds_nor_the_out_of_bag_vote(noise):
     search = search_grid(noise, PROBLEM, Grid(["gini"], [7], [25]), n_folds=3, seed=1)
     assert share_right(search.forests[0], noise.collect()) > 0.85

@@ -116,7 +116,7 @@ def test_a_model_refuses_inputs_that_break_its_signature(make_workspace, frame):
 
 
 def test_a_manual_run_registers_under_its_own_name(make_workspace):
-    workspace = make_workspace(history())
+    workspace = make_workspace(history(), balance_classes=True)
     run = training.train_with_holdout(workspace)
     assert (run.metrics["n_train"], run.metrics["n_test"]) == (67, 23) and run.metrics["accuracy"] >= 0.8
     assert run.model.name != MODEL and workspace.registry.latest(MODEL) is None

@@ -68,8 +68,8 @@ def test_a_base_table_is_version_zero_and_is_never_written(spark, frame, tmp_pat
     base = write_table(tmp_path / "base.parquet", "feature_store", [feature_row("a", day(1)), feature_row("b", None)])
     before = Path(base).read_bytes()
     table = FeatureTable(VersionedTable(spark, str(tmp_path / "copy"), None, "date", base), ["id", "hour"])
-    table.merge(frame(SCHEMAS["feature_store"], [feature_row("c", day(1))]))
-    table.merge(frame(SCHEMAS["feature_store"], [feature_row("b", day(2), 5.0)]))
+    table.merge(frame(SCHEMAS["feature_store"], [feature_row("c", day(1))]), within=[day(1)])
+    table.merge(frame(SCHEMAS["feature_store"], [feature_row("b", day(2), 5.0)]), within=[None])
     assert_rows(table.read(), [feature_row("a", day(1)), feature_row("b", day(2), 5.0), feature_row("c", day(1))])
     assert table.read(0).count() == 2 and Path(base).read_bytes() == before
 
