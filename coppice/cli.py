@@ -20,9 +20,9 @@ from coppice.plans import (
     training,
     validation,
 )
-from coppice.session import local_session
 from coppice.streaming import jobs as incremental
 from coppice.streaming.feeds import Feed
+from coppice.support.session import local_session
 from coppice.workspace import Workspace
 
 # Each task's function, and how to read those of its parameters that can be given as options.

@@ -18,9 +18,9 @@ from coppice.functions.columns import doubles
 from coppice.functions.randomness import uniform
 from coppice.models.arrays import stack_columns
 from coppice.models.bootstrap import bootstrap_draws
-from coppice.operators.bounded import collect_bounded
 from coppice.operators.keys import ROW_KEY
 from coppice.problem import Problem
+from coppice.support.bounded import collect_bounded
 
 N_BINS = 32
 # The bin edges are quantiles of about this many rows per training set. The cells count all rows.

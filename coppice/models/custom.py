@@ -14,7 +14,7 @@ from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.sources import files
+from coppice.support import files
 
 # From a pandas frame of inputs to one number per row. An object with such a `predict` method works too.
 PythonModel = Callable[[pd.DataFrame], Sequence[float]]

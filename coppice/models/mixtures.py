@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.models.arrays import stack_columns
-from coppice.operators.bounded import collect_bounded, small_frame
 from coppice.problem import Problem
+from coppice.support.bounded import collect_bounded, small_frame
 
 MIXTURE_SCHEMA = (
     "label int, component int, n bigint, weight double, mean array<double>, cov array<array<double>>, "

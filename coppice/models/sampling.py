@@ -14,7 +14,7 @@ from coppice.functions.columns import sum_of
 from coppice.functions.randomness import Seed, standard_normal, uniform, weighted_choice
 from coppice.models.mixtures import Gaussian
 from coppice.operators.batches import union_by_name
-from coppice.operators.bounded import collect_bounded, distinct_values, small_frame
+from coppice.support.bounded import collect_bounded, distinct_values, small_frame
 
 DRAWS_PER_TASK = 2_000_000
 

@@ -17,7 +17,7 @@ from coppice.models.arrays import stack_columns, to_lists
 from coppice.models.forest import Forest
 from coppice.models.leaf_index import LeafIndex
 from coppice.problem import Problem
-from coppice.sources.scratch import materialize
+from coppice.support.scratch import materialize
 
 # Forests of up to this many nodes in all, about 100 MB, are sent to every task.
 MAX_SHIPPED_NODES = 2_000_000

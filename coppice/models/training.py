@@ -15,12 +15,12 @@ from coppice.models.bootstrap import bootstrap_draws
 from coppice.models.forest import Forest
 from coppice.models.growing import ForestRequest, ForestSettings, grow_forests
 from coppice.models.scoring import merge_alike, predict_each
-from coppice.operators.bounded import collect_bounded, scalar
 from coppice.operators.keys import ROW_KEY, with_row_keys
 from coppice.operators.metrics import accuracy
 from coppice.operators.splits import stratified_folds
 from coppice.problem import Problem
-from coppice.sources.scratch import materialize
+from coppice.support.bounded import collect_bounded, scalar
+from coppice.support.scratch import materialize
 
 
 @dataclass(frozen=True)

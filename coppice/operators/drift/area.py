@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coppice.operators.drift.sides import bucketed_values, feature_name, gap, split_sides, summed_weights
 from coppice.operators.keys import join_by_group
 from coppice.operators.ordering import BUCKET
-from coppice.sources.scratch import materialize
+from coppice.support.scratch import materialize
 
 # A feature has drifted from this many baseline standard deviations on. A smaller deviation than the
 # least spread counts as that.

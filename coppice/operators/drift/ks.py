@@ -9,7 +9,7 @@ from coppice.functions.numeric import kolmogorov_tail
 from coppice.operators.drift.sides import bucketed_values, feature_name, gap, summed_weights
 from coppice.operators.keys import join_by_group
 from coppice.operators.ordering import BUCKET
-from coppice.sources.scratch import materialize
+from coppice.support.scratch import materialize
 
 # A feature has drifted if its p-value is below this.
 SIGNIFICANCE = 0.05

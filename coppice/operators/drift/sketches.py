@@ -11,27 +11,19 @@ from pyspark.sql import functions as F
 from coppice.functions.columns import doubles
 from coppice.functions.numeric import finite_or_null
 
+# Spark merges all of a group's sketches in one task, so on a large cluster each day is sketched in lanes.
+CORES_PER_LANE = 32
+
 
 def ks_against_history(
     df: DataFrame, features: Sequence[str], date: str = "date", tolerance: float = 0.01
 ) -> DataFrame:
     """Per date and feature, the Kolmogorov-Smirnov distance from all earlier dates, to within ``tolerance``.
 
-    Each day is reduced to evenly spaced quantiles, which trace its distribution function to within a
-    quarter of the tolerance. History is a mixture of days and therefore just as close. Only those
-    quantiles, a few hundred numbers per day however many rows it has, reach the task that compares them.
+    Each day is reduced to evenly spaced quantiles, which trace its distribution function to within a third
+    of the tolerance. History is a mixture of days and therefore just as close. Only those quantiles, a few
+    hundred numbers per day however many rows it has, reach the task that compares them.
     """
-    n_points = math.ceil(2.5 / tolerance)
-    levels = doubles((i + 0.5) / n_points for i in range(n_points))
-    sketches = (
-        F.struct(
-            F.lit(feature).alias("feature"),
-            F.count(finite_or_null(feature)).alias("n_cur"),
-            F.percentile_approx(finite_or_null(feature), levels, 8 * n_points).alias("points"),
-        )
-        for feature in features
-    )
-    days = df.where(F.isnotnull(date)).groupBy(date).agg(F.array(*sketches).alias("sketches"))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by(date)
@@ -41,7 +33,31 @@ def ks_against_history(
         return table.append_column("ks", distances)
 
     schema = f"{date} date, feature string, n_ref bigint, n_cur bigint, ks double"
-    return days.select(date, F.inline("sketches")).groupBy("feature").applyInArrow(compare, schema)
+    days = _daily_quantiles(df.where(F.isnotnull(date)), features, date, n_points=math.ceil(4 / tolerance))
+    return days.groupBy("feature").applyInArrow(compare, schema)
+
+
+def _daily_quantiles(df: DataFrame, features: Sequence[str], date: str, n_points: int) -> DataFrame:
+    """Per date and feature, the number ``n_cur`` of finite values and their evenly spaced ``points``."""
+    levels = doubles((i + 0.5) / n_points for i in range(n_points))
+    sketches = (
+        F.struct(
+            F.lit(feature).alias("feature"),
+            F.count(finite_or_null(feature)).alias("n_cur"),
+            F.percentile_approx(finite_or_null(feature).cast("double"), levels, 5 * n_points).alias("points"),
+        )
+        for feature in features
+    )
+    n_lanes = math.ceil(df.sparkSession.sparkContext.defaultParallelism / CORES_PER_LANE)
+    in_lanes = df.withColumn("_lane", F.spark_partition_id() % n_lanes).groupBy(date, "_lane")
+    lanes = in_lanes.agg(F.array(*sketches).alias("sketches")).select(date, F.inline("sketches"))
+    if n_lanes == 1:
+        return lanes
+    points = lanes.select("*", F.posexplode_outer("points").alias("position", "point"))
+    return points.groupBy(date, "feature").agg(
+        F.expr("sum(if(position = 0, n_cur, 0))").alias("n_cur"),
+        F.percentile("point", levels, F.col("n_cur")).alias("points"),
+    )
 
 
 def _distances(sizes: Sequence[int], quantiles: Sequence[list[float] | None]) -> list[float | None]:

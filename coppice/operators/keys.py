@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import all_of, all_present
 from coppice.functions.randomness import random_bits
-from coppice.session import parallelism
-from coppice.sources.scratch import materialize
+from coppice.support.scratch import materialize
+from coppice.support.session import parallelism
 
 ROW_KEY = "_row_key"
 COPIES_PER_TASK = 100_000

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import all_present
 from coppice.functions.numeric import all_finite
-from coppice.operators.bounded import scalar
 from coppice.problem import Problem
+from coppice.support.bounded import scalar
 
 # Labels lag their observations by hours or days, so the newest labelled day is looked for here first.
 RECENT_DAYS = 4

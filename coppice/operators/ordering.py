@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import doubles
 from coppice.functions.randomness import Seed, random_bits
-from coppice.operators.bounded import scalar
-from coppice.session import parallelism
+from coppice.support.bounded import scalar
+from coppice.support.session import parallelism
 
 BUCKET = "_bucket"
 BUCKETS_PER_TASK = 4

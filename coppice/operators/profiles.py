@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coppice.functions import documents as json
-from coppice.operators.bounded import scalar
 from coppice.operators.drift import DRIFT_SHARE, SIGNIFICANCE
-from coppice.sources.scratch import materialize
+from coppice.support.bounded import scalar
+from coppice.support.scratch import materialize
 
 DRIFT_SECTION = "$.data_drift"
 METRICS = "$.data_drift.metrics"

@@ -13,7 +13,7 @@ from coppice.functions.numeric import is_finite
 from coppice.operators.keys import join_by_group
 from coppice.operators.ordering import running_totals, with_value_buckets
 from coppice.problem import Problem
-from coppice.sources.scratch import materialize
+from coppice.support.scratch import materialize
 
 SCORE_BINS = 2000
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coppice.functions.columns import sum_of
 from coppice.functions.numeric import finite_or_null, is_finite
 from coppice.operators.keys import join_by_group
-from coppice.sources.scratch import materialize
+from coppice.support.scratch import materialize
 
 # The tag `type` of runs that were started by automation rather than by hand.
 AUTOMATED_RUN = "CI run"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from coppice.functions.numeric import is_finite
-from coppice.operators.bounded import small_frame
+from coppice.support.bounded import small_frame
 
 Signature = Sequence[tuple[str, str]]
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coppice.operators import drift
 from coppice.operators.keys import join_by_group
 from coppice.operators.runs import logged_values, tag
-from coppice.sources.scratch import materialize
+from coppice.support.scratch import materialize
 
 PIN = ("pinned_path", "pinned_version")
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import sum_of
 from coppice.functions.randomness import Seed, random_bits
-from coppice.operators.bounded import collect_bounded, small_frame
 from coppice.operators.keys import join_by_group
+from coppice.support.bounded import collect_bounded, small_frame
 
 LOWEST_TICKET, HIGHEST_TICKET = -(2**63), 2**63 - 1
 # The band reaches this many times sqrt(n) rows to either side. By the Dvoretzky-Kiefer-Wolfowitz

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coppice.operators.keys import join_by_group
 from coppice.operators.ordering import row_numbers, with_value_buckets
 from coppice.operators.runs import all_runs, artifact, tag
-from coppice.sources.scratch import materialize
+from coppice.support.scratch import materialize
 
 # The stages of a model version, in the order in which it passes through them.
 STAGES = ("None", "Staging", "Production", "Archived")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coppice.functions.columns import all_present
 from coppice.functions.dates import week_start
 from coppice.models.growing import ForestSettings
 from coppice.models.training import replay_retraining, training_rows
@@ -17,14 +18,14 @@ from coppice.workspace import SCALED_FEATURES, Workspace
 
 def compare_staging_with_production(workspace: Workspace) -> DataFrame:
     """Per date, how often each pair of predictions of the Production and the Staging model occurs."""
-    rows = look_up(workspace.read("raw_data").select(*KEY, "date"), [SCALED_FEATURES], workspace.read)
+    rows = look_up(workspace.read("raw_data").groupBy(*KEY, "date").count(), [SCALED_FEATURES], workspace.read)
     predictions = {PRODUCTION: "production_prediction", STAGING: "staging_prediction"}
     for stage, column in predictions.items():
         model = workspace.registry.latest(workspace.config.model_name, stage)
         rows = workspace.forests.predict(rows, model and model.source).withColumnRenamed("prediction", column)
     # Counting only predicted rows, rather than filtering on the predictions, runs each forest once.
-    both = F.col("production_prediction") + F.col("staging_prediction")
-    counts = rows.groupBy("date", *predictions.values()).agg(F.count(both).alias("n")).where("n > 0")
+    n_predicted = F.sum(F.when(all_present(predictions.values()), F.col("count")))
+    counts = rows.groupBy("date", *predictions.values()).agg(n_predicted.alias("n")).where("n > 0")
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("date")))
 
 

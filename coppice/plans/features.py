@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from coppice.functions.columns import all_present
 from coppice.functions.dates import in_range, week_start
 from coppice.operators.batches import union_by_name
-from coppice.operators.bounded import distinct_values
 from coppice.operators.features import scale
 from coppice.operators.keys import greatest_per_key
 from coppice.schemas import FEATURE_OF_MEASUREMENT, KEY, MEASUREMENTS
 from coppice.sources.catalog import ensure_schema, publish
+from coppice.support.bounded import distinct_values
 from coppice.workspace import Workspace
 
 SCALE_FACTOR = 2.0

@@ -7,8 +7,8 @@ from coppice.functions.dates import time_literal, utc_now
 from coppice.operators.drift import drift_report, two_sides
 from coppice.operators.lookups import FeatureReader, look_up
 from coppice.schemas import FEATURES, KEY, MEASUREMENTS
-from coppice.sources.scratch import materialize
 from coppice.stores.registry import ModelVersion
+from coppice.support.scratch import materialize
 from coppice.workspace import SCALED_FEATURES, Workspace
 
 SCORED_DAY_TABLE, SCORED_HISTORY_TABLE, MONITORING_TABLE = "scored_day", "scored_history", "monitoring"

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from coppice.functions.dates import time_literal, utc_now
 from coppice.models.sampling import repeat_labels, sample_mixtures
 from coppice.operators.batches import stamp, with_ids
-from coppice.operators.bounded import distinct_values
 from coppice.plans.features import ensure_feature_schema, scale_measurements
 from coppice.plans.synthesis import stored_mixtures
 from coppice.schemas import FEATURES, KEY, MEASUREMENT_OF_SOURCE_COLUMN, MEASUREMENTS
-from coppice.sources.scratch import materialize
 from coppice.sources.versioned import VersionedTable
+from coppice.support.bounded import distinct_values
+from coppice.support.scratch import materialize
 from coppice.workspace import Workspace
 
 logger = logging.getLogger(__name__)

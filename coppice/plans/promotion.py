@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from coppice.operators.runs import compare_with_peers, tag
 from coppice.operators.versions import PRODUCTION, STAGING, UNSTAGED, due_versions, highest_in_stage
-from coppice.sources.scratch import materialize
 from coppice.stores.registry import ModelVersion
+from coppice.support.scratch import materialize
 from coppice.workspace import Workspace
 
 

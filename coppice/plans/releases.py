@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from coppice.functions.dates import in_range
 from coppice.models.growing import NoTrainingRows
-from coppice.operators.bounded import distinct_values, small_frame
 from coppice.operators.versions import PRODUCTION, STAGING, UNSTAGED
 from coppice.plans.inference import MONITORING_TABLE, run_inference
 from coppice.plans.ingestion import ingest, key_arrivals
 from coppice.plans.training import train_model
 from coppice.plans.validation import validate_model
-from coppice.sources.scratch import scratch_scope
 from coppice.stores.journal import Journal
 from coppice.stores.registry import ModelVersion
+from coppice.support.bounded import distinct_values, small_frame
+from coppice.support.scratch import scratch_scope
 from coppice.workspace import Workspace
 
 # Periods are counted from this Monday, so that their bounds do not depend on the data.

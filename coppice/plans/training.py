@@ -13,7 +13,6 @@ from coppice.models.growing import ForestSettings
 from coppice.models.scoring import predict
 from coppice.models.training import Search, search_grid
 from coppice.operators import metrics
-from coppice.operators.bounded import collect_bounded
 from coppice.operators.classes import balancing_weights, class_sizes
 from coppice.operators.keys import ROW_KEY, with_row_keys
 from coppice.operators.labelling import is_on_newest_date
@@ -24,9 +23,10 @@ from coppice.operators.splits import holdout_split, two_way_split
 from coppice.plans.datasets import write_parts
 from coppice.schemas import FEATURES, MEASUREMENTS
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
-from coppice.sources.scratch import materialize
 from coppice.stores.forests import ModelCard
 from coppice.stores.registry import ModelVersion
+from coppice.support.bounded import collect_bounded
+from coppice.support.scratch import materialize
 from coppice.workspace import SCALED_FEATURES, Workspace
 
 logger = logging.getLogger(__name__)

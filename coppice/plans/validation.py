@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from coppice.models.scoring import predict_stored
 from coppice.operators import metrics
-from coppice.operators.bounded import collect_bounded, small_frame
 from coppice.operators.keys import join_by_group
 from coppice.operators.runs import TEST_ACCURACY, artifact, best_runs, metric, tag
 from coppice.operators.snapshots import PIN, by_pin, with_pins
 from coppice.operators.versions import STAGING, UNSTAGED, VERSION_KEY, apply_gate, highest_in_stage
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
-from coppice.sources.scratch import materialize
 from coppice.stores.registry import ModelVersion
+from coppice.support.bounded import collect_bounded, small_frame
+from coppice.support.scratch import materialize
 from coppice.workspace import Workspace
 
 logger = logging.getLogger(__name__)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from coppice.operators import profiles
 from coppice.queries.inputs import read
-from coppice.sources.scratch import scratch_path
 from coppice.sources.tables import Table, read_lines, write_texts
+from coppice.support.scratch import scratch_path
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:

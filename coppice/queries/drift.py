@@ -9,7 +9,7 @@ from coppice.operators.versions import PRODUCTION, VERSION_KEY, highest_in_stage
 from coppice.plans.inference import report_drift, scoring_model, training_snapshot
 from coppice.queries.inputs import labelled, read, with_stored_features
 from coppice.schemas import FEATURES
-from coppice.sources.scratch import materialize
+from coppice.support.scratch import materialize
 from coppice.workspace import Workspace
 
 MONITORED_TABLES = ("feature_store", "model_versions", "run_log", "dataset_snapshots")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators import metrics, roc
-from coppice.operators.bounded import small_frame
 from coppice.operators.versions import VERSION_KEY
 from coppice.plans import validation
 from coppice.queries.inputs import read
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
+from coppice.support.bounded import small_frame
 from coppice.workspace import Workspace
 
 REGISTRY_TABLES = ("model_versions", "stage_events")

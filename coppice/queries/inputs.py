@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from coppice.operators.labelling import LabelledData
 from coppice.operators.lookups import look_up
 from coppice.schemas import KEY, SCHEMAS
-from coppice.session import with_defaults
 from coppice.sources.tables import Table
+from coppice.support.session import with_defaults
 from coppice.workspace import SCALED_FEATURES
 
 

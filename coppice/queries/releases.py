@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.operators.bounded import small_frame
 from coppice.operators.runs import metric
 from coppice.plans import releases
 from coppice.plans.inference import SCORED_DAY_TABLE
 from coppice.schemas import KEY
+from coppice.support.bounded import small_frame
 from coppice.workspace import Workspace
 
 RETRAINING_TABLES = ("raw_data", "raw_labels", "feature_store", "model_versions", "stage_events")

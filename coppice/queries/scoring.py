@@ -13,7 +13,7 @@ from coppice.plans.inference import run_inference, score_all_observations, scori
 from coppice.queries.inputs import read, with_stored_features
 from coppice.schemas import FEATURES, KEY
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
-from coppice.sources.scratch import scratch_path
+from coppice.support.scratch import scratch_path
 from coppice.workspace import Workspace
 
 SCORING_TABLES = ("feature_store", "model_versions", "forest_trees")

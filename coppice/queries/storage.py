@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from coppice.config import Config
 from coppice.operators import snapshots
 from coppice.operators.batches import stack
-from coppice.operators.bounded import distinct_values
 from coppice.operators.labelling import is_on_newest_date
 from coppice.operators.ordering import preview
 from coppice.plans.features import publish_features
 from coppice.queries.inputs import read
 from coppice.schemas import KEY, MEASUREMENT_OF_SOURCE_COLUMN, MEASUREMENTS, SCHEMAS
-from coppice.sources.scratch import scratch_path
 from coppice.sources.tables import Table
 from coppice.sources.versioned import VersionedTable
+from coppice.support.bounded import distinct_values
+from coppice.support.scratch import scratch_path
 from coppice.workspace import Workspace
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from coppice.models.growing import ForestSettings
 from coppice.models.training import fit_forest, judge_out_of_bag, search_grid, training_rows
-from coppice.operators.bounded import small_frame
 from coppice.operators.classes import balancing_weights, class_sizes
 from coppice.operators.metrics import accuracy
 from coppice.plans.backtests import backtest_weekly_retraining
 from coppice.plans.training import save_forest, train_model, train_with_holdout
 from coppice.plans.validation import current_test_set
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
+from coppice.support.bounded import small_frame
 from coppice.workspace import Workspace
 
 HISTORY_TABLES = ("raw_data", "raw_labels", "feature_store")

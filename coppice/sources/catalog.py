@@ -4,8 +4,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coppice.sources import files
 from coppice.sources.tables import partitioned_writer
+from coppice.support import files
 
 
 def schema_location(spark: SparkSession, schema: str) -> str:

@@ -6,9 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.operators.bounded import distinct_values
 from coppice.operators.keys import require_primary_key, screen_primary_key, upsert
 from coppice.sources.versioned import VersionedTable
+from coppice.support.bounded import distinct_values
 
 # Each row records the version that last wrote it, and whether that inserted or updated it.
 _AUDIT_COLUMNS = {"_written_in": "bigint", "_action": "string"}

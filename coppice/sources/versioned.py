@@ -22,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from coppice.functions.columns import is_among
 from coppice.functions.dates import utc_now
-from coppice.operators.bounded import small_frame
-from coppice.sources import files
 from coppice.sources.tables import Table, partitioned_writer
+from coppice.support import files
+from coppice.support.bounded import small_frame
 
 # How Spark spells null in the name of a partition folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

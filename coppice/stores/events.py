@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.dates import time_literal, utc_now
-from coppice.operators.bounded import scalar
 from coppice.operators.ordering import with_serial_numbers
 from coppice.sources.versioned import VersionedTable
+from coppice.support.bounded import scalar
 
 
 def append_events(table: VersionedTable, events: DataFrame, time_column: str) -> None:

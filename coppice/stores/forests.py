@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from coppice.models.forest import Forest
 from coppice.models.scoring import predict_stored
-from coppice.operators.bounded import scalar, small_frame
 from coppice.operators.lookups import FeatureLookup, FeatureReader, look_up
 from coppice.operators.signatures import Signature, require_signature
 from coppice.problem import Problem
-from coppice.sources import files
 from coppice.sources.versioned import VersionedTable
+from coppice.support import files
+from coppice.support.bounded import scalar, small_frame
 
 
 @dataclass(frozen=True)

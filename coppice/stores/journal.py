@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from coppice.sources import files
-from coppice.sources.scratch import scratch_scope
+from coppice.support import files
+from coppice.support.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 

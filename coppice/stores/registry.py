@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.dates import time_literal, utc_now
-from coppice.operators.bounded import small_frame
 from coppice.operators.signatures import Signature
 from coppice.operators.versions import STAGES, UNSTAGED, VERSION_KEY, with_stages
 from coppice.sources.versioned import VersionedTable
 from coppice.stores.events import append_events
+from coppice.support.bounded import small_frame
 
 
 @dataclass(frozen=True)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import ColumnOrName, as_column
-from coppice.operators.bounded import small_frame
 from coppice.operators.keys import join_by_group
 from coppice.operators.runs import Entry, logged_values
 from coppice.sources.versioned import VersionedTable
 from coppice.stores.events import append_events
+from coppice.support.bounded import small_frame
 
 
 @dataclass(frozen=True)

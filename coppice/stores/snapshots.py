@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.operators.bounded import scalar
 from coppice.operators.runs import tag
 from coppice.sources.versioned import VersionedTable
 from coppice.stores.run_log import RunLog
+from coppice.support.bounded import scalar
 
 
 @dataclass(frozen=True)

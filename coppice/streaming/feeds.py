@@ -6,9 +6,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coppice.sources import files
-from coppice.sources.scratch import scratch_path, scratch_scope
 from coppice.sources.tables import Table
+from coppice.support import files
+from coppice.support.scratch import scratch_path, scratch_scope
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import all_present, is_among
-from coppice.operators.bounded import distinct_values
 from coppice.operators.drift import ks_test, two_sides
 from coppice.operators.keys import greatest_per_key
 from coppice.operators.lookups import narrowed_to
@@ -17,9 +16,10 @@ from coppice.plans.features import OBSERVATION_ORDER, scale_measurements
 from coppice.plans.inference import score, scoring_model, training_snapshot
 from coppice.plans.ingestion import ingest, key_arrivals
 from coppice.schemas import FEATURES, KEY, MEASUREMENTS, SCHEMAS
-from coppice.sources.scratch import materialize
 from coppice.sources.versioned import VersionedTable
 from coppice.streaming.feeds import Feed, catch_up
+from coppice.support.bounded import distinct_values
+from coppice.support.scratch import materialize
 from coppice.workspace import Workspace
 
 

@@ -1,4 +1,4 @@
-"""The only ways in which rows leave or enter the cluster. Each has a bound on their number."""
+"""Moving small results out of the cluster and parameters into it, with a bound on their size."""
 
 from collections.abc import Iterable, Sequence
 

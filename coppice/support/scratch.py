@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coppice.sources.files import TemporaryFolder
+from coppice.support.files import TemporaryFolder
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)

@@ -2,9 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-# Observations, labels and features are joined one after the other on the same key. Adaptive execution
-# splits a hot key in such a chain only if it may add a shuffle between the joins.
-DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+DEFAULTS = {
+    # Observations, labels and features are joined one after the other on the same key. Adaptive execution
+    # splits a hot key in such a chain only if it may add a shuffle between the joins.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # It goes by compressed size, and the rows of one key compress so well that five times the median hides them.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 
 def with_defaults(spark: SparkSession) -> SparkSession:

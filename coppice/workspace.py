@@ -11,15 +11,15 @@ from coppice.config import Config
 from coppice.operators.labelling import LabelledData
 from coppice.operators.lookups import FeatureLookup
 from coppice.schemas import FEATURES, KEY, SCHEMAS, SPECIES_BY_FEATURES
-from coppice.session import with_defaults
-from coppice.sources import files
 from coppice.sources.feature_table import FeatureTable
-from coppice.sources.scratch import scratch_path
 from coppice.sources.versioned import VersionedTable
 from coppice.stores.forests import ForestStore
 from coppice.stores.registry import Registry
 from coppice.stores.run_log import RunLog
 from coppice.stores.snapshots import SnapshotStore
+from coppice.support import files
+from coppice.support.scratch import scratch_path
+from coppice.support.session import with_defaults
 
 SCALED_FEATURES = FeatureLookup("feature_store", FEATURES, KEY)
 PARTITION_COLUMNS = {

@@ -5,8 +5,8 @@ import pytest
 from coppice.config import Config
 from coppice.models.mixtures import MixtureSettings
 from coppice.models.training import Grid
-from coppice.operators.bounded import small_frame
-from coppice.session import local_session
+from coppice.support.bounded import small_frame
+from coppice.support.session import local_session
 from coppice.workspace import Workspace
 from tests.building import write_table
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from coppice.operators import drift
 from coppice.operators.drift import sides as sides_module
+from coppice.operators.drift import sketches
 from tests.brute_force import finite, ks_distance, wasserstein_distance
 from tests.building import INF, NAN, day
 from tests.comparing import assert_rows
@@ -98,7 +99,9 @@ def test_a_report_is_one_nested_row(frame):
     ]
 
 
-def test_sketches_resolve_small_early_days_beside_a_huge_later_one(frame):
+@pytest.mark.parametrize("cores_per_lane", [1, sketches.CORES_PER_LANE])
+def test_sketches_resolve_small_early_days_beside_a_huge_later_one(frame, monkeypatch, cores_per_lane):
+    monkeypatch.setattr(sketches, "CORES_PER_LANE", cores_per_lane)
     generator = np.random.default_rng(2)
     days = [
         5 + generator.random(40) / 1e9,

@@ -10,8 +10,8 @@ from coppice.config import Config
 from coppice.operators.runs import lineage, metric, param, tag, winning_candidates
 from coppice.plans import datasets, inference, ingestion, releases, training, validation
 from coppice.schemas import SCHEMAS
-from coppice.sources import files
 from coppice.sources.feature_table import FeatureTable
+from coppice.support import files
 from tests.building import (
     MODEL,
     NAN,

@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coppice.operators import ordering
-from coppice.operators.bounded import TooManyRows, collect_bounded
+from coppice.support.bounded import TooManyRows, collect_bounded
 from tests.building import INF, NAN
 from tests.comparing import assert_rows
 

@@ -9,10 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coppice.schemas import SCHEMAS
-from coppice.sources import files
 from coppice.sources.tables import Table
 from coppice.streaming import jobs
 from coppice.streaming.feeds import Feed, replay
+from coppice.support import files
 from tests.building import NAN, NOON, TREES, arrival, day, feature_row, log, observation, stop, version, write_table
 from tests.comparing import assert_rows
 

@@ -5,10 +5,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from coppice.schemas import SCHEMAS
-from coppice.sources import catalog, files, scratch
+from coppice.sources import catalog
 from coppice.sources.feature_table import FeatureTable
 from coppice.sources.tables import Table, read_lines, write_texts
 from coppice.sources.versioned import UnknownVersion, VersionedTable
+from coppice.support import files, scratch
 from tests.building import INF, NAN, day, feature_row, observation, write_table
 from tests.comparing import assert_rows
 
