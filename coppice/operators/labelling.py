@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import all_present
 from coppice.functions.numeric import all_finite
+from coppice.operators.keys import join_by_group
 from coppice.problem import Problem
 from coppice.support.bounded import scalar
+from coppice.support.scratch import materialize
 
 # Labels lag their observations by hours or days, so the newest labelled day is looked for here first.
 RECENT_DAYS = 4
@@ -67,9 +69,7 @@ class LabelledData:
     @cached_property
     def newest_date(self) -> dt.date | None:
         """The newest date among the pairs. As a plain value, it lets later scans skip all other days."""
-        last_observed = self.observations.agg(F.max(self.date)).scalar()
-        recent = self.where(F.col(self.date) > F.date_sub(last_observed, RECENT_DAYS))
-        return recent.greatest(self.date) or self.greatest(self.date)
+        return self._recent().greatest(self.date) or self.greatest(self.date)
 
     def is_newest(self) -> Column:
         """Whether a row is on the newest date. An undated row belongs to history."""
@@ -80,14 +80,26 @@ class LabelledData:
         return self.where(~self.is_newest())
 
     def newest_day(self) -> "LabelledData":
-        """Only the newest day: the input of scoring."""
-        return self.where(self.is_newest())
+        """Only the newest day: the input of scoring.
+
+        The labels of recent observations are set aside first, so that all labels are gone through only once.
+        """
+        recent = self._recent()
+        recent_keys = recent.observations.select(*self.keys).dropna().distinct()
+        own_labels = join_by_group(self.labels.select(*self.keys, self.label), recent_keys, self.keys, "semi")
+        recent = replace(recent, labels=materialize(own_labels, "recent-labels"))
+        day = recent.greatest(self.date)
+        return recent.where(is_on(self.date, day)) if day else self.where(is_on(self.date, self.greatest(self.date)))
 
     def newest_hour(self, hour: str = "hour") -> "LabelledData":
         """Only the last labelled hour of the newest day."""
         day = self.newest_day()
         return day.where(F.col(hour) == F.lit(day.greatest(hour)))
 
+    def _recent(self) -> "LabelledData":
+        last_observed = scalar(self.observations, F.max(self.date))
+        return self.where(F.col(self.date) > F.date_sub(F.lit(last_observed), RECENT_DAYS))
+
 
 def daily_coverage(data: LabelledData, features: DataFrame, problem: Problem) -> DataFrame:
     """Per date, how many observations have labels, disputed labels, features, and all that training needs."""

@@ -48,30 +48,29 @@ def score_all_observations(workspace: Workspace, model_name: str | None = None,
 
 def run_inference(workspace: Workspace, model: ModelVersion | None = None) -> DataFrame:
     """Score the newest labelled day, replace the scored table, report drift, and return the stored scores."""
-    model, labelled = model or scoring_model(workspace), workspace.labelled()
+    model, day = model or scoring_model(workspace), workspace.labelled().newest_day()
     table = workspace.table(SCORED_DAY_TABLE)
-    table.overwrite(score(workspace, labelled.newest_day().pairs().select(*KEY, "date", *MEASUREMENTS), model))
+    table.overwrite(score(workspace, day.pairs().select(*KEY, "date", *MEASUREMENTS), model))
     scored = table.read()
-    _store_report(workspace, model, labelled.newest_date, scored)
+    _store_report(workspace, model, scored)
     return scored
 
 
 def report_drift(workspace: Workspace) -> DataFrame:
     """Report the newest labelled day's drift without scoring it, and return the stored report."""
-    labelled = workspace.labelled()
-    current = look_up(labelled.newest_day().pair_counts(), [SCALED_FEATURES], workspace.read)
-    current = materialize(current.select(*FEATURES, "n_pairs"), "newest-day")
-    _store_report(workspace, scoring_model(workspace), labelled.newest_date, current, weight="n_pairs")
+    pairs = look_up(workspace.labelled().newest_day().pair_counts(), [SCALED_FEATURES], workspace.read)
+    day = materialize(pairs.select("date", *FEATURES, "n_pairs"), "newest-day")
+    _store_report(workspace, scoring_model(workspace), day, weight="n_pairs")
     return workspace.read(MONITORING_TABLE)
 
 
-def _store_report(workspace: Workspace, model: ModelVersion | None, date, current: DataFrame, weight=None) -> None:
+def _store_report(workspace: Workspace, model: ModelVersion | None, day: DataFrame, weight: str | None = None) -> None:
     """Each report is a version of the monitoring table, so earlier ones stay readable."""
-    sides = two_sides(training_snapshot(workspace, model), current, FEATURES, weight=weight)
+    sides = two_sides(training_snapshot(workspace, model), day, FEATURES, weight=weight)
     report = drift_report(sides, FEATURES).select(
         F.lit(workspace.config.model_name).alias("name"),
         version_of(model).alias("version"),
-        F.lit(date).cast("date").alias("date"),
+        day.agg(F.max("date")).scalar().alias("date"),
         time_literal(utc_now()).alias("written_at"),
         "*",
     )
