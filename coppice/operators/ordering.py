@@ -48,7 +48,7 @@ def running_totals(
     The rows need a bucket column that rises with ``order[0]``, as from ``with_value_buckets``. For each
     weight ``w`` they gain ``w_upto``, the sum up to and including the row, and ``w_total``, the group's sum.
     """
-    group = Window.partitionBy(*by or [F.lit(0)])
+    group = Window.partitionBy(*by)
     earlier = group.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = bucketed.groupBy(*by, BUCKET).agg(*(F.sum(weight).alias(weight) for weight in weights))
     carries = per_bucket.select(
@@ -94,5 +94,5 @@ def preview(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     Each task keeps only its own first ``n`` rows; the table is never sorted.
     """
     ascending = [F.asc_nulls_last(column) for column in order]
-    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*ascending))
+    position = F.row_number().over(Window.orderBy(*ascending))
     return df.orderBy(*ascending).limit(n).select(position.alias("position"), *df.columns)

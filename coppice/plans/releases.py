@@ -70,7 +70,7 @@ class Release:
         return self.journal.once("validate", work)
 
     def promote(self, model: ModelVersion | None = None) -> ModelVersion | None:
-        """Promote a version, by default the newest in Staging.
+        """Promote a Staging version, by default the newest.
 
         The choice is recorded before it is acted on. Otherwise a restart would find the next older Staging
         version and promote that too.
@@ -78,14 +78,20 @@ class Release:
         registry = self.workspace.registry
 
         def choose() -> dict | None:
-            chosen = model or registry.latest(self.workspace.config.model_name, STAGING)
-            return chosen and asdict(chosen)
+            candidate = model or registry.latest(self.workspace.config.model_name, STAGING)
+            return candidate and asdict(candidate)
 
         choice = self.journal.once("choose", choose)
         if choice is None:
             return None
-        self.journal.once("promote", lambda: registry.move(ModelVersion(**choice), PRODUCTION))
-        return ModelVersion(**choice)
+        chosen = ModelVersion(**choice)
+
+        def move() -> None:
+            if registry.stage_of(chosen) == STAGING:
+                registry.move(chosen, PRODUCTION)
+
+        self.journal.once("promote", move)
+        return chosen
 
     def score(self, model: ModelVersion | None = None) -> dict:
         """Score and monitor the newest day, by default with the configured scoring model."""

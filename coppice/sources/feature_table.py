@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coppice.operators.features import FeatureFunction
 from coppice.operators.keys import require_primary_key, screen_primary_key, upsert
 from coppice.sources.versioned import VersionedTable
 from coppice.support.bounded import distinct_values
@@ -37,7 +38,7 @@ class FeatureTable:
         """Where the rows go that ``create`` refuses."""
         return VersionedTable(self.storage.spark, f"{self.storage.path}_rejected")
 
-    def create(self, source: DataFrame, derive=lambda rows: rows) -> bool:
+    def create(self, source: DataFrame, derive: FeatureFunction = lambda rows: rows) -> bool:
         """Create the table from ``derive(rows)``, unless it exists; return whether it was created.
 
         The source rows that break the primary key are set aside first.

@@ -162,6 +162,7 @@ def test_a_restarted_production_release_promotes_no_second_version(make_workspac
     outcome = releases.release_to_production(workspace, "one")
     assert (outcome["promoted_version"], outcome["scored_version"]) == (2, 3)
     assert stages(workspace) == {1: "Staging", 2: "Production", 3: "None"}
+    assert workspace.read("stage_events").count() == 3
 
 
 def test_nothing_is_scored_without_a_version_to_promote(make_workspace):
