@@ -26,22 +26,26 @@ class Config:
     # The paths under which training keeps its snapshots.
     train_dataset: str = "prod/train_dataset"
     test_dataset: str = "prod/test_dataset"
+    # The share of rows that automated runs train on, and the share that manual runs hold out.
     train_share: float = 0.7
     holdout_share: float = 0.25
     split_seed: int = 123
 
+    # The forests to try, and how to cross-validate them.
     grid: Grid = Grid()
     n_folds: int = 5
     model_seed: int = 21
     # Whether training weights the rows so that every class counts the same.
     balance_classes: bool = False
 
+    # The test accuracy from which a version passes validation.
     min_accuracy: float = 0.8
     # How far an automated run may fall behind the best other run of its branch.
     peer_margin: float = 0.02
     # Scoring takes the model's highest version in this stage, or in any stage if there is none here.
     scoring_stage: str | None = None
 
+    # How classes are learned for synthetic data, and how much of it a periodic batch holds.
     mixture: MixtureSettings = MixtureSettings()
     synthetic_rows_per_class: int = 50
 

@@ -15,6 +15,7 @@ from coppice.sources.catalog import ensure_schema, publish
 from coppice.support.bounded import distinct_values
 from coppice.workspace import Workspace
 
+# A scaled feature is its measurement times this.
 SCALE_FACTOR = 2.0
 # Of several observations with one key, the greatest by these columns counts.
 OBSERVATION_ORDER = ("date", *MEASUREMENTS)

@@ -52,7 +52,8 @@ class Workspace:
     def trial(cls, spark: SparkSession, data_dir: str, *tables: str, **settings) -> "Workspace":
         """A throwaway workspace that starts as a copy of some ``<name>.parquet`` tables of a folder.
 
-        Its settings are left in ``config.json`` under its root, for use with the command line.
+        Like any other it is opened from a JSON file, ``config.json`` under its root. It lasts as long as the
+        application.
         """
         inputs = {name: f"{data_dir}/{name}.parquet" for name in tables} | settings.pop("inputs", {})
         config = Config(scratch_path(spark, "trial"), inputs, f"trial_{uuid4().hex[:12]}", **settings)

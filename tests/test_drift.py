@@ -71,6 +71,24 @@ def test_groups_share_one_baseline(frame):
     assert_rows(tests.select("g", "n_ref", "n_cur", "ks"), expected)
 
 
+@pytest.mark.usefixtures("any_buckets")
+def test_skipping_buckets_never_changes_a_distance(frame):
+    generator = np.random.default_rng(3)
+
+    def sample():
+        size, shift, spread = generator.integers(1, 300), generator.choice([0, 0.1, 2]), generator.choice([1, 1e-3])
+        return generator.normal(shift, spread, size).round(generator.integers(0, 6))
+
+    pairs, baseline = [(sample(), sample()) for _ in range(150)], generator.normal(size=2000).round(2)
+    rows = [(g, bool(side), x) for g, pair in enumerate(pairs) for side in (0, 1) for x in pair[side].tolist()]
+    rows = frame("g int, later boolean, x double", rows)
+    areas = drift.wasserstein(rows, F.col("later"), ["x"], ["g"]).select("g", "normed")
+    assert_rows(areas, [(g, wasserstein_distance(a, b) / max(a.std(), 0.001)) for g, (a, b) in enumerate(pairs)])
+    both = drift.two_sides(frame("x double", zip(baseline)), rows.where("later"), ["x"], ["g"])
+    gaps = drift.ks_test(both, ["x"], ["g"]).select("g", "ks")
+    assert_rows(gaps, [(g, ks_distance(baseline, b)) for g, (_, b) in enumerate(pairs)])
+
+
 def test_histograms_keep_the_maximum_and_constant_values(frame):
     bars = drift.histograms(sides(frame, [0.0, 1.0, 10.0, *ODD_VALUES], [3.0, 3.0]), ["x"]).drop("feature").collect()
     assert len(bars) == 20

@@ -39,14 +39,10 @@ def current_rows(sql, dataset):
     return sql(f"SELECT {FEATURE_LIST}, target FROM ({newest}) WHERE {USABLE}")
 
 
-def label_counts(rows):
-    """The sizes of the labels in ascending order, null last."""
-    return rows.label.value_counts(dropna=False).sort_index().tolist()
-
-
 def assert_stratified(whole, kept):
-    assert label_counts(kept) == largest_remainder(math.floor(0.7 * len(whole)), label_counts(whole))
     is_kept = whole.specimen_id.isin(kept.specimen_id)
+    per_label = is_kept.groupby(whole.label, dropna=False)
+    assert per_label.sum().tolist() == largest_remainder(math.floor(0.7 * len(whole)), per_label.size().tolist())
     assert abs(is_kept.corr(whole.specimen_id.rank())) < 0.06
 
 
