@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coppice.functions.dates import in_range
 from coppice.models.growing import NoTrainingRows
@@ -139,7 +140,7 @@ def run_lifecycle(workspace: Workspace, period_days: int = 7) -> DataFrame:
     arrivals = workspace.read("arrivals")
     day = F.col("arrived_at").cast("date")
     period_start = F.date_sub(day, F.pmod(F.datediff(day, F.lit(FIRST_MONDAY)), period_days))
-    columns = small_frame(workspace.spark, [], CYCLE_SCHEMA).columns
+    columns = StructType.fromDDL(CYCLE_SCHEMA).names
     rows = []
     for start in distinct_values(arrivals, period_start, "periods"):
         end = start + dt.timedelta(days=period_days)

@@ -25,6 +25,8 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        # Local folders are listed faster directly than by a job.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # Recording the Python call site of every expression more than doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -50,8 +50,9 @@ def test_the_newest_day_is_the_newest_with_a_label_however_old(frame):
     assert_rows(data.newest_hour().pairs(), [("c", 5, day(2), None)])
 
 
-def test_without_a_dated_pair_everything_is_history(frame):
-    data = labelled(frame, [("a", 0, None), ("b", 0, day(1))], [("a", 0, 1)])
+@pytest.mark.parametrize("unlabelled_date", [day(1), None])
+def test_without_a_dated_pair_everything_is_history(frame, unlabelled_date):
+    data = labelled(frame, [("a", 0, None), ("b", 0, unlabelled_date)], [("a", 0, 1)])
     assert data.newest_hour().pairs().isEmpty()
     assert data.history().pairs().count() == 1
 
