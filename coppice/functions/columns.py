@@ -1,7 +1,7 @@
 """Small helpers for building column expressions."""
 
 import operator
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -35,3 +35,16 @@ def is_among(column: ColumnOrName, values: Collection) -> Column:
     """Like ``isin``, but ``None`` among the values matches null. Prunes partitions."""
     matches = as_column(column).isin([value for value in values if value is not None])
     return matches | F.isnull(column) if None in values else matches
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once per row however often the body, or a lambda in it, uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """A name for a helper column that clashes with none of the taken ones, whatever their case."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name

@@ -4,11 +4,14 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Classes, dates and model parameters number in the tens or thousands; more means a wrong column.
 MAX_COLLECTED_ROWS = 100_000
+# This many keys take a few tens of megabytes in each executor.
+MAX_BROADCAST_ROWS = 500_000
 
 
 class TooManyRows(ValueError):
@@ -39,3 +42,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Mark narrow, stored rows for broadcast if they are few. Otherwise a join with them shuffles as usual."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
