@@ -1,13 +1,14 @@
 """Joins in which one key may hold a large share of the rows."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import unused_name
-from coppice.support.bounded import collect_bounded
+from coppice.support.bounded import may_broadcast
 from coppice.support.session import parallelism
 
 SAMPLES_PER_TASK = 100
@@ -20,15 +21,16 @@ Lanes = dict[int, int]
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Lanes:
     """The keys that would fill more than one task of a shuffle; there are at most about as many as tasks.
 
-    They are found in a sample of fixed size. It decides how a join is balanced, never what the join returns.
+    They are found among the hashes of a sample of fixed size. It decides how a join is balanced, never what the join
+    returns. The keys are read twice for that, so they should be cheap to compute.
     """
     n_rows = rows.count()
     if n_rows <= SAMPLES_PER_TASK:
         return {}
     share = min(1.0, SAMPLES_PER_TASK * parallelism(rows.sparkSession) / n_rows)
-    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=0).groupBy("key").count()
-    hot = collect_bounded(counts.where(F.col("count") > SAMPLES_PER_TASK), "hot keys")
-    return {key: math.ceil(count / SAMPLES_PER_LANE) for key, count in hot}
+    sample = rows.select(*keys).sample(share, seed=0).select(F.xxhash64(*keys)).toArrow()
+    counts = Counter(sample[0].to_pylist())
+    return {key: math.ceil(count / SAMPLES_PER_LANE) for key, count in counts.items() if count > SAMPLES_PER_TASK}
 
 
 def salted_join(
@@ -37,24 +39,55 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     hot: Lanes | None = None,
+    hot_in_table: Lanes | None = None,
 ) -> DataFrame:
-    """``rows.join(table, keys, how)``, with the rows of each hot key dealt over many tasks.
+    """``rows.join(table, keys, how)``, with the rows of each ``hot`` key dealt over many tasks.
 
-    Such a row picks a lane by its ``spread_by`` columns, and the table's rows for that key are copied to every lane.
-    Unless ``hot`` is given, the keys of ``rows`` are read once more to find it, so they should be cheap to compute.
+    Such a row picks a lane by its partition and its ``spread_by`` columns, which a repeated task does alike, and the
+    table's rows for that key are copied to every lane. By default the keys are those that ``hot_keys`` finds. An inner
+    join can deal out keys that are ``hot_in_table`` as well.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in (("inner",) if hot_in_table else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"A {how} join would repeat the copied rows")
-    hot = hot_keys(rows, keys) if hot is None else hot
-    if not hot:
-        return rows.join(table, list(keys), how)
-    lane = unused_name("_lane", rows.columns + table.columns)
-    n_lanes = _lanes_of([F.col(key).cast(rows.schema[key].dataType) for key in keys], hot)
-    dealt = rows.withColumn(lane, F.pmod(F.hash(*spread_by), n_lanes))
-    copied = table.withColumn(lane, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    return dealt.join(copied, [*keys, lane], how).drop(lane)
+    own_lane, table_lane = (unused_name(name, rows.columns + table.columns) for name in ("_lane", "_table_lane"))
+    if hot := hot_keys(rows, keys) if hot is None else hot:
+        rows, table = _deal(rows, table, keys, hot, own_lane, spread_by)
+    if hot_in_table:
+        table, rows = _deal(table, rows, keys, hot_in_table, table_lane, table.columns)
+    lanes = [lane for lane in (own_lane, table_lane) if lane in rows.columns]
+    return rows.join(table, [*keys, *lanes], how).drop(*lanes)
+
+
+def balanced_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    no_longer_than: DataFrame,
+    spread_by: Sequence[str] = (),
+    sampled: DataFrame | None = None,
+) -> DataFrame:
+    """Join with a table of narrow rows that is ``no_longer_than`` a stored one: by broadcast if that is short.
+
+    Otherwise the join is salted for the keys that are hot in ``sampled``, by default in ``rows``.
+    """
+    if may_broadcast(no_longer_than):
+        return rows.join(F.broadcast(table), list(keys), how)
+    hot = hot_keys(rows if sampled is None else sampled, keys)
+    return salted_join(rows, table, keys, how, spread_by=spread_by, hot=hot)
+
+
+def _deal(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Lanes, lane: str, spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    n_lanes = _lanes_of([F.col(key).cast(dealt.schema[key].dataType) for key in keys], hot)
+    return (
+        dealt.withColumn(lane, F.pmod(F.hash(F.spark_partition_id(), *spread_by), n_lanes)),
+        copied.withColumn(lane, F.explode(F.sequence(F.lit(0), n_lanes - 1))),
+    )
 
 
 def _lanes_of(keys: Sequence[Column], hot: Lanes) -> Column:

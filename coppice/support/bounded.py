@@ -1,6 +1,6 @@
 """Moving small results out of the cluster and parameters into it, with a bound on their size."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -37,6 +37,18 @@ def distinct_values(df: DataFrame, column: Column | str, what: str) -> list:
     return sorted(values, key=lambda value: (value is None, value))
 
 
+def groups_within(sizes: Mapping, limit: int) -> list[list]:
+    """The keys in order, cut into groups whose sizes add up to at most a limit. A key above it stands alone."""
+    groups, total = [], 0
+    for key, size in sizes.items():
+        if not groups or total + size > limit:
+            groups.append([])
+            total = 0
+        groups[-1].append(key)
+        total += size
+    return groups
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Parameters as a DataFrame. Going through Arrow makes it a local relation whose size Spark knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -44,6 +56,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def may_broadcast(keys: DataFrame) -> bool:
+    """Whether narrow, stored rows are few enough to be sent to every executor."""
+    return keys.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Mark narrow, stored rows for broadcast if they are few. Otherwise a join with them shuffles as usual."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+    return F.broadcast(keys) if may_broadcast(keys) else keys

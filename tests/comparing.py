@@ -9,16 +9,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from coppice.schemas import SCHEMAS
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of a folder."""
     connection = duckdb.connect()
     for (path,) in connection.execute("SELECT file FROM glob(?)", [f"{data_dir}/*.parquet"]).fetchall():
-        name = path.rpartition("/")[2].removesuffix(".parquet")
-        if name in SCHEMAS:
-            connection.read_parquet(path).create_view(name)
+        connection.read_parquet(path).create_view(path.rpartition("/")[2].removesuffix(".parquet"))
     return connection
 
 

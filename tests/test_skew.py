@@ -8,7 +8,7 @@ from tests.comparing import assert_rows
 @pytest.fixture
 def rows(spark):
     """A third of the rows share one key, and a sixth have none."""
-    return spark.range(6000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 != 1 THEN id END AS key", "id AS _lane")
+    return spark.range(6000).selectExpr("if(id % 3 = 0, 7, if(id % 6 = 1, NULL, id)) AS key", "id AS _lane")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
