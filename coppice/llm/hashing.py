@@ -1,12 +1,15 @@
 """Words and their hashes as flat arrays, for the operators that work on Arrow batches inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 21
 SLICE_ROWS = 512
@@ -34,6 +37,18 @@ def small_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+def map_texts(judge: Callable[[pa.Array], list[pa.Array]], text: Column, schema: str) -> Column:
+    """A struct column from a function that gives one array per field for a small slice of texts."""
+    names = StructType.fromDDL(schema).names
+
+    @F.arrow_udf(schema)
+    def judged(texts: pa.Array) -> pa.Array:
+        slices = small_slices([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([pa.StructArray.from_arrays(judge(part["text"]), names) for part in slices])
+
+    return judged(text)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space. A null text has no words."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))

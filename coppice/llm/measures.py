@@ -16,10 +16,6 @@ def count_words(text: Column) -> Column:
     return F.size(words_of(text))
 
 
-def count_distinct_words(text: Column) -> Column:
-    return F.size(F.array_distinct(words_of(text)))
-
-
 def count_characters(text: Column, skipping: str) -> Column:
     """The code points that are left when all matches of a pattern are skipped."""
     return F.length(F.regexp_replace(text, skipping, ""))
@@ -80,12 +76,10 @@ def _covered(starts: Column, width: int) -> Column:
 
 MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_words": count_words,
-    "n_distinct_words": count_distinct_words,
     "word_chars": partial(count_characters, skipping=WHITE_SPACE),
     "n_letters": partial(count_characters, skipping=r"[^\p{L}\p{M}]+"),
     "n_capitals": partial(count_characters, skipping=r"\P{Lu}+"),
     "n_symbols": partial(count_characters, skipping=r"[^#*$%&|<>]+"),
-    "n_sentence_ends": partial(count_characters, skipping=r"[^.!?。！？]+"),
     "n_lines": count_lines,
     "n_dup_lines": count_duplicate_lines,
     "n_repeat_words": count_repeated_words,

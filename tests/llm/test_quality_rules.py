@@ -36,7 +36,8 @@ def test_measures_equal_brute_force(frame):
     pieces = ["a ", "b ", "a ", "b ", "a\n", "\n", " \n", "#<😀 ", "\r\n"]
     docs = odd_documents() + [(n, "".join(draw.choices(pieces, k=n * 3))) for n in range(60)]
     docs += [(100, "x " * 8), (101, "x " * 9)]
-    judged = apply_rules(with_clashing_columns(frame(DOCS, docs)).withColumn("N_WORDS", F.lit("?")), report=BASE_MEASURES)
+    clashing = with_clashing_columns(frame(DOCS, docs)).withColumn("N_WORDS", F.lit("?"))
+    judged = apply_rules(clashing, report=BASE_MEASURES)
     expected = [(doc_id, *brute_force.base_measures(text)) for doc_id, text in docs]
     assert_rows(judged.select("doc_id", *BASE_MEASURES), expected)
     assert not any(word in physical_plan(judged) for word in ("Python", "Arrow", "Pandas", "Exchange"))
