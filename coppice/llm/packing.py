@@ -60,7 +60,7 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``doc_id``, a ``start`` and a ``length`` of 1 to ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``doc_id``, ``start`` and ``length`` (1 to ``capacity``).
 
     Sequences are numbered from 0, and the pieces of each lie without gaps from offset 0. Every row gets a place of its
     own, repeated rows and null ids included; pieces of equal length are told apart by a hash, so the result does not

@@ -8,10 +8,44 @@ from pyspark.sql import functions as F
 
 from coppice.llm import decontamination, near_duplicates, packing, quality_rules, substrings, tokens
 from coppice.llm.corpus import read, text_or_empty, words_of
+from coppice.llm.languages import train_language_model
+from coppice.llm.quality_classifier import train_quality_classifier
+from coppice.llm.url_filters import ALLOW, BLOCK, judge_urls
+from coppice.support.bounded import small_frame
 
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a classifier that has learned from heuristic votes on the same documents."""
+    docs = read(spark, data_dir, "documents")
+    return train_quality_classifier(docs).score(docs).select("doc_id", "weak_label", "score", "kept")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which of ``URL_RULES``. A page that none fits is allowed."""
+    rules = small_frame(spark, URL_RULES, "verdict string, host string, path string")
+    return judge_urls(read(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter of them marked ``held_out``.
+
+    A document without an id is neither held out nor learned from.
+    """
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    identified = train_language_model(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
 def packing_layout(docs: DataFrame) -> DataFrame:

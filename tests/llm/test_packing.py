@@ -68,7 +68,8 @@ def test_documents_come_back_from_their_padded_sequences(frame):
         read_back.append((piece.doc_id, piece.start, piece.doc_tokens, ids))
     tokenizer = Tokenizer.from_file(tokenizer_file(VOCABULARY))
     whole = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids + [1]) for doc_id, text in docs]
-    assert_rows(read_back, [(n, at, len(ids), ids[at : at + 256]) for n, ids in whole for at in range(0, len(ids), 256)])
+    expected = [(n, at, len(ids), ids[at : at + 256]) for n, ids in whole for at in range(0, len(ids), 256)]
+    assert_rows(read_back, expected)
 
     for number, sequence in sequences.items():
         padding = 0 if sequence.n_tokens.bit_count() == 1 else 256 - sequence.n_tokens
