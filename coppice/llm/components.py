@@ -1,38 +1,64 @@
-"""Connected components of a graph of links, by joins alone."""
+"""Connected components of a graph of links."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.operators.skew import hot_keys, salted_join
+from coppice.support.bounded import broadcast_if_small
 from coppice.support.scratch import materialize
 
+LINKS_PER_TASK = 1_000_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node reachable from it, for links given as two non-null columns.
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``node`` and ``component``, the smallest node reachable from it, for stored links of two non-null columns.
 
-    The smallest node of a component has no row of its own. In each pass a node introduces its smaller neighbours to
-    the smallest of them and skips ahead to that one's smallest neighbour, which roughly halves every chain.
+    The smallest node of a component has no row of its own. Each task first contracts its own links to stars. Then,
+    for as long as stars touch, joins across the tasks roughly halve every chain, and the tasks contract again.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node != parent")
+    links = links.toDF("node", "parent")
     while True:
-        hot = hot_keys(edges.select(F.explode(F.array("node", "parent")).alias("end")), ["end"])
-        lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
-        introduced = (
-            salted_join(edges, lowest, ["node"], spread_by=["parent"], hot=hot)
-            .where("parent != lowest")
-            .selectExpr("parent AS node", "lowest AS parent", "true AS moved")
-            .distinct()
-        )
-        own, above = lowest.toDF("node", "parent"), lowest.toDF("parent", "grandparent")
-        skipped = salted_join(own, above, ["parent"], "left", spread_by=["node"], hot=hot).selectExpr(
-            "node", "coalesce(grandparent, parent) AS parent", "grandparent IS NOT NULL AS moved"
-        )
-        edges = materialize(skipped.unionByName(introduced), "edges")
-        if edges.where("moved").isEmpty():
-            return edges.select("node", F.col("parent").alias("component"))
+        n_tasks = max(math.ceil(links.count() / links_per_task), 1)
+        stars = materialize(links.repartition(n_tasks).mapInArrow(_contract, "node bigint, parent bigint"), "stars")
+        if not _touch(stars):
+            return stars.toDF("node", "component")
+        links = materialize(_halve_chains(stars), "links")
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Give rows with a ``node`` its ``component``; an unlinked node is its own."""
-    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = rows.join(broadcast_if_small(components), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each of a task's nodes straight to the smallest that the task's links reach from it."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *([batch["node"], batch["parent"]] for batch in batches)])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield pa.record_batch({"node": nodes, "parent": nodes[roots]}).filter(nodes != nodes[roots])
+
+
+def _touch(stars: DataFrame) -> bool:
+    """Whether any node has a parent and also another parent or a child."""
+    ends = stars.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
+    return not ends.groupBy("end").agg(F.expr("max(is_child) = 1 AND count(*) > 1 AS shared")).where("shared").isEmpty()
+
+
+def _halve_chains(links: DataFrame) -> DataFrame:
+    """Each node introduces its parents to the smallest of them, and skips ahead to that one's smallest parent."""
+    hot = hot_keys(links.select(F.explode(F.array("node", "parent")).alias("end")), ["end"])
+    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
+    introduced = salted_join(links, lowest, ["node"], spread_by=["parent"], hot=hot).where("parent != lowest")
+    skipped = salted_join(lowest, lowest.toDF("lowest", "above"), ["lowest"], "left", spread_by=["node"], hot=hot)
+    return skipped.selectExpr("node", "coalesce(above, lowest) AS parent").union(introduced.select("parent", "lowest"))

@@ -20,7 +20,7 @@ from coppice.llm.components import connected_components, with_component
 from coppice.llm.corpus import DOC_KEY, doc_key, text_or_empty, without_documents
 from coppice.llm.hashing import as_bytes, small_slices
 from coppice.llm.sketches import band_buckets, fast_sketches, hashed_shingles, shingle_set
-from coppice.operators.skew import hot_keys, salted_join
+from coppice.operators.skew import balanced_join, hot_keys, salted_join
 from coppice.support.bounded import broadcast_if_small
 from coppice.support.scratch import materialize
 
@@ -81,9 +81,10 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     components = _find_components(docs, nodes, similarity)
     members = with_component(nodes.select("node", "digest", "first"), components)
-    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-    led = salted_join(members, leaders, ["component"], spread_by=["node"], hot=hot_keys(components, ["component"]))
-    rows = salted_join(sketched, led.select("digest", "leader"), ["digest"], "left", spread_by=DOC_KEY)
+    leaders = members.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    led = _join_summary(members, leaders, components, ["component"], "left")
+    by_digest = led.select("digest", F.coalesce("leader", "first").alias("leader"))
+    rows = salted_join(sketched, by_digest, ["digest"], "left", spread_by=DOC_KEY)
     leader = F.coalesce("leader", precedence)
     return rows.select(
         "doc_id", *DOC_KEY, "n_shingles", leader["doc_id"].alias("component_id"), (leader == precedence).alias("leads")
@@ -105,16 +106,17 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _find_components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(_shared_buckets(nodes), "buckets")
-    wanted = materialize(nodes.join(members.select("node").distinct(), "node").select("node", "first.*"), "wanted")
-    found = docs.select(*doc_key(), "text").join(broadcast_if_small(wanted.select("node", *DOC_KEY)), DOC_KEY)
+    keys = nodes.select("node", *(f"first.{column}" for column in DOC_KEY))
+    wanted = materialize(_among(keys, members, stored=nodes), "wanted")
+    found = docs.select(*doc_key(), "text").join(broadcast_if_small(wanted), DOC_KEY)
     texts = materialize(found.select("node", "text").dropDuplicates(["node"]), "texts")
 
     followers = members.where("node != pivot")
     sizes_allow = similarity.is_reached(F.col("pivot_size"), F.col("size"), F.col("pivot_size"))
     components = connected_components(_verified(followers.where(sizes_allow), texts, similarity))
 
-    doubtful = _in_mixed_buckets(followers, components).select("node").distinct()
-    postings = materialize(_rare_shingles(texts.join(doubtful, "node"), similarity), "postings")
+    texts = materialize(_among(texts, _in_mixed_buckets(followers, components), stored=wanted), "doubtful")
+    postings = materialize(_rare_shingles(texts, similarity), "postings")
     for choose_pivots in (_central_members, _minority_members):
         unsettled = materialize(_in_mixed_buckets(postings, components), "unsettled")
         if unsettled.isEmpty():
@@ -138,10 +140,9 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members, with their component, of the buckets that span several components."""
-    labelled = with_component(members, broadcast_if_small(components))
+    labelled = with_component(members, components)
     buckets = labelled.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    hot = hot_keys(members, ["bucket"])
-    return salted_join(labelled, buckets.where("mixed"), ["bucket"], "left_semi", spread_by=["node"], hot=hot)
+    return _join_summary(labelled, buckets.where("mixed"), members, ["bucket"], "left_semi")
 
 
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -176,13 +177,13 @@ def _minority_members(members: DataFrame) -> DataFrame:
     """The members outside their bucket's largest component. Every pair that spans two components includes one."""
     counts = members.groupBy("bucket", "component").count()
     largest = counts.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("component"))
-    return salted_join(members, largest, ["bucket", "component"], "left_anti", spread_by=["node"])
+    return _join_summary(members, largest, members, ["bucket", "component"], "left_anti")
 
 
 def _promising_pairs(members: DataFrame, pivots: DataFrame, similarity: Similarity) -> DataFrame:
     """Pivots with the members of their bucket that lie in another component and could have enough in common."""
     packed = pivots.select("bucket", F.struct("*").alias("other"))
-    pairs = salted_join(members, packed, ["bucket"], spread_by=["node"])
+    pairs = _join_summary(members, packed, members, ["bucket"])
     promising = similarity.is_reached(F.least("rest", "other.rest"), F.col("size"), F.col("other.size"))
     return pairs.where(promising).where("component != other.component").selectExpr("node", "other.node AS pivot")
 
@@ -200,7 +201,19 @@ def _verified(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -
     pairs = materialize(candidates.select("node", "pivot").distinct(), "pairs")
     if pairs.isEmpty():
         return pairs
-    hot = hot_keys(pairs.select(F.explode(F.array("node", "pivot")).alias("end")), ["end"])
-    one_text = salted_join(pairs, texts, ["node"], spread_by=["pivot"], hot=hot)
+    one_text = salted_join(broadcast_if_small(pairs), texts, ["node"], spread_by=["pivot"])
+    hot = hot_keys(pairs, ["pivot"])
     both_texts = salted_join(one_text, texts.toDF("pivot", "pivot_text"), ["pivot"], spread_by=["node"], hot=hot)
     return materialize(both_texts.mapInArrow(verify, "node bigint, pivot bigint"), "links")
+
+
+def _among(rows: DataFrame, members: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of rows with one ``node`` each, those of some members. ``stored`` has all their nodes, and so bounds them."""
+    return _join_summary(rows, members.select("node").distinct(), stored, ["node"], "left_semi")
+
+
+def _join_summary(
+    rows: DataFrame, summary: DataFrame, stored: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join with a summary of stored rows. Those bound its size, and show which keys are hot."""
+    return balanced_join(rows, summary, keys, how, no_longer_than=stored, spread_by=["node"], sampled=stored)

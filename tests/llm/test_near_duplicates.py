@@ -9,6 +9,7 @@ from coppice.llm.components import connected_components
 from coppice.llm.hashing import scramble
 from coppice.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from coppice.llm.sketches import UNFILLED, fast_sketches, hashed_shingles, shingle_set
+from coppice.support import bounded
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.inventing import DOCS, edited, odd_documents, prose, with_clashing_columns, words
@@ -33,20 +34,24 @@ def test_every_coordinate_fills_and_depends_on_its_own_set_alone():
 def test_agreement_concentrates_at_the_jaccard_similarity(size):
     n_pairs, n_bins = 300, 160
     unions = scramble(np.arange(n_pairs * (size + size // 9), dtype=np.uint64)).reshape(n_pairs, -1)
-    one, other = (fast_sketches(s.ravel(), np.full(n_pairs, size), n_bins) for s in (unions[:, :size], unions[:, -size:]))
+    sizes = np.full(n_pairs, size)
+    one, other = (fast_sketches(sets.ravel(), sizes, n_bins) for sets in (unions[:, :size], unions[:, -size:]))
     agreement = (one == other).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.8, abs=0.01)
     assert agreement.var() < 1.1 * 0.8 * 0.2 / n_bins
 
 
-def test_components_of_a_shuffled_chain_and_of_a_star_around_its_largest_node(frame):
+@pytest.mark.parametrize("links_per_task", [150, 10_000])
+def test_components_of_a_shuffled_chain_and_of_a_star_around_its_largest_node(frame, links_per_task):
     chain = random.Random(1).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((leaf, 999) for leaf in range(100, 600)), (7, 7), (2000, 2000)]
     expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in (*range(101, 600), 999)]
-    assert_rows(connected_components(frame("a bigint, b bigint", links)), expected)
+    assert_rows(connected_components(frame("a bigint, b bigint", links), links_per_task), expected)
 
 
-def test_groups_equal_brute_force_around_the_threshold_and_on_odd_rows(frame):
+@pytest.mark.parametrize("broadcast_rows", [0, bounded.MAX_BROADCAST_ROWS], ids=["salted", "broadcast"])
+def test_groups_equal_brute_force_around_the_threshold_and_on_odd_rows(frame, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", broadcast_rows)
     long_text = words(2, 200)
     texts = [
         *(edited(prose(1, 150), seed, 1 + seed % 4) for seed in range(40)),
