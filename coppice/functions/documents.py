@@ -4,12 +4,17 @@ Spark's casts are lenient: they turn the text ``"0.5"`` into a number and the nu
 These functions give null unless the member already has the JSON type that is asked for.
 """
 
-from collections.abc import Callable
+import json
+import re
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import ColumnOrName, as_column
+from coppice.functions.columns import ColumnOrName, as_column, let
+
+# Between the members of an object, and between a name and its value, lie only these characters.
+PUNCTUATION = re.compile(r"[\s:,]*")
 
 
 def parse_document(text: ColumnOrName) -> Column:
@@ -24,7 +29,7 @@ def parse_document(text: ColumnOrName) -> Column:
     def unwrap(pair: Column) -> Column:
         return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, member(pair, "$[0]"))
 
-    return _once(wrapped, unwrap)
+    return let(wrapped, unwrap)
 
 
 def member(document: ColumnOrName, path: str) -> Column:
@@ -58,9 +63,29 @@ def as_whole_numbers(value: ColumnOrName) -> Column:
         spelled_otherwise = text.rlike(r"^\[[-0-9.E,]*\]$") & (whole.cast("array<double>") == exact)
         return F.coalesce(plain.cast("array<bigint>"), F.when(spelled_otherwise, whole))
 
-    return _once(F.to_json(value), read)
+    return let(F.to_json(value), read)
+
+
+def member_text(text: ColumnOrName, name: str) -> Column:
+    """A top-level member of a valid JSON object, exactly as it is written there; null if there is none.
+
+    A variant cannot stand in for this: it rounds long numbers, and cannot hold half a surrogate pair.
+    """
+
+    @F.arrow_udf("string")
+    def cut_out(texts: pa.Array) -> pa.Array:
+        return pa.array([own and _member_text(own, name) for own in texts.to_pylist()], pa.string())
+
+    return cut_out(text)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value bound by a lambda so that it is computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _member_text(text: str, name: str) -> str | None:
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+    end = text.index("{") + 1
+    while text[start := PUNCTUATION.match(text, end).end()] != "}":
+        own_name, end = decoder.raw_decode(text, start)
+        start = PUNCTUATION.match(text, end).end()
+        _, end = decoder.raw_decode(text, start)
+        if own_name == name:
+            return text[start:end]
+    return None

@@ -25,6 +25,13 @@ def drift_sections(profiles: DataFrame, keep: Sequence[str], body: str = "body")
     return members.withColumn("section", F.when(json.is_object("section"), F.col("section")))
 
 
+def drift_section_texts(profiles: DataFrame, keep: Sequence[str], body: str = "body") -> DataFrame:
+    """The same sections as JSON text, cut out of their documents character for character."""
+    has_section = json.is_object(json.member(json.parse_document(body), DRIFT_SECTION))
+    section = json.member_text(F.when(has_section, F.col(body)), DRIFT_SECTION.removeprefix("$."))
+    return profiles.select(*keep, section.alias("section"))
+
+
 def reported_features(profiles: DataFrame, keep: Sequence[str], body: str = "body") -> DataFrame:
     """One typed row per feature that a document reports. A member of the wrong type is null."""
     metrics = profiles.select(*keep, F.posexplode(_metrics(body)).alias("position", "metric"))

@@ -16,8 +16,8 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's drift section as JSON text of its own, if it has one."""
-    sections = profiles.drift_sections(read(spark, data_dir, "drift_profiles"), ["profile_id"])
-    return sections.select("profile_id", F.isnotnull("section").alias("found"), F.to_json("section").alias("section"))
+    sections = profiles.drift_section_texts(read(spark, data_dir, "drift_profiles"), ["profile_id"])
+    return sections.select("profile_id", F.isnotnull("section").alias("found"), "section")
 
 
 def json_inferred_table(spark: SparkSession, data_dir: str) -> DataFrame:

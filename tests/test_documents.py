@@ -25,6 +25,14 @@ def test_only_a_wholly_valid_document_has_a_section(frame):
     bodies = [f"\r\n {valid}\n", '{"data_drift": {}}', *invalid, *lenient, *no_object]
     found = profiles.drift_sections(documents(frame, bodies), ["n"]).dropna().select("n", F.to_json("section"))
     assert {n: json.loads(text) for n, text in found.collect()} == {0: section, 1: {}}
+    cut_out = profiles.drift_section_texts(documents(frame, bodies), ["n"]).collect()
+    assert {n: json.loads(text) for n, text in cut_out if text} == {0: section, 1: {}}
+
+
+def test_a_section_keeps_values_that_no_double_or_utf8_text_can_hold(frame):
+    section = r'{"huge": 1e999, "tiny": 1e-999, "long": %s, "half": "\ud83d", "text": "}\","}' % ("123456789" * 5)
+    body = r'{"a": {"data_drift": 1}, "b": "\"data_drift\": {}" , "data\u005fdrift" :%s, "z": []}' % section
+    assert_rows(profiles.drift_section_texts(documents(frame, [body]), []), [(section,)])
 
 
 def test_a_member_of_the_wrong_type_costs_no_other(frame):
