@@ -27,6 +27,7 @@ LINEAGE_TAGS = (
     "raw_labels_path",
 )
 TEST_ACCURACY = "accuracy_TEST"
+FOLD_SCORE_KEY = r"\Acv(_(0|[1-9][0-9]{0,8})){2}\z"
 # Mean fold scores that are this close differ only by rounding.
 SCORE_TOLERANCE = 1e-9
 
@@ -139,16 +140,15 @@ def fold_score(candidate: int, fold: int) -> Entry:
     return metric(f"cv_{candidate}_{fold}")
 
 
-def winning_candidates(run_log: DataFrame, n_folds: int = 5, n_candidates: int = 10) -> DataFrame:
+def winning_candidates(run_log: DataFrame, n_folds: int = 5) -> DataFrame:
     """Each logged search's best candidate, the lowest on a tie, among those with a score for every fold."""
-    keys = [fold_score(candidate, fold).key for candidate in range(n_candidates) for fold in range(n_folds)]
     parts = F.split("key", "_")
-    scores = run_log.where((F.col("kind") == "metric") & F.col("key").isin(keys))
+    scores = run_log.where((F.col("kind") == "metric") & F.col("key").rlike(FOLD_SCORE_KEY))
     scores = scores.withColumns({"candidate": parts[1].cast("int"), "fold": parts[2].cast("int")})
     folds = (F.max_by("metric_value", F.when(F.col("fold") == f, F.col("seq"))) for f in range(n_folds))
     mean = (sum_of(map(finite_or_null, folds)) / n_folds).alias("mean_accuracy")
     complete = scores.groupBy("run_id", "candidate").agg(mean).where(F.isnotnull("mean_accuracy"))
-    # A run's list holds at most n_candidates entries.
+    # A run's list has one entry per candidate of its grid.
     searches = complete.groupBy("run_id").agg(
         F.sort_array(F.collect_list(F.struct("candidate", "mean_accuracy"))).alias("candidates"),
         F.max("mean_accuracy").alias("best"),

@@ -1,6 +1,7 @@
 """Runs, model versions and their stages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coppice.config import Config
 from coppice.operators import runs
@@ -27,8 +28,8 @@ def best_qualified_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winning candidate of every logged parameter search."""
-    return runs.winning_candidates(read(spark, data_dir, "run_log"))
+    """The winner of every logged parameter search, among its candidates with a one-digit number."""
+    return runs.winning_candidates(read(spark, data_dir, "run_log").where(F.col("key").rlike("^cv_[0-9]_")))
 
 
 def compare_runs(spark: SparkSession, data_dir: str, margin: float = Config.peer_margin) -> DataFrame:

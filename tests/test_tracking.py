@@ -50,6 +50,12 @@ def test_only_complete_candidates_win_and_the_first_wins_a_tie(run_log):
     assert_rows(runs.winning_candidates(run_log(*entries), n_folds=2), [("r", 2, 1, 0.4)])
 
 
+def test_a_search_may_have_any_number_of_candidates(run_log):
+    entries = [("r", "metric", f"cv_{c}_{f}", c / 20) for c in range(12) for f in range(5)]
+    misspelled = [("r", "metric", key, 1.0) for f in range(5) for key in (f"cv_012_{f}", f"cv_13_{f}\n")]
+    assert_rows(runs.winning_candidates(run_log(*entries, *misspelled)), [("r", 12, 11, 0.55)])
+
+
 def test_the_latest_version_is_the_highest_number_in_any_stage(make_workspace):
     events = [event(2, 9, "Production"), event(1, 9, "Staging"), event(3, 11, "Production")]
     registry = make_workspace({"model_versions": [version(9), version(10)], "stage_events": events}).registry
