@@ -6,6 +6,7 @@ the result are sorted. The input is read three times for that, so store it first
 """
 
 from coppice.operators.drift.area import wasserstein
+from coppice.operators.drift.baselines import Baseline
 from coppice.operators.drift.ks import SIGNIFICANCE, ks_test
 from coppice.operators.drift.report import DRIFT_SHARE, dataset_verdict, drift_report, histograms
 from coppice.operators.drift.sides import split_sides, two_sides
@@ -14,6 +15,7 @@ from coppice.operators.drift.sketches import ks_against_history
 __all__ = [
     "DRIFT_SHARE",
     "SIGNIFICANCE",
+    "Baseline",
     "dataset_verdict",
     "drift_report",
     "histograms",

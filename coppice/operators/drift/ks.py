@@ -21,7 +21,12 @@ def ks_test(sides: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -
     ``by`` divides the current rows into groups, each of which is tested against the whole baseline.
     """
     values = bucketed_values(sides, features, by)
-    buckets = materialize(_bucket_gaps(values, by), "buckets")
+    return ks_of_values(values, values, features, by)
+
+
+def ks_of_values(values: DataFrame, totals: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The same from ``bucketed_values``. ``totals`` has the same weights per bucket, perhaps already added up."""
+    buckets = materialize(_bucket_gaps(totals, by), "buckets")
     gaps = buckets.unionByName(_gaps_inside(values, buckets.where("is_open"), by), allowMissingColumns=True)
     tests = gaps.groupBy(*by, "feature").agg(
         F.max("ref_total").alias("n_ref"), F.max("cur_total").alias("n_cur"), F.max("gap").alias("ks")
@@ -36,11 +41,12 @@ def _bucket_gaps(values: DataFrame, by: Sequence[str]) -> DataFrame:
     whole_test = Window.partitionBy("feature", *by)
     counts = values.groupBy(*by, "is_current", "feature", BUCKET).agg(*summed_weights())
     counts = counts.withColumn("ref_total", F.sum("n_ref").over(Window.partitionBy("feature")))
+    at_ends = F.greatest(F.abs(gap("ref_before", "cur_before")), F.abs(gap("ref_upto", "cur_upto")))
     buckets = (
         _against_baseline(counts, ["feature"], by, BUCKET)
         .withColumn("cur_total", F.sum("n_cur").over(whole_test))
-        .withColumn("gap", F.max(F.abs(gap("ref_upto", "cur_upto"))).over(whole_test))
         .selectExpr("*", "ref_upto - n_ref AS ref_before", "cur_upto - n_cur AS cur_before")
+        .withColumn("gap", F.max(at_ends).over(whole_test))
     )
     # Inside a bucket, the gap is widest if one side has risen fully and the other not at all.
     at_most = F.greatest(gap("ref_upto", "cur_before"), -gap("ref_before", "cur_upto"))

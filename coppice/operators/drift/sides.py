@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.numeric import is_finite
-from coppice.operators.ordering import with_value_buckets
+from coppice.operators.ordering import value_edges, with_buckets_at
 
 MAX_VALUE_BUCKETS = 8192
 
@@ -37,12 +37,24 @@ def feature_name(features: Sequence[str]) -> Column:
     return F.get(F.lit(list(features)), "feature").alias("feature")
 
 
-def bucketed_values(sides: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+def bucketed_values(
+    sides: DataFrame, features: Sequence[str], by: Sequence[str], edges: Sequence[float] | None = None
+) -> DataFrame:
     """One row per value, with its bucket and its weight on each side, ``n_ref`` and ``n_cur``.
 
     Values that are not finite become a weightless zero, so that every group and feature keeps a row.
     """
-    n_values = sides.count() * len(features)
+    return with_buckets_at(_weighted_values(sides, features, by), "value", edges or bucket_edges(sides, features))
+
+
+def bucket_edges(sides: DataFrame, features: Sequence[str]) -> list[float]:
+    """Chance alone makes gaps of about ``1 / sqrt(n)``, and buckets must be about as fine to settle most of them."""
+    n_rows = sides.count()
+    values = sides.select(unpivoted(features)).where(is_finite("value"))
+    return value_edges(values, "value", min(math.isqrt(n_rows), MAX_VALUE_BUCKETS), n_rows * len(features))
+
+
+def _weighted_values(sides: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     if not by:
         one_row = sides.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("is_current"))
         sides = sides.unionByName(one_row, allowMissingColumns=True)
@@ -52,9 +64,7 @@ def bucketed_values(sides: DataFrame, features: Sequence[str], by: Sequence[str]
         "n_ref": F.expr("if(finite AND NOT is_current, weight, 0)"),
         "n_cur": F.expr("if(finite AND is_current, weight, 0)"),
     }
-    # Chance alone makes gaps of about 1 / sqrt(n), and buckets must be about as fine to settle most of them.
-    n_buckets = min(math.isqrt(n_values // len(features)), MAX_VALUE_BUCKETS)
-    return with_value_buckets(values.withColumns(cleaned), "value", n_buckets, n_values)
+    return values.withColumns(cleaned)
 
 
 def summed_weights() -> list[Column]:

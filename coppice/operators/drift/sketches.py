@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from coppice.functions.columns import doubles
 from coppice.functions.numeric import finite_or_null
 
-# Spark merges all of a group's sketches in one task, so on a large cluster each day is sketched in lanes.
-CORES_PER_LANE = 32
+# Spark merges all of a group's sketches in one task, so each day is sketched in lanes.
+N_LANES = 64
+SIDES = ("left", "right")
 
 
 def ks_against_history(
@@ -48,11 +49,8 @@ def _daily_quantiles(df: DataFrame, features: Sequence[str], date: str, n_points
         )
         for feature in features
     )
-    n_lanes = math.ceil(df.sparkSession.sparkContext.defaultParallelism / CORES_PER_LANE)
-    in_lanes = df.withColumn("_lane", F.spark_partition_id() % n_lanes).groupBy(date, "_lane")
+    in_lanes = df.withColumn("_lane", F.spark_partition_id() % N_LANES).groupBy(date, "_lane")
     lanes = in_lanes.agg(F.array(*sketches).alias("sketches")).select(date, F.inline("sketches"))
-    if n_lanes == 1:
-        return lanes
     points = lanes.select("*", F.posexplode_outer("points").alias("position", "point"))
     return points.groupBy(date, "feature").agg(
         F.expr("sum(if(position = 0, n_cur, 0))").alias("n_cur"),
@@ -61,11 +59,30 @@ def _daily_quantiles(df: DataFrame, features: Sequence[str], date: str, n_points
 
 
 def _distances(sizes: Sequence[int], quantiles: Sequence[list[float] | None]) -> list[float | None]:
-    grid = np.unique([point for points in quantiles for point in points or ()])
-    history, n_history, distances = np.zeros(len(grid)), 0, []
+    """A day's function is flat between its points, so its widest gap from history is at or just before one."""
+    history, distances = _History(), []
     for size, points in zip(sizes, quantiles):
-        today = np.searchsorted(points, grid, side="right") / len(points) if size else 0
-        distances.append(min(np.abs(today - history / n_history).max(), 1) if size and n_history else None)
-        history += size * today
-        n_history += size
+        gaps = (np.searchsorted(points, points, side) / len(points) - history.shares(points, side) for side in SIDES)
+        distances.append(min(max(np.abs(gap).max() for gap in gaps), 1) if size and history.runs else None)
+        if size:
+            history.add(np.array(points), np.full(len(points), size / len(points)))
     return distances
+
+
+class _History:
+    """Weighted points in a few sorted runs with their running weights, merged like the digits of a binary counter."""
+
+    def __init__(self):
+        self.runs: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, points: np.ndarray, weights: np.ndarray) -> None:
+        while self.runs and len(self.runs[-1][0]) <= len(points):
+            earlier, running = self.runs.pop()
+            points, weights = np.r_[earlier, points], np.r_[np.diff(running), weights]
+        order = points.argsort(kind="stable")
+        self.runs.append((points[order], np.r_[0, weights[order].cumsum()]))
+
+    def shares(self, values: Sequence[float], side: str) -> np.ndarray:
+        """The share of all weight below each value, or with the ``right`` side, at or below it."""
+        below = sum(running[points.searchsorted(values, side)] for points, running in self.runs)
+        return below / sum(running[-1] for _, running in self.runs)

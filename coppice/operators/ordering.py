@@ -24,18 +24,26 @@ _CARRY = "_carry"
 
 
 def with_value_buckets(df: DataFrame, value: str, at_least: int = 0, n_rows: int | None = None) -> DataFrame:
-    """Add buckets of about equal size that rise with a numeric, non-null column.
+    """Add buckets of about equal size that rise with a numeric, non-null column."""
+    return with_buckets_at(df, value, value_edges(df, value, at_least, n_rows))
 
-    As in Spark's own range partitioning, the edges come from a sample of fixed size. They affect the balance
+
+def value_edges(df: DataFrame, value: str, at_least: int = 0, n_rows: int | None = None) -> list[float]:
+    """Edges that cut a numeric, non-null column into buckets of about equal size.
+
+    As in Spark's own range partitioning, they come from a sample of fixed size. They affect the balance
     of tasks, never a result. Pass ``n_rows`` if it can be had more cheaply than by counting these rows.
     """
     n_rows = max(df.count() if n_rows is None else n_rows, 1)
     n_buckets = max(2, at_least, min(BUCKETS_PER_TASK * parallelism(df.sparkSession), math.isqrt(n_rows)))
+    sample = df.select(value).sample(min(1.0, SAMPLES_PER_BUCKET * n_buckets / n_rows), seed=0)
+    levels = doubles(i / n_buckets for i in range(1, n_buckets))
+    return scalar(sample, F.percentile_approx(F.col(value) + 0.0, levels, 4 * n_buckets)) or [0.0]
+
+
+def with_buckets_at(df: DataFrame, value: str, edges: Sequence[float]) -> DataFrame:
     # Adding zero turns -0.0, which the bucketizer would set apart, into 0.0.
     placed = df.withColumn("_x", F.col(value) + 0.0)
-    sample = placed.select("_x").sample(min(1.0, SAMPLES_PER_BUCKET * n_buckets / n_rows), seed=0)
-    levels = doubles(i / n_buckets for i in range(1, n_buckets))
-    edges = scalar(sample, F.percentile_approx("_x", levels, 4 * n_buckets)) or [0.0]
     bucketizer = Bucketizer(splits=sorted({-math.inf, *edges, math.inf}), inputCol="_x", outputCol=BUCKET)
     return bucketizer.transform(placed).withColumn(BUCKET, F.col(BUCKET).cast("int")).drop("_x")
 

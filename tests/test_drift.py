@@ -8,7 +8,7 @@ from coppice.operators import drift
 from coppice.operators.drift import sides as sides_module
 from coppice.operators.drift import sketches
 from tests.brute_force import finite, ks_distance, wasserstein_distance
-from tests.building import INF, NAN, day
+from tests.building import INF, NAN, day, stop
 from tests.comparing import assert_rows
 
 ODD_VALUES = [None, NAN, INF, -INF]
@@ -117,9 +117,9 @@ def test_a_report_is_one_nested_row(frame):
     ]
 
 
-@pytest.mark.parametrize("cores_per_lane", [1, sketches.CORES_PER_LANE])
-def test_sketches_resolve_small_early_days_beside_a_huge_later_one(frame, monkeypatch, cores_per_lane):
-    monkeypatch.setattr(sketches, "CORES_PER_LANE", cores_per_lane)
+@pytest.mark.parametrize("n_lanes", [1, sketches.N_LANES])
+def test_sketches_resolve_small_early_days_beside_a_huge_later_one(frame, monkeypatch, n_lanes):
+    monkeypatch.setattr(sketches, "N_LANES", n_lanes)
     generator = np.random.default_rng(2)
     days = [
         5 + generator.random(40) / 1e9,
@@ -132,3 +132,14 @@ def test_sketches_resolve_small_early_days_beside_a_huge_later_one(frame, monkey
     estimates = sorted(drift.ks_against_history(frame("date date, x double", rows), ["x"]).collect())
     exact = [ks_distance(finite(np.concatenate([[], *days[:i]])), finite(days[i])) for i in range(len(days))]
     assert [row.ks for row in estimates] == pytest.approx(exact, abs=0.01)
+
+
+def test_a_baseline_is_prepared_once_and_gives_the_exact_distances(spark, frame, tmp_path):
+    generator = np.random.default_rng(3)
+    reference = [*generator.normal(size=3000).round(2).tolist(), *ODD_VALUES]
+    groups = [generator.normal(shift, size=400).round(3).tolist() for shift in (0, 0.3, 50)] + [ODD_VALUES]
+    drift.Baseline.prepared(spark, str(tmp_path), ["x"], lambda: frame("x double", zip(reference)))
+    baseline = drift.Baseline.prepared(spark, str(tmp_path), ["x"], read_rows=stop)
+    current = frame("g int, x double", [(g, x) for g, values in enumerate(groups) for x in values])
+    expected = [(g, 3000, ks_distance(finite(reference), finite(values))) for g, values in enumerate(groups)]
+    assert_rows(baseline.ks_test(current, ["g"]).select("g", "n_ref", "ks"), expected)
