@@ -1,5 +1,6 @@
 """Small helpers for building column expressions."""
 
+import json
 import operator
 from collections.abc import Callable, Collection, Iterable
 from functools import reduce
@@ -31,6 +32,11 @@ def doubles(values: Iterable[float]) -> Column:
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
+def integer_lists(lists: Iterable[Iterable[int]]) -> Column:
+    """A constant ``array<array<int>>``, likewise."""
+    return F.from_json(F.lit(json.dumps(list(map(list, lists)))), "array<array<int>>")
+
+
 def is_among(column: ColumnOrName, values: Collection) -> Column:
     """Like ``isin``, but ``None`` among the values matches null. Prunes partitions."""
     matches = as_column(column).isin([value for value in values if value is not None])

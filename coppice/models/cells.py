@@ -1,11 +1,12 @@
 """Reducing training rows to *cells*, which hold all that a forest can learn from them.
 
-Each feature is cut into quantile bins. A cell is one combination of bins and class, with the number of times
-that each tree's bootstrap sample draws its rows. However many rows there are, the cells cannot outnumber the
-combinations.
+Each feature is cut into bins at quantiles of every class, so that a rare class gets as many bins as a common one.
+A cell is one combination of bins and class, with the number of times that each tree's sample draws its rows.
+However many rows there are, the cells cannot outnumber the combinations.
 """
 
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,66 +15,106 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import doubles
-from coppice.functions.randomness import uniform
+from coppice.functions.columns import doubles, integer_lists
 from coppice.models.arrays import stack_columns
 from coppice.models.bootstrap import bootstrap_draws
 from coppice.operators.keys import ROW_KEY
 from coppice.problem import Problem
 from coppice.support.bounded import collect_bounded
 
-N_BINS = 32
-# The bin edges are quantiles of about this many rows per training set. The cells count all rows.
-ROWS_FOR_EDGES = 10_000
+# Quantiles are exact over all rows, for values rounded to this many significant bits. That bounds the distinct
+# values to be counted, and unlike a sketch it does not depend on how the rows are partitioned.
+EDGE_BITS = 16
+LARGEST_EDGE = 1e290
+# A class's outermost quantiles leave this share of it outside, so that a few wild values do not use them up.
+TAIL = 0.005
+
+Parts = tuple[int, ...]
 
 
 @dataclass(frozen=True)
-class TrainingSets:
-    """Usable rows with row keys. ``sets`` is an array of the numbered training sets that a row belongs to."""
+class TrainingSet:
+    """The numbered parts of the rows, such as folds or weeks, that a forest learns from.
 
-    rows: DataFrame
-    problem: Problem
-    sets: Column
-    seed: int
+    Its bins come from those rows too, or only from the parts ``binned_by``. Sets that are binned alike share the
+    work of counting.
+    """
 
-    @cached_property
-    def sizes(self) -> dict[int, int]:
-        return dict(collect_bounded(self._members.groupBy("training_set").count(), "training sets"))
+    parts: Parts = (0,)
+    binned_by: Parts | None = None
 
     @property
-    def most_cells(self) -> int:
-        combinations = len(self.problem.classes) * N_BINS ** len(self.problem.features)
-        return sum(min(size, combinations) for size in self.sizes.values())
+    def binning(self) -> Parts:
+        return self.binned_by or self.parts
+
+
+@dataclass(frozen=True)
+class PartedRows:
+    """Usable rows with row keys, each in the ``part`` with some number from 0."""
+
+    rows: DataFrame
+    problem: Problem
+    part: Column
 
     @cached_property
-    def edges(self) -> Mapping[int, np.ndarray]:
-        """Per training set, from its own rows alone, a line of upper bin edges for each feature."""
-        size = F.get(doubles(self.sizes.get(number, 0) for number in range(max(self.sizes) + 1)), "training_set")
-        chosen = self._members.where(uniform(f"edges/{self.seed}", ROW_KEY) * size < ROWS_FOR_EDGES)
-        levels = doubles(i / N_BINS for i in range(1, N_BINS))
-        quantiles = chosen.groupBy("training_set").agg(F.array(*(F.percentile(x, levels) for x in self._inputs)))
-        return {number: np.sort(edges) for number, edges in collect_bounded(quantiles, "training sets")}
-
-    def cells(self, n_trees: int) -> DataFrame:
-        """One row per ``training_set``, ``label`` and ``bins``, with each tree's number of ``draws``."""
-        inputs, edges, seed = self._inputs, self.edges, self.seed
+    def sizes(self) -> dict[int, int]:
+        return dict(collect_bounded(self._members.groupBy("part").count(), "parts"))
+
+    def most_cells(self, parts: Parts, n_bins: int) -> int:
+        combinations = len(self.problem.classes) * n_bins ** len(self.problem.features)
+        return min(sum(self.sizes.get(part, 0) for part in parts), combinations)
+
+    def edges(self, binnings: Collection[Parts], n_bins: int) -> dict[Parts, np.ndarray]:
+        """For each group of parts, from all its rows and no others, a line of upper bin edges per feature."""
+        binnings, n_classes = list(binnings), len(self.problem.classes)
+        levels = [*np.linspace(TAIL, 1 - TAIL, max(2, (n_bins - 1) // n_classes - 1)), 1.0]
+        values = F.posexplode(F.array(*map(_rounded, self._inputs))).alias("feature", "value")
+        counts = self._members.select("part", "label", values).groupBy("part", "label", "feature", "value").count()
+        users = ([i for i, parts in enumerate(binnings) if part in parts] for part in range(max(self.sizes) + 1))
+        counts = counts.withColumn("binning", F.explode(F.get(integer_lists(users), "part")))
+        per_class = counts.groupBy("binning", "feature", "label")
+        quantiles = per_class.agg(F.percentile("value", doubles(levels), F.col("count")))
+        edges = np.full((len(binnings), len(self._inputs), n_classes, len(levels)), LARGEST_EDGE)
+        for binning, feature, label, found in collect_bounded(quantiles, "quantiles"):
+            edges[binning, feature, label] = found
+        # A value that was rounded down to an edge must still lie at or below it.
+        edges += np.abs(edges) * 2.0**-EDGE_BITS
+        return dict(zip(binnings, np.sort(edges.reshape(len(binnings), len(self._inputs), -1))))
+
+    def cells(
+        self, sets: Sequence[TrainingSet], edges: Mapping[Parts, np.ndarray], n_trees: int, bootstrap_seed: int | None
+    ) -> DataFrame:
+        """One row per ``training_set`` (a position in ``sets``), ``label`` and ``bins``, with each tree's ``draws``.
+
+        Without a seed, every tree draws every row once. Each row crosses into Python once, and is counted once per
+        binning: parts that serve the same sets form a *block*, and a set's cells are the sums of its blocks' cells.
+        """
+        inputs, blocks = self._inputs, _blocks(sets)
         bin_names, draw_names = [f"bin_{x}" for x in inputs], [f"draws_{tree}" for tree in range(n_trees)]
-        names = ["training_set", "label", *bin_names, *draw_names]
+        names = ["block", "label", *bin_names, *draw_names]
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sets, values = batch["training_set"].to_numpy(), stack_columns(batch.select(inputs).columns)
-                bins = np.empty(values.shape, np.int8)
-                for number in np.unique(sets):
-                    mine = sets == number
-                    bins[:, mine] = [own.searchsorted(x) for own, x in zip(edges[number], values[:, mine])]
-                draws = bootstrap_draws(batch[ROW_KEY].to_numpy(), n_trees, seed)
-                yield pa.record_batch([sets, batch["label"], *bins, *draws], names)
-
-        schema = "training_set int, label int, " + ", ".join(f"{name} tinyint" for name in bin_names + draw_names)
-        total_draws = F.expr(f"array({', '.join(f'sum({name})' for name in draw_names)})").alias("draws")
-        cells = self._members.mapInArrow(encode, schema).groupBy("training_set", "label", *bin_names).agg(total_draws)
-        return cells.select("training_set", "label", F.array(*bin_names).alias("bins"), "draws")
+                values, labels = stack_columns(batch.select(inputs).columns), batch["label"].to_numpy()
+                draws = np.ones((n_trees, len(batch)), np.int8)
+                if bootstrap_seed is not None:
+                    draws = bootstrap_draws(batch[ROW_KEY].to_numpy(), n_trees, bootstrap_seed)
+                for block, (users, parts) in enumerate(blocks.items()):
+                    mine = np.flatnonzero(np.isin(batch["part"].to_numpy(), parts))
+                    own_edges = edges[sets[users[0]].binning]
+                    bins = np.array(list(map(np.searchsorted, own_edges, values[:, mine])), np.int16)
+                    number = np.full(len(mine), block, np.int32)
+                    yield pa.record_batch([number, labels[mine], *bins, *draws.take(mine, axis=1)], names)
+
+        types = ["int", "int", *["smallint"] * len(bin_names), *["tinyint"] * n_trees]
+        encoded = self._members.mapInArrow(encode, ", ".join(map(" ".join, zip(names, types))))
+        sums = [F.expr(f"sum({name}) AS {name}") for name in draw_names]
+        cells = encoded.groupBy("block", "label", *bin_names).agg(*sums)
+        cells = cells.withColumn("training_set", F.explode(F.get(integer_lists(blocks), "block")))
+        if sum(map(len, blocks)) > len(sets):
+            cells = cells.groupBy("training_set", "label", *bin_names).agg(*sums)
+        packed = (f"array({', '.join(bin_names)}) AS bins", f"array({', '.join(draw_names)}) AS draws")
+        return cells.selectExpr("training_set", "label", *packed)
 
     @property
     def _inputs(self) -> list[str]:
@@ -82,8 +123,26 @@ class TrainingSets:
     @cached_property
     def _members(self) -> DataFrame:
         return self.rows.select(
-            F.explode(self.sets).alias("training_set"),
+            self.part.cast("int").alias("part"),
             F.col(self.problem.label).cast("int").alias("label"),
             ROW_KEY,
             *(F.col(feature).cast("double").alias(x) for feature, x in zip(self.problem.features, self._inputs)),
         )
+
+
+def _rounded(column: str) -> Column:
+    """The nearest number with ``EDGE_BITS`` significant bits, by Veltkamp's splitting."""
+    value = F.greatest(F.least(column, F.lit(LARGEST_EDGE)), F.lit(-LARGEST_EDGE))
+    scaled = value * float(2 ** (53 - EDGE_BITS) + 1)
+    return scaled - (scaled - value)
+
+
+def _blocks(sets: Sequence[TrainingSet]) -> dict[tuple[int, ...], list[int]]:
+    """From the positions of some sets that are binned alike, to the parts that exactly those of them learn from."""
+    users, blocks = defaultdict(list), defaultdict(list)
+    for position, training_set in enumerate(sets):
+        for part in training_set.parts:
+            users[training_set.binning, part].append(position)
+    for (_, part), positions in users.items():
+        blocks[tuple(positions)].append(part)
+    return dict(blocks)

@@ -9,7 +9,7 @@ cross-validated search, and would not tell which rows a tree left out.
 """
 
 import math
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,15 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.models.arrays import from_lists
-from coppice.models.cells import TrainingSets
+from coppice.models.cells import PartedRows, TrainingSet
 from coppice.models.forest import Forest
 from coppice.models.impurity import COSTS, SPLITS_SCHEMA, Splits, best_splits
 from coppice.models.levels import GrowingForest
 from coppice.problem import Problem
+from coppice.support.bounded import groups_within
 
 MIN_CELLS_PER_TASK, MAX_CELLS_PER_TASK = 2_000, 2_000_000
-# All growing forests are sent to every task, so their nodes are limited, to about 600 MB.
+# Growing forests are sent to every task, so they grow in waves of at most this many nodes, about 600 MB.
 MAX_NODES = 10_000_000
+MAX_BINS = np.iinfo(np.int16).max
+FEATURE_COUNTS = {"sqrt": math.isqrt, "auto": math.isqrt, "log2": math.log2, None: int}
 
 
 class NoTrainingRows(ValueError):
@@ -37,15 +40,34 @@ class NoTrainingRows(ValueError):
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Each split tries the square root of the number of features; each tree has its own bootstrap sample."""
+    """How a forest grows.
+
+    ``max_features`` is how many features a split tries: a number, a share, all if ``None``, or by name the
+    ``sqrt`` (also called ``auto``) or ``log2`` of their number. With ``bootstrap``, each tree has its own sample of
+    the rows. A feature is split between at most ``n_bins`` bins, but each class has at least three edges.
+    """
 
     criterion: str = "gini"
     max_depth: int = 10
     n_estimators: int = 50
+    max_features: str | int | float | None = "sqrt"
+    bootstrap: bool = True
+    n_bins: int = 32
 
     def __post_init__(self):
         if self.criterion not in COSTS or self.max_depth < 1 or self.n_estimators < 1:
             raise ValueError(f"Need a criterion among {list(COSTS)}, a depth and some trees, not {self}")
+        if isinstance(self.max_features, str) and self.max_features not in FEATURE_COUNTS:
+            raise ValueError(f"max_features must be a number or one of {list(FEATURE_COUNTS)}, not {self.max_features}")
+        if not isinstance(self.bootstrap, bool) or not 2 <= self.n_bins <= MAX_BINS:
+            raise ValueError(f"Need a true or false bootstrap and 2 to {MAX_BINS:,} bins, not {self}")
+
+    def n_candidates(self, n_features: int) -> int:
+        if self.max_features in FEATURE_COUNTS:
+            wanted = FEATURE_COUNTS[self.max_features](n_features)
+        else:
+            wanted = self.max_features * (n_features if isinstance(self.max_features, float) else 1)
+        return min(max(int(wanted), 1), n_features)
 
 
 @dataclass(frozen=True)
@@ -53,50 +75,87 @@ class ForestRequest:
     """One forest to grow: its settings, the training set it learns from, and any weights per class."""
 
     settings: ForestSettings
-    training_set: int = 0
+    training_set: TrainingSet = TrainingSet()
     class_weights: Mapping[int, float] | None = None
 
 
+# Requests, by their position, that grow together from the same cells.
+Wave = dict[int, ForestRequest]
+
+
 def grow_forests(
-    rows: DataFrame, problem: Problem, requests: Sequence[ForestRequest], seed: int, sets: Column | None = None
+    rows: DataFrame, problem: Problem, requests: Sequence[ForestRequest], seed: int, part: Column | None = None
 ) -> list[Forest]:
     """Grow one forest per request. The result depends on the rows and the seed, not on partitioning.
 
-    The rows must be usable and have row keys; they are read three times. ``sets`` is an array of the
-    training sets to which a row belongs, by default only set 0. A row informs no other set's forests.
+    The rows must be usable and have row keys. ``part`` numbers the part that a row is in, by default 0. A row
+    informs only the forests whose training set has its part.
     """
-    data = TrainingSets(rows, problem, F.lit([0]) if sets is None else sets, seed)
-    if any(request.training_set not in data.sizes for request in requests):
+    grown = ChainMap(*grow_in_waves(rows, problem, requests, seed, part))
+    return [grown[i] for i in range(len(requests))]
+
+
+def grow_in_waves(
+    rows: DataFrame, problem: Problem, requests: Sequence[ForestRequest], seed: int, part: Column | None = None
+) -> Iterator[dict[int, Forest]]:
+    """The same forests by position, as many at a time as fit in a task. Each wave reads the rows twice."""
+    data = PartedRows(rows, problem, F.lit(0) if part is None else part)
+    if any(data.sizes.keys().isdisjoint(request.training_set.binning) for request in requests):
         raise NoTrainingRows("Too few rows have finite features and a known class")
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = math.ceil(max(min(n_cores, data.most_cells / MIN_CELLS_PER_TASK), data.most_cells / MAX_CELLS_PER_TASK))
-    tree_counts = [request.settings.n_estimators for request in requests]
-    states = [GrowingForest.start(n, len(problem.features), len(problem.classes), seed) for n in tree_counts]
+    return (_grow_wave(data, wave, seed) for wave in _waves(data, requests))
+
+
+def _waves(data: PartedRows, requests: Sequence[ForestRequest]) -> Iterator[Wave]:
+    most_nodes = defaultdict(dict)
+    for i, request in enumerate(requests):
+        settings = request.settings
+        n_leaves = min(2**settings.max_depth, data.most_cells(request.training_set.parts, settings.n_bins))
+        most_nodes[settings.n_bins, settings.bootstrap][i] = 2 * n_leaves * settings.n_estimators
+    for alike in most_nodes.values():
+        yield from ({i: requests[i] for i in wave} for wave in groups_within(alike, MAX_NODES))
+
+
+def _grow_wave(data: PartedRows, requests: Wave, seed: int) -> dict[int, Forest]:
+    shared = next(iter(requests.values())).settings
+    sets = list(dict.fromkeys(request.training_set for request in requests.values()))
+    set_of = {i: sets.index(request.training_set) for i, request in requests.items()}
+    edges = data.edges({own.binning for own in sets}, shared.n_bins)
+    states = {i: _seedlings(request, data.problem, edges, seed) for i, request in requests.items()}
+
+    n_cores = data.rows.sparkSession.sparkContext.defaultParallelism
+    most_cells = sum(data.most_cells(own.parts, shared.n_bins) for own in sets)
+    n_tasks = math.ceil(max(min(n_cores, most_cells / MIN_CELLS_PER_TASK), most_cells / MAX_CELLS_PER_TASK))
+    n_trees = max(request.settings.n_estimators for request in requests.values())
+    cells = data.cells(sets, edges, n_trees, seed if shared.bootstrap else None)
     # Neighbouring cells reach the same nodes, so range partitions keep each task's histograms sparse.
-    cells = data.cells(max(tree_counts)).repartitionByRange(n_tasks, "training_set", "bins").persist()
+    cells = cells.repartitionByRange(n_tasks, "training_set", "bins").persist()
     try:
         while growing := _still_growing(states, requests):
-            histograms = _count_histograms(cells, growing, requests).repartition(n_tasks, "request", "first_place")
+            histograms = _count_histograms(cells, growing, set_of).repartition(n_tasks, "request", "first_place")
             for i, splits in _choose_splits(histograms, requests).items():
                 states[i] = states[i].with_level(splits)
     finally:
         cells.unpersist()
-    return [state.finished(data.edges[request.training_set]) for state, request in zip(states, requests)]
+    return {i: state.finished() for i, state in states.items()}
+
+
+def _seedlings(request: ForestRequest, problem: Problem, edges: Mapping, seed: int) -> GrowingForest:
+    n_candidates = request.settings.n_candidates(len(problem.features))
+    own_edges = edges[request.training_set.binning]
+    return GrowingForest.start(request.settings.n_estimators, len(problem.classes), own_edges, n_candidates, seed)
 
 
-def _still_growing(states: Sequence[GrowingForest], requests: Sequence[ForestRequest]) -> dict[int, GrowingForest]:
-    if sum(len(state.forest.feature) for state in states) > MAX_NODES:
-        raise ValueError(f"The forests exceed {MAX_NODES:,} nodes; ask for fewer or shallower trees")
+def _still_growing(states: Mapping[int, GrowingForest], requests: Wave) -> dict[int, GrowingForest]:
+    if any(len(state.forest.feature) > MAX_NODES for state in states.values()):
+        raise ValueError(f"A forest exceeds {MAX_NODES:,} nodes; ask for fewer or shallower trees")
     return {
         i: state
-        for i, state in enumerate(states)
+        for i, state in states.items()
         if len(state.open_nodes) and state.forest.depth < requests[i].settings.max_depth
     }
 
 
-def _count_histograms(
-    cells: DataFrame, growing: Mapping[int, GrowingForest], requests: Sequence[ForestRequest]
-) -> DataFrame:
+def _count_histograms(cells: DataFrame, growing: Mapping[int, GrowingForest], set_of: Mapping[int, int]) -> DataFrame:
     """One sparse histogram per task and tree. A tree is known by the place of its first open node."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +165,7 @@ def _count_histograms(
                 own = batch.filter(pc.equal(batch["training_set"], training_set))
                 bins, labels = from_lists(own["bins"]).T.copy(), own["label"].to_numpy()
                 draws = from_lists(own["draws"]).T.astype(float, order="C")
-                for i in (i for i in growing if requests[i].training_set == training_set):
+                for i in (i for i in growing if set_of[i] == training_set):
                     for first_place, histogram in growing[i].histograms(bins, labels, draws):
                         totals[i, first_place] += histogram
         sparse = [(*tree, total.shape, np.flatnonzero(total > 0), total[total > 0]) for tree, total in totals.items()]
@@ -117,7 +176,7 @@ def _count_histograms(
     return cells.mapInArrow(count, schema)
 
 
-def _choose_splits(histograms: DataFrame, requests: Sequence[ForestRequest]) -> dict[int, Splits]:
+def _choose_splits(histograms: DataFrame, requests: Wave) -> dict[int, Splits]:
     """Per request, the best split of each open node. All histograms of a tree must be in one partition."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

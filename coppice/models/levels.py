@@ -1,20 +1,18 @@
 """A forest between two levels of its growth: what tasks count for it, and how chosen splits extend it."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 
-from coppice.models.cells import N_BINS
 from coppice.models.forest import Forest
 from coppice.models.impurity import Splits
 
 
 @dataclass(frozen=True)
 class GrowingForest:
-    """A forest whose thresholds are still bin numbers.
+    """A forest whose thresholds are still numbers of bins, whose upper ``edges`` have a line per feature.
 
     ``open_nodes`` are the leaves that may be split next, and ``open_trees`` their trees, in rising order.
     A node's *place* is its position among them.
@@ -23,47 +21,48 @@ class GrowingForest:
     forest: Forest
     open_nodes: np.ndarray
     open_trees: np.ndarray
-    n_features: int
+    edges: np.ndarray
+    n_candidates: int
     seed: int
 
     @classmethod
-    def start(cls, n_trees: int, n_features: int, n_classes: int, seed: int) -> "GrowingForest":
+    def start(cls, n_trees: int, n_classes: int, edges: np.ndarray, n_candidates: int, seed: int) -> "GrowingForest":
         roots = np.arange(n_trees)
         single_leaves = Forest(
             roots,
             depth=0,
             feature=np.zeros(n_trees, int),
-            threshold=np.zeros(n_trees, np.int8),
+            threshold=np.zeros(n_trees, np.int16),
             children=np.c_[roots, roots],
             shares=np.full((n_trees, n_classes), 1 / n_classes),
         )
-        return cls(single_leaves, roots, roots, n_features, seed)
+        return cls(single_leaves, roots, roots, edges, n_candidates, seed)
 
     @cached_property
     def candidates(self) -> np.ndarray:
         """The features that each open node may try. A tree's do not depend on how many trees follow it."""
         generator = np.random.default_rng([self.seed, self.forest.depth])
-        shuffled = generator.random((len(self.open_nodes), self.n_features)).argsort(axis=1)
-        return shuffled[:, : math.isqrt(self.n_features)]
+        shuffled = generator.random((len(self.open_nodes), len(self.edges))).argsort(axis=1)
+        return shuffled[:, : self.n_candidates]
 
     def histograms(self, bins: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each tree with open nodes: the first one's place, and draws by class, node, candidate and bin.
 
         The arguments have one column per cell; ``bins`` has a line per feature, and ``draws`` one per tree.
         """
-        n_classes = self.forest.shares.shape[1]
+        n_classes, n_bins = self.forest.shares.shape[1], self.edges.shape[1] + 1
         place_of_node = np.full(len(self.forest.feature), -1)
         place_of_node[self.open_nodes] = np.arange(len(self.open_nodes))
         for tree, first, n_open in zip(*np.unique(self.open_trees, return_index=True, return_counts=True)):
             drawn = np.flatnonzero(draws[tree] > 0)
             reached = place_of_node[self.forest.leaves(tree, bins.take(drawn, axis=1))]
             cells, places = drawn[reached >= 0], reached[reached >= 0]
-            first_bins, weights = (labels[cells] * n_open + places - first) * N_BINS, draws[tree][cells]
-            histogram = np.empty((n_classes, n_open, self.candidates.shape[1], N_BINS))
+            first_bins, weights = (labels[cells] * n_open + places - first) * n_bins, draws[tree][cells]
+            histogram = np.empty((n_classes, n_open, self.n_candidates, n_bins))
             for candidate, features in enumerate(self.candidates.T):
                 own_bins = bins.ravel()[features[places] * bins.shape[1] + cells]
-                counts = np.bincount(first_bins + own_bins, weights, minlength=n_classes * n_open * N_BINS)
-                histogram[:, :, candidate] = counts.reshape(n_classes, n_open, N_BINS)
+                counts = np.bincount(first_bins + own_bins, weights, minlength=n_classes * n_open * n_bins)
+                histogram[:, :, candidate] = counts.reshape(n_classes, n_open, n_bins)
             yield int(first), histogram
 
     def with_level(self, splits: Splits) -> "GrowingForest":
@@ -91,9 +90,9 @@ class GrowingForest:
         trees = self.open_trees[chosen].repeat(2)
         return replace(self, forest=forest, open_nodes=leaves[is_mixed], open_trees=trees[is_mixed])
 
-    def finished(self, edges: np.ndarray) -> Forest:
+    def finished(self) -> Forest:
         """The forest with each threshold's bin replaced by that bin's upper edge."""
-        return replace(self.forest, threshold=edges[self.forest.feature, self.forest.threshold])
+        return replace(self.forest, threshold=self.edges[self.forest.feature, self.forest.threshold])
 
 
 def _shares(weights: np.ndarray) -> np.ndarray:

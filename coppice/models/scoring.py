@@ -5,6 +5,8 @@ probable class (the lowest on a tie). Both are null where a feature is not finit
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.numeric import all_finite
 from coppice.models.arrays import stack_columns, to_lists
 from coppice.models.forest import Forest
+from coppice.models.growing import MAX_NODES
 from coppice.models.leaf_index import LeafIndex
 from coppice.problem import Problem
+from coppice.support.bounded import collect_bounded, groups_within
 from coppice.support.scratch import materialize
 
-# Forests of up to this many nodes in all, about 100 MB, are sent to every task.
+# Stored forests are sent to the tasks in groups of up to this many nodes, about 100 MB.
 MAX_SHIPPED_NODES = 2_000_000
 
 
@@ -51,19 +54,30 @@ def predict_each(rows: DataFrame, forests: Mapping, choice: Column, problem: Pro
 def predict_stored(rows: DataFrame, trees: DataFrame, source: Column, problem: Problem) -> DataFrame:
     """Score each row with the stored trees of its ``source``. Pass only the trees that may be needed.
 
-    Trees that are too many to send to every task are walked with joins instead.
+    The forests take turns in groups of a checked size, and each row is scored once, in its own forest's turn.
     """
-    nodes = trees.select("source", "tree_id", F.posexplode("nodes").alias("position", "node"))
-    nodes = nodes.select("source", "tree_id", "position", "node.*")
-    fetched = nodes.limit(MAX_SHIPPED_NODES + 1).toArrow()
-    if len(fetched) > MAX_SHIPPED_NODES:
-        return _with_prediction(_walk_with_joins(rows, nodes, source, problem))
+    sizes = dict(sorted(collect_bounded(trees.groupBy("source").agg(F.sum(F.size("nodes"))), "forests")))
+    if too_large := [name for name, n_nodes in sizes.items() if n_nodes > MAX_NODES]:
+        raise ValueError(f"The forests {too_large} each exceed {MAX_NODES:,} nodes")
+
+    def score(some: DataFrame, sources: list[str]) -> DataFrame:
+        return predict_each(some, _load_forests(trees, sources, problem), source.cast("string"), problem)
+
+    *earlier, last = groups_within(sizes, MAX_SHIPPED_NODES) or [[]]
+    done = [materialize(score(rows.where(source.isin(group)), group), "scored") for group in earlier]
+    remaining = rows.where(source.isNull() | ~source.isin(list(chain(*earlier))))
+    return reduce(DataFrame.union, done, score(remaining, last))
+
+
+def _load_forests(trees: DataFrame, sources: list[str], problem: Problem) -> dict[str, Forest]:
+    nodes = trees.where(F.col("source").isin(sources)).select("*", F.posexplode("nodes").alias("position", "node"))
+    fetched = nodes.select("source", "tree_id", "position", "node.*").toArrow()
     fetched = fetched.sort_by([("tree_id", "ascending"), ("position", "ascending")])
     forests = {}
     for name in fetched["source"].unique().to_pylist():
         (own,) = fetched.filter(pc.equal(fetched["source"], name)).combine_chunks().to_batches()
         forests[name] = Forest.from_stored(own, problem)
-    return predict_each(rows, forests, source.cast("string"), problem)
+    return forests
 
 
 def merge_alike(rows: DataFrame, forests: Mapping[int, Sequence[Forest]], group: str, problem: Problem) -> DataFrame:
@@ -94,25 +108,3 @@ def merge_alike(rows: DataFrame, forests: Mapping[int, Sequence[Forest]], group:
 def _with_prediction(rows: DataFrame) -> DataFrame:
     most_probable = F.array_position("probability", F.array_max("probability")) - 1
     return rows.withColumn("prediction", most_probable.cast("double"))
-
-
-def _walk_with_joins(rows: DataFrame, nodes: DataFrame, source: Column, problem: Problem) -> DataFrame:
-    """Move every distinct input through every tree of its forest, one level per join."""
-    nodes = materialize(nodes, "nodes")
-    inputs = F.array(*(F.col(feature).cast("double") for feature in problem.features))
-    case = F.when(all_finite(problem.features), F.struct(source.alias("source"), inputs.alias("inputs")))
-    rows = rows.withColumn("_case", case)
-    cases = rows.select("_case", "_case.source").distinct()
-    walking = cases.join(nodes.where("position = 0"), "source").select("_case", "tree_id", "position")
-    value = F.map_from_arrays(F.lit(list(problem.features)), "_case.inputs")[F.col("feature")]
-    following = F.when(value <= F.col("threshold"), F.col("low")).when(value.isNotNull(), F.col("high"))
-    arrived = None
-    while arrived is None or not walking.isEmpty():
-        step = walking.join(nodes, ["tree_id", "position"])
-        step = materialize(step.select("_case", "tree_id", following.alias("position"), "shares"), "walk")
-        at_leaves = step.where("position IS NULL")
-        arrived = at_leaves if arrived is None else arrived.union(at_leaves)
-        walking = step.where("position IS NOT NULL").drop("shares")
-    means = F.array(*(F.avg(F.col("shares")[class_id]) for class_id in problem.class_ids))
-    probabilities = materialize(arrived.groupBy("_case").agg(means.alias("probability")), "probabilities")
-    return rows.join(probabilities, "_case", "left").drop("_case")

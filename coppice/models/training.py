@@ -1,8 +1,8 @@
 """Fitting, tuning and judging random forests."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import chain, product
+from dataclasses import astuple, dataclass, replace
+from itertools import accumulate, chain, product
 from statistics import fmean
 
 import numpy as np
@@ -12,27 +12,31 @@ from pyspark.sql import functions as F
 
 from coppice.models.arrays import stack_columns
 from coppice.models.bootstrap import bootstrap_draws
+from coppice.models.cells import TrainingSet
 from coppice.models.forest import Forest
-from coppice.models.growing import ForestRequest, ForestSettings, grow_forests
+from coppice.models.growing import ForestRequest, ForestSettings, grow_forests, grow_in_waves
 from coppice.models.scoring import merge_alike, predict_each
 from coppice.operators.keys import ROW_KEY, with_row_keys
 from coppice.operators.metrics import accuracy
 from coppice.operators.splits import stratified_folds
 from coppice.problem import Problem
-from coppice.support.bounded import collect_bounded, scalar
+from coppice.support.bounded import collect_bounded, scalar, small_frame
 from coppice.support.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Grid:
-    """The settings to try. Candidates are all combinations, with the last setting changing fastest."""
+    """The ``ForestSettings`` to try. Candidates are all combinations, with the last setting changing fastest."""
 
     criterion: Sequence[str] = ("gini", "entropy")
     max_depth: Sequence[int] = (3, 10)
     n_estimators: Sequence[int] = (30, 50)
+    max_features: Sequence[str | int | float | None] = ("sqrt",)
+    bootstrap: Sequence[bool] = (True,)
+    n_bins: Sequence[int] = (32,)
 
     def candidates(self) -> list[ForestSettings]:
-        return [ForestSettings(*values) for values in product(self.criterion, self.max_depth, self.n_estimators)]
+        return [ForestSettings(*values) for values in product(*astuple(self))]
 
 
 @dataclass(frozen=True)
@@ -80,23 +84,19 @@ def search_grid(
 ) -> Search:
     """Cross-validate every candidate on the same stratified folds, and fit it on all rows.
 
-    A forest with fewer or shallower trees is exactly a larger one cut back. So only the largest forest
-    of each criterion is grown, for every fold and for all rows in the same passes.
+    A forest with fewer or shallower trees is exactly a larger one cut back. So of candidates that differ only
+    in size just the largest is grown, for every fold and for all rows in the same passes.
     """
     folded = stratified_folds(rows, [ROW_KEY], problem.label, n_folds, seed)
     # Training set k lacks fold k. The last set, whose number is no fold's, has all rows.
-    set_numbers = list(range(n_folds + 1))
-    full_size = (max(grid.max_depth), max(grid.n_estimators))
-    requests = {
-        (criterion, k): ForestRequest(ForestSettings(criterion, *full_size), k, class_weights)
-        for criterion in grid.criterion
-        for k in set_numbers
-    }
-    sets = F.array_remove(F.lit(set_numbers), F.col("fold"))
-    largest = dict(zip(requests, grow_forests(folded, problem, list(requests.values()), seed, sets)))
+    sets = [TrainingSet(tuple(fold for fold in range(n_folds) if fold != k)) for k in range(n_folds + 1)]
     candidates = grid.candidates()
+    full_size = [replace(c, max_depth=max(grid.max_depth), n_estimators=max(grid.n_estimators)) for c in candidates]
+    requests = {pair: ForestRequest(*pair, class_weights) for pair in product(full_size, sets)}
+    largest = dict(zip(requests, grow_forests(folded, problem, list(requests.values()), seed, F.col("fold"))))
     *per_fold, from_all_rows = (
-        [largest[c.criterion, k].cut_back(c.n_estimators, c.max_depth) for c in candidates] for k in set_numbers
+        [largest[full, own].cut_back(c.n_estimators, c.max_depth) for c, full in zip(candidates, full_size)]
+        for own in sets
     )
     results = _test_on_folds(folded, problem, per_fold)
     return Search(
@@ -120,7 +120,7 @@ def _test_on_folds(folded: DataFrame, problem: Problem, per_fold: Sequence[Seque
 
 
 def judge_out_of_bag(rows: DataFrame, problem: Problem, forest: Forest, seed: int) -> DataFrame:
-    """Judge each training row by the trees that never drew it. Pass the rows and seed of the fit.
+    """Judge each training row by the trees that never drew it. Pass the rows and seed of a bootstrapped fit.
 
     Adds ``oob_trees``, their ``oob_prediction`` (null if there are none), and the overall ``oob_accuracy``.
     """
@@ -147,19 +147,34 @@ def replay_retraining(
 ) -> DataFrame:
     """For each period but the first, test a forest that learned from all earlier periods, and only those.
 
-    ``period`` is the date on which a row's period starts. All forests grow in the same passes.
+    ``period`` is the date on which a row's period starts. The forests of a wave grow in the same passes, and are
+    tested and let go before the next wave.
     """
     dated = rows.withColumn("period", period).where(F.isnotnull("period"))
-    sizes = sorted(collect_bounded(dated.groupBy("period").count(), "periods"))
-    starts = F.lit([start for start, _ in sizes]).cast("array<date>")
+    sizes = dict(sorted(collect_bounded(dated.groupBy("period").count(), "periods")))
+    starts = F.lit(list(sizes)).cast("array<date>")
     dated = dated.withColumn("number", (F.array_position(starts, F.col("period")) - 1).cast("int"))
-    tested = list(range(1, len(sizes)))
-    forests = []
-    if tested:
-        later = F.slice(F.lit(tested), F.col("number") + 1, len(tested))
-        forests = grow_forests(dated, problem, [ForestRequest(settings, number) for number in tested], seed, later)
-    scored = predict_each(dated.where("number > 0"), dict(zip(tested, forests)), F.col("number"), problem)
-    n_earlier = F.lit([sum(n for _, n in sizes[:number]) for number in range(len(sizes))]).cast("array<bigint>")
-    return accuracy(scored, problem, ["period", "number"]).select(
-        "period", F.get(n_earlier, "number").alias("n_train"), F.col("n").alias("n_test"), "n_correct", "accuracy"
-    )
+    n_train = list(accumulate(sizes.values()))[:-1]
+    requests = [ForestRequest(settings, history) for history in _growing_histories(n_train)]
+    results = []
+    for forests in grow_in_waves(dated, problem, requests, seed, F.col("number")):
+        tested = dated.withColumn("forest", F.col("number") - 1).where(F.col("forest").isin(list(forests)))
+        measured = accuracy(predict_each(tested, forests, F.col("forest"), problem), problem, ["period", "forest"])
+        for row in collect_bounded(measured, "periods"):
+            results.append((row.period, n_train[row.forest], row.n, row.n_correct, row.accuracy))
+    schema = "period date, n_train bigint, n_test bigint, n_correct bigint, accuracy double"
+    return small_frame(rows.sparkSession, results, schema)
+
+
+def _growing_histories(n_rows: Sequence[int]) -> list[TrainingSet]:
+    """The first period, the first two and so on, given their sizes.
+
+    Bins are placed anew only when history has doubled. Until then a period's cells are counted once for all the
+    forests that learn from it, so the work on rows grows with history and not with its square.
+    """
+    histories, binned_at = [], 0
+    for last, size in enumerate(n_rows):
+        if size >= 2 * n_rows[binned_at]:
+            binned_at = last
+        histories.append(TrainingSet(tuple(range(last + 1)), tuple(range(binned_at + 1))))
+    return histories

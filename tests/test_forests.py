@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coppice.models import growing, leaf_index, scoring
 from coppice.models.bootstrap import bootstrap_draws
+from coppice.models.cells import PartedRows, TrainingSet
 from coppice.models.custom import predict_with_python_model, save_python_model
 from coppice.models.growing import ForestRequest, ForestSettings, NoTrainingRows, grow_forests
 from coppice.models.impurity import best_splits
@@ -132,7 +133,8 @@ def test_a_heavier_class_is_predicted_more_often(grown):
 def test_a_forest_depends_neither_on_partitioning_nor_on_other_training_sets(overlapping, noise, grown, monkeypatch):
     monkeypatch.setattr(growing, "MAX_CELLS_PER_TASK", 200)
     rows = overlapping.withColumn("own", F.lit(0)).union(noise.withColumn("own", F.lit(1))).repartition(5)
-    forest, _ = grow_forests(rows, PROBLEM, [ForestRequest(SMALL, 0), ForestRequest(SMALL, 1)], 1, sets=F.array("own"))
+    requests = [ForestRequest(SMALL, TrainingSet((part,))) for part in (0, 1)]
+    forest, _ = grow_forests(rows, PROBLEM, requests, seed=1, part=F.col("own"))
     assert forest.to_stored(FEATURES) == grown[0].to_stored(FEATURES)
 
 
@@ -171,6 +173,49 @@ def test_other_features_classes_and_constant_columns(frame):
     assert shares == pytest.approx(np.array([[0.75, 0.25], [0, 1]]), abs=0.1)
 
 
+def test_bin_edges_are_quantiles_of_all_rows_of_each_class(spark):
+    rows = spark.range(1, 200_001).selectExpr("double(id) AS x", "int(id > 199990) AS kind", f"id AS {ROW_KEY}")
+    (edges,) = PartedRows(rows, Problem(("x",), "kind", ("common", "rare")), F.lit(0)).edges([(0,)], n_bins=9)[(0,)]
+    levels = [0.005, 0.5, 0.995, 1]
+    exact = [*np.quantile(np.arange(1, 199_991), levels), *np.quantile(np.arange(199_991, 200_001), levels)]
+    assert edges == pytest.approx(exact, rel=1e-4)
+
+
+def test_a_class_of_one_percent_that_one_feature_separates_is_found(frame):
+    values = np.random.default_rng(0).random((40_000, 4))
+    labels = np.where(values[:, 0] > 0.99, 2, values[:, 1] > 0.5)
+    rows = np.c_[values, labels]
+    forest = fit_forest(training_rows(frame(LABELLED, rows), PROBLEM), PROBLEM, ForestSettings(n_estimators=10), seed=1)
+    assert share_right(forest, rows[labels == 2]) >= 0.95
+
+
+def test_without_bootstrap_and_with_all_features_the_trees_are_equal(overlapping):
+    settings = replace(SMALL, max_features=None, bootstrap=False, n_bins=300)
+    first, *others = fit_forest(overlapping, PROBLEM, settings, seed=1).to_stored(FEATURES)
+    assert len(first) > 7 and all(tree == first for tree in others)
+
+
+def test_a_grid_can_vary_every_setting():
+    grid = Grid(max_depth=[3, 10], n_estimators=[30, 50], max_features=["auto"], criterion=["gini", "entropy"])
+    assert len(grid.candidates()) == 8
+    assert len(replace(grid, bootstrap=[True, False], n_bins=[8, 64]).candidates()) == 32
+    choices = ["auto", "sqrt", "log2", 3, 0.5, 0.001, 500, None]
+    assert [ForestSettings(max_features=own).n_candidates(100) for own in choices] == [10, 10, 6, 3, 50, 1, 100, 100]
+    for wrong in ({"max_features": "most"}, {"bootstrap": "False"}, {"n_bins": 1}):
+        with pytest.raises(ValueError):
+            ForestSettings(**wrong)
+
+
+def test_a_long_backtest_grows_in_waves_with_the_same_result(overlapping, monkeypatch):
+    week = F.date_add(F.lit(day(4)), (7 * F.pmod(ROW_KEY, F.lit(8))).cast("int"))
+    at_once = replay_retraining(overlapping, PROBLEM, week, SMALL, seed=1).collect()
+    waves, grow_wave = [], growing._grow_wave
+    monkeypatch.setattr(growing, "MAX_NODES", 400)
+    monkeypatch.setattr(growing, "_grow_wave", lambda *given: waves.append(len(given[1])) or grow_wave(*given))
+    assert_rows(replay_retraining(overlapping, PROBLEM, week, SMALL, seed=1), at_once)
+    assert waves == [4, 3] and max(row.n_train + row.n_test for row in at_once) == 900
+
+
 def test_there_must_be_something_to_learn(noise):
     with pytest.raises(NoTrainingRows):
         fit_forest(noise.limit(0), PROBLEM, SMALL, seed=1)
@@ -179,7 +224,7 @@ def test_there_must_be_something_to_learn(noise):
     assert replay_retraining(noise, PROBLEM, F.lit(day(4)), SMALL, seed=1).isEmpty()
 
 
-@pytest.mark.parametrize("max_shipped_nodes", [scoring.MAX_SHIPPED_NODES, 3], ids=["shipped", "joined"])
+@pytest.mark.parametrize("max_shipped_nodes", [scoring.MAX_SHIPPED_NODES, 3], ids=["together", "in turns"])
 def test_stored_forests_predict_as_their_trees_say(frame, monkeypatch, max_shipped_nodes):
     monkeypatch.setattr(scoring, "MAX_SHIPPED_NODES", max_shipped_nodes)
     forests = {
@@ -200,6 +245,10 @@ def test_stored_forests_predict_as_their_trees_say(frame, monkeypatch, max_shipp
     stored = frame(SCHEMAS["forest_trees"], [(i, *tree) for i, tree in enumerate(trees)])
     assert_rows(scoring.predict_stored(rows, stored, F.col("source"), PROBLEM), expected)
 
+    foreign = frame(SCHEMAS["forest_trees"], [(9, "deep", [fork("colour", 1.0, 1, 2), leaf(1, 0, 0), leaf(0, 1, 0)])])
+    with pytest.raises(ValueError, match="tests features other than"):
+        scoring.predict_stored(rows, stored.union(foreign), F.col("source"), PROBLEM)
+
 
 def test_a_python_model_sees_only_complete_rows(spark, frame, tmp_path):
     class Strict:
