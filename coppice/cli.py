@@ -22,7 +22,7 @@ from coppice.plans import (
 )
 from coppice.streaming import jobs as incremental
 from coppice.streaming.feeds import Feed
-from coppice.support.session import local_session
+from coppice.support.session import local_session, with_defaults
 from coppice.workspace import Workspace
 
 # Each task's function, and how to read those of its parameters that can be given as options.
@@ -38,6 +38,7 @@ TASKS = {
     "backfill-features": (features.backfill_weeks, {}),
     "feature-history": (features.feature_history, {}),
     "publish-features": (features.publish_features, {"table": str}),
+    "publish-feature-view": (features.publish_feature_view, {}),
     "split-history": (training.split_history, {}),
     "train": (training.train_model, {}),
     "train-manually": (training.train_with_holdout, {}),
@@ -49,8 +50,8 @@ TASKS = {
     "validate-stored-scores": (validation.validate_from_stored_scores, {}),
     "promote": (promotion.promote_newest, {}),
     "promote-all": (promotion.promote_every_model, {}),
-    "infer": (inference.run_inference, {}),
-    "score-all": (inference.score_all_observations, {"model_name": str, "stage": str}),
+    "infer": (inference.run_inference, {"version": int}),
+    "score-all": (inference.score_all_observations, {"model_name": str, "stage": str, "version": int}),
     "report-drift": (inference.report_drift, {}),
     "shadow-score": (backtests.compare_staging_with_production, {}),
     "backtest-production": (backtests.backtest_production, {}),
@@ -88,7 +89,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("coppice").setLevel(logging.INFO)
-    spark = local_session() if options.pop("local") else SparkSession.builder.appName("coppice").getOrCreate()
+    is_local = options.pop("local")
+    spark = local_session() if is_local else with_defaults(SparkSession.builder.appName("coppice").getOrCreate())
     workspace = Workspace.from_file(spark, options.pop("conf_file"), options.pop("environment"))
     outcome = options.pop("function")(workspace, **options)
     if isinstance(outcome, DataFrame):

@@ -1,6 +1,7 @@
 """Pairing observations with their labels, and dividing the pairs into history and the newest day."""
 
 import datetime as dt
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import all_present
 from coppice.functions.numeric import all_finite
-from coppice.operators.keys import join_by_group
+from coppice.operators.narrowing import narrowed
+from coppice.operators.skew import Lanes, hot_keys, salted_join
 from coppice.problem import Problem
 from coppice.support.bounded import scalar
 from coppice.support.scratch import materialize
@@ -39,8 +41,15 @@ class LabelledData:
     date: str = "date"
 
     def pairs(self) -> DataFrame:
-        """One row per observation and label with the same key."""
-        return self.observations.join(self.labels.select(*self.keys, self.label), [*self.keys])
+        """One row per observation and label with the same key. A key that is frequent on either side is salted."""
+        rows, labels = self.observations, self.labels.select(*self.keys, self.label)
+        observed, labelled = self._hot_by_side
+        return salted_join(rows, labels, self.keys, spread_by=rows.columns, hot=observed, hot_in_table=labelled)
+
+    @property
+    def hot(self) -> Lanes:
+        """The keys that are frequent among the pairs, for further joins on them."""
+        return operator.or_(*self._hot_by_side)
 
     def pair_counts(self) -> DataFrame:
         """``n_pairs`` per key, date and label, for reports that only count.
@@ -69,7 +78,7 @@ class LabelledData:
     @cached_property
     def newest_date(self) -> dt.date | None:
         """The newest date among the pairs. As a plain value, it lets later scans skip all other days."""
-        return self._recent().greatest(self.date) or self.greatest(self.date)
+        return self._recent_date or self.greatest(self.date)
 
     def is_newest(self) -> Column:
         """Whether a row is on the newest date. An undated row belongs to history."""
@@ -80,25 +89,29 @@ class LabelledData:
         return self.where(~self.is_newest())
 
     def newest_day(self) -> "LabelledData":
-        """Only the newest day: the input of scoring.
-
-        The labels of recent observations are set aside first, so that all labels are gone through only once.
-        """
-        recent = self._recent()
-        recent_keys = recent.observations.select(*self.keys).dropna().distinct()
-        own_labels = join_by_group(self.labels.select(*self.keys, self.label), recent_keys, self.keys, "semi")
-        recent = replace(recent, labels=materialize(own_labels, "recent-labels"))
-        day = recent.greatest(self.date)
-        return recent.where(is_on(self.date, day)) if day else self.where(is_on(self.date, self.greatest(self.date)))
+        """Only the newest day: the input of scoring. If that is a recent day, older labels are never shuffled."""
+        return (self._recent if self._recent_date else self).where(self.is_newest())
 
     def newest_hour(self, hour: str = "hour") -> "LabelledData":
         """Only the last labelled hour of the newest day."""
         day = self.newest_day()
         return day.where(F.col(hour) == F.lit(day.greatest(hour)))
 
+    @cached_property
+    def _hot_by_side(self) -> tuple[Lanes, Lanes]:
+        return hot_keys(self.observations, self.keys), hot_keys(self.labels, self.keys)
+
+    @cached_property
     def _recent(self) -> "LabelledData":
+        """The observations of the last few days, with their labels set aside in one scan of all labels."""
         last_observed = scalar(self.observations, F.max(self.date))
-        return self.where(F.col(self.date) > F.date_sub(F.lit(last_observed), RECENT_DAYS))
+        recent = self.where(F.col(self.date) > F.date_sub(F.lit(last_observed), RECENT_DAYS))
+        own_labels = narrowed(self.labels.select(*self.keys, self.label), recent.observations, self.keys)
+        return replace(recent, labels=materialize(own_labels, "recent-labels"))
+
+    @cached_property
+    def _recent_date(self) -> dt.date | None:
+        return self._recent.greatest(self.date)
 
 
 def daily_coverage(data: LabelledData, features: DataFrame, problem: Problem) -> DataFrame:

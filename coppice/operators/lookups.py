@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import all_present
+from coppice.operators.narrowing import narrowed
+from coppice.operators.skew import Lanes, hot_keys, salted_join
 
 # From a feature table's name to its rows.
 FeatureReader = Callable[[str], DataFrame]
-# The keys of up to this many rows, some 50 MB, are sent to every task.
-MAX_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -24,34 +24,38 @@ class FeatureLookup:
 
 
 def look_up(
-    df: DataFrame, lookups: Sequence[FeatureLookup], read_table: FeatureReader, found: str | None = None
+    df: DataFrame,
+    lookups: Sequence[FeatureLookup],
+    read_table: FeatureReader,
+    found: str | None = None,
+    hot: Lanes | None = None,
 ) -> DataFrame:
     """Attach features to every row; they are null where the table lacks the row's key.
 
-    ``found`` names an extra column that says whether every table had the key. Feature tables are as large
-    as the data, so the join strategy is left to Spark, which also splits hot keys.
+    ``found`` names an extra column that says whether every table had the key. Frequent keys, null ones included,
+    are dealt over many tasks. Pass them as ``hot`` if the rows are too dear to compute for a sample of their keys.
     """
-    flags = [f"_found_{i}" for i in range(len(lookups))]
+    given, flags = df, [f"_found_{i}" for i in range(len(lookups))]
     for lookup, flag in zip(lookups, flags):
         taken = {column.lower() for column in df.columns}
         if clashes := [feature for feature in lookup.features if feature.lower() in taken]:
             raise ValueError(f"The rows already have columns named like features of {lookup.table}: {clashes}")
         stored = read_table(lookup.table).select(*lookup.keys, *lookup.features, F.lit(True).alias(flag))
-        df = df.join(stored, [*lookup.keys], "left").select(*df.columns, *lookup.features, flag)
+        lanes = hot_keys(given, lookup.keys) if hot is None else hot
+        joined = salted_join(df, stored, lookup.keys, "left", spread_by=given.columns, hot=lanes)
+        df = joined.select(*df.columns, *lookup.features, flag)
     if found:
         df = df.withColumn(found, all_present(flags))
     return df.drop(*flags)
 
 
 def narrowed_to(batch: DataFrame, keys: Sequence[str], read_table: FeatureReader) -> FeatureReader:
-    """A reader that gives only the rows with a stored batch's keys if the batch is small, and otherwise all.
+    """A reader that leaves out nearly all rows whose keys are not in a stored batch.
 
     Spark cannot broadcast the side that an outer join keeps, so it would shuffle a whole feature table to
-    look up a handful of rows.
+    look up one day's rows.
     """
-    if batch.count() > MAX_BROADCAST_KEYS:
-        return read_table
-    return lambda name: read_table(name).join(F.broadcast(batch.select(*keys)), [*keys], "semi")
+    return lambda name: narrowed(read_table(name), batch, keys)
 
 
 def build_training_set(
@@ -60,9 +64,11 @@ def build_training_set(
     read_table: FeatureReader,
     label: str,
     exclude: Sequence[str] = (),
+    hot: Lanes | None = None,
 ) -> DataFrame:
     """Labelled rows with their features and without the excluded columns. The label comes last, as a double."""
     if label not in df.columns or label in exclude:
         raise ValueError(f"The label {label} must be a column of the rows, and must not be excluded")
-    rows = look_up(df, lookups, read_table).drop(*exclude)
+    keys = {key for lookup in lookups for key in lookup.keys}
+    rows = look_up(df.drop(*set(exclude) - keys), lookups, read_table, hot=hot).drop(*exclude)
     return rows.select(*rows.drop(label).columns, F.col(label).cast("double"))

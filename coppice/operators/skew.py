@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ SAMPLES_PER_TASK = 100
 SAMPLES_PER_LANE = 5
 
 # The number of lanes for each hot key, by the key's hash.
-Lanes = dict[int, int]
+Lanes = Mapping[int, int]
+# For rows that have been counted by key, so that no key has many.
+NONE_HOT: Lanes = MappingProxyType({})
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Lanes:

@@ -9,6 +9,7 @@ from coppice.models.growing import ForestSettings
 from coppice.models.training import replay_retraining, training_rows
 from coppice.operators.lookups import build_training_set, look_up
 from coppice.operators.metrics import accuracy
+from coppice.operators.skew import NONE_HOT
 from coppice.operators.versions import PRODUCTION, STAGING
 from coppice.plans.inference import score
 from coppice.schemas import KEY, MEASUREMENTS
@@ -18,11 +19,12 @@ from coppice.workspace import SCALED_FEATURES, Workspace
 
 def compare_staging_with_production(workspace: Workspace) -> DataFrame:
     """Per date, how often each pair of predictions of the Production and the Staging model occurs."""
-    rows = look_up(workspace.read("raw_data").groupBy(*KEY, "date").count(), [SCALED_FEATURES], workspace.read)
+    counted = workspace.read("raw_data").groupBy(*KEY, "date").count()
+    rows = look_up(counted, [SCALED_FEATURES], workspace.read, hot=NONE_HOT)
     predictions = {PRODUCTION: "production_prediction", STAGING: "staging_prediction"}
     for stage, column in predictions.items():
         model = workspace.registry.latest(workspace.config.model_name, stage)
-        rows = workspace.forests.predict(rows, model and model.source).withColumnRenamed("prediction", column)
+        rows = workspace.models.predict(rows, model and model.source).withColumnRenamed("prediction", column)
     # Counting only predicted rows, rather than filtering on the predictions, runs each forest once.
     n_predicted = F.sum(F.when(all_present(predictions.values()), F.col("count")))
     counts = rows.groupBy("date", *predictions.values()).agg(n_predicted.alias("n")).where("n > 0")
@@ -32,7 +34,7 @@ def compare_staging_with_production(workspace: Workspace) -> DataFrame:
 def backtest_production(workspace: Workspace) -> DataFrame:
     """Per date, the Production model's accuracy on the labelled pairs, and whether it meets the threshold."""
     model = workspace.registry.latest(workspace.config.model_name, PRODUCTION)
-    scored = score(workspace, workspace.labelled().pair_counts(), model)
+    scored = score(workspace, workspace.labelled().pair_counts(), model, hot=NONE_HOT)
     return accuracy(scored, PROBLEM, ["date"], weight="n_pairs").select(
         "date",
         (F.col("n") + F.col("n_skipped")).alias("n_pairs"),
@@ -47,9 +49,8 @@ def backtest_weekly_retraining(
     workspace: Workspace, settings: ForestSettings = ForestSettings(n_estimators=30)
 ) -> DataFrame:
     """Per week, the accuracy of a forest trained on all weeks before it."""
-    pairs = build_training_set(
-        workspace.labelled().pairs(), [SCALED_FEATURES], workspace.read, PROBLEM.label, exclude=MEASUREMENTS
-    )
+    data = workspace.labelled()
+    pairs = build_training_set(data.pairs(), [SCALED_FEATURES], workspace.read, PROBLEM.label, MEASUREMENTS, data.hot)
     rows = training_rows(pairs, PROBLEM)
     weeks = replay_retraining(rows, PROBLEM, week_start("date"), settings, workspace.config.model_seed)
     return weeks.withColumnRenamed("period", "week_start")

@@ -43,12 +43,18 @@ def ensure_feature_schema(workspace: Workspace) -> None:
 
 
 def publish_features(workspace: Workspace, table: str = "scaled_features") -> DataFrame:
-    """Store the current features in the catalog for SQL users, unless the name is taken; read them by name."""
+    """Store a fixed copy of the features in the catalog, unless the name is taken; read them by name."""
     ensure_feature_schema(workspace)
     features = workspace.features.read()
     return publish(features, f"{workspace.config.feature_schema}.{table}", "date").select(*features.columns)
 
 
+def publish_feature_view(workspace: Workspace) -> DataFrame:
+    """Put the feature table in the catalog as a view that follows every merge; read it by name."""
+    ensure_feature_schema(workspace)
+    return workspace.features.publish()
+
+
 def backfill_weeks(workspace: Workspace) -> dict[int, dt.date]:
     """Refresh the features one week at a time, oldest first; return the Monday of each new version."""
     keyed = workspace.read("raw_data").where(all_present([*KEY, "date"]))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from coppice.functions.dates import time_literal, utc_now
 from coppice.operators.drift import drift_report, two_sides
-from coppice.operators.lookups import FeatureReader, look_up
+from coppice.operators.lookups import FeatureReader, look_up, narrowed_to
+from coppice.operators.skew import NONE_HOT, Lanes
 from coppice.schemas import FEATURES, KEY, MEASUREMENTS
 from coppice.stores.registry import ModelVersion
 from coppice.support.scratch import materialize
@@ -29,28 +30,43 @@ def training_snapshot(workspace: Workspace, model: ModelVersion | None) -> DataF
 
 
 def score(
-    workspace: Workspace, rows: DataFrame, model: ModelVersion | None, read_table: FeatureReader | None = None
+    workspace: Workspace,
+    rows: DataFrame,
+    model: ModelVersion | None,
+    read_table: FeatureReader | None = None,
+    hot: Lanes | None = None,
 ) -> DataFrame:
     """Add features, ``version`` and ``prediction`` to keyed rows. A row that cannot be scored stays, with null."""
-    scored = workspace.forests.score(rows, model and model.source, read_table or workspace.read)
+    scored = workspace.models.score(rows, model and model.source, read_table or workspace.read, hot)
     inputs = scored.drop("probability", "prediction").columns
     return scored.select(*inputs, version_of(model).alias("version"), "prediction")
 
 
-def score_all_observations(workspace: Workspace, model_name: str | None = None, stage: str | None = None) -> DataFrame:
-    """Score every observation, labelled or not, and store the result. The defaults are the configured ones."""
-    config = workspace.config
-    model = workspace.registry.latest(model_name or config.model_name, stage or config.scoring_stage)
+def score_all_observations(
+    workspace: Workspace, model_name: str | None = None, stage: str | None = None, version: int | None = None
+) -> DataFrame:
+    """Score every observation, labelled or not, and store the result.
+
+    The model is the one with that ``version``, or else the highest in a stage. The defaults are the configured ones.
+    """
+    registry, name = workspace.registry, model_name or workspace.config.model_name
+    stage = stage or workspace.config.scoring_stage
+    model = registry.latest(name, stage) if version is None else registry.numbered(name, version)
     table = workspace.table(SCORED_HISTORY_TABLE)
     table.overwrite(score(workspace, workspace.read("raw_data").select(*KEY, "date", *MEASUREMENTS), model))
     return table.read()
 
 
-def run_inference(workspace: Workspace, model: ModelVersion | None = None) -> DataFrame:
-    """Score the newest labelled day, replace the scored table, report drift, and return the stored scores."""
-    model, day = model or scoring_model(workspace), workspace.labelled().newest_day()
-    table = workspace.table(SCORED_DAY_TABLE)
-    table.overwrite(score(workspace, day.pairs().select(*KEY, "date", *MEASUREMENTS), model))
+def run_inference(workspace: Workspace, version: int | None = None) -> DataFrame:
+    """Score the newest labelled day, replace the scored table, report drift, and return the stored scores.
+
+    The configured scoring model does that, unless a ``version`` is chosen. Labels and features are found whatever date
+    they are stored under, but only those of the day's keys are shuffled.
+    """
+    name, day = workspace.config.model_name, workspace.labelled().newest_day()
+    model = scoring_model(workspace) if version is None else workspace.registry.numbered(name, version)
+    rows, table = day.pairs().select(*KEY, "date", *MEASUREMENTS), workspace.table(SCORED_DAY_TABLE)
+    table.overwrite(score(workspace, rows, model, narrowed_to(day.observations, KEY, workspace.read), day.hot))
     scored = table.read()
     _store_report(workspace, model, scored)
     return scored
@@ -58,9 +74,11 @@ def run_inference(workspace: Workspace, model: ModelVersion | None = None) -> Da
 
 def report_drift(workspace: Workspace) -> DataFrame:
     """Report the newest labelled day's drift without scoring it, and return the stored report."""
-    pairs = look_up(workspace.labelled().newest_day().pair_counts(), [SCALED_FEATURES], workspace.read)
-    day = materialize(pairs.select("date", *FEATURES, "n_pairs"), "newest-day")
-    _store_report(workspace, scoring_model(workspace), day, weight="n_pairs")
+    day = workspace.labelled().newest_day()
+    read_table = narrowed_to(day.observations, KEY, workspace.read)
+    pairs = look_up(day.pair_counts(), [SCALED_FEATURES], read_table, hot=NONE_HOT)
+    rows = materialize(pairs.select("date", *FEATURES, "n_pairs"), "newest-day")
+    _store_report(workspace, scoring_model(workspace), rows, weight="n_pairs")
     return workspace.read(MONITORING_TABLE)
 
 

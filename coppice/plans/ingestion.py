@@ -19,6 +19,8 @@ from coppice.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+INGESTED_TABLES = ("raw_data", "raw_labels", "feature_store")
+
 
 def key_arrivals(arrivals: DataFrame) -> DataFrame:
     """Each delivered reading once, with its measurements renamed, and with ``date``, ``hour`` and ``id``."""
@@ -30,7 +32,8 @@ def ingest(workspace: Workspace, batch: DataFrame) -> None:
     """Store a keyed, stamped and labelled batch. Rows that are already stored are passed over.
 
     That makes it safe to deliver a row again at any time, and to repeat an ingestion that stopped between
-    two tables. A row's date follows from its id, so only the batch's own dates are ever read.
+    two tables. A row's date follows from its id, so only the batch's own dates are searched for it. The batch is
+    read twice, so it should be stored.
     """
     raw, labels = workspace.table("raw_data"), workspace.table("raw_labels")
     dates = distinct_values(batch, "date", "dates")
@@ -46,13 +49,15 @@ def ingest(workspace: Workspace, batch: DataFrame) -> None:
     # Labels are filed under their observation's date. Observations go last: once one is there, its row is done.
     labels.append(absent_from(labels, new).select(*KEY, "target", "date"))
     ensure_feature_schema(workspace)
-    workspace.features.merge(scale_measurements(new), within=dates)
+    workspace.features.merge(scale_measurements(new), mostly_new=True)
     raw.append(new.select("id", "date", "hour", *MEASUREMENTS))
 
 
-def ingest_arrivals(workspace: Workspace) -> None:
-    """Ingest everything in the table ``arrivals``."""
-    ingest(workspace, key_arrivals(workspace.read("arrivals")))
+def ingest_arrivals(workspace: Workspace, arrivals: DataFrame | None = None) -> DataFrame:
+    """Ingest delivered readings, by default all of the table ``arrivals``, and return them with their keys."""
+    batch = materialize(key_arrivals(workspace.read("arrivals") if arrivals is None else arrivals), "arrivals")
+    ingest(workspace, batch)
+    return batch
 
 
 def ingest_synthetic_batch(workspace: Workspace, run_time: dt.datetime | None = None) -> DataFrame:
@@ -72,11 +77,14 @@ def ingest_synthetic_batch(workspace: Workspace, run_time: dt.datetime | None =
     return batch
 
 
-def stored_rows(workspace: Workspace, keys: DataFrame) -> DataFrame:
-    """What the raw, label and feature tables hold under some keys, side by side after the keys' other columns."""
+def stored_rows(workspace: Workspace, batch: DataFrame, *also_keep: str) -> DataFrame:
+    """What the raw, label and feature tables hold for an ingested batch, side by side. Only its dates are read."""
+    dates = distinct_values(batch, "date", "dates")
+    raw, labels, features = (workspace.table(name).read_partitions(dates) for name in INGESTED_TABLES)
     joined = (
-        keys.join(workspace.read("raw_data"), [*KEY])
-        .join(workspace.read("raw_labels").select(*KEY, "target"), [*KEY])
-        .join(workspace.features.read().select(*KEY, *FEATURES), [*KEY])
+        batch.select(*KEY, *also_keep)
+        .join(raw, [*KEY])
+        .join(labels.select(*KEY, "target"), [*KEY])
+        .join(features.select(*KEY, *FEATURES), [*KEY])
     )
-    return joined.select(*keys.drop(*KEY).columns, "id", "date", "hour", "target", *MEASUREMENTS, *FEATURES)
+    return joined.select(*also_keep, "id", "date", "hour", "target", *MEASUREMENTS, *FEATURES)

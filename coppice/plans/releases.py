@@ -4,6 +4,8 @@ same name goes on from where it stopped.
 
 import datetime as dt
 from dataclasses import asdict, dataclass, replace
+from functools import partial
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -14,12 +16,12 @@ from coppice.functions.dates import in_range
 from coppice.models.growing import NoTrainingRows
 from coppice.operators.versions import PRODUCTION, STAGING, UNSTAGED
 from coppice.plans.inference import MONITORING_TABLE, run_inference
-from coppice.plans.ingestion import ingest, key_arrivals
+from coppice.plans.ingestion import ingest_arrivals
 from coppice.plans.training import train_model
 from coppice.plans.validation import validate_model
 from coppice.stores.journal import Journal
 from coppice.stores.registry import ModelVersion
-from coppice.support.bounded import distinct_values, small_frame
+from coppice.support.bounded import collect_bounded, small_frame
 from coppice.support.scratch import scratch_scope
 from coppice.workspace import Workspace
 
@@ -94,11 +96,11 @@ class Release:
         self.journal.once("promote", move)
         return chosen
 
-    def score(self, model: ModelVersion | None = None) -> dict:
+    def score(self, version: int | None = None) -> dict:
         """Score and monitor the newest day, by default with the configured scoring model."""
 
         def work() -> dict:
-            n_scored = run_inference(self.workspace, model).where(F.isnotnull("prediction")).count()
+            n_scored = run_inference(self.workspace, version).where(F.isnotnull("prediction")).count()
             report = self.workspace.read(MONITORING_TABLE).drop("metrics").first()
             return {
                 "scored_version": report.version,
@@ -121,7 +123,7 @@ def train_and_validate(workspace: Workspace, name: str) -> dict:
 def release_to_staging(workspace: Workspace, name: str) -> dict:
     """Train and validate, then score and monitor the newest day with the new version, passed or not."""
     outcome = train_and_validate(workspace, name)
-    return outcome | Release(workspace, name).score(workspace.registry.of_run(outcome["run_id"]))
+    return outcome | Release(workspace, name).score(outcome["trained_version"])
 
 
 def release_to_production(workspace: Workspace, name: str) -> dict | None:
@@ -135,19 +137,23 @@ def run_lifecycle(workspace: Workspace, period_days: int = 7) -> DataFrame:
     """Ingest, retrain, validate, promote, score and monitor, for every period in which rows arrived.
 
     A period sees no observation dated after it. Returns one row per period, also for those that an
-    earlier run had finished.
+    earlier run had finished. The last period is still open, so its cycle is run anew whenever more rows have arrived.
+    Once a later period has begun, it gets one final cycle if need be; rows that come later still are only ingested.
     """
     arrivals = workspace.read("arrivals")
     day = F.col("arrived_at").cast("date")
     period_start = F.date_sub(day, F.pmod(F.datediff(day, F.lit(FIRST_MONDAY)), period_days))
     columns = StructType.fromDDL(CYCLE_SCHEMA).names
     rows = []
-    for start in distinct_values(arrivals, period_start, "periods"):
-        end = start + dt.timedelta(days=period_days)
-        release = Release(replace(workspace, until=end), f"cycle-{start}-{period_days}d")
-        outcome = _run_cycle(release, key_arrivals(arrivals.where(in_range(day, start, end))))
+    sizes = dict(sorted(collect_bounded(arrivals.groupBy(period_start).agg(F.count_distinct("arrival_id")), "periods")))
+    for start, n_so_far in zip(sizes, accumulate(sizes.values())):
+        end, name = start + dt.timedelta(days=period_days), f"cycle-{start}-{period_days}d"
+        if start < max(sizes):
+            n_so_far = Release(workspace, name).journal.once("close", partial(int, n_so_far))
+        release = Release(replace(workspace, until=end), f"{name}/after-{n_so_far}-arrivals")
+        outcome = _run_cycle(release, arrivals.where(in_range(day, start, end)))
         scored_date = outcome["scored_date"] and dt.date.fromisoformat(outcome["scored_date"])
-        outcome |= {"period_start": start, "scored_date": scored_date}
+        outcome |= {"period_start": start, "n_arrivals": sizes[start], "scored_date": scored_date}
         rows.append([outcome.get(column) for column in columns])
     return small_frame(workspace.spark, rows, CYCLE_SCHEMA)
 
@@ -155,7 +161,7 @@ def run_lifecycle(workspace: Workspace, period_days: int = 7) -> DataFrame:
 def _run_cycle(release: Release, batch: DataFrame) -> dict:
     # Ingestion passes over what it already has, so it also picks up rows that came after the period closed.
     with scratch_scope(batch.sparkSession):
-        ingest(release.workspace, batch)
+        ingest_arrivals(release.workspace, batch)
 
     def retrain() -> dict:
         try:
@@ -167,4 +173,4 @@ def _run_cycle(release: Release, batch: DataFrame) -> dict:
         promoted = release.promote(model) if outcome["stage"] == STAGING else None
         return outcome | {"promoted_version": promoted and promoted.version}
 
-    return {"n_arrivals": batch.count()} | release.journal.once("retrain", retrain) | release.score()
+    return release.journal.once("retrain", retrain) | release.score()

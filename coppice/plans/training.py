@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coppice.models.custom import PythonModel
 from coppice.models.forest import Forest
 from coppice.models.growing import ForestSettings
 from coppice.models.scoring import predict
@@ -23,7 +24,7 @@ from coppice.operators.splits import holdout_split, two_way_split
 from coppice.plans.datasets import write_parts
 from coppice.schemas import FEATURES, MEASUREMENTS
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
-from coppice.stores.forests import ModelCard
+from coppice.stores.models import ModelCard
 from coppice.stores.registry import ModelVersion
 from coppice.support.bounded import collect_bounded
 from coppice.support.scratch import materialize
@@ -72,7 +73,16 @@ def split_history(workspace: Workspace) -> None:
 
 def save_forest(workspace: Workspace, forest: Forest, trained_on: DataFrame) -> str:
     """Store a forest with its signature and its feature lookups, and return its source."""
-    return workspace.forests.save(forest, ModelCard(signature_of(trained_on, FEATURES), [SCALED_FEATURES]))
+    return workspace.models.save(forest, ModelCard(signature_of(trained_on, FEATURES), [SCALED_FEATURES]))
+
+
+def register_python_model(workspace: Workspace, model: PythonModel) -> ModelVersion:
+    """Register a user's own model of the features as the next version, to be gated and scored like a forest."""
+    config, run_id, signature = workspace.config, uuid4().hex, signature_of(workspace.features.read(), FEATURES)
+    source = workspace.models.save_python(model, ModelCard(signature, [SCALED_FEATURES]))
+    tags = {tag("type"): "imported model", tag("branch"): config.branch, tag("model_name"): config.model_name}
+    workspace.runs.log(run_id, tags | {artifact("model"): source})
+    return workspace.registry.register(config.model_name, run_id, source, signature)
 
 
 def _train(workspace: Workspace, split: Callable[[DataFrame], DataFrame], run_id: str | None = None) -> TrainingRun:
@@ -120,8 +130,8 @@ def _keep_data(workspace: Workspace, train: DataFrame, test: DataFrame, feature_
         "fs_table_version": feature_version,
         "train_dataset_path": config.train_dataset,
         "test_dataset_path": config.test_dataset,
-        "raw_data_path": workspace.path("raw_data"),
-        "raw_labels_path": workspace.path("raw_labels"),
+        "raw_data_path": workspace.table("raw_data").location(),
+        "raw_labels_path": workspace.table("raw_labels").location(),
     }
 
 
@@ -130,12 +140,14 @@ def _keyed_history(workspace: Workspace, feature_version: int | None = None) ->
 
     The pairs are stored before the newest day is looked for, so observations and labels are joined only once.
     """
+    data = workspace.labelled()
     pairs = build_training_set(
-        workspace.labelled().pairs(),
+        data.pairs(),
         [SCALED_FEATURES],
         lambda name: workspace.table(name).read(feature_version),
         label=PROBLEM.label,
         exclude=MEASUREMENTS,
+        hot=data.hot,
     )
     pairs = with_row_keys(pairs)
     return pairs.where(~is_on_newest_date(pairs)).drop("date")

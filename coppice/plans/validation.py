@@ -62,7 +62,7 @@ def current_test_set(workspace: Workspace) -> DataFrame:
 
 def evaluate(workspace: Workspace, run_id: str | None, source: str | None, test: DataFrame) -> Evaluation | None:
     """Test a stored forest and keep its confusion matrix under its run; ``None`` without trees or usable rows."""
-    scored = workspace.forests.predict(test.where(PROBLEM.is_usable()), source)
+    scored = workspace.models.predict(test.where(PROBLEM.is_usable()), source)
     counts = collect_bounded(metrics.confusion_counts(scored, PROBLEM), "cells")
     if not any(cell.n for cell in counts):
         return None

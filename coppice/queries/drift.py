@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coppice.operators import drift, snapshots
 from coppice.operators.labelling import is_on_newest_date
+from coppice.operators.skew import NONE_HOT
 from coppice.operators.versions import PRODUCTION, VERSION_KEY, highest_in_stage, with_stages
 from coppice.plans.inference import report_drift, scoring_model, training_snapshot
 from coppice.queries.inputs import labelled, read, with_stored_features
@@ -17,7 +18,7 @@ MONITORED_TABLES = ("feature_store", "model_versions", "run_log", "dataset_snaps
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, the Kolmogorov-Smirnov test of the newest labelled day against labelled history."""
-    pairs = with_stored_features(labelled(spark, data_dir).pair_counts(), data_dir)
+    pairs = with_stored_features(labelled(spark, data_dir).pair_counts(), data_dir, hot=NONE_HOT)
     pairs = materialize(pairs.select("date", *FEATURES, "n_pairs"), "pairs")
     return drift.ks_test(drift.split_sides(pairs, is_on_newest_date(pairs), weight="n_pairs"), FEATURES)
 

@@ -71,6 +71,16 @@ def feature_range_refresh(
     return changes.withColumn("refreshed", F.col("action") != "kept").drop("action")
 
 
+def current_feature_view(
+    spark: SparkSession, data_dir: str, start: dt.date | None = REFRESH_START, end: dt.date | None = REFRESH_END
+) -> DataFrame:
+    """What a SQL user reads under the feature table's name, if a date range is merged in after it was published."""
+    workspace = Workspace.trial(spark, data_dir, "raw_data", "feature_store")
+    jobs.publish_feature_view(workspace)
+    jobs.refresh_features(workspace, start, end)
+    return spark.table(workspace.features.view)
+
+
 def feature_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of the feature table after merging in the observations week by week."""
     workspace = Workspace.trial(spark, data_dir, "raw_data", "feature_store")

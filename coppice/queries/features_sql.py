@@ -63,6 +63,8 @@ SELECT * EXCLUDE (action), action <> 'kept' AS refreshed
 FROM ({_merged("date >= '2024-03-04' AND date < '2024-03-11'")})
 """
 
+REFRESHED_FEATURES = f"SELECT * EXCLUDE (refreshed) FROM ({FEATURE_RANGE_REFRESH})"
+
 FEATURE_TABLE_HISTORY = """
 WITH weekly_keys AS (
     SELECT DISTINCT id, hour, date_trunc('week', date)::DATE AS week_start

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.plans.ingestion import key_arrivals, stored_rows
 from coppice.queries.inputs import table
-from coppice.schemas import KEY
 from coppice.streaming import jobs
 from coppice.streaming.feeds import replay
 from coppice.workspace import Workspace
@@ -14,7 +13,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw, label and feature tables side by side, after streaming all arrivals into empty ones."""
     workspace, arrivals = Workspace.trial(spark, data_dir), table(spark, data_dir, "arrivals")
     jobs.ingest_new_arrivals(workspace, replay(arrivals))
-    return stored_rows(workspace, key_arrivals(arrivals.read()).select("arrival_id", *KEY))
+    return stored_rows(workspace, key_arrivals(arrivals.read()), "arrival_id")
 
 
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:

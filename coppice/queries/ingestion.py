@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.functions.dates import epoch_seconds, month_tag
 from coppice.operators.batches import stamp
-from coppice.plans.ingestion import ingest_arrivals, ingest_synthetic_batch, key_arrivals, stored_rows
+from coppice.plans.ingestion import INGESTED_TABLES, ingest_arrivals, ingest_synthetic_batch, key_arrivals, stored_rows
 from coppice.queries.inputs import read
-from coppice.schemas import KEY, MEASUREMENTS
+from coppice.schemas import MEASUREMENTS
 from coppice.workspace import Workspace
 
-INGESTED_TABLES = ("raw_data", "raw_labels", "feature_store")
-
 
 def stamp_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered reading's date, hour, month tag and epoch seconds."""
@@ -29,8 +27,7 @@ def assign_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered reading as read back from the raw, label and feature tables after ingestion."""
     workspace = Workspace.trial(spark, data_dir, "arrivals", *INGESTED_TABLES)
-    ingest_arrivals(workspace)
-    return stored_rows(workspace, key_arrivals(workspace.read("arrivals")).select("arrival_id", *KEY))
+    return stored_rows(workspace, ingest_arrivals(workspace), "arrival_id")
 
 
 def synthesize_and_ingest_job(
@@ -38,4 +35,4 @@ def synthesize_and_ingest_job(
 ) -> DataFrame:
     """A batch drawn from the species' learned distributions, as read back after ingestion."""
     workspace = Workspace.trial(spark, data_dir, "specimens", *INGESTED_TABLES)
-    return stored_rows(workspace, ingest_synthetic_batch(workspace, run_time).select(*KEY))
+    return stored_rows(workspace, ingest_synthetic_batch(workspace, run_time))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators.labelling import LabelledData
 from coppice.operators.lookups import look_up
+from coppice.operators.skew import Lanes
 from coppice.schemas import KEY, SCHEMAS
 from coppice.sources.tables import Table
-from coppice.support.session import with_defaults
 from coppice.workspace import SCALED_FEATURES
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> Table:
-    return Table(with_defaults(spark), f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    return Table(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,5 +24,7 @@ def labelled(spark: SparkSession, data_dir: str) -> LabelledData:
     return LabelledData(read(spark, data_dir, "raw_data"), read(spark, data_dir, "raw_labels"), KEY, "target")
 
 
-def with_stored_features(rows: DataFrame, data_dir: str, found: str | None = None) -> DataFrame:
-    return look_up(rows, [SCALED_FEATURES], partial(read, rows.sparkSession, data_dir), found)
+def with_stored_features(
+    rows: DataFrame, data_dir: str, found: str | None = None, hot: Lanes | None = None
+) -> DataFrame:
+    return look_up(rows, [SCALED_FEATURES], partial(read, rows.sparkSession, data_dir), found, hot)

@@ -41,9 +41,9 @@ def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled history as features and target only."""
-    history = labelled(spark, data_dir).history().pairs()
+    history, read_table = labelled(spark, data_dir).history(), partial(read, spark, data_dir)
     exclude = [*KEY, "date", *MEASUREMENTS]
-    return build_training_set(history, [SCALED_FEATURES], partial(read, spark, data_dir), PROBLEM.label, exclude)
+    return build_training_set(history.pairs(), [SCALED_FEATURES], read_table, PROBLEM.label, exclude, history.hot)
 
 
 def label_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

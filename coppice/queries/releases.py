@@ -55,6 +55,6 @@ def production_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def full_lifecycle_job(spark: SparkSession, data_dir: str, period_days: int = 28) -> DataFrame:
-    """Run the whole cycle for each period in which readings arrived, and give one row per period."""
-    return releases.run_lifecycle(Workspace.trial(spark, data_dir, "arrivals", *RELEASE_TABLES), period_days)
+def full_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole cycle for each week in which readings arrived, and give one row per week."""
+    return releases.run_lifecycle(Workspace.trial(spark, data_dir, "arrivals", *RELEASE_TABLES))

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from coppice.models.custom import predict_with_python_model, save_python_model
 from coppice.operators.signatures import check_signatures
+from coppice.operators.skew import NONE_HOT
 from coppice.operators.versions import PRODUCTION, VERSION_KEY, highest_versions
 from coppice.plans.backtests import backtest_production, compare_staging_with_production
 from coppice.plans.inference import run_inference, score_all_observations, scoring_model
+from coppice.plans.training import register_python_model
+from coppice.plans.validation import current_test_set, validate_model
 from coppice.queries.inputs import read, with_stored_features
 from coppice.schemas import FEATURES, KEY
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
+from coppice.support.bounded import scalar
 from coppice.support.scratch import scratch_path
 from coppice.workspace import Workspace
 
@@ -28,7 +32,7 @@ def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's class probabilities and species for every stored feature row."""
     workspace = Workspace.trial(spark, data_dir, *SCORING_TABLES)
     model = scoring_model(workspace)
-    return workspace.forests.predict(workspace.features.read(), model and model.source).select(
+    return workspace.models.predict(workspace.features.read(), model and model.source).select(
         *KEY,
         *(F.col("probability")[class_id].alias(f"p{class_id}") for class_id in PROBLEM.class_ids),
         "prediction",
@@ -42,6 +46,18 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_all_observations(workspace, stage=PRODUCTION)
 
 
+def score_with_version(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Every observation as scored by a version chosen by number: by default the last but one, as after a rollback.
+
+    If the model has only one version, that scores.
+    """
+    workspace = Workspace.trial(spark, data_dir, "raw_data", *SCORING_TABLES)
+    if version is None:
+        own = workspace.read("model_versions").where(F.col("name") == workspace.config.model_name)
+        version = scalar(own.orderBy(F.desc("version")).limit(2), F.min("version"))
+    return score_all_observations(workspace, version=version)
+
+
 def inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run inference with drift monitoring, and give the newest labelled day's stored scores."""
     tables = ("raw_data", "raw_labels", "run_log", "dataset_snapshots", *SCORING_TABLES)
@@ -66,8 +82,23 @@ def custom_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_with_python_model(read(spark, data_dir, "dataset_snapshots"), path, FEATURES)
 
 
+def custom_model_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register a user's Python model, hold it to the accuracy gate, and give every observation as it scores them."""
+    workspace = Workspace.trial(spark, data_dir, "raw_data", "dataset_snapshots", "feature_store", "model_versions")
+    model = register_python_model(workspace, petal_length_rule)
+    verdict = validate_model(workspace, model, current_test_set(workspace))
+    return score_all_observations(workspace, version=model.version).select(
+        *KEY,
+        "date",
+        "version",
+        F.lit(verdict and verdict.evaluation.accuracy).cast("double").alias("test_accuracy"),
+        F.lit(workspace.registry.stage_of(model)).alias("stage"),
+        "prediction",
+    )
+
+
 def signature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether today's scoring input fits each input that each model's latest version recorded."""
     versions = highest_versions(read(spark, data_dir, "model_versions").select(*VERSION_KEY, "signature"))
-    inputs = with_stored_features(read(spark, data_dir, "raw_data").groupBy(*KEY).count(), data_dir)
+    inputs = with_stored_features(read(spark, data_dir, "raw_data").groupBy(*KEY).count(), data_dir, hot=NONE_HOT)
     return check_signatures(versions, inputs.select(*FEATURES, "count"), weight="count")

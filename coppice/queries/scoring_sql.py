@@ -23,6 +23,13 @@ WITH RECURSIVE {STAGED}, {model(stage="Production")}, {scored("raw_data")}
 SELECT id, hour, date, {MEASUREMENTS}, {FEATURES}, version, prediction FROM scored
 """
 
+SCORED_BY_PREVIOUS_VERSION = f"""
+WITH RECURSIVE model AS (
+    FROM (FROM model_versions WHERE name = 'species_forest' ORDER BY version DESC LIMIT 2) ORDER BY version LIMIT 1
+), {scored("raw_data")}
+SELECT id, hour, date, {MEASUREMENTS}, {FEATURES}, version, prediction FROM scored
+"""
+
 SCORED_NEWEST_DAY = f"""
 WITH RECURSIVE {PAIRS}, {model()}, {scored("(SELECT * FROM pairs WHERE is_latest)")}
 SELECT id, hour, date, {MEASUREMENTS}, {FEATURES}, version, prediction FROM scored
@@ -54,11 +61,18 @@ FROM scored
 GROUP BY date
 """
 
-CUSTOM_MODEL_SCORING = f"""
-SELECT *,
-    CASE WHEN {FINITE_FEATURES}
-        THEN CASE WHEN pl_norm < 6.6 THEN 0 WHEN pl_norm < 10.6 THEN 1 ELSE 2 END END::DOUBLE AS prediction
-FROM dataset_snapshots
+PETAL_LENGTH_RULE = f"""CASE WHEN {FINITE_FEATURES}
+    THEN CASE WHEN pl_norm < 6.6 THEN 0 WHEN pl_norm < 10.6 THEN 1 ELSE 2 END END::DOUBLE"""
+
+CUSTOM_MODEL_SCORING = f"SELECT *, {PETAL_LENGTH_RULE} AS prediction FROM dataset_snapshots"
+
+CUSTOM_MODEL_RELEASE = f"""
+WITH {STORED_FEATURES}, {model()},
+test_set AS (FROM dataset_snapshots WHERE path = 'prod/test_dataset' QUALIFY version = max(version) OVER ()),
+gate AS (SELECT avg(({PETAL_LENGTH_RULE} = target)::INT) AS test_accuracy FROM test_set WHERE target IN (0, 1, 2))
+SELECT id, hour, date, coalesce((SELECT version FROM model), 0) + 1 AS version, test_accuracy,
+    if(test_accuracy >= 0.8, 'Staging', 'None') AS stage, {PETAL_LENGTH_RULE} AS prediction
+FROM raw_data LEFT JOIN stored_features USING (id, hour), gate
 """
 
 SIGNATURE_CHECK = f"""

@@ -1,7 +1,5 @@
 """Training and tuning forests."""
 
-from dataclasses import asdict, astuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,21 +18,25 @@ HISTORY_TABLES = ("raw_data", "raw_labels", "feature_store")
 SETTINGS_COLUMNS = "criterion string, max_depth int, n_estimators int"
 
 
+def _tuned(settings: ForestSettings) -> dict:
+    return {name: getattr(settings, name) for name in ("criterion", "max_depth", "n_estimators")}
+
+
 def _current_training_set(spark: SparkSession, data_dir: str) -> tuple[Workspace, DataFrame]:
     workspace = Workspace.trial(spark, data_dir, "dataset_snapshots")
     return workspace, training_rows(workspace.snapshots.latest(workspace.config.train_dataset), PROBLEM)
 
 
 def _predict_current_test_set(workspace: Workspace, source: str) -> DataFrame:
-    return workspace.forests.predict(current_test_set(workspace).where(PROBLEM.is_usable()), source)
+    return workspace.models.predict(current_test_set(workspace).where(PROBLEM.is_usable()), source)
 
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run training, and give every usable pair with its split and the registered model's prediction."""
     workspace = Workspace.trial(spark, data_dir, *HISTORY_TABLES, "model_versions")
     run = train_model(workspace)
-    scored = workspace.forests.predict(run.rows, run.model.source).drop("probability")
-    settings = {name: F.lit(value) for name, value in asdict(run.settings).items()}
+    scored = workspace.models.predict(run.rows, run.model.source).drop("probability")
+    settings = {name: F.lit(value) for name, value in _tuned(run.settings).items()}
     return scored.withColumns({**settings, "version": F.lit(run.model.version).cast("bigint")})
 
 
@@ -44,7 +46,7 @@ def holdout_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     n_train, n_test, cv_accuracy, test_accuracy = map(run.metrics.get, ("n_train", "n_test", "cv_accuracy", "accuracy"))
     return small_frame(
         spark,
-        [(n_train, n_test, *astuple(run.settings), cv_accuracy, test_accuracy)],
+        [(n_train, n_test, *_tuned(run.settings).values(), cv_accuracy, test_accuracy)],
         f"n_train bigint, n_test bigint, {SETTINGS_COLUMNS}, cv_accuracy double, test_accuracy double",
     )
 
@@ -84,9 +86,10 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     config = workspace.config
     search = search_grid(rows, PROBLEM, config.grid, config.n_folds, config.model_seed)
     save_forest(workspace, search.forests[search.best], rows)
+    trials = enumerate(zip(search.candidates, search.fold_accuracies, search.mean_accuracies))
     results = [
-        (i, *astuple(settings), search.n_rows, search.fold_accuracies[i], search.mean_accuracies[i], i == search.best)
-        for i, settings in enumerate(search.candidates)
+        (i, *_tuned(settings).values(), search.n_rows, accuracies, mean, i == search.best)
+        for i, (settings, accuracies, mean) in trials
     ]
     scores = "n_rows bigint, fold_accuracies array<double>, mean_accuracy double, is_best boolean"
     return small_frame(spark, results, f"candidate int, {SETTINGS_COLUMNS}, {scores}")

@@ -3,8 +3,10 @@
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from coppice.sources.tables import partitioned_writer
+from coppice.sources.versioned import VersionedTable
 from coppice.support import files
 
 
@@ -30,3 +32,21 @@ def publish(df: DataFrame, name: str, partition_by: str | None = None) -> DataFr
     if not df.sparkSession.catalog.tableExists(name):
         partitioned_writer(df, partition_by).saveAsTable(name, format="parquet")
     return df.sparkSession.table(name)
+
+
+def point_view(name: str, table: VersionedTable, columns: StructType) -> None:
+    """Create or replace the view ``schema.view``, which reads the files of a table's latest version where they lie."""
+    spark, version = table.spark, table.describe()
+    sources = [f"parquet.`{files.qualified(spark, version.base)}`"] if version.base else []
+    if version.folders:
+        root, folders = files.qualified(spark, table.path), ",".join(version.folders)
+        sources.append(f"parquet.`{root}/{{{folders}}}` WITH (basePath = {root!r}, mergeSchema = true)")
+    selects = (_select(spark, columns, source) for source in sources or ["(SELECT 0 LIMIT 0)"])
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
+
+
+def _select(spark: SparkSession, columns: StructType, source: str) -> str:
+    """SQL for some columns of a source, with nulls for those that it lacks."""
+    present = {name: f"`{name}`" for name in spark.sql(f"SELECT * FROM {source}").columns}
+    values = (f"CAST({present.get(c.name, 'NULL')} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in columns)
+    return f"SELECT {', '.join(values)} FROM {source}"

@@ -1,25 +1,32 @@
 """Feature tables: versioned tables with a primary key, changed by merging."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.operators.features import FeatureFunction
 from coppice.operators.keys import require_primary_key, screen_primary_key, upsert
+from coppice.operators.narrowing import narrowed
+from coppice.sources.catalog import point_view
 from coppice.sources.versioned import VersionedTable
 from coppice.support.bounded import distinct_values
+from coppice.support.scratch import materialize, scratch_scope
 
 # Each row records the version that last wrote it, and whether that inserted or updated it.
 _AUDIT_COLUMNS = {"_written_in": "bigint", "_action": "string"}
 
 
 class FeatureTable:
-    """One row per key. Columns whose names start with an underscore are bookkeeping and are not read back."""
+    """One row per key. Columns whose names start with an underscore are bookkeeping and are not read back.
 
-    def __init__(self, storage: VersionedTable, keys: Sequence[str], description: str = ""):
-        self.keys = list(keys)
+    ``view`` is the name under which the table can be published in the catalog.
+    """
+
+    def __init__(self, storage: VersionedTable, keys: Sequence[str], description: str = "", view: str | None = None):
+        self.keys, self.view = list(keys), view
         self.storage = replace(storage, properties={"primary_key": self.keys, "description": description})
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -34,6 +41,11 @@ class FeatureTable:
         action = F.when(was_written, F.coalesce("_action", F.lit("inserted"))).otherwise("kept")
         return rows.select(*_visible(rows), action.alias("action"))
 
+    def publish(self) -> DataFrame:
+        """Give SQL users the table under the name ``view``, without copying it. Every merge moves the name along."""
+        point_view(self.view, self.storage, self.read().schema)
+        return self.storage.spark.table(self.view)
+
     def rejected(self) -> VersionedTable:
         """Where the rows go that ``create`` refuses."""
         return VersionedTable(self.storage.spark, f"{self.storage.path}_rejected")
@@ -51,37 +63,38 @@ class FeatureTable:
         return True
 
     def merge(
-        self,
-        updates: DataFrame,
-        sequence_by: str | None = None,
-        within: Collection | None = None,
-        token: str | None = None,
+        self, updates: DataFrame, sequence_by: str | None = None, mostly_new: bool = False, token: str | None = None
     ) -> int:
         """Update matching keys and insert the others as the next version, creating the table if need be.
 
-        Only the partitions that hold an updated key are written again. ``within`` names the only
-        partitions in which the keys can already be, if the caller knows; no others are read then. With
-        ``sequence_by``, an update applies only if that column is greater than the stored row's.
+        The keys are looked for under every date, but only the partitions that hold one are shuffled and written again.
+        An adopted table is not stored by partition yet, so it is rewritten without looking, unless the keys are said to
+        be ``mostly_new``. With ``sequence_by``, an update applies only if that column is greater than the stored row's.
         """
-        latest = self.storage.latest_version()
+        spark, latest = self.storage.spark, self.storage.latest_version()
         checked = require_primary_key(updates, self.keys)
-        if latest is None:
-            return self.storage.overwrite(checked, token)
 
-        def apply(stored: DataFrame) -> DataFrame:
-            stamped = checked.withColumn("_written_in", F.lit(latest + 1).cast("bigint"))
+        def apply(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+            stamped = incoming.withColumn("_written_in", F.lit(latest + 1).cast("bigint"))
             merged = upsert(_with_audit_columns(stored), stamped, self.keys, sequence_by)
             last_action = F.when(F.col("action") == "kept", F.col("_action")).otherwise(F.col("action"))
             return merged.withColumn("_action", last_action).drop("action")
 
-        if within is None and self.storage.describe(latest).base:
-            # An adopted table is not stored by partition yet, so there is no point in looking for the ones to keep.
-            return self.storage.overwrite(apply(self.storage.read()), token)
-        return self.storage.rewrite(self._partitions_holding(updates, within), apply, token)
-
-    def _partitions_holding(self, updates: DataFrame, within: Collection | None) -> list:
-        stored = self.storage.read() if within is None else self.storage.read_partitions(within)
-        matched = stored.join(updates, self.keys, "semi")
+        if latest is None:
+            version = self.storage.overwrite(checked, token)
+        elif self.storage.describe(latest).base and not mostly_new:
+            version = self.storage.overwrite(apply(checked, self.storage.read(latest)), token)
+        else:
+            with scratch_scope(spark):
+                checked = materialize(checked, "updates")
+                partitions = self._partitions_holding(checked, latest)
+                version = self.storage.rewrite(partitions, partial(apply, checked), token)
+        if self.view and spark.catalog.tableExists(self.view):
+            self.publish()
+        return version
+
+    def _partitions_holding(self, updates: DataFrame, version: int) -> list:
+        matched = narrowed(self.storage.read(version), updates, self.keys).join(updates, self.keys, "semi")
         return distinct_values(matched, self.storage.partition_by or F.lit(0), "partitions")
 
 

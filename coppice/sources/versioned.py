@@ -67,15 +67,20 @@ class VersionedTable:
     properties: dict = field(default_factory=dict)
 
     def versions(self) -> list[int]:
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        written = {int(name.removesuffix(".json")) for name in names}
-        return sorted(written | {0} if self.base else written)
+        latest = self.latest_version()
+        return [] if latest is None else list(range(latest + 1))
 
     def latest_version(self) -> int | None:
-        return max(self.versions(), default=None)
+        # An adopted table's version 0 has no file, and a reader may not know that the table was adopted.
+        latest = files.last_number(self.spark, f"{self.path}/_versions", ".json", first=1)
+        return latest if latest or self.base or files.exists(self.spark, self._version_file(0)) else None
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self.latest_version() is not None
+
+    def location(self) -> str:
+        """Where ``read_location`` finds the latest rows: the adopted table until the first write, then this one."""
+        return self.base if self.base and self.latest_version() == 0 else self.path
 
     def describe(self, version: int | None = None) -> Version:
         number = self.latest_version() if version is None else version
@@ -187,3 +192,9 @@ class VersionedTable:
         )
         files.write_json(self.spark, self._version_file(number), asdict(version))
         return number
+
+
+def read_location(spark: SparkSession, location: str) -> DataFrame:
+    """The rows at a location that a run has logged: a versioned table's latest, or those of a plain Parquet table."""
+    table = VersionedTable(spark, location)
+    return table.read() if table.exists() else spark.read.parquet(location)

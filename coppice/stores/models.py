@@ -1,17 +1,19 @@
-"""Stored forests: their trees in one table, and for each a card with its signature and feature lookups."""
+"""Stored models: the trees of all forests in one table, users' own models as files, and a card for each."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coppice.models.custom import PythonModel, predict_with_python_model, save_python_model
 from coppice.models.forest import Forest
 from coppice.models.scoring import predict_stored
 from coppice.operators.lookups import FeatureLookup, FeatureReader, look_up
 from coppice.operators.signatures import Signature, require_signature
+from coppice.operators.skew import Lanes
 from coppice.problem import Problem
 from coppice.sources.versioned import VersionedTable
 from coppice.support import files
@@ -24,11 +26,13 @@ class ModelCard:
 
     signature: Signature
     lookups: Sequence[FeatureLookup]
+    # The file of a model that is not a forest.
+    python_model: str | None = None
 
 
 @dataclass(frozen=True)
-class ForestStore:
-    """Forests by their ``source``. One that was imported without a card gets the default lookups."""
+class ModelStore:
+    """Models by their ``source``. A forest that was imported without a card gets the default lookups."""
 
     trees: VersionedTable
     card_folder: str
@@ -37,30 +41,46 @@ class ForestStore:
 
     def save(self, forest: Forest, card: ModelCard) -> str:
         """Store a forest under a new source, and return that."""
-        spark, source = self.trees.spark, f"artifacts/{uuid4().hex}/model"
-        files.write_json(spark, self._card_path(source), asdict(card))
+        spark, source = self.trees.spark, self._new_source(card)
         first_id = (scalar(self.trees.read(), F.max("tree_id")) or 0) + 1
         trees = enumerate(forest.to_stored(self.problem.features), first_id)
         rows = small_frame(spark, [(tree_id, source, nodes) for tree_id, nodes in trees], self.trees.schema)
         self.trees.append(rows.coalesce(1))
         return source
 
+    def save_python(self, model: PythonModel, card: ModelCard) -> str:
+        """Store a user's own model, which takes the inputs of the card's signature, and return its new source."""
+        path = save_python_model(self.trees.spark, model, self.card_folder)
+        return self._new_source(replace(card, python_model=path))
+
     def card(self, source: str | None) -> ModelCard:
         if source is None or not files.exists(self.trees.spark, self._card_path(source)):
             return ModelCard([(feature, "double") for feature in self.problem.features], self.default_lookups)
         card = files.read_json(self.trees.spark, self._card_path(source))
         lookups = [FeatureLookup(**lookup) for lookup in card["lookups"]]
-        return ModelCard([tuple(entry) for entry in card["signature"]], lookups)
+        return ModelCard([tuple(entry) for entry in card["signature"]], lookups, card.get("python_model"))
 
     def predict(self, rows: DataFrame, source: str | None) -> DataFrame:
-        """Add ``probability`` and ``prediction`` to rows that have the features; null without such trees."""
-        require_signature(rows, self.card(source).signature)
+        """Add ``probability`` and ``prediction`` to rows that have the features; null without such a model.
+
+        A user's own model gives no probabilities.
+        """
+        card = self.card(source)
+        require_signature(rows, card.signature)
+        if card.python_model:
+            rows = rows.withColumn("probability", F.lit(None).cast("array<double>"))
+            return predict_with_python_model(rows, card.python_model, [feature for feature, _ in card.signature])
         trees = self.trees.read().where(F.col("source") == F.lit(source))
         return predict_stored(rows, trees, F.lit(source), self.problem)
 
-    def score(self, rows: DataFrame, source: str | None, read_table: FeatureReader) -> DataFrame:
+    def score(self, rows: DataFrame, source: str | None, read_table: FeatureReader, hot: Lanes | None) -> DataFrame:
         """Like ``predict``, for rows that have only keys: the model fetches its own features."""
-        return self.predict(look_up(rows, self.card(source).lookups, read_table), source)
+        return self.predict(look_up(rows, self.card(source).lookups, read_table, hot=hot), source)
+
+    def _new_source(self, card: ModelCard) -> str:
+        source = f"artifacts/{uuid4().hex}/model"
+        files.write_json(self.trees.spark, self._card_path(source), asdict(card))
+        return source
 
     def _card_path(self, source: str) -> str:
         return f"{self.card_folder}/{quote(source, safe='')}.json"

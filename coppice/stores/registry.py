@@ -37,6 +37,13 @@ class Registry:
             return _highest(self.versions.read(), F.col("name") == name)
         return _highest(self.staged(name), F.col("stage") == _known(stage))
 
+    def numbered(self, name: str, version: int) -> ModelVersion:
+        """A model's version by its number, whatever its stage."""
+        model = _highest(self.versions.read(), (F.col("name") == name) & (F.col("version") == version))
+        if model is None:
+            raise LookupError(f"The model {name} has no version {version}")
+        return model
+
     def of_run(self, run_id: str) -> ModelVersion | None:
         return _highest(self.versions.read(), F.col("run_id") == run_id)
 

@@ -2,19 +2,23 @@
 
 Rows may be late by any amount, so no watermark could ever release streaming state, and a state store
 would grow as large as the data. These jobs keep none: what they must remember is in the tables that
-they write, where it is stored by column, pruned by date, and joined with hot keys split.
+they write. A batch scans that for its own keys or dates, and shuffles only what it finds.
 """
 
+from uuid import NAMESPACE_OID, uuid5
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import all_present, is_among
-from coppice.operators.drift import ks_test, two_sides
+from coppice.operators.drift import Baseline
 from coppice.operators.keys import greatest_per_key
+from coppice.operators.labelling import LabelledData
 from coppice.operators.lookups import narrowed_to
+from coppice.operators.narrowing import narrowed
 from coppice.plans.features import OBSERVATION_ORDER, scale_measurements
 from coppice.plans.inference import score, scoring_model, training_snapshot
-from coppice.plans.ingestion import ingest, key_arrivals
+from coppice.plans.ingestion import ingest_arrivals
 from coppice.schemas import FEATURES, KEY, MEASUREMENTS, SCHEMAS
 from coppice.sources.versioned import VersionedTable
 from coppice.streaming.feeds import Feed, catch_up
@@ -35,7 +39,7 @@ def _memory(workspace: Workspace, job: str, table: str, partition_by: str | None
 def ingest_new_arrivals(workspace: Workspace, arrivals: Feed) -> None:
     """Ingest delivered readings exactly once, however often or late they come."""
     stream = arrivals.read(workspace.spark, SCHEMAS["arrivals"])
-    catch_up(stream, _checkpoint(workspace, "ingest"), lambda batch, _: ingest(workspace, key_arrivals(batch)))
+    catch_up(stream, _checkpoint(workspace, "ingest"), lambda batch, _: ingest_arrivals(workspace, batch))
 
 
 def merge_new_features(workspace: Workspace, observations: Feed) -> None:
@@ -48,7 +52,7 @@ def merge_new_features(workspace: Workspace, observations: Feed) -> None:
     def merge(batch: DataFrame, token: str) -> None:
         winners = greatest_per_key(batch, KEY, OBSERVATION_ORDER)
         updates = scale_measurements(winners.withColumn("_observed", F.struct(*OBSERVATION_ORDER)), "_observed")
-        workspace.features.merge(materialize(updates, "batch"), sequence_by="_observed", token=token)
+        workspace.features.merge(updates, sequence_by="_observed", token=token)
 
     catch_up(observations.read(workspace.spark, SCHEMAS["raw_data"]), _checkpoint(workspace, "features"), merge)
 
@@ -75,19 +79,20 @@ def pair_new_rows(workspace: Workspace, observations: Feed, labels: Feed) -> Dat
     ]
     pairs = workspace.table("labelled_history")
 
-    def remember(batch: DataFrame, name: str, token: str, hours: list[int]) -> tuple[DataFrame, DataFrame]:
-        """One side's earlier rows of some hours, and its rows in the batch."""
+    def remember(batch: DataFrame, name: str, token: str) -> tuple[DataFrame, DataFrame]:
+        """One side's earlier rows, and its rows in the batch."""
         seen = _memory(workspace, "labels", name)
         version = seen.append(batch.where(F.isnotnull(name)).select(f"{name}.*"), token)
         new = seen.read_added(version)
-        return seen.read(version - 1).where(is_among("hour", hours)) if version else new.limit(0), new
+        return seen.read(version - 1) if version else new.limit(0), new
 
     def pair(batch: DataFrame, token: str) -> None:
-        # The hour is part of the key, and a batch spans few, so most earlier files are skipped by their statistics.
-        hours = distinct_values(batch, F.coalesce("raw_data.hour", "raw_labels.hour"), "hours")
-        (old_rows, new_rows), (old_labels, new_labels) = (remember(batch, name, token, hours) for name in inputs)
-        found = new_rows.join(old_labels.union(new_labels), [*KEY]).union(old_rows.join(new_labels, [*KEY]))
-        pairs.append(found.select(*KEY, "date", *MEASUREMENTS, "target"), token)
+        (old_rows, new_rows), (old_labels, new_labels) = (remember(batch, name, token) for name in inputs)
+        waiting_rows = materialize(narrowed(old_rows, new_labels, KEY), "observations")
+        waiting_labels = materialize(narrowed(old_labels, new_rows, KEY), "labels")
+        sides = ((new_rows, waiting_labels.union(new_labels)), (waiting_rows, new_labels))
+        of_new_rows, of_old_rows = (LabelledData(*side, KEY, "target").pairs() for side in sides)
+        pairs.append(of_new_rows.union(of_old_rows).select(*KEY, "date", *MEASUREMENTS, "target"), token)
 
     catch_up(streams[0].unionByName(streams[1], allowMissingColumns=True), _checkpoint(workspace, "labels"), pair)
     return pairs.read()
@@ -97,15 +102,17 @@ def monitor_new_features(workspace: Workspace, feature_rows: Feed) -> DataFrame:
     """Keep each date's drift tests against the scoring model's training snapshot up to date; return them all.
 
     A batch reads and tests again only the dates that it touches, so a new model applies to a date from its next
-    row on.
+    row on. A model's snapshot is read and prepared only in its first run.
     """
-    baseline = training_snapshot(workspace, scoring_model(workspace))
+    model = scoring_model(workspace)
+    folder = workspace.path(f"streams/drift/baselines/{uuid5(NAMESPACE_OID, repr(model))}")
+    baseline = Baseline.prepared(workspace.spark, folder, FEATURES, lambda: training_snapshot(workspace, model))
     seen, tests = _memory(workspace, "drift", "feature_store", "date"), workspace.table("daily_drift")
 
     def retest(batch: DataFrame, token: str) -> None:
         seen.append(batch, token)
         dates = distinct_values(batch, "date", "dates")
-        fresh = ks_test(two_sides(baseline, seen.read_partitions(dates), FEATURES, ["date"]), FEATURES, ["date"])
+        fresh = baseline.ks_test(seen.read_partitions(dates), ["date"])
         tests.overwrite(tests.read().where(~is_among("date", dates)).unionByName(fresh), token)
 
     stream = feature_rows.read(workspace.spark, SCHEMAS["feature_store"])

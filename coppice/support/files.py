@@ -1,6 +1,8 @@
 """Small metadata files on whatever file system the cluster shares: HDFS, an object store or a mount."""
 
 import json
+from bisect import bisect_left
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -71,3 +73,17 @@ def read_json(spark: SparkSession, path: str):
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def last_number(spark: SparkSession, folder: str, suffix: str, first: int) -> int:
+    """Of files numbered without gaps from ``first``, the last one's number; ``first - 1`` if there are none.
+
+    The folder is never listed: a million files take forty probes.
+    """
+    file_system, location = _locate(spark, folder)
+
+    def is_missing(number: int) -> bool:
+        return not file_system.exists(location.suffix(f"/{number}{suffix}"))
+
+    reach = next(2**power for power in count() if is_missing(first + 2**power - 1))
+    return bisect_left(range(first + reach), True, lo=first + reach // 2, key=is_missing) - 1

@@ -1,10 +1,9 @@
-"""Spark sessions and the settings that the jobs rely on."""
+"""Spark sessions for the command line and for tests. No other code changes the settings of a session."""
 
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    # Observations, labels and features are joined one after the other on the same key. Adaptive execution
-    # splits a hot key in such a chain only if it may add a shuffle between the joins.
+    # Adaptive execution splits a hot key in a chain of joins only if it may add a shuffle between them.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # It goes by compressed size, and the rows of one key compress so well that five times the median hides them.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

@@ -13,15 +13,15 @@ from coppice.operators.lookups import FeatureLookup
 from coppice.schemas import FEATURES, KEY, SCHEMAS, SPECIES_BY_FEATURES
 from coppice.sources.feature_table import FeatureTable
 from coppice.sources.versioned import VersionedTable
-from coppice.stores.forests import ForestStore
+from coppice.stores.models import ModelStore
 from coppice.stores.registry import Registry
 from coppice.stores.run_log import RunLog
 from coppice.stores.snapshots import SnapshotStore
 from coppice.support import files
 from coppice.support.scratch import scratch_path
-from coppice.support.session import with_defaults
 
 SCALED_FEATURES = FeatureLookup("feature_store", FEATURES, KEY)
+FEATURE_VIEW = "current_features"
 PARTITION_COLUMNS = {
     "raw_data": "date",
     "raw_labels": "date",
@@ -41,9 +41,6 @@ class Workspace:
     config: Config
     until: dt.date | None = None
 
-    def __post_init__(self):
-        with_defaults(self.spark)
-
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, environment: str | None = None) -> "Workspace":
         return cls(spark, Config.from_dict(files.read_json(spark, path), environment))
@@ -76,7 +73,8 @@ class Workspace:
 
     @property
     def features(self) -> FeatureTable:
-        return FeatureTable(self.table(SCALED_FEATURES.table), KEY, "Scaled flower measurements")
+        view = f"{self.config.feature_schema}.{FEATURE_VIEW}"
+        return FeatureTable(self.table(SCALED_FEATURES.table), KEY, "Scaled flower measurements", view)
 
     @property
     def snapshots(self) -> SnapshotStore:
@@ -91,5 +89,5 @@ class Workspace:
         return Registry(self.table("model_versions"), self.table("stage_events"))
 
     @property
-    def forests(self) -> ForestStore:
-        return ForestStore(self.table("forest_trees"), self.path("models"), SPECIES_BY_FEATURES, [SCALED_FEATURES])
+    def models(self) -> ModelStore:
+        return ModelStore(self.table("forest_trees"), self.path("models"), SPECIES_BY_FEATURES, [SCALED_FEATURES])

@@ -11,6 +11,7 @@ from coppice.operators.runs import lineage, metric, param, tag, winning_candidat
 from coppice.plans import datasets, inference, ingestion, releases, training, validation
 from coppice.schemas import SCHEMAS
 from coppice.sources.feature_table import FeatureTable
+from coppice.sources.versioned import read_location
 from coppice.support import files
 from tests.building import (
     MODEL,
@@ -21,6 +22,7 @@ from tests.building import (
     arrival,
     day,
     event,
+    feature_row,
     flowers,
     history,
     observation,
@@ -81,6 +83,15 @@ def test_ingestion_that_stops_between_tables_loses_and_doubles_nothing(make_work
     assert raw == labels == features and len(set(raw)) == 7
 
 
+@pytest.mark.parametrize("stored_date", [None, day(20)])
+def test_ingestion_replaces_a_feature_row_that_is_stored_under_another_date(make_workspace, frame, stored_date):
+    workspace = make_workspace({"arrivals": [arrival(1, NOON)]})
+    key = ingestion.key_arrivals(workspace.read("arrivals")).first()
+    workspace.features.merge(frame(SCHEMAS["feature_store"], [feature_row(key.id, stored_date, 9.0, key.hour)]))
+    ingestion.ingest_arrivals(workspace)
+    assert_rows(workspace.features.read(), [feature_row(key.id, day(1), 2.0, key.hour)])
+
+
 def test_each_run_time_draws_its_own_synthetic_batch_once(make_workspace):
     specimens = [(i, *flower) for i, flower in enumerate(flowers(29))]
     workspace = make_workspace({"specimens": specimens}, synthetic_rows_per_class=4)
@@ -109,10 +120,31 @@ def test_scoring_keeps_every_row_even_without_a_model(make_workspace):
     assert_rows(inference.score_all_observations(workspace).select("version", "prediction"), [(None, None)] * 5)
 
 
+def test_a_chosen_version_scores_in_place_of_the_latest(make_workspace):
+    versions = [version(1), version(2, "poor")]
+    workspace = make_workspace({**history(6), "model_versions": versions, "forest_trees": TREES})
+    scored = inference.score_all_observations(workspace, version=1)
+    assert_rows(scored.select("id", "version", "prediction"), [(f"k{i}", 1, i % 3) for i in range(6)])
+    with pytest.raises(LookupError, match="no version 3"):
+        inference.run_inference(workspace, version=3)
+
+
+def test_a_users_own_model_is_gated_promoted_and_scored_by_key(make_workspace):
+    test_rows = [(Config.test_dataset, 1, *(2 * x for x in flower[:4]), flower[4]) for flower in flowers(9)]
+    workspace = make_workspace({**history(12), "dataset_snapshots": test_rows}, scoring_stage="Production")
+    for model in (lambda inputs: (inputs.pl_norm - 2) // 4, lambda inputs: 0 * inputs.pl_norm):
+        training.register_python_model(workspace, model)
+        validation.validate_newest(workspace)
+    releases.release_to_production(workspace, "one")
+    assert stages(workspace) == {1: "Production", 2: "None"}
+    scored = workspace.read(inference.SCORED_DAY_TABLE).select("id", "version", "prediction")
+    assert_rows(scored, [("k3", 1, 0.0), ("k7", 1, 1.0), ("k11", 1, 2.0)])
+
+
 def test_a_model_refuses_inputs_that_break_its_signature(make_workspace, frame):
     rows = frame(SCHEMAS["feature_store"].replace("pl_norm double", "pl_norm string"), [])
     with pytest.raises(ValueError, match="pl_norm double"):
-        make_workspace({"forest_trees": TREES}).forests.predict(rows, "good")
+        make_workspace({"forest_trees": TREES}).models.predict(rows, "good")
 
 
 def test_a_manual_run_registers_under_its_own_name(make_workspace):
@@ -138,8 +170,10 @@ def test_a_staging_release_resumes_without_retraining(make_workspace, monkeypatc
     assert (outcome["n_test"], outcome["scored_version"], outcome["n_scored"]) == (28, 5, 30)
     assert releases.release_to_staging(workspace, "one") == outcome
 
-    paths = (Config.train_dataset, Config.test_dataset, workspace.path("raw_data"), workspace.path("raw_labels"))
     (run,) = lineage(workspace.runs.read()).collect()
+    assert_rows(read_location(workspace.spark, run.raw_data_path), tables["raw_data"])
+    assert_rows(read_location(workspace.spark, run.raw_labels_path), tables["raw_labels"])
+    paths = (Config.train_dataset, Config.test_dataset, *map(workspace.config.inputs.get, INGESTED_TABLES[:2]))
     assert run[2:] == ("CI run", "0", "0", "0", *paths, "passed", outcome["accuracy"])
     logged = workspace.runs.current(run.run_id, unusable=metric("n_unusable"), depth=param("max_depth"))
     assert logged == {"unusable": 1, "depth": "3"}
@@ -184,3 +218,16 @@ def test_the_life_cycle_starts_from_nothing_and_resumes(make_workspace, monkeypa
     assert (second.period_start, second.n_arrivals, second.validation) == (day(4), 60, "passed")
     assert (second.promoted_version, second.scored_version, second.scored_date, second.n_scored) == (1, 1, day(6), 30)
     assert stages(workspace) == {1: "Production"} and workspace.read("raw_data").count() == 90
+
+
+def test_an_open_period_is_run_again_when_more_rows_arrive_and_only_then(make_workspace, frame, monkeypatch):
+    arrivals = [(i, 1, NOON + dt.timedelta(days=3 + i // 30), *flower) for i, flower in enumerate(flowers(90))]
+    workspace = make_workspace({"arrivals": arrivals[:30]})
+    (monday,) = releases.run_lifecycle(workspace).collect()
+    assert (monday.n_arrivals, monday.validation, monday.scored_date) == (30, "skipped", day(4))
+
+    workspace.table("arrivals").append(frame(SCHEMAS["arrivals"], arrivals[20:]))
+    (wednesday,) = releases.run_lifecycle(workspace).collect()
+    assert (wednesday.n_arrivals, wednesday.validation, wednesday.scored_date) == (90, "passed", day(6))
+    monkeypatch.setattr(releases, "train_model", stop)
+    assert releases.run_lifecycle(workspace).collect() == [wednesday] and stages(workspace) == {1: "Production"}

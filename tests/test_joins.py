@@ -1,9 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from coppice.operators import narrowing
 from coppice.operators.features import apply_feature_function, scale_to_unit_range, value_ranges
 from coppice.operators.labelling import LabelledData
-from coppice.operators.lookups import FeatureLookup, build_training_set, look_up, narrowed_to
+from coppice.operators.lookups import FeatureLookup, build_training_set, look_up
+from coppice.queries import labels as label_queries
+from coppice.support.session import DEFAULTS
+from coppice.workspace import Workspace
 from tests.building import INF, NAN, day
 from tests.comparing import assert_rows, physical_plan
 
@@ -23,6 +27,10 @@ def split_joins(df) -> int:
     return final_plan.count("Join(skew=true)")
 
 
+def task_sizes(df) -> list[int]:
+    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.fixture
 def hot_rows(spark):
     """A third of the rows have key 0."""
@@ -63,11 +71,29 @@ def test_pairs_of_a_key_that_is_hot_on_both_sides_are_counted_without_being_buil
     assert data.newest_day().pair_counts().first().n_pairs == 10**12
 
 
-def test_a_hot_key_is_split_in_both_the_label_join_and_the_lookup(spark, set_conf, hot_rows):
-    set_conf(AS_IF_LARGE)
-    table = spark.range(30_000).select(F.col("id").alias("key"), F.lit(1).alias("target"), F.cos("id").alias("f"))
-    pairs = LabelledData(hot_rows, table, ["key"], "target").pairs()
-    assert split_joins(look_up(pairs, [FeatureLookup("table", ["f"], ["key"])], lambda _: table)) == 2
+@pytest.mark.parametrize("hot_side", ["observations", "labels"])
+def test_a_hot_key_is_split_in_both_the_label_join_and_the_lookup(spark, set_conf, hot_rows, hot_side):
+    set_conf(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    table = spark.range(30_000).select(F.col("id").alias("key"), F.cos("id").alias("f"))
+    observations, labels = (hot_rows, table) if hot_side == "observations" else (table, hot_rows)
+    data = LabelledData(observations.toDF("key", "x"), labels.toDF("key", "target"), ["key"], "target")
+    rows = look_up(data.pairs(), [FeatureLookup("table", ["f"], ["key"])], lambda _: table, hot=data.hot)
+    for sizes in map(task_sizes, (data.pairs(), rows.where("f = cos(key)"))):
+        assert sum(sizes) == 30_000 and max(sizes) < 0.06 * 30_000
+
+
+def test_rows_without_a_key_are_spread_in_a_lookup(spark, set_conf, hot_rows):
+    set_conf(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    table = spark.range(30_000).selectExpr("id AS key", "1.0 AS f")
+    rows = look_up(hot_rows.replace(0, None, "key"), [FeatureLookup("table", ["f"], ["key"])], lambda _: table)
+    assert sum(sizes := task_sizes(rows)) == 30_000 and max(sizes) < 0.06 * 30_000
+
+
+def test_reading_leaves_the_settings_of_a_session_alone(spark, data_dir):
+    session = spark.newSession()
+    label_queries.class_counts(session, data_dir)
+    Workspace.trial(session, data_dir, "raw_data").read("raw_data")
+    assert [session.conf.get(key, None) for key in DEFAULTS] == [None, None]
 
 
 def test_a_hot_batch_is_split_when_it_is_scaled(set_conf, hot_rows):
@@ -86,10 +112,19 @@ def test_several_lookups_keep_every_row(frame):
     )
 
 
-def test_only_a_small_batch_is_broadcast_to_narrow_a_feature_table(spark, monkeypatch):
-    monkeypatch.setattr("coppice.operators.lookups.MAX_BROADCAST_KEYS", 3)
-    small, large = (narrowed_to(spark.range(n), ["id"], lambda _: spark.range(100)) for n in (3, 4))
-    assert (small("table").count(), large("table").count()) == (3, 100)
+def test_narrowing_keeps_every_wanted_row_and_few_others_with_a_bounded_filter(spark, monkeypatch):
+    table, batch = spark.range(200_000), spark.range(0, 200_000, 50).selectExpr("int(id)")
+
+    def n_passing() -> int:
+        passing = narrowing.narrowed(table, batch, ["id"])
+        assert passing.where("id % 50 = 0").count() == 4000
+        return passing.count()
+
+    assert n_passing() < 4100
+    monkeypatch.setattr(narrowing, "MAX_WORDS", 560)
+    assert 4100 < n_passing() < 4000 + 196_000 / 35
+    monkeypatch.setattr(narrowing, "MAX_WORDS", 100)
+    assert n_passing() == 200_000
 
 
 def test_clashing_names_and_lost_columns_are_refused(frame):

@@ -4,13 +4,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from coppice.plans.features import publish_feature_view
 from coppice.schemas import SCHEMAS
 from coppice.sources import catalog
 from coppice.sources.feature_table import FeatureTable
 from coppice.sources.tables import Table, read_lines, write_texts
-from coppice.sources.versioned import UnknownVersion, VersionedTable
+from coppice.sources.versioned import UnknownVersion, VersionedTable, read_location
 from coppice.support import files, scratch
-from tests.building import INF, NAN, day, feature_row, observation, write_table
+from tests.building import INF, NAN, day, feature_row, observation, stop, write_table
 from tests.comparing import assert_rows
 
 DATED = "k string, date date, x double"
@@ -69,8 +70,8 @@ def test_a_base_table_is_version_zero_and_is_never_written(spark, frame, tmp_pat
     base = write_table(tmp_path / "base.parquet", "feature_store", [feature_row("a", day(1)), feature_row("b", None)])
     before = Path(base).read_bytes()
     table = FeatureTable(VersionedTable(spark, str(tmp_path / "copy"), None, "date", base), ["id", "hour"])
-    table.merge(frame(SCHEMAS["feature_store"], [feature_row("c", day(1))]), within=[day(1)])
-    table.merge(frame(SCHEMAS["feature_store"], [feature_row("b", day(2), 5.0)]), within=[None])
+    table.merge(frame(SCHEMAS["feature_store"], [feature_row("c", day(1))]), mostly_new=True)
+    table.merge(frame(SCHEMAS["feature_store"], [feature_row("b", day(2), 5.0)]), mostly_new=True)
     assert_rows(table.read(), [feature_row("a", day(1)), feature_row("b", day(2), 5.0), feature_row("c", day(1))])
     assert table.read(0).count() == 2 and Path(base).read_bytes() == before
 
@@ -121,6 +122,30 @@ def test_publishing_twice_changes_nothing_and_a_schema_stays_where_it_is(spark,
         catalog.ensure_schema(spark, "published", str(tmp_path / "elsewhere"))
 
 
+def test_a_published_name_follows_every_merge(spark, frame, make_workspace):
+    rows = [feature_row("a", day(1)), feature_row("b", None)]
+    workspace = make_workspace({"feature_store": rows})
+    table = workspace.features
+    assert_rows(publish_feature_view(workspace), rows)
+    assert_rows(read_location(spark, table.storage.location()), rows)
+
+    table.merge(frame(SCHEMAS["feature_store"], [feature_row("c", None, NAN)]), mostly_new=True)
+    assert_rows(spark.table(table.view), [*rows, feature_row("c", None, NAN)])
+    assert read_location(spark, table.storage.location()).count() == 3
+    table.merge(frame("id string, hour int, date date, extra int", [("a", 0, day(2), 7)]))
+    by_name = spark.sql(f"SELECT id, date, extra FROM {table.view}")
+    assert_rows(by_name, [("a", day(2), 7), ("b", None, None), ("c", None, None)])
+
+
+@pytest.mark.parametrize("n_versions", [0, 1, 2, 3, 4, 5, 50, 5000])
+def test_the_latest_version_is_found_without_listing_the_versions(spark, tmp_path, monkeypatch, n_versions):
+    (tmp_path / "_versions").mkdir()
+    for number in range(n_versions):
+        (tmp_path / "_versions" / f"{number}.json").touch()
+    monkeypatch.setattr(files, "list_names", stop)
+    assert VersionedTable(spark, str(tmp_path)).versions() == list(range(n_versions))
+
+
 def test_a_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "note.json")
     files.write_json(spark, path, {"n": 1})
