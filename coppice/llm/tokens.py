@@ -2,7 +2,10 @@
 
 import json
 import os
-from collections.abc import Iterator
+import re
+import string
+import struct
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -12,15 +15,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from coppice.llm.corpus import text_or_empty
-from coppice.llm.hashing import owners, ranges, small_slices, split_words
+from coppice.llm.hashing import hash_strings, owners, ranges, small_slices, split_words
 
 # Ids are kept as binary values of little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
+NOTHING = pa.scalar(b"", pa.large_binary())
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-MAX_REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 2_000
+MAX_MEMORY_BYTES = 128 << 20
+# A plain word is letters of the Latin-1 alphabet, and perhaps some closing marks.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = '.,;:!?)"#$%&*'
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{MARKS}]*)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,16 +36,49 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class WordMemory:
+    """The ids of the words seen so far, in flat arrays: some 50 bytes a word, where a dictionary takes 160."""
+
+    def __init__(self):
+        self._words, self._ids = pa.array([""], pa.string()), pa.array([b""], pa.large_binary())
+        # The hashes of the words in rising order, and where each one's word lies.
+        self._hashes, self._places = hash_strings(self._words), np.zeros(1, np.int32)
+
+    @property
+    def n_bytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._places))
+
+    def ids_of(self, words: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+        """The ids of some distinct words. Those not seen before are encoded and remembered."""
+        words, hashes = words.cast(pa.string()), hash_strings(words)
+        order = hashes.argsort()
+        slots = self._hashes.searchsorted(hashes[order])
+        places = np.empty(len(words), np.int32)
+        places[order] = self._places.take(slots, mode="clip")
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)[order]
+        if len(new := order[is_new]):
+            places[new] = len(self._words) + np.arange(len(new))
+            new_ids = pa.array(map(encode, words.take(new).to_numpy(zero_copy_only=False)), pa.large_binary())
+            self._ids, self._words, self._hashes, self._places = (
+                pa.concat_arrays([self._ids, new_ids]),
+                pa.concat_arrays([self._words, words.take(new)]),
+                np.insert(self._hashes, slots[is_new], hashes[new]),
+                np.insert(self._places, slots[is_new], places[new]),
+            )
+        return self._ids.take(places)
+
+
 class Encoder:
     """Encodes texts with a ``tokenizers`` vocabulary, adding no special tokens.
 
-    Some vocabularies drop white space and never merge across it. Their ids for a text are those of its words, so each
-    distinct word is encoded once and remembered, which is many times faster. Any other encodes whole texts.
+    Some vocabularies ignore case and white space, and never merge across white space or from a letter to a mark. Their
+    ids for a text are those of its words, so each distinct word is encoded once and remembered, which is several times
+    faster. A trial on a few texts tells whether a vocabulary is one of them; any other encodes whole texts.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
-        self._remembered: dict[str, bytes] = {}
+        self._memory = WordMemory()
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -50,33 +91,44 @@ class Encoder:
     def encodes_words_apart(self) -> bool:
         if any(len(token["content"].split()) != 1 for token in json.loads(self.definition)["added_tokens"]):
             return False
-        words = ["An", "it's", "12", "3", "é.", "(?", "漢", "字"]
-        apart = b"".join(self._encode_texts(words))
-        return all(ids == apart for ids in self._encode_texts([gap + gap.join(words) + gap for gap in " \t\n\v\f\r"]))
+        words = ["An", "it's", "12", "3", "(?", "漢", "字", LETTERS + MARKS, *(f"Éa{mark * 3}" for mark in MARKS)]
+        trials = [gap + gap.join(words) + gap for gap in " \t\n\v\f\r"]
+        return self._encode_by_word(pa.array(trials)) == self._encode_texts(trials)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self.encodes_words_apart:
-            return self._encode_texts(texts.to_pylist())
+        return self._encode_by_word(texts) if self.encodes_words_apart else self._encode_texts(texts.to_pylist())
+
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        if self._memory.n_bytes > MAX_MEMORY_BYTES:
+            self._memory = WordMemory()
         words = split_words(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        unknown = [word for word in distinct if word not in self._remembered]
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            self._remember(unknown[start : start + WORDS_PER_CALL])
-        ids = pa.array(map(self._remembered.__getitem__, distinct), pa.large_binary()).take(words.codes)
+        ids = self._memory.ids_of(words.distinct, self._encode_word).take(words.codes)
         per_text = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(words.counts)), ids)
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+        return pc.binary_join(per_text, NOTHING).to_pylist()
 
     def _encode_texts(self, texts: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return [_packed(encoding.ids) for encoding in encodings]
+
+    def _encode_word(self, word: str) -> bytes:
+        """Normalising and splitting cost more than merging, so a plain word's two parts go straight to the model."""
+        if not (plain := PLAIN_WORD.fullmatch(word)):
+            return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        parts = [part.translate(self._spellings) for part in plain.groups() if part]
+        return _packed([token.id for part in parts for token in self._model.tokenize(part)])
 
-    def _remember(self, words: list[str]) -> None:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._remembered.update((word, ids[start:end]) for word, start, end in zip(words, bounds, bounds[1:]))
+    @cached_property
+    def _model(self) -> Model:
+        return self.tokenizer.model
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """How each character of a plain word reaches the model."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return {}
+        pieces = {ord(own): splitter.pre_tokenize_str(normalizer.normalize_str(own)) for own in LETTERS + MARKS}
+        return {code: "".join(piece for piece, _ in own) for code, own in pieces.items()}
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
@@ -88,7 +140,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     """
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
-    end, id_bytes = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
+    end, id_bytes = _packed([end_id]), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
@@ -109,3 +161,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, PIECES)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from coppice.llm import tokens
 from coppice.llm.packing import assemble_sequences, pack, plan_patterns
 from coppice.llm.queries import VOCABULARY
 from coppice.llm.tokens import ID_TYPE, Encoder, token_pieces, tokenizer_file
@@ -22,15 +24,16 @@ def as_ids(packed):
 
 
 @pytest.mark.parametrize("name, apart", [(VOCABULARY, True), ("byte_bpe_50k.json", False)])
-def test_the_encoder_gives_the_ids_of_the_whole_text(name, apart):
+def test_the_encoder_gives_the_ids_of_the_whole_text_whatever_it_remembers(name, apart, monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_MEMORY_BYTES", 30_000)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     draw = random.Random(0)
-    pieces = [*"aBé1'sΣ.!́  \x1c\x00😀漢 \n\t", "'ll", "<|endoftext|>", "ᄀ", "ᅡ"]
+    pieces = [" Ab", "Éßÿ", ", ", *"aBé1'sΣ.!́  \x1c\x00😀漢 \n\t", "'ll", "<|endoftext|>", "ᄀ", "ᅡ"]
     texts = [text or "" for _, text in odd_documents()] + ["".join(draw.choices(pieces, k=30)) for _ in range(500)]
     encoder = Encoder(tokenizer.to_str())
     assert encoder.encodes_words_apart == apart
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [as_ids(ids) for ids in encoder.encode(pa.array(texts))] == expected
+    assert [as_ids(ids) for some in batched(texts, 20) for ids in encoder.encode(pa.array(some))] == expected
 
 
 @settings(deadline=None, database=None)
