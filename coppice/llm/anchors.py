@@ -13,10 +13,10 @@ from coppice.llm.hashing import below, first_positions, owners, ranges, rolling_
 # Stands for a missing id, and so puts such documents after all others.
 NO_ID = np.iinfo(np.int64).max
 
-PROBES = "chunk bigint, shard bigint, blocks binary, probes binary"
-HITS = "chunk bigint, shard bigint, hits binary"
-CLAIMS = "chunk bigint, shard bigint, fingerprints binary, doc_ids binary, starts binary"
-SOURCES = "chunk bigint, shard bigint, doc_ids binary, starts binary"
+PROBES = "chunk int, shard int, blocks binary, probes binary"
+HITS = "chunk int, shard int, hits binary"
+CLAIMS = "chunk int, shard int, fingerprints binary, doc_ids binary, starts binary"
+SOURCES = "chunk int, shard int, doc_ids binary, starts binary"
 REPEATS = "array<struct<start: bigint, length: bigint, source_id: bigint, source_start: bigint>>"
 
 
@@ -86,7 +86,7 @@ class Chunk:
     def _extended_hits(self, answers: pa.Table, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Position, shard and fingerprint of the windows whose first whole block was hit, sorted by the last two."""
         hits, counts = _unpack(answers["hits"], np.uint32)
-        hit_keys = np.sort(np.repeat(answers["shard"].to_numpy(), counts) << 32 | hits)
+        hit_keys = np.sort(np.repeat(answers["shard"].to_numpy().astype(np.int64), counts) << 32 | hits)
         blocks = np.flatnonzero(self._fits(self.block) & self._aligned)
         anchors = blocks[_is_among(self._keys(n_shards)[blocks], hit_keys)]
         reach = np.minimum(self.offset[anchors], self.block - 1)
@@ -119,7 +119,8 @@ class Chunk:
             name: _pack(values, np.diff(np.searchsorted(of, shards), append=len(of)))
             for name, (of, values) in columns.items()
         }
-        return pa.table({"chunk": np.full(len(shards), self.documents["chunk"][0].as_py()), "shard": shards, **packed})
+        chunk = pa.repeat(self.documents["chunk"][0], len(shards))
+        return pa.table({"chunk": chunk, "shard": shards.astype(np.int32), **packed})
 
 
 def find_hits(shard: pa.Table) -> pa.Table:

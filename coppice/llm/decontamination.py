@@ -40,15 +40,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
     listed; one given twice is listed once. Other columns are ignored. With an empty benchmark all documents are
     clean, and an empty corpus gives an empty result.
     """
-    matches = benchmark_matches(build_index(docs), benchmark, width, slop)
+    index = build_index(docs)
+    matches = benchmark_matches(index, benchmark, width, slop)
     hit_words = matches.select(*DOC_KEY, "item_id", F.explode(F.sequence("first", "last")).alias("position"))
     hits = hit_words.groupBy(*DOC_KEY).agg(
         F.size(F.collect_set("position")).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
-    lengths = docs.select("doc_id", *doc_key(), F.size(terms_of(text_or_empty())).cast("bigint").alias("n_words"))
-    return lengths.join(hits, DOC_KEY, "left").select(
+    lengths = index.groupBy(*DOC_KEY).agg((F.max("position") + 1).alias("n_words"))
+    rows = materialize(docs.select("doc_id", *doc_key()), "rows")
+    return salted_join(rows, lengths.join(hits, DOC_KEY, "left"), DOC_KEY, "left").select(
         "doc_id",
-        "n_words",
+        F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         F.isnotnull("n_hit").alias("contaminated"),

@@ -34,14 +34,13 @@ def count_repeated_words(text: Column, width: int = REPEAT_WINDOW) -> Column:
     """The words inside any run of ``width`` words that the text holds twice or more, first occurrences included."""
 
     def in_words(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - width + 1)
+        n_windows = F.size(words) - width + 1
+        starts = F.sequence(F.lit(1), n_windows)
+        # Most texts repeat nothing, which the hashes of their windows show without the cost of sorting.
+        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
         windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-        return F.when(F.size(words) > width, let(windows, in_windows)).otherwise(0)
-
-    def in_windows(windows: Column) -> Column:
-        # Most texts repeat nothing, which a hash set shows without the cost of sorting.
-        repeats_any = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats_any, _covered(_repeated_starts(windows), width)).otherwise(0)
+        n_repeated = F.when(F.size(F.array_distinct(hashes)) < n_windows, _covered(_repeated_starts(windows), width))
+        return F.coalesce(F.when(n_windows > 1, n_repeated), F.lit(0))
 
     return let(words_of(text), in_words)
 

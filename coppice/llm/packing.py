@@ -75,7 +75,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     slots = F.broadcast(small_frame(spark, _slots(plan_patterns(histogram, capacity)), SLOTS))
 
     # Full pieces and copies share one length, so ranks are counted in buckets of the hash.
-    ticketed = pieces.select("length", F.xxhash64("*").alias("ticket"), F.struct("*").alias("piece"))
+    ticketed = pieces.selectExpr("length", "struct(*) AS piece").withColumn("ticket", F.expr("xxhash64(string(piece))"))
     bucketed = ticketed.withColumn(BUCKET, F.shiftright("ticket", 64 - parallelism(spark).bit_length()))
     ranked = row_numbers(bucketed, ["length"], ["ticket", "piece.doc_id", "piece.start"], "rank")
     return (

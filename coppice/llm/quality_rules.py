@@ -1,17 +1,19 @@
 """Heuristic quality rules as a short-circuit cascade. Built-in functions only.
 
 A document goes if any rule rejects it, so the order of the rules changes the cost and nothing else. Each rule is
-timed on a sample, and those that reject most per unit of time come first. The cascade is one ``CASE`` expression:
+timed on a sample, and those that reject most per unit of time come first. The cascade is one nested ``CASE``:
 a document that a cheap rule rejects never pays for a dear one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from inspect import signature
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.functions.columns import let
 from coppice.llm.corpus import text_or_empty
 from coppice.llm.measures import Measures, measures_of
 from coppice.support.scratch import materialize, scratch_scope
@@ -21,8 +23,17 @@ SAMPLE_ROWS = 500
 
 @dataclass(frozen=True)
 class Rule:
+    """``condition`` says whether to reject. Its parameters are named after the measures that it needs."""
+
     name: str
-    rejects: Callable[[Measures], Column]
+    condition: Callable[..., Column]
+
+    @property
+    def needs(self) -> list[str]:
+        return list(signature(self.condition).parameters)
+
+    def rejects(self, measures: Measures) -> Column:
+        return F.coalesce(self.condition(*(measures[name] for name in self.needs)), F.lit(False))
 
 
 @dataclass(frozen=True)
@@ -39,16 +50,16 @@ class RuleProfile:
 
 
 BASE_RULES = (
-    Rule("too_short", lambda m: m["n_words"] < 20),
-    Rule("repeated_passages", lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"]),
+    Rule("too_short", lambda n_words: n_words < 20),
+    Rule("repeated_passages", lambda n_repeat_words, n_words: 100 * n_repeat_words > 30 * n_words),
 )
 RULES = (
     *BASE_RULES,
-    Rule("many_symbols", lambda m: 100 * m["n_symbols"] > 10 * m["n_words"]),
-    Rule("duplicate_lines", lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"]),
-    Rule("shouting", lambda m: 100 * m["n_capitals"] > 40 * m["word_chars"]),
-    Rule("few_letters", lambda m: 100 * m["n_letters"] < 50 * m["word_chars"]),
-    Rule("odd_word_length", lambda m: ~F.try_divide(m["word_chars"], m["n_words"]).between(2, 15)),
+    Rule("many_symbols", lambda n_symbols, n_words: 100 * n_symbols > 10 * n_words),
+    Rule("duplicate_lines", lambda n_dup_lines, n_lines: 100 * n_dup_lines > 50 * n_lines),
+    Rule("shouting", lambda n_capitals, word_chars: 100 * n_capitals > 40 * word_chars),
+    Rule("few_letters", lambda n_letters, word_chars: 100 * n_letters < 50 * word_chars),
+    Rule("odd_word_length", lambda word_chars, n_words: ~word_chars.between(2 * n_words, 15 * n_words)),
 )
 
 
@@ -90,7 +101,7 @@ def profile_rules(
     with scratch_scope(docs.sparkSession):
         sample = materialize(sample, "sample")
         trials = (
-            sample.select(F.lit(number), clock(), F.coalesce(rule.rejects(measures), F.lit(False)), clock())
+            sample.select(F.lit(number), clock(), rule.rejects(measures), clock())
             for number, rule in enumerate(rules)
         )
         timed = reduce(DataFrame.union, trials).toDF("rule", "before", "rejected", "after")
@@ -105,10 +116,17 @@ def cascade_order(profiles: Sequence[RuleProfile]) -> list[Rule]:
     return [profile.rule for profile in ranked]
 
 
-def first_rejection(rules: Sequence[Rule], measures: Measures) -> Column:
-    """The name of the first rule that rejects a row, or null. Later rules are not evaluated."""
-    none = F.when(F.lit(False), F.lit(None).cast("string"))
-    return reduce(lambda cascade, rule: cascade.when(rule.rejects(measures), rule.name), rules, none)
+def first_rejection(rules: Sequence[Rule], measures: Measures, taken: Collection[str] = ()) -> Column:
+    """The name of the first rule that rejects a row, or null.
+
+    Later rules are not evaluated. A measure is taken when the first rule needs it, and the later ones reuse it.
+    """
+    if not rules:
+        return F.lit(None).cast("string")
+    rule, *later = rules
+    if name := next((name for name in rule.needs if name not in taken), None):
+        return let(measures[name], lambda value: first_rejection(rules, measures | {name: value}, [*taken, name]))
+    return F.when(rule.rejects(measures), rule.name).otherwise(first_rejection(later, measures, taken))
 
 
 def _with_measures(docs: DataFrame, report: Sequence[str]) -> tuple[DataFrame, Measures]:

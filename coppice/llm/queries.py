@@ -48,15 +48,15 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """Each document's token ids in pieces that fit a sequence, with a checksum of each piece's ids."""
     pieces = tokens.token_pieces(docs, tokens.tokenizer_file(VOCABULARY), packing.SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packing layout of all documents."""
-    return packing_layout(read(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    return packing.pack(document_pieces(read(spark, data_dir, "documents")).drop("ids"))
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

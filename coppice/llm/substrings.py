@@ -50,7 +50,8 @@ def find_repeats(docs: DataFrame, window: int = 20, chunk_bytes: int = CHUNK_BYT
     n_tasks = max(parallelism(docs.sparkSession), n_chunks // CHUNKS_PER_TASK)
 
     def grouped(rows: DataFrame, key: str) -> GroupedData:
-        return rows.repartition(n_tasks, key).toDF(*rows.columns).groupBy(key)
+        # Chunks and shards are numbered and equally large, so they are dealt in turn; hashing would bunch them.
+        return rows.repartitionById(n_tasks, key).toDF(*rows.columns).groupBy(key)
 
     def probe(chunk: pa.Table) -> pa.Table:
         return anchors.Chunk(chunk, window).probes(n_shards)
@@ -63,13 +64,13 @@ def find_repeats(docs: DataFrame, window: int = 20, chunk_bytes: int = CHUNK_BYT
         return _cut_chunk(ordered, ordered.repeats(answers, n_shards))
 
     chunks = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).alias("chunk"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).cast("int").alias("chunk"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.col("text").alias("text"),
         F.struct("*").dropFields("text").alias("others"),
     )
     probes = grouped(chunks, "chunk").applyInArrow(probe, anchors.PROBES)
-    hits = grouped(probes, "shard").applyInArrow(anchors.find_hits, anchors.HITS).repartition(n_tasks, "chunk")
+    hits = grouped(probes, "shard").applyInArrow(anchors.find_hits, anchors.HITS).repartitionById(n_tasks, "chunk")
     claims = grouped(chunks, "chunk").cogroup(hits.groupBy("chunk")).applyInArrow(extend, anchors.CLAIMS)
     sources = grouped(claims, "shard").applyInArrow(anchors.find_sources, anchors.SOURCES)
     answers = grouped(hits.unionByName(sources, allowMissingColumns=True), "chunk")

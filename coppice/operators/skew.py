@@ -87,8 +87,10 @@ def _deal(
     dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Lanes, lane: str, spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     n_lanes = _lanes_of([F.col(key).cast(dealt.schema[key].dataType) for key in keys], hot)
+    # As text, values of any type can be hashed.
+    lot = F.hash(F.spark_partition_id(), *(F.col(column).cast("string") for column in spread_by))
     return (
-        dealt.withColumn(lane, F.pmod(F.hash(F.spark_partition_id(), *spread_by), n_lanes)),
+        dealt.withColumn(lane, F.when(n_lanes > 1, F.pmod(lot, n_lanes)).otherwise(0)),
         copied.withColumn(lane, F.explode(F.sequence(F.lit(0), n_lanes - 1))),
     )
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from coppice.llm.corpus import read
 from coppice.llm.decontamination import drop_contaminated
 from coppice.llm.near_duplicates import drop_near_duplicates
+from coppice.llm.packing import pack
 from coppice.llm.quality_rules import drop_rejected
-from coppice.llm.queries import packing_layout
+from coppice.llm.queries import document_pieces
 from coppice.llm.substrings import remove_repeats
 from coppice.support.scratch import scratch_path, scratch_scope
 
@@ -44,8 +45,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out every row's tokens in sequences of 2,048, one result row per piece. A null text is an empty one."""
-    return packing_layout(docs)
+    """Place every row's token ids in sequences of 2,048, one result row per piece. A null text is an empty one."""
+    return pack(document_pieces(docs))
 
 
 STAGES = [

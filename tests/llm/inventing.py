@@ -55,4 +55,5 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
 
 
 def with_clashing_columns(docs):
-    return docs.selectExpr("*", *(f"'{name}' AS `{name}`" for name in CLASHING_NAMES))
+    """Add those names, and a map, which can be neither hashed nor compared."""
+    return docs.selectExpr("*", "map('a', 1) AS tags", *(f"'{name}' AS `{name}`" for name in CLASHING_NAMES))

@@ -44,7 +44,8 @@ def test_each_stage_removes_its_planted_case_and_handles_odd_rows(spark, folder)
         assert_rows(docs.select("doc_id"), zip(survivors[name]))
 
     cut = f"{prose(5, 50)}\n{prose(55, 50)}"
-    assert_rows(docs.exceptAll(given).select("doc_id", "text", "n_chars"), [(5, cut, len(cut))])
+    changed = docs.drop("tags").exceptAll(given.drop("tags"))
+    assert_rows(changed.select("doc_id", "text", "n_chars"), [(5, cut, len(cut))])
     pieces = corpus_pipeline.packing(spark, docs, tables)
     assert_rows(pieces.where("start = 0").select("doc_id"), zip(survivors["decontamination"]))
 

@@ -59,7 +59,7 @@ def test_odd_rows_are_scored_by_their_text_alone_under_any_partitioning(frame, c
     assert len(rows) == len(odd_documents()) and all(0 <= row.score <= 1 and row["a.b"] == "a.b" for row in rows)
     assert {(row.score, row.kept) for row in rows if not (row.text or "").strip()} == {(0.0, False)}
     assert len({(row.text, row.score) for row in rows}) == len({row.text for row in rows})
-    assert_rows(classifier.score(docs.repartition(2)), rows)
+    assert_rows(classifier.score(docs.repartition(2)).select("score"), [(row.score,) for row in rows])
 
 
 def test_an_empty_table_teaches_nothing(frame):

@@ -71,7 +71,7 @@ def test_rules_are_ordered_by_rejection_per_cost():
 
 
 def test_rules_after_the_first_rejection_are_not_evaluated(spark):
-    trap = Rule("trap", lambda m: F.raise_error(m["n_lines"].cast("string")).isNull())
+    trap = Rule("trap", lambda n_lines: F.raise_error(n_lines.cast("string")).isNull())
     cascade = first_rejection([RULES[0], trap], measures_of(F.col("id").cast("string")))
     assert_rows(spark.range(2).select(cascade), [("too_short",)] * 2)
 
