@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 
 from coppice.llm import anchors
 from coppice.llm.corpus import text_or_empty
-from coppice.support.bounded import scalar
+from coppice.support.bounded import broadcast_if_small
+from coppice.support.scratch import materialize
 from coppice.support.session import parallelism
 
 CHUNK_BYTES = 1 << 22
@@ -44,8 +45,7 @@ def find_repeats(docs: DataFrame, window: int = 20, chunk_bytes: int = CHUNK_BYT
     after all others. Of rows with equal ids, repeated rows among them, none is earlier than another. An empty table
     gives an empty result. ``chunk_bytes`` bounds the memory of a task and does not change the result.
     """
-    n_bytes = scalar(docs, F.sum(F.octet_length(text_or_empty()) + ROW_BYTES)) or 1
-    n_chunks = math.ceil(n_bytes / chunk_bytes)
+    chunks, n_chunks = deal_into_chunks(docs, chunk_bytes)
     n_shards = math.ceil(n_chunks / CHUNKS_PER_SHARD)
     n_tasks = max(parallelism(docs.sparkSession), n_chunks // CHUNKS_PER_TASK)
 
@@ -63,12 +63,6 @@ def find_repeats(docs: DataFrame, window: int = 20, chunk_bytes: int = CHUNK_BYT
         ordered = anchors.Chunk(chunk, window)
         return _cut_chunk(ordered, ordered.repeats(answers, n_shards))
 
-    chunks = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).cast("int").alias("chunk"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.col("text").alias("text"),
-        F.struct("*").dropFields("text").alias("others"),
-    )
     probes = grouped(chunks, "chunk").applyInArrow(probe, anchors.PROBES)
     hits = grouped(probes, "shard").applyInArrow(anchors.find_hits, anchors.HITS).repartitionById(n_tasks, "chunk")
     claims = grouped(chunks, "chunk").cogroup(hits.groupBy("chunk")).applyInArrow(extend, anchors.CLAIMS)
@@ -85,6 +79,29 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     return left.select(*columns).toDF(*docs.columns)
 
 
+def deal_into_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's ``chunk``, ``doc_id``, ``text`` and ``others``, and the number of chunks.
+
+    A row draws its chunk by a hash of its id and text. Repeated rows that would overfill one are numbered instead,
+    and stored, so that a repeated task deals them alike.
+    """
+    rows = docs.select(
+        F.xxhash64("doc_id", "text").alias("lot"),
+        F.col("doc_id").cast("bigint").alias("doc_id"),
+        F.col("text").alias("text"),
+        F.struct("*").dropFields("text").alias("others"),
+    )
+    size = F.sum(F.octet_length(text_or_empty()) + ROW_BYTES)
+    lots = rows.groupBy("lot").agg(size.alias("size"), ((F.count("*") > 1) & (size > chunk_bytes)).alias("is_crowded"))
+    n_bytes, any_crowded = lots.agg(F.sum("size"), F.bool_or("is_crowded")).first()
+    if any_crowded:
+        crowded = broadcast_if_small(materialize(lots.where("is_crowded").select("lot"), "crowded"))
+        copies = rows.join(crowded, "lot", "left_semi").withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+        rows = rows.join(crowded, "lot", "left_anti").union(materialize(copies, "copies"))
+    n_chunks = math.ceil((n_bytes or 1) / chunk_bytes)
+    return rows.withColumn("chunk", F.pmod("lot", F.lit(n_chunks)).cast("int")).drop("lot"), n_chunks
+
+
 def _cut_chunk(chunk: anchors.Chunk, repeats: pa.ListArray) -> pa.Table:
     texts, n_removed = chunk.texts.to_pylist(), np.zeros_like(chunk.n_words)
     bounds = repeats.offsets.to_numpy()

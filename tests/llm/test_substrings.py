@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from coppice.llm.substrings import find_repeats, remove_repeats
+from coppice.llm.substrings import deal_into_chunks, find_repeats, remove_repeats
 from tests.comparing import assert_rows, physical_plan
 from tests.llm import brute_force
 from tests.llm.inventing import DOCS, odd_documents, prose, with_clashing_columns
@@ -47,6 +47,15 @@ def test_a_hit_is_extended_to_the_whole_repeat_and_the_rest_keeps_its_white_spac
     assert physical_plan(cut, "simple").partition("Initial Plan")[0].count("LocalTableScan") == 1
 
 
+def test_a_row_that_is_repeated_very_often_overfills_no_chunk(frame):
+    rows = [(7, f"{prose(1, 30)} {prose(2, 30)}")] * 300 + [(None, prose(3, 60))] * 300
+    rows += [(n, prose(n, 60)) for n in range(2, 300)]
+    docs = with_clashing_columns(frame(DOCS, rows))
+    chunks, n_chunks = deal_into_chunks(docs, chunk_bytes=40_000)
+    assert max(n_rows for _, n_rows in chunks.groupBy("chunk").count().collect()) < 2 * len(rows) / n_chunks < 300
+    assert_rows(outcomes(find_repeats(docs, chunk_bytes=40_000).collect()), brute_force.cut_repeats(rows, 20))
+
+
 def test_removal_keeps_all_columns_and_drops_only_documents_cut_to_nothing(frame):
     rows = [(1, prose(1, 25)), (2, prose(1, 25)), (3, f"new {prose(1, 25)}"), (4, None), (5, "")]
     docs = with_clashing_columns(frame(DOCS, rows))
