@@ -6,7 +6,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,8 @@ from coppice.llm.corpus import text_or_empty
 from coppice.llm.hashing import SLICE_ROWS, map_texts
 
 TURNS_PER_PART = 256
+# The span of the rows without a turn number.
+LAST_SPAN = 2**63 - 1
 FORMATTED = (
     "fingerprint string, layout string, turns array<struct<role: string, text: string>>, "
     "formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
@@ -53,14 +55,20 @@ def format_records(
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """From a row per ``conv_id``, ``turn``, ``role`` and ``text`` to ordered ``messages`` per ``conv_id`` and ``part``.
 
-    A part spans ``turns_per_part`` turn numbers, so a huge conversation is shared among tasks; the texts of its parts
-    add up to its own. Null roles and texts are empty. Equal turn numbers are ordered by role and text, rows without
-    one come last, and repeated rows all stay. Rows without a ``conv_id`` form one conversation.
+    A huge conversation is shared among tasks in spans of ``turns_per_part`` turn numbers. Where ties crowd a span, it
+    is sorted, on disk if need be, and cut again, so no part has more messages than that. The texts of the parts, in
+    their order, add up to the conversation's.
+
+    Null roles and texts are empty. Equal turn numbers are ordered by role and text, rows without one come last, and
+    repeated rows all stay. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
     message = F.struct(text_or_empty("role").alias("role"), text_or_empty().alias("content")).alias("message")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", message)))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    return rows.groupBy("conv_id", part).agg(in_order["message"].alias("messages"))
+    span = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(LAST_SPAN))
+    entries = rows.select("conv_id", span.alias("span"), F.struct("turn", message).alias("entry"))
+    place = F.row_number().over(Window.partitionBy("conv_id", "span").orderBy("entry")) - 1
+    parts = entries.withColumn("cut", F.floor(place / turns_per_part)).groupBy("conv_id", "span", "cut")
+    gathered = parts.agg(F.sort_array(F.collect_list("entry"))["message"].alias("messages"))
+    return gathered.select("conv_id", F.struct("span", "cut").alias("part"), "messages")
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -78,7 +86,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
     parts = formatted.select("conv_id", "part", "formatted", "loss_spans")
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.mapInArrow(digest, DIGESTS)
 
 

@@ -97,6 +97,13 @@ def test_turn_rows_are_read_back_in_order_across_parts(frame):
     assert_rows(digests, expected)
 
 
+def test_tied_and_missing_turn_numbers_cannot_make_a_part_large(frame):
+    rows = [(1, turn, "user", f"{name} {n // 2:02}") for turn, name in ((0, "tie"), (None, "end")) for n in range(30)]
+    parts = gather_turns(frame(TURNS, reversed(rows)), turns_per_part=7).orderBy("part").collect()
+    assert [len(part.messages) for part in parts] == [7, 7, 7, 7, 2] * 2
+    assert [message.content for part in parts for message in part.messages] == [text for *_, text in rows]
+
+
 def test_an_empty_table_has_no_conversations(frame):
     records = gather_turns(frame(TURNS, [])).withColumn("record", F.to_json(F.struct("messages")))
     assert read_back(format_records(records)).collect() == []
