@@ -39,11 +39,12 @@ def ks_of_values(values: DataFrame, totals: DataFrame, features: Sequence[str],
 def _bucket_gaps(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each test's widest ``gap`` at a bucket end, on its last bucket and on all that could hide a wider one."""
     whole_test = Window.partitionBy("feature", *by)
-    counts = values.groupBy(*by, "is_current", "feature", BUCKET).agg(*summed_weights())
-    counts = counts.withColumn("ref_total", F.sum("n_ref").over(Window.partitionBy("feature")))
+    counts = materialize(values.groupBy(*by, "is_current", "feature", BUCKET).agg(*summed_weights()), "counts")
+    current = counts.where("is_current").drop("n_ref")
     at_ends = F.greatest(F.abs(gap("ref_before", "cur_before")), F.abs(gap("ref_upto", "cur_upto")))
     buckets = (
-        _against_baseline(counts, ["feature"], by, BUCKET)
+        current.join(_baseline_buckets(counts), ["feature", BUCKET])
+        .withColumn("cur_upto", F.sum("n_cur").over(whole_test.orderBy(BUCKET)))
         .withColumn("cur_total", F.sum("n_cur").over(whole_test))
         .selectExpr("*", "ref_upto - n_ref AS ref_before", "cur_upto - n_cur AS cur_before")
         .withColumn("gap", F.max(at_ends).over(whole_test))
@@ -53,6 +54,14 @@ def _bucket_gaps(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return buckets.withColumn("is_open", at_most > F.col("gap")).where("is_open OR cur_upto = cur_total")
 
 
+def _baseline_buckets(counts: DataFrame) -> DataFrame:
+    """The baseline's weight in and up to each bucket that either side uses: one row, however many groups there are."""
+    whole_feature = Window.partitionBy("feature")
+    weights = counts.groupBy("feature", BUCKET).agg(F.sum("n_ref").alias("n_ref"))
+    upto, total = (F.sum("n_ref").over(window) for window in (whole_feature.orderBy(BUCKET), whole_feature))
+    return weights.withColumns({"ref_upto": upto, "ref_total": total})
+
+
 def _gaps_inside(values: DataFrame, buckets: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``gap`` around each current value in some buckets.
 
@@ -65,18 +74,19 @@ def _gaps_inside(values: DataFrame, buckets: DataFrame, by: Sequence[str]) -> Da
     inside = join_by_group(values, wanted, wanted.columns, "semi")
     counts = inside.groupBy(*wanted.columns, "value").agg(*summed_weights())
     offsets = buckets.select(*cell, "ref_before", "cur_before", "ref_total", "cur_total")
-    steps = join_by_group(_against_baseline(counts, ["feature", BUCKET], by, "value"), offsets, cell)
+    steps = join_by_group(_against_baseline(counts, by), offsets, cell)
     at = gap("ref_before + ref_upto", "cur_before + cur_upto")
     just_before = gap("ref_before + ref_upto - n_ref", "cur_before + cur_upto - n_cur")
     return steps.withColumn("gap", F.greatest(F.abs(at), F.abs(just_before)))
 
 
-def _against_baseline(counts: DataFrame, scope: Sequence[str], by: Sequence[str], order: str) -> DataFrame:
-    """The current rows, with both sides' weights at them and up to them within a scope.
+def _against_baseline(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The current values, with both sides' weights at them and up to them within their bucket.
 
     All groups share one pass over the baseline, which is never repeated per group.
     """
-    shared, own = Window.partitionBy(*scope).orderBy(order), Window.partitionBy(*scope, *by).orderBy(order)
-    tied = Window.partitionBy(*scope, order)
+    bucket = ["feature", BUCKET]
+    shared, own = Window.partitionBy(*bucket).orderBy("value"), Window.partitionBy(*bucket, *by).orderBy("value")
+    tied = Window.partitionBy(*bucket, "value")
     placed = counts.withColumn("ref_upto", F.sum("n_ref").over(shared)).withColumn("n_ref", F.sum("n_ref").over(tied))
     return placed.where("is_current").withColumn("cur_upto", F.sum("n_cur").over(own))
