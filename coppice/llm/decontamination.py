@@ -7,7 +7,7 @@ from coppice.functions.columns import let
 from coppice.llm.corpus import DOC_KEY, doc_key, text_or_empty, without_documents
 from coppice.llm.phrase_index import build_index, find_phrases, terms_of
 from coppice.operators.skew import salted_join
-from coppice.support.scratch import materialize
+from coppice.support.scratch import materialize, materialize_only
 
 WINDOW_WORDS = 10
 
@@ -58,6 +58,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
-    """``docs`` with all its columns, without the rows that ``contamination`` calls contaminated."""
-    matches = benchmark_matches(build_index(docs), benchmark, width, slop)
-    return without_documents(docs, materialize(matches.select(*DOC_KEY).distinct(), "contaminated"))
+    """``docs`` with all its columns, without the rows that ``contamination`` calls contaminated.
+
+    The index, which is larger than the corpus, is freed as soon as those rows are known.
+    """
+
+    def contaminated() -> DataFrame:
+        return benchmark_matches(build_index(docs), benchmark, width, slop).select(*DOC_KEY).distinct()
+
+    return without_documents(docs, materialize_only(docs.sparkSession, contaminated, "contaminated"))

@@ -22,7 +22,7 @@ from coppice.llm.hashing import as_bytes, small_slices
 from coppice.llm.sketches import band_buckets, fast_sketches, hashed_shingles, shingle_set
 from coppice.operators.skew import balanced_join, hot_keys, salted_join
 from coppice.support.bounded import broadcast_if_small
-from coppice.support.scratch import materialize
+from coppice.support.scratch import materialize, materialize_only
 
 
 @dataclass(frozen=True)
@@ -61,9 +61,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Ties, null ids and repeated rows still leave one row per group. Rows without words belong to no group and stay.
     """
-    grouped = _grouped(docs, similarity).where("n_shingles > 0")
-    copies = grouped.groupBy(*DOC_KEY, "leads").count()
-    surplus = materialize(copies.where("NOT leads OR count > 1"), "surplus")
+
+    def find_surplus() -> DataFrame:
+        copies = _grouped(docs, similarity).where("n_shingles > 0").groupBy(*DOC_KEY, "leads").count()
+        return copies.where("NOT leads OR count > 1")
+
+    surplus = materialize_only(docs.sparkSession, find_surplus, "surplus")
     keyed = docs.select(*doc_key(), F.struct("*").alias("row"))
     repeated_leaders = keyed.join(broadcast_if_small(surplus.where("leads")), DOC_KEY, "left_semi")
     one_each = repeated_leaders.groupBy(*DOC_KEY).agg(F.min_by("row", F.col("row").cast("string")).alias("row"))

@@ -1,8 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from coppice.llm.corpus import read
-from coppice.support.scratch import materialize
+from coppice.support.scratch import materialize, shared_folder
 from tests.comparing import assert_rows
 from tests.llm.inventing import DOCS, edited, odd_documents, prose, with_clashing_columns
 
@@ -50,6 +52,15 @@ def test_each_stage_removes_its_planted_case_and_handles_odd_rows(spark, folder)
     assert_rows(pieces.where("start = 0").select("doc_id"), zip(survivors["decontamination"]))
 
 
+def test_filtering_stages_leave_only_their_lists_of_keys_in_scratch_space(spark, folder):
+    tables, shared = folder(PLANTED), Path(shared_folder(spark))
+    before = set(shared.glob("*/*"))
+    for stage in (corpus_pipeline.near_dedup, corpus_pipeline.decontamination):
+        stage(spark, read(spark, tables, "documents"), tables)
+    left = sorted(table.name.rpartition("-")[0] for table in set(shared.glob("*/*")) - before)
+    assert left == ["contaminated", "surplus"]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     pieces = corpus_pipeline.run(spark, folder([]))
     assert pieces.collect() == [] and "sequence_id" in pieces.columns
