@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.plans import (
     backtests,
+    branch_checks,
     datasets,
     features,
     inference,
@@ -34,14 +35,22 @@ TASKS = {
     "ingest": (ingestion.ingest_arrivals, {}),
     "ingest-synthetic": (ingestion.ingest_synthetic_batch, {"run_time": dt.datetime.fromisoformat}),
     "create-features": (features.create_features, {}),
-    "refresh-features": (features.refresh_features, {"start": dt.date.fromisoformat, "end": dt.date.fromisoformat}),
+    "refresh-features": (
+        features.refresh_features,
+        {"start": dt.date.fromisoformat, "end": dt.date.fromisoformat, "name": str},
+    ),
     "backfill-features": (features.backfill_weeks, {}),
     "feature-history": (features.feature_history, {}),
     "publish-features": (features.publish_features, {"table": str}),
     "publish-feature-view": (features.publish_feature_view, {}),
+    "create-named-features": (features.create_named_features, {"table": str}),
+    "named-feature-versions": (features.named_feature_versions, {"name": str}),
     "split-history": (training.split_history, {}),
     "train": (training.train_model, {}),
     "train-manually": (training.train_with_holdout, {}),
+    "train-for-branch": (branch_checks.train_for_branch, {}),
+    "compare-with-branch": (branch_checks.compare_with_branch, {"run_id": str}),
+    "check-branch": (branch_checks.check_branch, {"name": str, "experiment": str, "branch": str, "margin": float}),
     "compare-runs": (promotion.compare_automated_runs, {}),
     "register-runs": (promotion.register_finished_runs, {}),
     "evaluate-best-run": (validation.evaluate_best_run, {"metric_key": str}),
@@ -52,6 +61,7 @@ TASKS = {
     "promote-all": (promotion.promote_every_model, {}),
     "infer": (inference.run_inference, {"version": int}),
     "score-all": (inference.score_all_observations, {"model_name": str, "stage": str, "version": int}),
+    "rescore": (inference.rescore, {"version": int, "model_name": str}),
     "report-drift": (inference.report_drift, {}),
     "shadow-score": (backtests.compare_staging_with_production, {}),
     "backtest-production": (backtests.backtest_production, {}),

@@ -54,3 +54,8 @@ def unused_name(name: str, taken: Iterable[str]) -> str:
     while name.lower() in lowered:
         name += "_"
     return name
+
+
+def constants(values: dict, /, **types: str) -> list[Column]:
+    """Some of the values as literal columns of the given names and types. A null keeps its type."""
+    return [F.lit(values[name]).cast(kind).alias(name) for name, kind in types.items()]

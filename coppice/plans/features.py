@@ -12,6 +12,8 @@ from coppice.operators.features import scale
 from coppice.operators.keys import greatest_per_key
 from coppice.schemas import FEATURE_OF_MEASUREMENT, KEY, MEASUREMENTS
 from coppice.sources.catalog import ensure_schema, publish
+from coppice.sources.feature_table import FeatureTable
+from coppice.sources.versioned import VersionedTable
 from coppice.support.bounded import distinct_values
 from coppice.workspace import Workspace
 
@@ -31,10 +33,20 @@ def create_features(workspace: Workspace) -> bool:
     return workspace.features.create(workspace.read("raw_data"), scale_measurements)
 
 
-def refresh_features(workspace: Workspace, start: dt.date | None = None, end: dt.date | None = None) -> int:
-    """Recompute the features of the observations from ``start`` to before ``end``; return the new version."""
-    observations = workspace.read("raw_data").where(in_range("date", start, end))
-    return workspace.features.merge(scale_measurements(greatest_per_key(observations, KEY, OBSERVATION_ORDER)))
+def refresh_features(
+    workspace: Workspace, start: dt.date | None = None, end: dt.date | None = None, name: str | None = None
+) -> int:
+    """Recompute the features of the observations from ``start`` to before ``end``; return the new version.
+
+    They are merged into the table with the catalog ``name``, by default into the workspace's own.
+    """
+    table = workspace.features if name is None else FeatureTable.named(workspace.spark, name)
+    return merge_observations(table, workspace.read("raw_data").where(in_range("date", start, end)))
+
+
+def merge_observations(table: FeatureTable, observations: DataFrame) -> int:
+    """Merge in the features of each key's greatest observation, skipping null keys; return the new version."""
+    return table.merge(scale_measurements(greatest_per_key(observations, KEY, OBSERVATION_ORDER)))
 
 
 def ensure_feature_schema(workspace: Workspace) -> None:
@@ -55,6 +67,26 @@ def publish_feature_view(workspace: Workspace) -> DataFrame:
     return workspace.features.publish()
 
 
+def create_named_features(workspace: Workspace, table: str = "scaled_features") -> str:
+    """Start a feature table in the catalog from today's features, unless it exists; return its full name.
+
+    It is stored by date and has versions of its own. The name is all that merges and readers need.
+    """
+    ensure_feature_schema(workspace)
+    name, source = f"{workspace.config.feature_schema}.{table}", workspace.features
+    if not workspace.spark.catalog.tableExists(name):
+        storage = VersionedTable(workspace.spark, workspace.path(f"named_features/{table}"), partition_by="date")
+        named = FeatureTable(storage, source.keys, source.description, name)
+        named.create(source.read())
+        named.publish()
+    return name
+
+
+def named_feature_versions(workspace: Workspace, name: str) -> DataFrame:
+    """The versions of the feature table with a catalog name, one per write, newest first."""
+    return FeatureTable.named(workspace.spark, name).storage.history()
+
+
 def backfill_weeks(workspace: Workspace) -> dict[int, dt.date]:
     """Refresh the features one week at a time, oldest first; return the Monday of each new version."""
     keyed = workspace.read("raw_data").where(all_present([*KEY, "date"]))

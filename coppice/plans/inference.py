@@ -13,6 +13,7 @@ from coppice.support.scratch import materialize
 from coppice.workspace import SCALED_FEATURES, Workspace
 
 SCORED_DAY_TABLE, SCORED_HISTORY_TABLE, MONITORING_TABLE = "scored_day", "scored_history", "monitoring"
+HISTORY_DRIFT_TABLE = "history_drift"
 
 
 def scoring_model(workspace: Workspace) -> ModelVersion | None:
@@ -52,22 +53,39 @@ def score_all_observations(
     registry, name = workspace.registry, model_name or workspace.config.model_name
     stage = stage or workspace.config.scoring_stage
     model = registry.latest(name, stage) if version is None else registry.numbered(name, version)
-    table = workspace.table(SCORED_HISTORY_TABLE)
-    table.overwrite(score(workspace, workspace.read("raw_data").select(*KEY, "date", *MEASUREMENTS), model))
+    return _score_history(workspace, model)
+
+
+def rescore(workspace: Workspace, version: int, model_name: str | None = None) -> DataFrame:
+    """Score every observation with one version, whatever its stage, and report drift from its training snapshot.
+
+    Returns the stored scores. An unknown name or number raises ``UnknownModel`` before anything is written.
+    """
+    model = workspace.registry.numbered(model_name or workspace.config.model_name, version)
+    scored = _score_history(workspace, model)
+    _store_report(workspace, model, scored, table=HISTORY_DRIFT_TABLE)
+    return scored
+
+
+def score_newest_day(workspace: Workspace, model: ModelVersion | None) -> DataFrame:
+    """Replace the scored table by the newest labelled day's scores, and return them.
+
+    Labels and features are found whatever date they are stored under, but only those of the day's keys are shuffled.
+    """
+    day, table = workspace.labelled().newest_day(), workspace.table(SCORED_DAY_TABLE)
+    rows = day.pairs().select(*KEY, "date", *MEASUREMENTS)
+    table.overwrite(score(workspace, rows, model, narrowed_to(day.observations, KEY, workspace.read), day.hot))
     return table.read()
 
 
 def run_inference(workspace: Workspace, version: int | None = None) -> DataFrame:
     """Score the newest labelled day, replace the scored table, report drift, and return the stored scores.
 
-    The configured scoring model does that, unless a ``version`` is chosen. Labels and features are found whatever date
-    they are stored under, but only those of the day's keys are shuffled.
+    The configured scoring model does that, unless a ``version`` is chosen.
     """
-    name, day = workspace.config.model_name, workspace.labelled().newest_day()
+    name = workspace.config.model_name
     model = scoring_model(workspace) if version is None else workspace.registry.numbered(name, version)
-    rows, table = day.pairs().select(*KEY, "date", *MEASUREMENTS), workspace.table(SCORED_DAY_TABLE)
-    table.overwrite(score(workspace, rows, model, narrowed_to(day.observations, KEY, workspace.read), day.hot))
-    scored = table.read()
+    scored = score_newest_day(workspace, model)
     _store_report(workspace, model, scored)
     return scored
 
@@ -82,14 +100,26 @@ def report_drift(workspace: Workspace) -> DataFrame:
     return workspace.read(MONITORING_TABLE)
 
 
-def _store_report(workspace: Workspace, model: ModelVersion | None, day: DataFrame, weight: str | None = None) -> None:
-    """Each report is a version of the monitoring table, so earlier ones stay readable."""
-    sides = two_sides(training_snapshot(workspace, model), day, FEATURES, weight=weight)
+def _score_history(workspace: Workspace, model: ModelVersion | None) -> DataFrame:
+    table = workspace.table(SCORED_HISTORY_TABLE)
+    table.overwrite(score(workspace, workspace.read("raw_data").select(*KEY, "date", *MEASUREMENTS), model))
+    return table.read()
+
+
+def _store_report(
+    workspace: Workspace,
+    model: ModelVersion | None,
+    rows: DataFrame,
+    weight: str | None = None,
+    table: str = MONITORING_TABLE,
+) -> None:
+    """Each report is a version of its table, so earlier ones stay readable."""
+    sides = two_sides(training_snapshot(workspace, model), rows, FEATURES, weight=weight)
     report = drift_report(sides, FEATURES).select(
-        F.lit(workspace.config.model_name).alias("name"),
+        F.lit(model.name if model else workspace.config.model_name).alias("name"),
         version_of(model).alias("version"),
-        day.agg(F.max("date")).scalar().alias("date"),
+        rows.agg(F.max("date")).scalar().alias("date"),
         time_literal(utc_now()).alias("written_at"),
         "*",
     )
-    workspace.table(MONITORING_TABLE).overwrite(report)
+    workspace.table(table).overwrite(report)

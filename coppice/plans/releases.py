@@ -3,22 +3,24 @@ same name goes on from where it stopped.
 """
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import accumulate
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coppice.functions.dates import in_range
+from coppice.models.custom import PythonModel
 from coppice.models.growing import NoTrainingRows
+from coppice.operators.runs import tag
 from coppice.operators.versions import PRODUCTION, STAGING, UNSTAGED
-from coppice.plans.inference import MONITORING_TABLE, run_inference
+from coppice.plans.inference import MONITORING_TABLE, run_inference, score_newest_day
 from coppice.plans.ingestion import ingest_arrivals
-from coppice.plans.training import train_model
-from coppice.plans.validation import validate_model
+from coppice.plans.training import new_run_id, register_python_model, train_model
+from coppice.plans.validation import current_test_set, validate_model
 from coppice.stores.journal import Journal
 from coppice.stores.registry import ModelVersion
 from coppice.support.bounded import collect_bounded, small_frame
@@ -46,20 +48,24 @@ class Release:
         return Journal(self.workspace.spark, self.workspace.path(f"releases/{self.name}"))
 
     def train(self) -> ModelVersion:
-        """Train and register a version. The run's id is recorded first, so that it is never registered twice."""
-        run_id = self.journal.once("start", lambda: uuid4().hex)
+        """Train and register a version."""
+        return self.register(lambda run_id: train_model(self.workspace, run_id).model)
+
+    def register(self, make_version: Callable[[str], ModelVersion]) -> ModelVersion:
+        """Make a version under a new run's id. That is recorded first, so that the run is never registered twice."""
+        run_id = self.journal.once("start", new_run_id)
 
         def work() -> dict:
-            return asdict(self.workspace.registry.of_run(run_id) or train_model(self.workspace, run_id).model)
+            return asdict(self.workspace.registry.of_run(run_id) or make_version(run_id))
 
         return ModelVersion(**self.journal.once("train", work))
 
-    def validate(self, model: ModelVersion) -> dict:
-        """Validate a version on the test snapshot that its own run wrote."""
+    def validate(self, model: ModelVersion, test: DataFrame | None = None) -> dict:
+        """Validate a version, by default on the test snapshot that its own run wrote."""
 
         def work() -> dict:
-            test = self.workspace.snapshots.pinned(self.workspace.runs, model.run_id, "test")
-            verdict = validate_model(self.workspace, model, test)
+            rows = self.workspace.snapshots.pinned(self.workspace.runs, model.run_id, "test") if test is None else test
+            verdict = validate_model(self.workspace, model, rows)
             if verdict is None:
                 return {"n_test": 0, "n_correct": 0, "accuracy": None, "validation": "skipped", "stage": UNSTAGED}
             return {
@@ -126,6 +132,23 @@ def release_to_staging(workspace: Workspace, name: str) -> dict:
     return outcome | Release(workspace, name).score(outcome["trained_version"])
 
 
+def release_python_model(workspace: Workspace, model: PythonModel, name: str) -> dict:
+    """Register a user's own model, gate it on the current test set, and score the newest day with it, passed or not.
+
+    Validation and scoring load whatever the new version names, and fetch the features through its saved lookups.
+    """
+    release = Release(workspace, name)
+    registered = release.register(partial(register_python_model, workspace, model))
+    verdict = release.validate(registered, current_test_set(workspace))
+    if verdict["validation"] == "skipped":
+        release.journal.once("skip", lambda: workspace.runs.log(registered.run_id, {tag("validation"): "skipped"}))
+
+    def score() -> dict:
+        return {"n_scored": score_newest_day(workspace, registered).where(F.isnotnull("prediction")).count()}
+
+    return {"version": registered.version, "run_id": registered.run_id} | verdict | release.journal.once("score", score)
+
+
 def release_to_production(workspace: Workspace, name: str) -> dict | None:
     """Promote the newest Staging version, then score and monitor. Without such a version, do neither."""
     release = Release(workspace, name)

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coppice.config import Config
 from coppice.models.custom import PythonModel
 from coppice.models.forest import Forest
 from coppice.models.growing import ForestSettings
@@ -22,6 +23,7 @@ from coppice.operators.runs import Entry, artifact, fold_score, metric, param, t
 from coppice.operators.signatures import signature_of
 from coppice.operators.splits import holdout_split, two_way_split
 from coppice.plans.datasets import write_parts
+from coppice.problem import Problem
 from coppice.schemas import FEATURES, MEASUREMENTS
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
 from coppice.stores.models import ModelCard
@@ -76,24 +78,45 @@ def save_forest(workspace: Workspace, forest: Forest, trained_on: DataFrame) ->
     return workspace.models.save(forest, ModelCard(signature_of(trained_on, FEATURES), [SCALED_FEATURES]))
 
 
-def register_python_model(workspace: Workspace, model: PythonModel) -> ModelVersion:
+def register_python_model(workspace: Workspace, model: PythonModel, run_id: str | None = None) -> ModelVersion:
     """Register a user's own model of the features as the next version, to be gated and scored like a forest."""
-    config, run_id, signature = workspace.config, uuid4().hex, signature_of(workspace.features.read(), FEATURES)
+    config, run_id = workspace.config, run_id or new_run_id()
+    signature = signature_of(workspace.features.read(), FEATURES)
     source = workspace.models.save_python(model, ModelCard(signature, [SCALED_FEATURES]))
     tags = {tag("type"): "imported model", tag("branch"): config.branch, tag("model_name"): config.model_name}
     workspace.runs.log(run_id, tags | {artifact("model"): source})
     return workspace.registry.register(config.model_name, run_id, source, signature)
 
 
+def new_run_id() -> str:
+    return uuid4().hex
+
+
+def tune(config: Config, rows: DataFrame, problem: Problem) -> Search:
+    """Search the configured grid on usable, keyed rows, with the configured folds, seed and class weights."""
+    weights = balancing_weights(class_sizes(rows, problem)) if config.balance_classes else None
+    return search_grid(rows, problem, config.grid, config.n_folds, config.model_seed, weights)
+
+
+def search_record(config: Config, search: Search) -> dict[Entry, object]:
+    """What every tuning run logs: the winner's settings, all fold scores, and the run's type and branch."""
+    params = asdict(search.candidates[search.best]) | {name: getattr(config, name) for name in LOGGED_SETTINGS}
+    return {
+        **{param(key): value for key, value in params.items()},
+        **_fold_scores(search),
+        tag("type"): config.run_type,
+        tag("branch"): config.branch,
+    }
+
+
 def _train(workspace: Workspace, split: Callable[[DataFrame], DataFrame], run_id: str | None = None) -> TrainingRun:
-    config, run_id = workspace.config, run_id or uuid4().hex
+    config, run_id = workspace.config, run_id or new_run_id()
     feature_version = workspace.features.storage.latest_version()
     pairs = _keyed_history(workspace, feature_version)
     rows = split(pairs.where(PROBLEM.is_usable()))
     train, test = (rows.where(F.col("split") == part) for part in ("train", "test"))
 
-    weights = balancing_weights(class_sizes(train, PROBLEM)) if config.balance_classes else None
-    search = search_grid(train, PROBLEM, config.grid, config.n_folds, config.model_seed, weights)
+    search = tune(config, train, PROBLEM)
     forest, settings = search.forests[search.best], search.candidates[search.best]
     measured = {
         "n_unusable": pairs.where(~PROBLEM.is_usable()).count(),
@@ -102,15 +125,12 @@ def _train(workspace: Workspace, split: Callable[[DataFrame], DataFrame], run_id
     }
 
     source = save_forest(workspace, forest, train)
-    params = asdict(settings) | {name: getattr(config, name) for name in LOGGED_SETTINGS}
-    tags = {"type": config.run_type, "branch": config.branch, "model_name": config.model_name}
-    tags |= _keep_data(workspace, train, test, feature_version)
+    tags = {"model_name": config.model_name} | _keep_data(workspace, train, test, feature_version)
     workspace.runs.log(
         run_id,
         {
-            **{param(key): value for key, value in params.items()},
+            **search_record(config, search),
             **{metric(key): value for key, value in measured.items()},
-            **_fold_scores(search),
             **{tag(key): value for key, value in tags.items()},
             artifact("model"): source,
         },

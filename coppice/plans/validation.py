@@ -15,6 +15,7 @@ from coppice.operators.keys import join_by_group
 from coppice.operators.runs import TEST_ACCURACY, artifact, best_runs, metric, tag
 from coppice.operators.snapshots import PIN, by_pin, with_pins
 from coppice.operators.versions import STAGING, UNSTAGED, VERSION_KEY, apply_gate, highest_in_stage
+from coppice.problem import Problem
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
 from coppice.stores.registry import ModelVersion
 from coppice.support.bounded import collect_bounded, small_frame
@@ -60,18 +61,22 @@ def current_test_set(workspace: Workspace) -> DataFrame:
     return workspace.snapshots.latest(workspace.config.test_dataset)
 
 
-def evaluate(workspace: Workspace, run_id: str | None, source: str | None, test: DataFrame) -> Evaluation | None:
-    """Test a stored forest and keep its confusion matrix under its run; ``None`` without trees or usable rows."""
-    scored = workspace.models.predict(test.where(PROBLEM.is_usable()), source)
-    counts = collect_bounded(metrics.confusion_counts(scored, PROBLEM), "cells")
-    if not any(cell.n for cell in counts):
+def evaluate(
+    workspace: Workspace, run_id: str | None, source: str | None, test: DataFrame, problem: Problem = PROBLEM
+) -> Evaluation | None:
+    """Test a stored model and keep its confusion matrix under its run; ``None`` without trees or usable rows."""
+    models, usable = workspace.models.of(problem), test.where(problem.is_usable())
+    counts = collect_bounded(metrics.confusion_counts(models.predict(usable, source), problem), "cells")
+    # A user's model may answer with something that is no class. That is wrong, though the matrix has no cell for it.
+    n_tested = usable.count() if models.card(source).python_model else sum(cell.n for cell in counts)
+    if not n_tested:
         return None
-    cells = [(PROBLEM.classes[true], PROBLEM.classes[predicted], n, share) for true, predicted, n, share in counts]
+    cells = [(problem.classes[true], problem.classes[predicted], n, share) for true, predicted, n, share in counts]
     schema = f"run_id string, source string, {MATRIX_SCHEMA}"
     matrix = small_frame(workspace.spark, [(run_id, source, *cell) for cell in cells], schema)
     workspace.table(MATRIX_TABLE).append(matrix.coalesce(1))
     n_correct = sum(cell.n for cell in counts if cell.true_class == cell.predicted_class)
-    return Evaluation(run_id, cells, sum(cell.n for cell in counts), n_correct)
+    return Evaluation(run_id, cells, n_tested, n_correct)
 
 
 def validate_model(workspace: Workspace, model: ModelVersion, test: DataFrame) -> Verdict | None:

@@ -3,7 +3,7 @@
 Each statement first gives ``sides``: rows of features with a comparison ``g`` and a flag ``is_current``.
 """
 
-from coppice.queries.common_sql import FEATURES, PAIRS, RUNS, STAGED, STORED_FEATURES, model
+from coppice.queries.common_sql import FEATURES, PAIRS, RUNS, STAGED, STORED_FEATURES, model, scored
 
 # A row without values, so that every feature is reported even for empty tables.
 _BLANK_ROW = "UNION ALL BY NAME SELECT 0 AS g"
@@ -115,6 +115,21 @@ SELECT {_KS_COLUMNS}, (count(*) FILTER (p_value < 0.05) OVER ())::INT AS n_drift
 FROM tests
 """
 
+OLDEST_VERSION_SCORES_AND_DRIFT = f"""
+WITH RECURSIVE model AS (FROM model_versions WHERE name = 'species_forest' ORDER BY version LIMIT 1),
+{scored("raw_data")}, {_TRAINING_ROWS},
+sides AS (FROM (
+    SELECT 0 AS g, true AS is_current, {FEATURES} FROM inputs
+    UNION ALL
+    SELECT 0, false, {FEATURES} FROM training_rows SEMI JOIN model USING (run_id)
+)),
+{_TESTS}
+SELECT id, hour, date, {FEATURES}, version, prediction,
+    (SELECT count(*) FROM tests WHERE p_value < 0.05)::INT AS n_drifted
+FROM scored
+WHERE version IS NOT NULL
+"""
+
 SNAPSHOT_DRIFT = f"""
 WITH steps AS (
     SELECT path, version, lag(version) OVER (PARTITION BY path ORDER BY version) AS previous_version

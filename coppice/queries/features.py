@@ -1,19 +1,25 @@
 """Deriving features and maintaining the feature table."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.dates import in_range
 from coppice.functions.numeric import finite_or_null
+from coppice.operators.batches import union_by_name
 from coppice.operators.features import apply_feature_function, scale_to_unit_range, value_ranges
 from coppice.operators.keys import key_violations
 from coppice.plans import features as jobs
 from coppice.queries.inputs import read
 from coppice.schemas import FEATURES, KEY, MEASUREMENT_OF_SOURCE_COLUMN, MEASUREMENTS
+from coppice.sources.feature_table import FeatureTable
+from coppice.support.bounded import scalar
 from coppice.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 REFRESH_START, REFRESH_END = dt.date(2024, 3, 4), dt.date(2024, 3, 11)
 
 
@@ -81,6 +87,22 @@ def current_feature_view(
     return spark.table(workspace.features.view)
 
 
+def catalog_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a feature table's catalog name gives after a backfill is merged into it, and again after the newest day.
+
+    The backfill, batch 1, is every observation that is not of the newest day, undated ones included.
+    """
+    workspace = Workspace.trial(spark, data_dir, "raw_data", "feature_store")
+    name, observations = jobs.create_named_features(workspace), workspace.read("raw_data")
+    is_newest = (F.col("date") == F.lit(scalar(observations, F.max("date")))).eqNullSafe(True)
+    readings = []
+    for number, in_batch in enumerate((~is_newest, is_newest), 1):
+        jobs.merge_observations(FeatureTable.named(spark, name), observations.where(in_batch))
+        readings.append(spark.table(name).select(F.lit(number).alias("after_batch"), *KEY, "date", *FEATURES))
+    logger.info("Versions of %s: %s", name, FeatureTable.named(spark, name).storage.versions())
+    return union_by_name(readings)
+
+
 def feature_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of the feature table after merging in the observations week by week."""
     workspace = Workspace.trial(spark, data_dir, "raw_data", "feature_store")

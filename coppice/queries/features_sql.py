@@ -3,7 +3,7 @@
 from coppice.queries.common_sql import DOUBLED, FEATURES
 
 
-def _merged(condition: str) -> str:
+def _merged(condition: str, stored: str = "feature_store") -> str:
     return f"""
 WITH winners AS (
     SELECT id, hour, date, {DOUBLED}
@@ -14,11 +14,11 @@ WITH winners AS (
         ORDER BY date DESC, sepal_length DESC, sepal_width DESC, petal_length DESC, petal_width DESC
     ) = 1
 )
-SELECT *, 'updated' AS action FROM winners SEMI JOIN feature_store USING (id, hour)
+SELECT *, 'updated' AS action FROM winners SEMI JOIN {stored} USING (id, hour)
 UNION ALL
-SELECT *, 'inserted' FROM winners ANTI JOIN feature_store USING (id, hour)
+SELECT *, 'inserted' FROM winners ANTI JOIN {stored} USING (id, hour)
 UNION ALL
-SELECT id, hour, date, {FEATURES}, 'kept' FROM feature_store ANTI JOIN winners USING (id, hour)
+SELECT id, hour, date, {FEATURES}, 'kept' FROM {stored} ANTI JOIN winners USING (id, hour)
 """
 
 
@@ -65,6 +65,15 @@ FROM ({_merged("date >= '2024-03-04' AND date < '2024-03-11'")})
 
 REFRESHED_FEATURES = f"SELECT * EXCLUDE (refreshed) FROM ({FEATURE_RANGE_REFRESH})"
 
+_IS_NEWEST = "coalesce(date = (SELECT max(date) FROM raw_data), false)"
+
+FEATURES_AFTER_EACH_BATCH = f"""
+WITH backfilled AS ({_merged(f"NOT {_IS_NEWEST}")}), up_to_date AS ({_merged(_IS_NEWEST, "backfilled")})
+SELECT 1 AS after_batch, * EXCLUDE (action) FROM backfilled
+UNION ALL
+SELECT 2, * EXCLUDE (action) FROM up_to_date
+"""
+
 FEATURE_TABLE_HISTORY = """
 WITH weekly_keys AS (
     SELECT DISTINCT id, hour, date_trunc('week', date)::DATE AS week_start

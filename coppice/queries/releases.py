@@ -1,17 +1,56 @@
 """Jobs of several tasks, run from start to finish."""
 
+import json
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.operators.runs import metric
+from coppice.config import Config
+from coppice.functions.columns import constants
+from coppice.operators.batches import stack
+from coppice.operators.runs import artifact, metric, param
 from coppice.plans import releases
+from coppice.plans.branch_checks import check_branch
 from coppice.plans.inference import SCORED_DAY_TABLE
-from coppice.schemas import KEY
+from coppice.schemas import KEY, SPECIES_BY_MEASUREMENTS
+from coppice.support import files
 from coppice.support.bounded import small_frame
 from coppice.workspace import Workspace
 
 RETRAINING_TABLES = ("raw_data", "raw_labels", "feature_store", "model_versions", "stage_events")
 RELEASE_TABLES = (*RETRAINING_TABLES, "forest_trees", "run_log", "dataset_snapshots")
+BRANCH_CHECK_SETTINGS = resources.files(__package__) / "branch_check.json"
+
+
+def branch_check_job(
+    spark: SparkSession,
+    data_dir: str,
+    experiment: str = Config.experiment,
+    branch: str = "feature/deeper-trees",
+    margin: float = Config.peer_margin,
+    settings_file: str | None = None,
+) -> DataFrame:
+    """Run the check before a merge; give every specimen's split and prediction, the winning settings and the verdict.
+
+    The grid, class weights and seed come from a JSON ``settings_file``, by default the one beside this module.
+    """
+    settings = files.read_json(spark, settings_file) if settings_file else json.loads(BRANCH_CHECK_SETTINGS.read_text())
+    inputs = {"datasets/train_val": f"{data_dir}/specimens.parquet"}
+    workspace = Workspace.trial(spark, data_dir, "run_log", inputs=inputs, **settings)
+    outcome = check_branch(workspace, "check", experiment, branch, margin)
+
+    chosen = {"criterion": "string", "max_depth": "int", "n_estimators": "int"}
+    run = workspace.runs.current(outcome["run_id"], source=artifact("model"), **{name: param(name) for name in chosen})
+    specimens = stack({part: workspace.read(f"datasets/{part}") for part in ("train", "validation")}, "split")
+    return workspace.models.of(SPECIES_BY_MEASUREMENTS).predict(specimens, run["source"]).select(
+        "specimen_id",
+        F.col("label").cast("int"),
+        "split",
+        "prediction",
+        *constants(run, **chosen),
+        *constants(outcome, accuracy="double", n_peers="bigint", best_peer_accuracy="double", passed="boolean"),
+    )
 
 
 def train_and_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,50 @@
 """Scoring with stored forests and with users' own models."""
 
+import logging
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.config import Config
+from coppice.functions.columns import constants
 from coppice.models.custom import predict_with_python_model, save_python_model
+from coppice.operators.batches import union_by_name
 from coppice.operators.signatures import check_signatures
 from coppice.operators.skew import NONE_HOT
 from coppice.operators.versions import PRODUCTION, VERSION_KEY, highest_versions
 from coppice.plans.backtests import backtest_production, compare_staging_with_production
-from coppice.plans.inference import run_inference, score_all_observations, scoring_model
+from coppice.plans.inference import (
+    HISTORY_DRIFT_TABLE,
+    SCORED_DAY_TABLE,
+    rescore,
+    run_inference,
+    score_all_observations,
+    scoring_model,
+)
+from coppice.plans.releases import release_python_model
 from coppice.plans.training import register_python_model
 from coppice.plans.validation import current_test_set, validate_model
 from coppice.queries.inputs import read, with_stored_features
-from coppice.schemas import FEATURES, KEY
+from coppice.schemas import FEATURES, KEY, SCHEMAS
 from coppice.schemas import SPECIES_BY_FEATURES as PROBLEM
-from coppice.support.bounded import scalar
+from coppice.stores.registry import UnknownModel
+from coppice.support.bounded import scalar, small_frame
 from coppice.support.scratch import scratch_path
 from coppice.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 SCORING_TABLES = ("feature_store", "model_versions", "forest_trees")
+# Petal lengths between the species: as scaled features, and in centimetres, which is a mistake that the gate catches.
+SCALED_LIMITS, UNSCALED_LIMITS = (6.6, 10.6), (3.3, 5.3)
 
 
-def petal_length_rule(features: pd.DataFrame) -> np.ndarray:
+def petal_length_rule(features: pd.DataFrame, limits: tuple[float, float] = SCALED_LIMITS) -> np.ndarray:
     """A model as a user would write one: the class follows from two limits on the scaled petal length."""
-    return np.digitize(features["pl_norm"], [6.6, 10.6])
+    return np.digitize(features["pl_norm"], limits)
 
 
 def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +77,26 @@ def score_with_version(spark: SparkSession, data_dir: str, version: int | None =
     return score_all_observations(workspace, version=version)
 
 
+def version_rescoring_job(
+    spark: SparkSession, data_dir: str, model_name: str = Config.model_name, version: int | None = None
+) -> DataFrame:
+    """Every observation as scored by one version, by default the model's lowest.
+
+    ``n_drifted`` counts the features that have drifted from that version's training snapshot. An unknown name or
+    number is logged and gives no rows.
+    """
+    workspace = Workspace.trial(spark, data_dir, "raw_data", "run_log", "dataset_snapshots", *SCORING_TABLES)
+    if version is None:
+        version = scalar(workspace.read("model_versions").where(F.col("name") == model_name), F.min("version"))
+    try:
+        scored = rescore(workspace, version, model_name)
+    except UnknownModel as unknown:
+        logger.warning("%s, so nothing is scored", unknown)
+        return small_frame(spark, [], f"{SCHEMAS['scored_stream']}, n_drifted int")
+    report = workspace.read(HISTORY_DRIFT_TABLE).select("n_drifted").first().asDict()
+    return scored.select(*KEY, "date", *FEATURES, "version", "prediction", *constants(report, n_drifted="int"))
+
+
 def inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run inference with drift monitoring, and give the newest labelled day's stored scores."""
     tables = ("raw_data", "raw_labels", "run_log", "dataset_snapshots", *SCORING_TABLES)
@@ -97,6 +136,18 @@ def custom_model_release(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def custom_model_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release a sound Python model and then a flawed one; give each one's verdict with its newest day's scores."""
+    tables = ("raw_data", "raw_labels", "feature_store", "dataset_snapshots", "model_versions", "stage_events")
+    workspace, results = Workspace.trial(spark, data_dir, *tables), []
+    for name, limits in {"scaled": SCALED_LIMITS, "unscaled": UNSCALED_LIMITS}.items():
+        outcome = release_python_model(workspace, partial(petal_length_rule, limits=limits), name)
+        verdict = constants(outcome, n_test="bigint", accuracy="double", validation="string", stage="string")
+        scored = workspace.read(SCORED_DAY_TABLE)
+        results.append(scored.select("version", *verdict, *KEY, "date", *FEATURES, "prediction"))
+    return union_by_name(results)
+
+
 def signature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether today's scoring input fits each input that each model's latest version recorded."""
     versions = highest_versions(read(spark, data_dir, "model_versions").select(*VERSION_KEY, "signature"))

@@ -75,6 +75,25 @@ SELECT id, hour, date, coalesce((SELECT version FROM model), 0) + 1 AS version,
 FROM raw_data LEFT JOIN stored_features USING (id, hour), gate
 """
 
+_RULE_WITH_LIMITS = f"""CASE WHEN {FINITE_FEATURES}
+    THEN CASE WHEN pl_norm < a THEN 0 WHEN pl_norm < b THEN 1 ELSE 2 END END::DOUBLE"""
+
+GATED_RULE_SCORES = f"""
+WITH {PAIRS}, {STORED_FEATURES}, {model()},
+rules(place, a, b) AS (VALUES (1, 6.6::DOUBLE, 10.6::DOUBLE), (2, 3.3, 5.3)),
+test_set AS (FROM dataset_snapshots WHERE path = 'prod/test_dataset' QUALIFY version = max(version) OVER ()),
+gates AS (
+    SELECT place, a, b, count(target) AS n_test, avg(({_RULE_WITH_LIMITS} = target)::INT) AS accuracy
+    FROM rules LEFT JOIN test_set ON target IN (0, 1, 2) AND {FINITE_FEATURES}
+    GROUP BY place, a, b
+)
+SELECT coalesce((SELECT version FROM model), 0) + place AS version, n_test, accuracy,
+    CASE WHEN n_test = 0 THEN 'skipped' WHEN accuracy >= 0.8 THEN 'passed' ELSE 'failed' END AS validation,
+    if(accuracy >= 0.8, 'Staging', 'None') AS stage, id, hour, date, {FEATURES}, {_RULE_WITH_LIMITS} AS prediction
+FROM pairs LEFT JOIN stored_features USING (id, hour), gates
+WHERE is_latest
+"""
+
 SIGNATURE_CHECK = f"""
 WITH {STORED_FEATURES},
 inputs AS (SELECT {FEATURES} FROM raw_data LEFT JOIN stored_features USING (id, hour)),

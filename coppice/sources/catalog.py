@@ -1,5 +1,6 @@
 """Publishing tables under a name in the session's catalog."""
 
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,9 @@ def publish(df: DataFrame, name: str, partition_by: str | None = None) -> DataFr
     return df.sparkSession.table(name)
 
 
-def point_view(name: str, table: VersionedTable, columns: StructType) -> None:
+def point_view(
+    name: str, table: VersionedTable, columns: StructType, comment: str, properties: Mapping[str, str]
+) -> None:
     """Create or replace the view ``schema.view``, which reads the files of a table's latest version where they lie."""
     spark, version = table.spark, table.describe()
     sources = [f"parquet.`{files.qualified(spark, version.base)}`"] if version.base else []
@@ -42,7 +45,17 @@ def point_view(name: str, table: VersionedTable, columns: StructType) -> None:
         root, folders = files.qualified(spark, table.path), ",".join(version.folders)
         sources.append(f"parquet.`{root}/{{{folders}}}` WITH (basePath = {root!r}, mergeSchema = true)")
     selects = (_select(spark, columns, source) for source in sources or ["(SELECT 0 LIMIT 0)"])
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
+    entries = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+    header = f"CREATE OR REPLACE VIEW {name} COMMENT {_literal(comment)} TBLPROPERTIES ({entries})"
+    spark.sql(f"{header} AS {' UNION ALL '.join(selects)}")
+
+
+def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": name}).collect())
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _select(spark: SparkSession, columns: StructType, source: str) -> str:

@@ -1,22 +1,25 @@
 """Feature tables: versioned tables with a primary key, changed by merging."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators.features import FeatureFunction
 from coppice.operators.keys import require_primary_key, screen_primary_key, upsert
 from coppice.operators.narrowing import narrowed
-from coppice.sources.catalog import point_view
+from coppice.sources.catalog import point_view, properties_of
 from coppice.sources.versioned import VersionedTable
 from coppice.support.bounded import distinct_values
 from coppice.support.scratch import materialize, scratch_scope
 
 # Each row records the version that last wrote it, and whether that inserted or updated it.
 _AUDIT_COLUMNS = {"_written_in": "bigint", "_action": "string"}
+# What the catalog keeps of a table's storage, so that its name is enough to open it.
+_STORAGE_FIELDS = ("path", "schema", "partition_by", "base")
 
 
 class FeatureTable:
@@ -26,9 +29,18 @@ class FeatureTable:
     """
 
     def __init__(self, storage: VersionedTable, keys: Sequence[str], description: str = "", view: str | None = None):
-        self.keys, self.view = list(keys), view
+        self.keys, self.description, self.view = list(keys), description, view
         self.storage = replace(storage, properties={"primary_key": self.keys, "description": description})
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> "FeatureTable":
+        """The table that was published under a catalog name."""
+        entry = properties_of(spark, name)
+        if "feature_storage" not in entry:
+            raise ValueError(f"{name} is not a published feature table")
+        storage = VersionedTable(spark, **json.loads(entry["feature_storage"]))
+        return cls(storage, json.loads(entry["primary_key"]), spark.catalog.getTable(name).description or "", name)
+
     def read(self, version: int | None = None) -> DataFrame:
         rows = self.storage.read(version)
         return rows.select(*_visible(rows))
@@ -43,7 +55,9 @@ class FeatureTable:
 
     def publish(self) -> DataFrame:
         """Give SQL users the table under the name ``view``, without copying it. Every merge moves the name along."""
-        point_view(self.view, self.storage, self.read().schema)
+        storage = {name: getattr(self.storage, name) for name in _STORAGE_FIELDS}
+        entry = {"primary_key": json.dumps(self.keys), "feature_storage": json.dumps(storage)}
+        point_view(self.view, self.storage, self.read().schema, self.description, entry)
         return self.storage.spark.table(self.view)
 
     def rejected(self) -> VersionedTable:

@@ -39,6 +39,10 @@ class ModelStore:
     problem: Problem
     default_lookups: Sequence[FeatureLookup]
 
+    def of(self, problem: Problem) -> "ModelStore":
+        """The same store, for forests that read another problem's inputs."""
+        return replace(self, problem=problem)
+
     def save(self, forest: Forest, card: ModelCard) -> str:
         """Store a forest under a new source, and return that."""
         spark, source = self.trees.spark, self._new_source(card)

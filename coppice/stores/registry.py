@@ -13,6 +13,10 @@ from coppice.stores.events import append_events
 from coppice.support.bounded import small_frame
 
 
+class UnknownModel(LookupError):
+    """The registry has no such model, or no such version of it."""
+
+
 @dataclass(frozen=True)
 class ModelVersion:
     name: str
@@ -40,9 +44,11 @@ class Registry:
     def numbered(self, name: str, version: int) -> ModelVersion:
         """A model's version by its number, whatever its stage."""
         model = _highest(self.versions.read(), (F.col("name") == name) & (F.col("version") == version))
-        if model is None:
-            raise LookupError(f"The model {name} has no version {version}")
-        return model
+        if model:
+            return model
+        if self.latest(name) is None:
+            raise UnknownModel(f"No model is named {name}")
+        raise UnknownModel(f"The model {name} has no version {version}")
 
     def of_run(self, run_id: str) -> ModelVersion | None:
         return _highest(self.versions.read(), F.col("run_id") == run_id)

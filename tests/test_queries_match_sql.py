@@ -56,6 +56,7 @@ STATEMENTS = {
     features.feature_table_upsert: features_sql.FEATURE_TABLE_UPSERT,
     features.feature_range_refresh: features_sql.FEATURE_RANGE_REFRESH,
     features.current_feature_view: features_sql.REFRESHED_FEATURES,
+    features.catalog_merge_job: features_sql.FEATURES_AFTER_EACH_BATCH,
     features.feature_table_history: features_sql.FEATURE_TABLE_HISTORY,
     features.minmax_fit: features_sql.MINMAX_FIT,
     features.minmax_scale: features_sql.MINMAX_SCALE,
@@ -74,11 +75,13 @@ STATEMENTS = {
     scoring.forest_predict: scoring_sql.FOREST_PREDICT,
     scoring.score_batch: scoring_sql.SCORE_BATCH,
     scoring.score_with_version: scoring_sql.SCORED_BY_PREVIOUS_VERSION,
+    scoring.version_rescoring_job: drift_sql.OLDEST_VERSION_SCORES_AND_DRIFT,
     scoring.inference_job: scoring_sql.SCORED_NEWEST_DAY,
     scoring.shadow_scoring: scoring_sql.SHADOW_SCORING,
     scoring.daily_accuracy_backtest: scoring_sql.DAILY_ACCURACY_BACKTEST,
     scoring.custom_model_scoring: scoring_sql.CUSTOM_MODEL_SCORING,
     scoring.custom_model_release: scoring_sql.CUSTOM_MODEL_RELEASE,
+    scoring.custom_model_release_job: scoring_sql.GATED_RULE_SCORES,
     scoring.signature_check: scoring_sql.SIGNATURE_CHECK,
     evaluation.model_accuracy: evaluation_sql.MODEL_ACCURACY,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
