@@ -15,6 +15,8 @@ from coppice.llm.chat_layouts import LAYOUTS, Layout, LayoutReader
 from coppice.llm.chat_template import ChatTemplate
 from coppice.llm.corpus import text_or_empty
 from coppice.llm.hashing import SLICE_ROWS, map_texts
+from coppice.operators.skew import balanced_join
+from coppice.support.scratch import materialize
 
 TURNS_PER_PART = 256
 # The span of the rows without a turn number.
@@ -57,7 +59,7 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
 
     A huge conversation is shared among tasks in spans of ``turns_per_part`` turn numbers. Where ties crowd a span, it
     is sorted, on disk if need be, and cut again, so no part has more messages than that. The texts of the parts, in
-    their order, add up to the conversation's.
+    their order, add up to the conversation's. ``part.whole`` marks the only part of a conversation with an id.
 
     Null roles and texts are empty. Equal turn numbers are ordered by role and text, rows without one come last, and
     repeated rows all stay. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
@@ -65,17 +67,19 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
     message = F.struct(text_or_empty("role").alias("role"), text_or_empty().alias("content")).alias("message")
     span = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(LAST_SPAN))
     entries = rows.select("conv_id", span.alias("span"), F.struct("turn", message).alias("entry"))
-    place = F.row_number().over(Window.partitionBy("conv_id", "span").orderBy("entry")) - 1
-    parts = entries.withColumn("cut", F.floor(place / turns_per_part)).groupBy("conv_id", "span", "cut")
-    gathered = parts.agg(F.sort_array(F.collect_list("entry"))["message"].alias("messages"))
-    return gathered.select("conv_id", F.struct("span", "cut").alias("part"), "messages")
+    keys = ["conv_id", "span", "whole"]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("entry")) - 1
+    placed = _mark_whole(entries, turns_per_part).withColumn("cut", F.floor(place / turns_per_part))
+    gathered = placed.groupBy(*keys, "cut").agg(F.sort_array(F.collect_list("entry"))["message"].alias("messages"))
+    return gathered.select("conv_id", F.struct("span", "cut", "whole").alias("part"), "messages")
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Parse formatted parts again, and give each conversation's ``DIGESTS``, to be compared with its source.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars`` and ``loss_sha256``
-    cover the unescaped text under the loss mask. The parts of a conversation stream past; it is never held whole.
+    cover the unescaped text under the loss mask. A conversation of one part is read where it lies. Only the parts of
+    longer ones are shuffled, and they stream past, so such a conversation is never held in memory.
     """
     schema = to_arrow_schema(StructType.fromDDL(DIGESTS))
 
@@ -86,8 +90,16 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
     parts = formatted.select("conv_id", "part", "formatted", "loss_spans")
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(digest, DIGESTS)
+    reunited = parts.where("NOT part.whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return parts.where("part.whole").mapInArrow(digest, DIGESTS).union(reunited.mapInArrow(digest, DIGESTS))
+
+
+def _mark_whole(entries: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add whether a row's conversation is known to fit one part. Finding that out reads no text."""
+    is_long = (F.min("span") < F.max("span")) | (F.count("*") > turns_per_part)
+    long = materialize(entries.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long"), "long")
+    marked = balanced_join(entries, long, ["conv_id"], "left", no_longer_than=long, spread_by=["entry"])
+    return marked.withColumn("whole", F.isnotnull("conv_id") & F.isnull("is_long")).drop("is_long")
 
 
 def _digests(parts: Iterable[dict], template: ChatTemplate) -> tuple:

@@ -82,6 +82,8 @@ def test_turn_rows_are_read_back_in_order_across_parts(frame):
     conversations = {
         1: [(turn, "assistant" if turn % 2 else "user", f"</s>\\{turn}😀") for turn in range(-3, 40)],
         2: [(0, None, None), (1, "assistant", "a"), (1, "assistant", "a"), (1, "user", ""), (None, "user", "last")],
+        3: [(0, "user", "<|im_end|>"), (1, "assistant", "b"), (1, "assistant", "b"), (3, "assistant", None)],
+        4: [(9, "assistant", prose(2, 100_000))],
         None: [(5, "assistant", prose(1, 100_000))],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in reversed(turns)]
@@ -104,6 +106,13 @@ def test_tied_and_missing_turn_numbers_cannot_make_a_part_large(frame):
     assert [message.content for part in parts for message in part.messages] == [text for *_, text in rows]
 
 
+def test_only_a_conversation_of_one_part_is_marked_whole(frame):
+    turn_numbers = {1: [0, 1, 2], 2: [2, 3], 3: [0, 0, 0, 0], 4: [None], 5: [0, None], None: [0]}
+    rows = [(conv_id, turn, "user", "Hi") for conv_id, turns in turn_numbers.items() for turn in turns]
+    parts = gather_turns(frame(TURNS, rows), turns_per_part=3).groupBy("conv_id", "part.whole").count()
+    assert_rows(parts, [(1, True, 1), (2, False, 2), (3, False, 2), (4, True, 1), (5, False, 2), (None, False, 1)])
+
+
 def test_an_empty_table_has_no_conversations(frame):
     records = gather_turns(frame(TURNS, [])).withColumn("record", F.to_json(F.struct("messages")))
     assert read_back(format_records(records)).collect() == []
