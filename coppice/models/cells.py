@@ -12,19 +12,22 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import doubles, integer_lists
 from coppice.models.arrays import stack_columns
 from coppice.models.bootstrap import bootstrap_draws
 from coppice.operators.keys import ROW_KEY
+from coppice.operators.ordering import BUCKET, with_buckets_at
 from coppice.problem import Problem
 from coppice.support.bounded import collect_bounded
 
 # Quantiles are exact over all rows, for values rounded to this many significant bits. That bounds the distinct
 # values to be counted, and unlike a sketch it does not depend on how the rows are partitioned.
 EDGE_BITS = 16
+# Values far from every quantile matter only by their number, so they are counted with this many bits.
+COARSE_BITS = 10
 LARGEST_EDGE = 1e290
 # A class's outermost quantiles leave this share of it outside, so that a few wild values do not use them up.
 TAIL = 0.005
@@ -68,11 +71,7 @@ class PartedRows:
         """For each group of parts, from all its rows and no others, a line of upper bin edges per feature."""
         binnings, n_classes = list(binnings), len(self.problem.classes)
         levels = [*np.linspace(TAIL, 1 - TAIL, max(2, (n_bins - 1) // n_classes - 1)), 1.0]
-        values = F.posexplode(F.array(*map(_rounded, self._inputs))).alias("feature", "value")
-        counts = self._members.select("part", "label", values).groupBy("part", "label", "feature", "value").count()
-        users = ([i for i, parts in enumerate(binnings) if part in parts] for part in range(max(self.sizes) + 1))
-        counts = counts.withColumn("binning", F.explode(F.get(integer_lists(users), "part")))
-        per_class = counts.groupBy("binning", "feature", "label")
+        per_class = self._value_counts(binnings, levels).groupBy("binning", "feature", "label")
         quantiles = per_class.agg(F.percentile("value", doubles(levels), F.col("count")))
         edges = np.full((len(binnings), len(self._inputs), n_classes, len(levels)), LARGEST_EDGE)
         for binning, feature, label, found in collect_bounded(quantiles, "quantiles"):
@@ -88,6 +87,7 @@ class PartedRows:
 
         Without a seed, every tree draws every row once. Each row crosses into Python once, and is counted once per
         binning: parts that serve the same sets form a *block*, and a set's cells are the sums of its blocks' cells.
+        Rows arrive beside others of their cell and are summed batch by batch, so little more than the cells comes back.
         """
         inputs, blocks = self._inputs, _blocks(sets)
         bin_names, draw_names = [f"bin_{x}" for x in inputs], [f"draws_{tree}" for tree in range(n_trees)]
@@ -99,15 +99,18 @@ class PartedRows:
                 draws = np.ones((n_trees, len(batch)), np.int8)
                 if bootstrap_seed is not None:
                     draws = bootstrap_draws(batch[ROW_KEY].to_numpy(), n_trees, bootstrap_seed)
+                draws, part_of_row = draws.T.copy(), batch["part"].to_numpy()
                 for block, (users, parts) in enumerate(blocks.items()):
-                    mine = np.flatnonzero(np.isin(batch["part"].to_numpy(), parts))
-                    own_edges = edges[sets[users[0]].binning]
-                    bins = np.array(list(map(np.searchsorted, own_edges, values[:, mine])), np.int16)
-                    number = np.full(len(mine), block, np.int32)
-                    yield pa.record_batch([number, labels[mine], *bins, *draws.take(mine, axis=1)], names)
-
-        types = ["int", "int", *["smallint"] * len(bin_names), *["tinyint"] * n_trees]
-        encoded = self._members.mapInArrow(encode, ", ".join(map(" ".join, zip(names, types))))
+                    mine = np.flatnonzero(np.isin(part_of_row, parts))
+                    if len(mine):
+                        bins = map(np.searchsorted, edges[sets[users[0]].binning], values.take(mine, axis=1))
+                        keys = [labels[mine], *(own.astype(np.int16) for own in bins)]
+                        keys, totals = _sum_by(keys, draws.take(mine, axis=0))
+                        yield pa.record_batch([np.full(len(totals), block, np.int32), *keys, *totals.T], names)
+
+        types = ["int", "int", *["smallint"] * len(bin_names), *["bigint"] * n_trees]
+        gathered = self._gathered(edges[max((own.binning for own in sets), key=len)])
+        encoded = gathered.mapInArrow(encode, ", ".join(map(" ".join, zip(names, types))))
         sums = [F.expr(f"sum({name}) AS {name}") for name in draw_names]
         cells = encoded.groupBy("block", "label", *bin_names).agg(*sums)
         cells = cells.withColumn("training_set", F.explode(F.get(integer_lists(blocks), "block")))
@@ -116,6 +119,39 @@ class PartedRows:
         packed = (f"array({', '.join(bin_names)}) AS bins", f"array({', '.join(draw_names)}) AS draws")
         return cells.selectExpr("training_set", "label", *packed)
 
+    def _value_counts(self, binnings: Sequence[Parts], levels: Sequence[float]) -> DataFrame:
+        """How often each ``value`` occurs, by ``binning``, ``feature`` and ``label``.
+
+        Coarse values are counted first. Only those that hold the rank of some level are then told apart. The others
+        keep their place in the order, so the quantiles at these levels are those of the full counts.
+        """
+        users = ([i for i, parts in enumerate(binnings) if part in parts] for part in range(max(self.sizes) + 1))
+        binning = F.explode(F.get(integer_lists(users), "part"))
+        values = self._members.select("part", "label", F.posexplode(F.array(*self._inputs)).alias("feature", "exact"))
+        values = values.withColumn("fine", _rounded("exact", EDGE_BITS))
+        values = values.withColumn("coarse", _rounded("fine", COARSE_BITS))
+
+        def counted(rows: DataFrame, value: Column) -> DataFrame:
+            return rows.groupBy("part", "label", "feature", value).count().withColumn("binning", binning)
+
+        per_class = Window.partitionBy("binning", "feature", "label")
+        totals = {"upto": F.sum("count").over(per_class.orderBy("coarse")), "n": F.sum("count").over(per_class)}
+        coarse = counted(values, F.col("coarse")).groupBy("binning", "feature", "label", "coarse")
+        ranked = coarse.agg(F.sum("count").alias("count")).withColumns(totals)
+        ranks = (F.col("upto") - F.col("count") - 1, F.col("upto"))
+        near = ranked.where(F.exists(doubles(levels), lambda level: (level * (F.col("n") - 1)).between(*ranks)))
+        near = near.select("label", "feature", "coarse", F.lit(True).alias("is_near")).distinct()
+        marked = values.join(F.broadcast(near), ["label", "feature", "coarse"], "left")
+        return counted(marked, F.when(F.col("is_near"), F.col("fine")).otherwise(F.col("coarse")).alias("value"))
+
+    def _gathered(self, edges: np.ndarray) -> DataFrame:
+        """The rows, with those of a cell side by side. A crowded cell is cut between tasks by row key."""
+        rows, bin_names = self._members, [f"bin_{x}" for x in self._inputs]
+        for x, name, own_edges in zip(self._inputs, bin_names, edges):
+            rows = with_buckets_at(rows, x, own_edges.tolist()).withColumnRenamed(BUCKET, name)
+        rows = rows.select(*self._members.columns, F.xxhash64("label", *bin_names).alias("cell"))
+        return rows.repartitionByRange("cell", ROW_KEY).sortWithinPartitions("cell").drop("cell")
+
     @property
     def _inputs(self) -> list[str]:
         return [f"x{i}" for i in range(len(self.problem.features))]
@@ -130,13 +166,21 @@ class PartedRows:
         )
 
 
-def _rounded(column: str) -> Column:
-    """The nearest number with ``EDGE_BITS`` significant bits, by Veltkamp's splitting."""
+def _rounded(column: str, n_bits: int) -> Column:
+    """The nearest number with so many significant bits, by Veltkamp's splitting."""
     value = F.greatest(F.least(column, F.lit(LARGEST_EDGE)), F.lit(-LARGEST_EDGE))
-    scaled = value * float(2 ** (53 - EDGE_BITS) + 1)
+    scaled = value * float(2 ** (53 - n_bits) + 1)
     return scaled - (scaled - value)
 
 
+def _sum_by(keys: Sequence[np.ndarray], lines: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct combinations of some key columns, and for each the sum of its lines of a matrix."""
+    order = np.lexsort(keys)
+    keys = [key[order] for key in keys]
+    starts = np.flatnonzero(np.r_[True, np.any([key[1:] != key[:-1] for key in keys], axis=0)])
+    return [key[starts] for key in keys], np.add.reduceat(lines.take(order, axis=0), starts, dtype=np.int64)
+
+
 def _blocks(sets: Sequence[TrainingSet]) -> dict[tuple[int, ...], list[int]]:
     """From the positions of some sets that are binned alike, to the parts that exactly those of them learn from."""
     users, blocks = defaultdict(list), defaultdict(list)

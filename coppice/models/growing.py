@@ -98,7 +98,7 @@ def grow_forests(
 def grow_in_waves(
     rows: DataFrame, problem: Problem, requests: Sequence[ForestRequest], seed: int, part: Column | None = None
 ) -> Iterator[dict[int, Forest]]:
-    """The same forests by position, as many at a time as fit in a task. Each wave reads the rows twice."""
+    """The same forests by position, as many at a time as fit in a task. Each wave reads the rows four times."""
     data = PartedRows(rows, problem, F.lit(0) if part is None else part)
     if any(data.sizes.keys().isdisjoint(request.training_set.binning) for request in requests):
         raise NoTrainingRows("Too few rows have finite features and a known class")

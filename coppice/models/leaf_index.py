@@ -5,6 +5,7 @@ A leaf is a box: one interval per feature. For each stretch between two threshol
 tells which boxes cover it, so a row's leaves are the bits that the masks of all its values have in common.
 """
 
+import math
 import operator
 from dataclasses import dataclass
 from functools import reduce
@@ -19,6 +20,8 @@ WORD = 64
 WORDS_PER_BLOCK = 128
 MAX_INDEXED_LEAVES = 256
 ROWS_PER_PASS = 256
+# If a forest's thresholds make more cells than this, rows too seldom share one.
+MAX_GRID_CELLS = 2**24
 
 
 class LeafIndex:
@@ -39,6 +42,39 @@ class LeafIndex:
         return (looked_up + walked) / len(self.forest.roots)
 
 
+class CellMemo:
+    """A forest's probabilities, worked out once for all rows that lie between the same thresholds.
+
+    A grown forest has few thresholds, so most rows of a large table fall in a cell that was met before. At most
+    ``capacity`` cells are remembered; any others are worked out again in each batch.
+    """
+
+    def __init__(self, forest: Forest, n_features: int, capacity: int):
+        self.index, self.capacity = LeafIndex(forest, n_features), capacity
+        self.stops = [forest.stops(feature) for feature in range(n_features)]
+        self.cells, self.known = np.empty(0, int), np.empty((0, forest.shares.shape[1]))
+
+    def probabilities(self, columns: np.ndarray) -> np.ndarray:
+        """The same as those of the forest's ``LeafIndex``."""
+        if math.prod(map(len, self.stops)) > MAX_GRID_CELLS:
+            return self.index.probabilities(columns)
+        numbers = np.zeros(columns.shape[1], int)
+        for stops, values in zip(self.stops, columns):
+            numbers = numbers * len(stops) + stops.searchsorted(values)
+        cells, examples, cell_of_row = np.unique(numbers, return_index=True, return_inverse=True)
+        places = self.cells.searchsorted(cells)
+        is_new = places == self.cells.searchsorted(cells, "right")
+        result = np.empty((len(cells), self.known.shape[1]))
+        result[~is_new] = self.known.take(places[~is_new], axis=0)
+        if is_new.any():
+            result[is_new] = self.index.probabilities(columns.take(examples[is_new], axis=1))
+        kept = np.flatnonzero(is_new)[: self.capacity - len(self.cells)]
+        if len(kept):
+            self.cells = np.insert(self.cells, places[kept], cells[kept])
+            self.known = np.insert(self.known, places[kept], result[kept], axis=0)
+        return result.take(cell_of_row, axis=0)
+
+
 @dataclass(frozen=True)
 class _Block:
     """Some whole trees: per feature, the thresholds and a line of masks for each stretch; per bit, the shares."""

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from coppice.models.arrays import stack_columns, to_lists
 from coppice.models.forest import Forest
 from coppice.models.growing import MAX_NODES
-from coppice.models.leaf_index import LeafIndex
+from coppice.models.leaf_index import CellMemo
 from coppice.problem import Problem
 from coppice.support.bounded import collect_bounded, groups_within
 from coppice.support.scratch import materialize
 
 # Stored forests are sent to the tasks in groups of up to this many nodes, about 100 MB.
 MAX_SHIPPED_NODES = 2_000_000
+# A task remembers the probabilities of this many cells for all its forests together, about 8 MB.
+MAX_REMEMBERED_CELLS = 250_000
 
 
 def predict(rows: DataFrame, forest: Forest, problem: Problem) -> DataFrame:
@@ -42,7 +44,7 @@ def predict_each(rows: DataFrame, forests: Mapping, choice: Column, problem: Pro
         result = np.full((len(chosen), n_classes), np.nan)
         for key in forests.keys() & chosen.unique().to_pylist():
             if key not in indexes:
-                indexes[key] = LeafIndex(forests[key], len(features))
+                indexes[key] = CellMemo(forests[key], len(features), MAX_REMEMBERED_CELLS // len(forests))
             mine = is_complete & pc.equal(chosen, key).fill_null(False).to_numpy(zero_copy_only=False)
             result[mine] = indexes[key].probabilities(columns.compress(mine, axis=1))
         return to_lists(result, is_null=np.isnan(result[:, 0]))

@@ -21,7 +21,7 @@ from coppice.operators.metrics import accuracy
 from coppice.operators.splits import stratified_folds
 from coppice.problem import Problem
 from coppice.support.bounded import collect_bounded, scalar, small_frame
-from coppice.support.scratch import materialize
+from coppice.support.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -93,12 +93,14 @@ def search_grid(
     candidates = grid.candidates()
     full_size = [replace(c, max_depth=max(grid.max_depth), n_estimators=max(grid.n_estimators)) for c in candidates]
     requests = {pair: ForestRequest(*pair, class_weights) for pair in product(full_size, sets)}
-    largest = dict(zip(requests, grow_forests(folded, problem, list(requests.values()), seed, F.col("fold"))))
-    *per_fold, from_all_rows = (
-        [largest[full, own].cut_back(c.n_estimators, c.max_depth) for c, full in zip(candidates, full_size)]
-        for own in sets
-    )
-    results = _test_on_folds(folded, problem, per_fold)
+    with scratch_scope(rows.sparkSession):
+        folded = materialize(folded.select("fold", ROW_KEY, problem.label, *problem.features), "folds")
+        largest = dict(zip(requests, grow_forests(folded, problem, list(requests.values()), seed, F.col("fold"))))
+        *per_fold, from_all_rows = (
+            [largest[full, own].cut_back(c.n_estimators, c.max_depth) for c, full in zip(candidates, full_size)]
+            for own in sets
+        )
+        results = _test_on_folds(folded, problem, per_fold)
     return Search(
         n_rows=sum(row.n for row in results if row.candidate == 0),
         candidates=candidates,

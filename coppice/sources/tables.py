@@ -9,14 +9,15 @@ from pyspark.sql.types import StructType
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def partitioned_writer(df: DataFrame, partition_by: str | None) -> DataFrameWriter:
+def partitioned_writer(df: DataFrame, partition_by: str | None, rebalance: bool = True) -> DataFrameWriter:
     """A writer that gives each partition value few, well-sized files.
 
     Rebalancing, unlike repartitioning, spreads a value that holds a large share of the rows over many tasks.
+    Rows that all have one value need none: each task then writes its own, and as many can read them back.
     """
     if partition_by is None:
         return df.write
-    return df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    return (df.hint("rebalance", partition_by) if rebalance else df).write.partitionBy(partition_by)
 
 
 @dataclass(frozen=True)

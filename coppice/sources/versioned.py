@@ -124,15 +124,18 @@ class VersionedTable:
         """Write a version that holds only these rows, and return its number."""
         return self._write(df, replace(self._latest(), base=None, folders=[]), "overwrite", token)
 
-    def append(self, df: DataFrame, token: str | None = None) -> int:
-        """Write a version that adds these rows to the latest one. Columns that they lack are null."""
+    def append(self, df: DataFrame, token: str | None = None, rebalance: bool = True) -> int:
+        """Write a version that adds these rows to the latest one. Columns that they lack are null.
+
+        Without ``rebalance`` they are written where they lie, which suits rows that all go to one partition.
+        """
         latest = self._latest()
         if latest.schema:
             no_rows = small_frame(self.spark, [], StructType.fromJson(latest.schema))
             added = [column for column in df.schema if column.name not in no_rows.columns]
             aligned = no_rows.unionByName(df, allowMissingColumns=True)
             df = aligned.to(StructType([*no_rows.schema, *added]).toNullable())
-        return self._write(df, latest, "append", token)
+        return self._write(df, latest, "append", token, rebalance)
 
     def rewrite(
         self, partitions: Collection, change: Callable[[DataFrame], DataFrame], token: str | None = None
@@ -171,12 +174,12 @@ class VersionedTable:
         own = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).to(schema)
         return own if base is None else base.unionByName(own, allowMissingColumns=True)
 
-    def _write(self, df: DataFrame, kept: Version, operation: str, token: str | None) -> int:
+    def _write(self, df: DataFrame, kept: Version, operation: str, token: str | None, rebalance: bool = True) -> int:
         if token is not None and token == kept.token:
             return kept.number
         number = kept.number + 1
         folder = f"write=v{number}-{uuid4().hex[:8]}"
-        partitioned_writer(df, self.partition_by).parquet(f"{self.path}/{folder}")
+        partitioned_writer(df, self.partition_by, rebalance).parquet(f"{self.path}/{folder}")
         written = [folder]
         if self.partition_by:
             written = [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}")]

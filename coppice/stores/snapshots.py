@@ -39,7 +39,7 @@ class SnapshotStore:
         latest = self.latest_version(path)
         version = 0 if latest is None else latest + 1
         snapshot = rows.withColumns({"path": F.lit(path), "version": F.lit(version)})
-        self.table.append(snapshot.to(self.table.read().schema))
+        self.table.append(snapshot.to(self.table.read().schema), rebalance=False)
         return version
 
 
