@@ -1,5 +1,6 @@
 """Conversions between Arrow batches and NumPy arrays, for code that runs inside tasks."""
 
+import io
 from collections.abc import Iterable
 
 import numpy as np
@@ -20,3 +21,19 @@ def to_lists(matrix: np.ndarray, is_null: np.ndarray | None = None) -> pa.ListAr
     """One list per line of a matrix."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if is_null is None else pa.array(is_null))
+
+
+def to_bytes(array: np.ndarray) -> bytes:
+    """An array with its shape and type as one value, which Spark moves without looking at its elements."""
+    buffer = io.BytesIO()
+    np.save(buffer, np.ascontiguousarray(array))
+    return buffer.getvalue()
+
+
+def from_bytes(value: pa.BinaryScalar) -> np.ndarray:
+    return np.load(pa.BufferReader(value.as_buffer()))
+
+
+def narrowest(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in the smallest type that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))

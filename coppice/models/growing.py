@@ -2,7 +2,7 @@
 
 The rows are reduced once to cells. Trees then grow from those level by level, as in PLANET (Panda et al. 2009):
 tasks count class histograms for the open nodes, a shuffle brings each tree's histograms together, and only the
-chosen splits are collected.
+chosen splits are collected. A task works on one chunk of cells and one tree's histogram at a time.
 
 Fitting with MLlib instead would read all rows once per level and forest, some 270 times for the default
 cross-validated search, and would not tell which rows a tree left out.
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.models.arrays import from_lists
+from coppice.models.arrays import from_bytes, from_lists, narrowest, to_bytes
 from coppice.models.cells import PartedRows, TrainingSet
 from coppice.models.forest import Forest
 from coppice.models.impurity import COSTS, SPLITS_SCHEMA, Splits, best_splits
@@ -28,6 +28,8 @@ from coppice.problem import Problem
 from coppice.support.bounded import groups_within
 
 MIN_CELLS_PER_TASK, MAX_CELLS_PER_TASK = 2_000, 2_000_000
+# A chunk is closed once its cells times its trees reach this number, at some 5 to 10 MB.
+DRAWS_PER_CHUNK = 2_000_000
 # Growing forests are sent to every task, so they grow in waves of at most this many nodes, about 600 MB.
 MAX_NODES = 10_000_000
 MAX_BINS = np.iinfo(np.int16).max
@@ -128,14 +130,15 @@ def _grow_wave(data: PartedRows, requests: Wave, seed: int) -> dict[int, Forest]
     n_trees = max(request.settings.n_estimators for request in requests.values())
     cells = data.cells(sets, edges, n_trees, seed if shared.bootstrap else None)
     # Neighbouring cells reach the same nodes, so range partitions keep each task's histograms sparse.
-    cells = cells.repartitionByRange(n_tasks, "training_set", "bins").persist()
+    cells = cells.repartitionByRange(n_tasks, "training_set", "bins").sortWithinPartitions("training_set", "bins")
+    chunks = cells.mapInArrow(_chunks, "training_set bigint, bins binary, labels binary, draws binary").persist()
     try:
         while growing := _still_growing(states, requests):
-            histograms = _count_histograms(cells, growing, set_of).repartition(n_tasks, "request", "first_place")
+            histograms = _count_histograms(chunks, growing, set_of).repartition(n_tasks, "request", "first_place")
             for i, splits in _choose_splits(histograms, requests).items():
                 states[i] = states[i].with_level(splits)
     finally:
-        cells.unpersist()
+        chunks.unpersist()
     return {i: state.finished() for i, state in states.items()}
 
 
@@ -155,44 +158,61 @@ def _still_growing(states: Mapping[int, GrowingForest], requests: Wave) -> dict[
     }
 
 
-def _count_histograms(cells: DataFrame, growing: Mapping[int, GrowingForest], set_of: Mapping[int, int]) -> DataFrame:
-    """One sparse histogram per task and tree. A tree is known by the place of its first open node."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cells in the order of their training sets, as rows that each hold many of one set, with a column per cell."""
+    held, held_set, n_draws = [], None, 0
+
+    def chunk() -> pa.RecordBatch:
+        arrays = ([to_bytes(np.concatenate(pieces).T)] for pieces in zip(*held))
+        return pa.record_batch([[held_set], *arrays], ["training_set", "bins", "labels", "draws"])
+
+    for batch in batches:
+        for training_set in batch["training_set"].unique().to_pylist():
+            if held and (training_set != held_set or n_draws >= DRAWS_PER_CHUNK):
+                yield chunk()
+                held, n_draws = [], 0
+            own = batch.filter(pc.equal(batch["training_set"], training_set))
+            draws = narrowest(from_lists(own["draws"]))
+            held.append((from_lists(own["bins"]), own["label"].to_numpy(), draws))
+            held_set, n_draws = training_set, n_draws + draws.size
+    if held:
+        yield chunk()
+
+
+def _count_histograms(chunks: DataFrame, growing: Mapping[int, GrowingForest], set_of: Mapping[int, int]) -> DataFrame:
+    """One sparse histogram per chunk and tree. A tree is known by the place of its first open node."""
+    growing = {i: state.without_shares() for i, state in growing.items()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(float)
         for batch in batches:
-            for training_set in batch["training_set"].unique().to_pylist():
-                own = batch.filter(pc.equal(batch["training_set"], training_set))
-                bins, labels = from_lists(own["bins"]).T.copy(), own["label"].to_numpy()
-                draws = from_lists(own["draws"]).T.astype(float, order="C")
-                for i in (i for i in growing if set_of[i] == training_set):
+            for training_set, *arrays in zip(*batch.columns):
+                bins, labels, draws = map(from_bytes, arrays)
+                for i in (i for i in growing if set_of[i] == training_set.as_py()):
                     for first_place, histogram in growing[i].histograms(bins, labels, draws):
-                        totals[i, first_place] += histogram
-        sparse = [(*tree, total.shape, np.flatnonzero(total > 0), total[total > 0]) for tree, total in totals.items()]
-        if sparse:
-            yield pa.record_batch(list(zip(*sparse)), ["request", "first_place", "shape", "entries", "draws"])
+                        entries = np.flatnonzero(histogram > 0)
+                        sparse = ([to_bytes(narrowest(array))] for array in (entries, histogram.take(entries)))
+                        columns = [[i], [first_place], [histogram.shape], *sparse]
+                        yield pa.record_batch(columns, ["request", "first_place", "shape", "entries", "draws"])
 
-    schema = "request bigint, first_place bigint, shape array<bigint>, entries array<bigint>, draws array<double>"
-    return cells.mapInArrow(count, schema)
+    schema = "request bigint, first_place bigint, shape array<bigint>, entries binary, draws binary"
+    return chunks.mapInArrow(count, schema)
 
 
 def _choose_splits(histograms: DataFrame, requests: Wave) -> dict[int, Splits]:
-    """Per request, the best split of each open node. All histograms of a tree must be in one partition."""
+    """Per request, the best split of each open node."""
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
+    def choose(tree: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (i, first_place), total = (key.as_py() for key in tree), None
         for batch in batches:
-            for request, first_place, shape, entries, draws in zip(*batch.columns):
-                tree = (request.as_py(), first_place.as_py())
-                if tree not in totals:
-                    totals[tree] = np.zeros(shape.as_py())
-                totals[tree].ravel()[entries.values.to_numpy()] += draws.values.to_numpy()
-        for (i, first_place), histogram in totals.items():
-            splits = best_splits(histogram, requests[i].settings.criterion, requests[i].class_weights).to_arrow()
-            places = first_place + np.arange(histogram.shape[1])
-            yield pa.record_batch({"request": np.full(len(places), i), "place": places, **splits})
-
-    chosen = histograms.mapInArrow(choose, f"request bigint, place bigint, {SPLITS_SCHEMA}")
+            total = np.zeros(batch["shape"][0].as_py()) if total is None else total
+            for entries, draws in zip(batch["entries"], batch["draws"]):
+                total.ravel()[from_bytes(entries)] += from_bytes(draws)
+        splits = best_splits(total, requests[i].settings.criterion, requests[i].class_weights).to_arrow()
+        places = first_place + np.arange(total.shape[1])
+        yield pa.record_batch({"request": np.full(len(places), i), "place": places, **splits})
+
+    per_tree = histograms.groupBy("request", "first_place")
+    chosen = per_tree.applyInArrow(choose, f"request bigint, place bigint, {SPLITS_SCHEMA}")
     (splits,) = chosen.toArrow().sort_by("place").combine_chunks().to_batches()
     numbers = splits["request"].unique().to_pylist()
     return {i: Splits.from_arrow(splits.filter(pc.equal(splits["request"], i))) for i in numbers}

@@ -45,6 +45,10 @@ class GrowingForest:
         shuffled = generator.random((len(self.open_nodes), len(self.edges))).argsort(axis=1)
         return shuffled[:, : self.n_candidates]
 
+    def without_shares(self) -> "GrowingForest":
+        """Enough to count histograms with, in half the bytes."""
+        return replace(self, forest=replace(self.forest, shares=self.forest.shares[:0]))
+
     def histograms(self, bins: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each tree with open nodes: the first one's place, and draws by class, node, candidate and bin.
 

@@ -1,8 +1,10 @@
 """Fitting, tuning and judging random forests."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
-from itertools import accumulate, chain, product
+from functools import reduce
+from itertools import accumulate, product
 from statistics import fmean
 
 import numpy as np
@@ -111,13 +113,17 @@ def search_grid(
 
 def _test_on_folds(folded: DataFrame, problem: Problem, per_fold: Sequence[Sequence[Forest]]) -> list[Row]:
     """The accuracy of each candidate on each fold, in that order, given every fold's forest of each candidate."""
-    n_candidates = len(per_fold[0])
-    held_out = merge_alike(folded, dict(enumerate(per_fold)), "fold", problem)
-    # Few bytes, but much work: keep all cores busy, and each of them on one fold's forests at a time.
-    held_out = held_out.repartition(folded.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions("fold")
-    trials = held_out.withColumn("candidate", F.explode(F.lit(list(range(n_candidates)))))
-    forests = dict(enumerate(chain.from_iterable(per_fold)))
-    scored = predict_each(trials, forests, F.col("fold") * n_candidates + F.col("candidate"), problem)
+    held_out = materialize(merge_alike(folded, dict(enumerate(per_fold)), "fold", problem), "held-out")
+    # Few bytes, but much work: keep all cores busy, and send each task the forests of only one fold.
+    n_tasks = math.ceil(folded.sparkSession.sparkContext.defaultParallelism / len(per_fold))
+
+    def score(fold: int, forests: Sequence[Forest]) -> DataFrame:
+        own = held_out.where(F.col("fold") == fold).repartition(n_tasks)
+        trials = own.withColumn("candidate", F.explode(F.lit(list(range(len(forests))))))
+        trials = trials.sortWithinPartitions("candidate")
+        return predict_each(trials, dict(enumerate(forests)), F.col("candidate"), problem)
+
+    scored = reduce(DataFrame.union, (score(fold, forests) for fold, forests in enumerate(per_fold)))
     return sorted(collect_bounded(accuracy(scored, problem, ["candidate", "fold"], weight="n_alike"), "folds"))
 
 
